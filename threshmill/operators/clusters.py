@@ -1,0 +1,116 @@
+"""Clusters of documents that any chain of exact or near copies connects."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from threshmill.functions.hashing import fingerprint
+from threshmill.operators.components import connected_components
+from threshmill.operators.exact_copies import keep_first_copies, later_copies
+from threshmill.operators.joins import lookup
+from threshmill.operators.minhash import BandSearch, Similarity, shingle_sets
+from threshmill.operators.prefix_filter import PassageIndex
+from threshmill.scratch import checkpoint, measure
+
+
+def exact_index(docs: DataFrame, similarity: Similarity = Similarity()) -> PassageIndex:
+    """The exact near-copy search over the distinct texts, each under its lowest id."""
+    sets = shingle_sets(_distinct_texts(docs), similarity)
+    return PassageIndex(checkpoint(sets), similarity.threshold)
+
+
+def approximate_index(docs: DataFrame, similarity: Similarity = Similarity()) -> BandSearch:
+    """The MinHash near-copy search over the distinct texts, each under its lowest id."""
+    return BandSearch(_distinct_texts(docs), similarity)
+
+
+def cluster_documents(
+    docs: DataFrame, similarity: Similarity = Similarity(), exact: bool = True
+) -> DataFrame:
+    """Each ``doc_id`` with its ``cluster_id`` (the lowest id) and ``cluster_size``.
+
+    ``content`` is the fingerprint of the text. Unless `exact`, a rare link may be missed and a
+    cluster split, for a fraction of the cost.
+    """
+    members = _members(docs)
+    return _with_sizes(_label(members, connected_components(_links(docs, members, similarity, exact))))
+
+
+def update_clusters(
+    clusters: DataFrame, docs: DataFrame, similarity: Similarity = Similarity()
+) -> DataFrame | None:
+    """What `cluster_documents` gives for `docs`, starting from the `clusters` of an earlier state.
+
+    Returns None if no text has changed. Links are searched for only among the new texts, the
+    clusters that lost a text, and the documents that overlap new texts enough to link to one.
+    """
+    old = clusters.select("doc_id", "cluster_id", F.col("content").alias("old_content"))
+    new = docs.select("doc_id", fingerprint(F.col("text")).alias("content"), F.lit(True).alias("live"))
+    same = F.expr("live IS NOT NULL AND cluster_id IS NOT NULL AND content <=> old_content")
+    states = checkpoint(new.join(old, "doc_id", "full").withColumn("same", same).drop("old_content"))
+    changed = states.where("NOT same")
+    if changed.isEmpty():
+        return None
+
+    # A cluster that lost a text may fall apart, so its members start again on their own.
+    broken = changed.select("cluster_id", F.lit(True).alias("broken")).distinct()
+    intact = F.col("same") & F.col("broken").isNull()
+    members = checkpoint(
+        lookup(states.where("live"), broken, ["cluster_id"], "left").select(
+            "doc_id", "content", "same", F.when(intact, F.col("cluster_id")).alias("old_id")
+        )
+    )
+    fresh = lookup(docs, members.where("NOT same").select("doc_id"), ["doc_id"], "left_semi")
+    unsettled = members.where(F.col("old_id").isNull()).select("doc_id")
+    affected = measure(unsettled.union(_possible_partners(docs, members, fresh, similarity)).distinct())
+    near_members = lookup(members, affected, ["doc_id"], "left_semi")
+    links = _links(lookup(docs, affected, ["doc_id"], "left_semi"), near_members, similarity, True)
+    stars = connected_components(links.union(near_members.select("doc_id", "old_id").dropna()))
+    starts = members.withColumn("start", F.coalesce("old_id", "doc_id"))
+    return _with_sizes(_label(starts, stars, "start"))
+
+
+def _possible_partners(
+    docs: DataFrame, members: DataFrame, fresh: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """The ids that equal a fresh text, or have enough shingles in fresh texts to be near one."""
+
+    def shingles_of(rows: DataFrame) -> DataFrame:
+        sets = shingle_sets(rows.select("doc_id", "text"), similarity)
+        sized = sets.withColumn("size", F.size("shingles"))
+        return sized.select("doc_id", "size", F.explode_outer("shingles").alias("shingle"))
+
+    fresh_shingles = shingles_of(fresh).select("shingle").distinct()
+    near = (
+        lookup(shingles_of(docs), fresh_shingles, ["shingle"], "left_semi")
+        .groupBy("doc_id", "size")
+        .count()
+        .where(F.col("count") / F.col("size") >= similarity.threshold)
+    )
+    fresh_contents = members.where("NOT same").select("content").distinct()
+    equal = lookup(members, fresh_contents, ["content"], "left_semi")
+    return near.select("doc_id").union(equal.select("doc_id"))
+
+
+def _distinct_texts(docs: DataFrame) -> DataFrame:
+    return keep_first_copies(docs.select("doc_id", "text")).drop("n_copies")
+
+
+def _members(docs: DataFrame) -> DataFrame:
+    return checkpoint(docs.select("doc_id", fingerprint(F.col("text")).alias("content")))
+
+
+def _links(docs: DataFrame, members: DataFrame, similarity: Similarity, exact: bool) -> DataFrame:
+    search = exact_index if exact else approximate_index
+    return search(docs, similarity).links().union(later_copies(members, content=F.col("content")))
+
+
+def _label(members: DataFrame, stars: DataFrame, node: str = "doc_id") -> DataFrame:
+    labelled = lookup(members, stars.toDF(node, "root"), [node], "left")
+    return labelled.select("doc_id", "content", F.coalesce("root", node).alias("cluster_id"))
+
+
+def _with_sizes(labelled: DataFrame) -> DataFrame:
+    sizes = labelled.groupBy("cluster_id").count().where("count > 1")
+    return lookup(labelled, sizes, ["cluster_id"], "left").select(
+        "doc_id", "cluster_id", F.coalesce("count", F.lit(1)).alias("cluster_size"), "content"
+    )

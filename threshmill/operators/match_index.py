@@ -1,0 +1,82 @@
+"""A stored MinHash index of a corpus, against which later deliveries are checked."""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from threshmill.functions.hashing import fingerprint
+from threshmill.operators.joins import lookup
+from threshmill.operators.minhash import Similarity, confirm, signed_sets
+from threshmill.operators.prefix_filter import PassageIndex
+from threshmill.scratch import checkpoint, measure
+from threshmill.sources.table import Table
+
+
+class MatchIndex:
+    """One row per distinct stored text, with its shingles and band keys.
+
+    A row carries the text's two lowest ids, because a document must not match its own stored
+    version but may match a copy of it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, similarity: Similarity = Similarity()):
+        self.table = Table(spark, path)
+        self.similarity = similarity
+
+    def build(self, docs: DataFrame) -> None:
+        """Index a corpus, replacing any earlier index."""
+        copies = Window.partitionBy("content").orderBy("doc_id")
+        texts = (
+            docs.select("doc_id", "text", fingerprint(F.col("text")).alias("content"))
+            .withColumn("rank", F.row_number().over(copies))
+            .where("rank <= 2")
+            .groupBy("content")
+            .agg(
+                F.min("doc_id").alias("doc_id"),
+                F.max(F.when(F.col("rank") == 2, F.col("doc_id"))).alias("other_id"),
+                F.first("text").alias("text"),
+            )
+        )
+        self.table.overwrite(signed_sets(texts.drop("content"), self.similarity))
+
+    def best_matches(self, incoming: DataFrame, key: str) -> DataFrame:
+        """For each unique `key` of `incoming` (``doc_id``, ``text``), its closest stored near copy.
+
+        The result has ``match_doc_id`` and ``jaccard``; ties go to the lowest id.
+        """
+        probes = checkpoint(
+            _with_node(signed_sets(incoming, self.similarity), True, key, "doc_id")
+        )
+        stored = _with_node(self.table.read(), False, "doc_id", "other_id")
+        asked = probes.select(F.col("doc_id").alias("doc_a"), F.explode("bands").alias("band"))
+        offered = stored.select(F.col("doc_id").alias("doc_b"), F.explode("bands").alias("band"))
+        offered = checkpoint(lookup(offered, asked.select("band").distinct(), ["band"], "left_semi"))
+        crowded = measure(
+            offered.groupBy("band").count().where(F.col("count") > self.similarity.max_bucket)
+        )
+
+        is_own = F.col("doc_b.id") == F.col("doc_a.other_id")
+        match_id = F.when(is_own, F.col("doc_b.other_id")).otherwise(F.col("doc_b.id"))
+        few = lookup(offered, crowded, ["band"], "left_anti")
+        candidates = lookup(asked, few, ["band"]).select("doc_a", "doc_b").distinct()
+        matches = confirm(candidates, probes, stored, self.similarity.threshold)
+        matches = matches.withColumn("match_id", match_id).dropna(subset="match_id")
+        if crowded.n_rows:
+            members = lookup(asked.union(offered), crowded, ["band"], "left_semi")
+            ids = members.select(F.col("doc_a").alias("doc_id")).distinct()
+            crowd = checkpoint(lookup(probes.union(stored), ids, ["doc_id"], "left_semi"))
+            exact = PassageIndex(crowd, self.similarity.threshold)
+            matches = matches.unionByName(exact.best_matches(F.col("doc_id.incoming"), match_id))
+        rank = F.struct(-F.col("jaccard"), "match_id")
+        return matches.groupBy(F.col("doc_a.id").alias(key)).agg(
+            F.min_by("match_id", rank).alias("match_doc_id"), F.max("jaccard").alias("jaccard")
+        )
+
+
+def _with_node(sets: DataFrame, incoming: bool, own_id: str, other_id: str) -> DataFrame:
+    """Give stored and incoming sets one ``doc_id`` type that keeps their id spaces apart."""
+    node = F.struct(
+        F.lit(incoming).alias("incoming"),
+        F.col(own_id).alias("id"),
+        F.col(other_id).alias("other_id"),
+    )
+    return sets.select(node.alias("doc_id"), "shingles", "bands")

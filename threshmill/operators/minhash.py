@@ -1,0 +1,102 @@
+"""Approximate similarity search by MinHash banding (Broder, 1997).
+
+A document is shuffled as a few dozen band keys instead of all its shingles, which makes this
+several times cheaper than the exact search. Documents that share a key are candidates, and each
+candidate is confirmed exactly. Pairs are formed only in small buckets; the documents of a crowded
+bucket go to the exact search instead, so no candidate is ever dropped.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from threshmill.functions.ngrams import band_keys, shingle_set
+from threshmill.operators.joins import lookup
+from threshmill.operators.prefix_filter import PassageIndex, jaccard
+from threshmill.scratch import checkpoint, measure
+
+
+@dataclass(frozen=True)
+class Similarity:
+    """When two texts are near copies, and how the approximate search looks for them.
+
+    With these defaults it misses 1 in 6,500 pairs at the threshold, and fewer above it.
+    """
+
+    shingle_words: int = 5
+    threshold: float = 0.7
+    bands: int = 32
+    rows_per_band: int = 4
+    max_bucket: int = 48
+
+
+def shingle_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Replace ``text`` with its ``shingles``. Texts too short for one are left out."""
+    long_enough = F.col("text").rlike(rf"\A\s*+(?:\S++\s*+){{{similarity.shingle_words}}}")
+    shingles = shingle_set(F.col("text"), similarity.shingle_words)
+    return docs.where(long_enough).withColumn("shingles", shingles).drop("text")
+
+
+def signed_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """`shingle_sets` with the keys of their MinHash ``bands``."""
+    keys = band_keys(F.col("shingles"), similarity.bands, similarity.rows_per_band)
+    return shingle_sets(docs, similarity).withColumn("bands", keys)
+
+
+def confirm(pairs: DataFrame, sets_a: DataFrame, sets_b: DataFrame, threshold: float) -> DataFrame:
+    """The `pairs` (``doc_a``, ``doc_b``) that reach `threshold`, with their exact ``jaccard``."""
+    for side, sets in (("a", sets_a), ("b", sets_b)):
+        named = sets.select("doc_id", "shingles").toDF(f"doc_{side}", side)
+        pairs = pairs.join(named.hint("merge"), f"doc_{side}")
+    similarity = jaccard(F.size(F.array_intersect("a", "b")), F.size("a"), F.size("b"))
+    scored = pairs.select("doc_a", "doc_b", similarity.alias("jaccard"))
+    return scored.where(F.col("jaccard") >= threshold)
+
+
+class BandSearch:
+    """The MinHash buckets of documents with distinct texts."""
+
+    def __init__(self, docs: DataFrame, similarity: Similarity):
+        self._threshold = similarity.threshold
+        self._sets = checkpoint(signed_sets(docs.select("doc_id", "text"), similarity))
+        keys = self._sets.select("doc_id", F.explode("bands").alias("band"))
+        self._sizes = measure(
+            keys.groupBy("band")
+            .agg(F.count("*").alias("n_docs"), F.min("doc_id").alias("first_doc_id"))
+            .where("n_docs > 1")
+            .withColumn("crowded", F.col("n_docs") > similarity.max_bucket)
+        )
+        self._members = lookup(keys, self._sizes, ["band"])
+
+    def crowded_buckets(self) -> DataFrame:
+        """The buckets that were too large to pair up and went to the exact search."""
+        return self._sizes.rows.where("crowded").drop("crowded")
+
+    def similar_pairs(self) -> DataFrame:
+        """Nearly every ``doc_a`` < ``doc_b`` that reaches the threshold, with its ``jaccard``."""
+        pairs, crowd = self._small_bucket_pairs(), self._crowd()
+        return pairs.unionByName(crowd.similar_pairs()).distinct() if crowd else pairs
+
+    def links(self) -> DataFrame:
+        """Pairs that connect what `similar_pairs` connects, but far fewer in large groups."""
+        pairs, crowd = self._small_bucket_pairs().drop("jaccard"), self._crowd()
+        return pairs.unionByName(crowd.links()) if crowd else pairs
+
+    def _small_bucket_pairs(self) -> DataFrame:
+        candidates = (
+            self._members.where("NOT crowded")
+            .groupBy("band")
+            .agg(F.collect_list("doc_id").alias("ids"))
+            .select("ids", F.explode("ids").alias("doc_a"))
+            .select("doc_a", F.explode("ids").alias("doc_b"))
+            .where("doc_a < doc_b")
+            .distinct()
+        )
+        return confirm(candidates, self._sets, self._sets, self._threshold)
+
+    def _crowd(self) -> PassageIndex | None:
+        if self.crowded_buckets().isEmpty():
+            return None
+        ids = self._members.where("crowded").select("doc_id").distinct()
+        return PassageIndex(lookup(self._sets, ids, ["doc_id"], "left_semi"), self._threshold)

@@ -1,0 +1,103 @@
+"""Long runs of words that texts share: quoted stretches and leaked evaluation items.
+
+Runs are compared by 128-bit hashes of their lower-cased words.
+"""
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from threshmill.functions.ngrams import hash_ngrams
+from threshmill.operators.joins import lookup
+from threshmill.scratch import Measured, measure
+
+_GRAM = ["gram_high", "gram_low"]
+
+
+def word_ngrams(texts: DataFrame, n: int, *carry: str) -> DataFrame:
+    """One row per run of `n` words of ``text``: the `carry` columns, its position and its hash."""
+    added = ["position", *_GRAM]
+    fields = [texts.schema[name] for name in carry]
+    schema = T.StructType(fields + [T.StructField(name, T.LongType()) for name in added])
+
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grams = hash_ngrams(batch["text"], n)
+            carried = [batch[name].take(grams.row) for name in carry]
+            yield pa.record_batch([*carried, grams.position, *grams.hashes], names=[*carry, *added])
+
+    return texts.select(*carry, F.lower("text").alias("text")).mapInArrow(explode, schema)
+
+
+def repeated_spans(docs: DataFrame, n: int = 50) -> DataFrame:
+    """The maximal stretches covered by runs of `n` words that a lower ``doc_id`` also has."""
+    grams = word_ngrams(docs, n, "doc_id")
+    shared = (
+        grams.groupBy(*_GRAM)
+        .agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+        .where("first_id < last_id")
+        .drop("last_id")
+    )
+    repeated = lookup(grams, shared, _GRAM).where("doc_id > first_id")
+    in_order = Window.partitionBy("doc_id").orderBy("position")
+    opens_span = F.col("position") > F.lag("position").over(in_order) + n
+    return (
+        repeated.withColumn("opens_span", opens_span)
+        .withColumn("span", F.count_if("opens_span").over(in_order))
+        .groupBy("doc_id", "span")
+        .agg(
+            F.min("position").alias("start_word"),
+            (F.max("position") - F.min("position") + n).alias("n_words"),
+        )
+        .drop("span")
+    )
+
+
+def shared_ngrams(docs: DataFrame, items: DataFrame, n: int = 13) -> DataFrame:
+    """Per document and evaluation item: the distinct n-grams in both, and their share of the item."""
+    return (
+        lookup(word_ngrams(docs, n, "doc_id"), _item_ngrams(items, n), _GRAM)
+        .groupBy("doc_id", "item_id", "n_grams")
+        .agg(F.count_distinct(*_GRAM).alias("n_shared"))
+        .withColumn("item_coverage", F.col("n_shared") / F.col("n_grams"))
+        .drop("n_grams")
+    )
+
+
+def with_contaminated(docs: DataFrame, items: DataFrame, n: int = 13) -> DataFrame:
+    """Add ``contaminated``: whether the document shares an n-gram with any evaluation item."""
+    leaked = word_ngrams(items, n).select(*_GRAM).distinct()
+    hits = lookup(word_ngrams(docs, n, "doc_id"), leaked, _GRAM, "left_semi")
+    flagged = hits.select("doc_id", F.lit(True).alias("contaminated")).distinct()
+    return lookup(docs, flagged, ["doc_id"], "left").fillna({"contaminated": False})
+
+
+def item_exposure(docs: DataFrame, items: DataFrame, n: int = 13) -> DataFrame:
+    """Per evaluation item: how many of its n-grams the corpus holds, and in which documents."""
+    grams = _item_ngrams(items, n)
+    sizes = grams.rows.select("item_id", "n_grams").distinct()
+    exposure = (
+        lookup(word_ngrams(docs, n, "doc_id", "source"), grams, _GRAM)
+        .groupBy("item_id")
+        .agg(
+            F.count_distinct(*_GRAM).alias("n_exposed"),
+            F.count_distinct("doc_id").alias("n_docs"),
+            F.count_distinct("source").alias("n_sources"),
+            F.min("doc_id").alias("first_doc_id"),
+        )
+    )
+    return (
+        items.select("item_id")
+        .distinct()
+        .join(sizes, "item_id", "left")
+        .join(exposure, "item_id", "left")
+        .fillna(0, ["n_grams", "n_exposed", "n_docs", "n_sources"])
+    )
+
+
+def _item_ngrams(items: DataFrame, n: int) -> Measured:
+    distinct = word_ngrams(items, n, "item_id").select("item_id", *_GRAM).distinct()
+    return measure(distinct.withColumn("n_grams", F.count("*").over(Window.partitionBy("item_id"))))

@@ -1,0 +1,219 @@
+"""Exact Jaccard similarity search over shingle sets, without comparing all pairs.
+
+This is prefix and position filtering (Xiao et al., "Efficient Similarity Joins for Near
+Duplicate Detection", 2008). With every set ordered from its rarest shingle to its commonest,
+two similar sets must meet early in that order, so only the early shingles are indexed. Stock
+phrases and templates come last and make no candidates.
+
+Two things keep the index small. A shingle that only one document has is merely counted. And
+shingles that exactly the same documents have, as those of a copied paragraph do, are merged
+into one weighted *passage*.
+"""
+
+import math
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from threshmill.operators.components import connected_components
+from threshmill.operators.joins import lookup, salted_join
+from threshmill.scratch import checkpoint, measure
+
+# A join of index entries multiplies rows, so far fewer than usual make up one task's part.
+_ENTRIES_PER_PART = 200
+# Candidates are compared outright once there are at most this many per index entry.
+_AFFORDABLE_PAIRS_PER_ENTRY = 16
+
+
+def jaccard(overlap: Column, size_a: Column, size_b: Column) -> Column:
+    """The similarity of two sets from their sizes and the size of their intersection."""
+    return overlap / (size_a + size_b - overlap)
+
+
+class PassageIndex:
+    """The index of `sets` (``doc_id``, ``shingles``) for searches at `threshold` or above.
+
+    ``entries`` lists the indexed ``passage`` values of each document, with the document's
+    ``size`` and the ``rest``: how many of its shingles lie in that passage or after it.
+    """
+
+    def __init__(self, sets: DataFrame, threshold: float):
+        self.threshold = threshold
+        indexed = F.col("rest") / F.col("size") >= threshold
+        self._profiles = measure(
+            _passages(sets)
+            .groupBy("doc_id", "size")
+            .agg(
+                F.map_from_entries(F.collect_list(F.struct("passage", "weight"))).alias("weights"),
+                F.collect_list(F.when(indexed, F.struct("passage", "rest"))).alias("prefix"),
+            )
+            .where(F.size("prefix") > 0)
+        )
+        self.entries = self._profiles.rows.select("doc_id", "size", F.inline("prefix"))
+
+    def similar_pairs(self) -> DataFrame:
+        """Every ``doc_a`` < ``doc_b`` that reaches the threshold, with its ``jaccard``."""
+        leading = self.entries.where(self._can_lead())
+        return self.verify(self._candidates(leading, self.entries, ["passage"]))
+
+    def links(self) -> DataFrame:
+        """Pairs (``doc_a``, ``doc_b``) that connect exactly what `similar_pairs` connects.
+
+        A large group of near copies has quadratically many similar pairs but needs only
+        linearly many links. So while candidates abound, each passage's documents are compared
+        with one anchor, and candidates that these links already connect are struck out. All
+        candidates that remain are then compared.
+        """
+        entries = self.entries.withColumn("group", F.col("doc_id"))
+        found = self.entries.select("doc_id", "doc_id").toDF("doc_a", "doc_b").limit(0)
+        # The first anchor has the fewest rarer shingles, like the original among edited copies.
+        anchor_rank = F.col("size") - F.col("rest")
+        n_before = math.inf
+        while True:
+            buckets = measure(self._open_buckets(entries, anchor_rank))
+            n_pairs, n_entries = buckets.rows.agg(F.sum("n_pairs"), F.sum("n_entries")).first()
+            if not n_pairs:
+                return found
+            entries = lookup(entries, buckets, ["passage"])
+            if n_pairs <= _AFFORDABLE_PAIRS_PER_ENTRY * n_entries or n_pairs > 0.9 * n_before:
+                return found.union(self.verify(self._unlinked_pairs(entries)).drop("jaccard"))
+            spokes = entries.where("group <> anchor.group").select("doc_id", "anchor.doc_id")
+            linked = self.verify(spokes.toDF("doc_a", "doc_b").distinct()).drop("jaccard")
+            stars = connected_components(found.union(linked))
+            found = stars.toDF("doc_a", "doc_b")
+            entries = checkpoint(
+                lookup(entries, stars.toDF("doc_id", "root"), ["doc_id"], "left").select(
+                    *self.entries.columns, F.coalesce("root", "doc_id").alias("group")
+                )
+            )
+            anchor_rank, n_before = F.xxhash64("doc_id", "passage", F.lit(n_pairs)), n_pairs
+
+    def best_matches(self, is_probe: Column, match_id: Column) -> DataFrame:
+        """For each probe ``doc_a``, the other document with the highest ``jaccard``, if any.
+
+        `is_probe` picks the probes by ``doc_id``. `match_id` names a pair's match, given
+        ``doc_a`` and ``doc_b``, or is null to forbid the pair; ties go to the lowest.
+
+        Each probe meets the anchors of its passages first. It then opens only the passages
+        in which some document could still beat its best match.
+        """
+        probes = _as_side(self.entries.where(is_probe), "a")
+        stored = self.entries.where(~is_probe)
+        lead = (F.col("size") - F.col("rest")).alias("lead")
+        buckets = stored.groupBy("passage").agg(
+            F.min(F.struct(lead, "doc_id")).alias("anchor"), F.max("rest").alias("most")
+        )
+        probes = lookup(probes, buckets, ["passage"])
+
+        def best_of(pairs: DataFrame) -> DataFrame:
+            rank = F.struct(-F.col("jaccard"), "match_id")
+            allowed = pairs.withColumn("match_id", match_id).dropna(subset="match_id")
+            return allowed.groupBy("doc_a").agg(
+                *(F.min_by(name, rank).alias(name) for name in ("doc_b", "jaccard", "match_id"))
+            )
+
+        anchored = probes.select("doc_a", F.col("anchor.doc_id").alias("doc_b")).distinct()
+        first = measure(best_of(self.verify(anchored)))
+        to_beat = F.coalesce("jaccard", F.lit(self.threshold))
+        # Only a document with as few rarer shingles as the anchor can reach this bound, and
+        # among those the anchor has the lowest id.
+        bound = F.least("rest_a", "most") / (F.col("size_a") + F.col("anchor.lead"))
+        loses_tie = F.coalesce(F.col("anchor.doc_id") >= F.col("doc_b"), F.lit(False))
+        hopeful = (
+            lookup(probes, first, ["doc_a"], "left")
+            .where((bound > to_beat) | ((bound == to_beat) & ~loses_tie))
+            .select("passage", "doc_a", "size_a", "rest_a", to_beat.alias("to_beat"))
+        )
+        rivals = (
+            salted_join(hopeful, _as_side(stored, "b"), ["passage"], "inner", _ENTRIES_PER_PART)
+            .where(_best_possible() >= F.col("to_beat"))
+            .select("doc_a", "doc_b")
+            .distinct()
+        )
+        return best_of(self.verify(rivals).unionByName(first.rows.drop("match_id")))
+
+    def verify(self, pairs: DataFrame) -> DataFrame:
+        """The `pairs` (``doc_a``, ``doc_b``) that reach the threshold, with their ``jaccard``."""
+        joined = pairs
+        for side in "ab":
+            profiles = replace(self._profiles, rows=_as_side(self._profiles.rows.drop("prefix"), side))
+            joined = lookup(joined, profiles, [f"doc_{side}"], key_source=pairs)
+        in_both = F.map_zip_with("weights_a", "weights_b", lambda _, a, b: F.nvl2(a, b, a))
+        overlap = F.aggregate(F.map_values(in_both), F.lit(0), lambda n, w: n + F.zeroifnull(w))
+        similarity = jaccard(overlap, F.col("size_a"), F.col("size_b"))
+        scored = joined.select("doc_a", "doc_b", similarity.alias("jaccard"))
+        return scored.where(F.col("jaccard") >= self.threshold)
+
+    def _can_lead(self) -> Column:
+        """Whether an entry can be where a similar pair first meets, for the pair's smaller set."""
+        return jaccard(F.col("rest"), F.col("size"), F.col("size")) >= self.threshold
+
+    def _candidates(self, leading: DataFrame, others: DataFrame, keys: list[str]) -> DataFrame:
+        a, b = _as_side(leading, "a"), _as_side(others, "b")
+        pairs = salted_join(a, b, keys, "inner", _ENTRIES_PER_PART).where(
+            ((F.col("size_a") < F.col("size_b")) | F.expr("size_a = size_b AND doc_a < doc_b"))
+            & (_best_possible() >= self.threshold)
+        )
+        if "group" in leading.columns:
+            pairs = pairs.where("group_a <> group_b")
+        ends = ("doc_a", "doc_b")
+        return pairs.select(F.least(*ends), F.greatest(*ends)).toDF(*ends).distinct()
+
+    def _open_buckets(self, entries: DataFrame, anchor_rank: Column) -> DataFrame:
+        """Per passage with candidates across groups: their number, an anchor and the main group."""
+        anchor = F.struct(anchor_rank.alias("rank"), "doc_id", "group")
+        groups = entries.groupBy("passage", "group").agg(
+            F.count("*").cast("double").alias("n"),
+            F.count_if(self._can_lead()).alias("n_leading"),
+            F.min(anchor).alias("anchor"),
+        )
+        n_pairs = F.sum("n_leading") * F.sum("n") - F.sum(F.col("n_leading") * F.col("n"))
+        return (
+            groups.groupBy("passage")
+            .agg(
+                n_pairs.alias("n_pairs"),
+                F.sum("n").alias("n_entries"),
+                F.min("anchor").alias("anchor"),
+                F.max(F.struct("n", "group"))["group"].alias("main_group"),
+            )
+            .where("n_pairs > 0")
+        )
+
+    def _unlinked_pairs(self, entries: DataFrame) -> DataFrame:
+        """Candidates across groups. The join key keeps a passage's main group from meeting itself."""
+        in_main = F.col("group") == F.col("main_group")
+        columns = [*self.entries.columns, "group"]
+        partners = F.when(in_main, F.lit([False])).otherwise(F.lit([False, True]))
+        leading = entries.where(self._can_lead()).select(*columns, F.explode(partners).alias("main"))
+        others = entries.select(*columns, in_main.alias("main"))
+        return self._candidates(leading, others, ["passage", "main"])
+
+
+def _passages(sets: DataFrame) -> DataFrame:
+    """Each document's shared passages, named by their lowest shingle, with ``weight`` and ``rest``."""
+    held = sets.select("doc_id", F.size("shingles").alias("size"), "shingles").select(
+        "doc_id", "size", F.explode("shingles").alias("shingle")
+    )
+    shared = (
+        held.groupBy("shingle")
+        .agg(F.count("*").alias("n_docs"), F.bit_xor(F.xxhash64("doc_id")).alias("holders"))
+        .where("n_docs > 1")
+    )
+    commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("n_docs"), "passage")
+    return (
+        lookup(held, shared, ["shingle"])
+        .groupBy("doc_id", "size", "n_docs", "holders")
+        .agg(F.min("shingle").alias("passage"), F.count("*").cast("int").alias("weight"))
+        .withColumn("rest", F.sum("weight").over(commonest_first))
+    )
+
+
+def _as_side(rows: DataFrame, side: str) -> DataFrame:
+    own = {name: f"{name}_{side}" for name in ("size", "rest", "group", "weights")}
+    return rows.withColumnsRenamed({"doc_id": f"doc_{side}", **own})
+
+
+def _best_possible() -> Column:
+    """The highest similarity that a pair can have if this passage is the first it shares."""
+    return jaccard(F.least("rest_a", "rest_b"), F.col("size_a"), F.col("size_b"))

@@ -1,0 +1,75 @@
+"""The few file operations that Spark has no DataFrame API for, on any Hadoop file system."""
+
+import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
+
+from threshmill.scratch import new_folder
+
+
+class Folder:
+    """A folder that need not exist yet. Names are relative to it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        root = self._path_class(path)
+        self._files = root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._root = self._files.makeQualified(root)
+        self.path = self._root.toString()
+
+    def exists(self, name: str) -> bool:
+        """Whether there is a file or folder of this name."""
+        return self._files.exists(self._child(name))
+
+    def find(self, pattern: str) -> list[str]:
+        """The sorted names that match a glob pattern."""
+        literal_root = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
+        found = self._files.globStatus(self._path_class(f"{literal_root}/{pattern}")) or []
+        depth = pattern.count("/") + 1
+        return sorted("/".join(item.getPath().toString().split("/")[-depth:]) for item in found)
+
+    def is_smaller_than(self, n_bytes: int) -> bool:
+        """Whether all files together are below a size. Listing stops once they are not."""
+        listing = self._files.listStatusIterator(self._root)
+        while n_bytes > 0 and listing.hasNext():
+            n_bytes -= self._files.getContentSummary(listing.next().getPath()).getLength()
+        return n_bytes > 0
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file."""
+        stream = self._files.open(self._child(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, name: str, text: str) -> None:
+        """Make a new small file appear whole or not at all."""
+        draft = self._child(f"_draft-{uuid.uuid4().hex}")
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self.exists(name) or not self._files.rename(draft, self._child(name)):
+            raise FileExistsError(f"{self.path}/{name} was created by another writer.")
+
+    def set_modified(self, name: str, epoch_millis: int) -> None:
+        """Set a file's modification time."""
+        self._files.setTimes(self._child(name), epoch_millis, -1)
+
+    def _child(self, name: str):
+        return self._path_class(f"{self.path}/{name}")
+
+    @classmethod
+    @contextmanager
+    def temporary(cls, spark: SparkSession) -> Iterator["Folder"]:
+        """A new folder in the shared folder, removed again when the block ends."""
+        folder = cls(spark, new_folder(spark, "temporary"))
+        try:
+            yield folder
+        finally:
+            folder._files.delete(folder._root, True)
