@@ -24,11 +24,14 @@ def lookup(
     """Join `rows`, whose keys may be skewed, to a `table` with few rows per key.
 
     The table is measured, and broadcast only if it is small; otherwise see `salted_join`.
+    The columns of `rows` come first, in their order.
     """
     measured = table if isinstance(table, Measured) else measure(table)
     if measured.fits_broadcast:
-        return rows.join(F.broadcast(measured.rows), list(keys), how)
-    return salted_join(rows, measured.rows, keys, how, key_source=key_source)
+        joined = rows.join(F.broadcast(measured.rows), list(keys), how)
+    else:
+        joined = salted_join(rows, measured.rows, keys, how, key_source=key_source)
+    return joined.select(list(dict.fromkeys(rows.columns + joined.columns)))
 
 
 def salted_join(

@@ -54,10 +54,10 @@ def identify(
         .agg(F.array(*map(F.count_if, flags)).alias("scores"), F.count("trigram").alias("n"))
     )
     best = F.nullif(F.array_max("scores"), F.lit(0))
-    winner = F.array_position("scores", best).cast("int")
+    winners = [F.when(F.col("scores")[i] == best, code) for i, code in enumerate(languages)]
     return scored.select(
         "doc_id",
         *carry,
-        F.element_at(F.lit(languages), winner).alias("predicted_lang"),
+        F.coalesce(*winners).alias("predicted_lang"),
         F.try_divide(best, "n").alias("coverage"),
     )

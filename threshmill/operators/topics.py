@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
@@ -20,13 +20,18 @@ class Topics(NamedTuple):
     centres: DataFrame
 
 
+def fit_kmeans(points: DataFrame, **settings) -> KMeansModel:
+    """A k-means model of unit-length ``features`` that predicts their ``cluster``."""
+    # The default block solver fails if it finds fewer distinct starting points than clusters.
+    return KMeans(solver="row", tol=0.01, seed=0, predictionCol="cluster", **settings).fit(points)
+
+
 def find_topics(vectors: DataFrame, k: int = 16, max_passes: int = 30) -> Topics:
     """Cluster usable vectors. ``distance`` is the squared distance to the mean of the cluster."""
     stored = measure(vectors.select("doc_id", unit_vector(F.col("embedding")).alias("unit")))
     points = stored.rows.withColumn("features", array_to_vector(F.col("unit")))
     if stored.n_rows:
-        kmeans = KMeans(k=k, maxIter=max_passes, tol=0.01, seed=0, predictionCol="cluster")
-        points = kmeans.fit(points).transform(points)
+        points = fit_kmeans(points, k=k, maxIter=max_passes).transform(points)
     else:
         points = points.withColumn("cluster", F.lit(0))
     centres = measure(

@@ -10,7 +10,6 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,6 +22,7 @@ from threshmill.functions.vectors import (
     unit_rows,
     unit_vector,
 )
+from threshmill.operators.topics import fit_kmeans
 from threshmill.scratch import checkpoint, measure
 from threshmill.sources.table import Table
 
@@ -68,13 +68,12 @@ class VectorIndex:
         points = stored.rows.withColumn("features", array_to_vector(F.col("unit")))
         n_cells = min(_MAX_CELLS, math.isqrt(stored.n_rows))
         if n_cells > 1:
-            kmeans = KMeans(k=n_cells, initMode="random", maxIter=5, seed=0, predictionCol="cell")
-            model = kmeans.fit(points)
+            model = fit_kmeans(points, k=n_cells, initMode="random", maxIter=5)
             cells, centres = model.transform(points), model.clusterCenters()
         else:
-            cells = points.withColumn("cell", F.lit(0))
+            cells = points.withColumn("cluster", F.lit(0))
             centres = [row.unit for row in points.select("unit").take(1)]
-        cells = cells.select("cell", "doc_id", "embedding")
+        cells = cells.select(F.col("cluster").alias("cell"), "doc_id", "embedding")
         self.vectors.overwrite(cells.repartitionByRange("cell", "doc_id").sortWithinPartitions("cell"))
         listed = pa.table(
             {

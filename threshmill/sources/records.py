@@ -15,7 +15,11 @@ from pyspark.sql import types as T
 
 from threshmill.functions.common import bind
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "error",
+}
 _CSV_FIELD = r'(?:"(?:[^"\r\n]++|"")*+"|[^",\r\n]*+)'
 
 
@@ -27,28 +31,29 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def parse_json_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
     """One record per non-blank ``raw_line``. Members that the schema lacks are ignored."""
     id_name = schema.names[0]
-    member_types = T.StructType([T.StructField(id_name, T.VariantType()), *schema.fields[1:]])
+    members = T.StructType([T.StructField(id_name, T.VariantType()), *schema.fields[1:]])
+    envelope = T.StructType().add("objects", T.ArrayType(members)).add("error", T.StringType())
     line = F.col("raw_line")
 
     # The parser stops after one value, so the line is wrapped in an array with a closing mark
     # that it cannot contain. Only a line of exactly one object leaves that mark in second place.
     mark = F.xxhash64(line).cast("string")
-    wrapped = F.concat(F.lit("["), line, F.lit(f',{{"{id_name}":'), mark, F.lit("}]"))
+    wrapped = F.concat(F.lit('{"objects":['), line, F.lit(f',{{"{id_name}":'), mark, F.lit("}]}"))
 
     def record(parsed: Column) -> Column:
-        members = F.get(parsed, 0)
+        first, second = F.get(parsed.objects, 0), F.get(parsed.objects, 1)
         well_formed = (
-            (F.size(parsed) == 2)
-            & (F.get(parsed, 1)[id_name].try_cast("string") == mark)
-            & (F.schema_of_variant(members[id_name]) == "BIGINT")
+            parsed.error.isNull()
+            & (F.size(parsed.objects) == 2)
+            & (second[id_name].try_cast("string") == mark)
+            & (F.schema_of_variant(first[id_name]) == "BIGINT")
             & ~line.contains("\n")
             & ~line.contains("\r")
         )
-        values = [members[id_name].cast("long"), *(members[name] for name in schema.names[1:])]
+        values = [first[id_name].cast("long"), *(first[name] for name in schema.names[1:])]
         return F.when(well_formed, _named(values, schema))
 
-    parsed = F.from_json(wrapped, T.ArrayType(member_types), _STRICT_JSON)
-    return _records(lines, bind(parsed, record))
+    return _records(lines, bind(F.from_json(wrapped, envelope, _STRICT_JSON), record))
 
 
 def parse_csv_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
