@@ -1,8 +1,10 @@
 """Splits, mixes, shards, tokens and packed sequences."""
 
 import math
+import random
 from collections import Counter, defaultdict
-from functools import cache
+from dataclasses import replace
+from functools import cache, partial
 
 import pytest
 from tokenizers import Tokenizer
@@ -12,13 +14,14 @@ from tests.support import (
     as_if_huge,
     assert_matches_sql,
     assert_same_rows,
+    evaluate,
     rows_of,
     sql_rows,
     stopping_at,
     write_tables,
     written,
 )
-from threshmill.functions.tokens import default_vocabulary
+from threshmill.functions.tokens import default_vocabulary, token_ids
 from threshmill.operators import sampling, token_shards
 from threshmill.plans import chat, chat_sql, datasets, datasets_sql, duplicates_sql, reports
 from threshmill.plans.sensitive_sql import fully_masked
@@ -128,6 +131,17 @@ def test_tokens_decode_to_the_text(spark, data):
     assert all(END not in ids and tokenizer().decode(ids) == texts[key] for key, ids, _ in rows)
 
 
+def test_encoding_word_by_word_equals_encoding_whole_texts(spark):
+    rng = random.Random(0)
+    fragments = [*"    \n\t\x1c\x85\xa0\u1680\u2003\u3000—aя語1!'🙂", "'s", "the", "<|endoftext|>"]
+    texts = ["".join(rng.choices(fragments, k=rng.randrange(12))) for _ in range(30_000)]
+    by_word = default_vocabulary()
+    for vocabulary in (by_word, replace(by_word, splits_at_words=False)):
+        found = evaluate(spark, partial(token_ids, vocabulary=vocabulary), texts)
+        assert found == [encode(text) for text in texts]
+    assert evaluate(spark, partial(token_ids, vocabulary=by_word), [None]) == [[]]
+
+
 @pytest.mark.parametrize("tables, n_shards, length", [("sample", 32, 2048), ("awkward", 3, 16)])
 def test_packing_equals_one_pass_over_each_shard(spark, request, tables, n_shards, length):
     data = request.getfixturevalue(tables)

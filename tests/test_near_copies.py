@@ -23,7 +23,7 @@ from tests.support import (
     write_tables,
     written,
 )
-from threshmill.functions.ngrams import hash_ngrams
+from threshmill.functions.ngrams import HashedWords
 from threshmill.operators import clusters
 from threshmill.operators.prefix_filter import PassageIndex
 from threshmill.plans import duplicates, duplicates_sql
@@ -64,13 +64,27 @@ def assert_nearly_all(found, ideal):
 
 @given(st.lists(st.one_of(st.none(), st.text("ab\0é \n\x0b", max_size=30))), st.integers(1, 6))
 def test_ngram_hashes_are_equal_exactly_for_equal_ngrams(texts, n):
-    grams = hash_ngrams(pa.array(texts, pa.string()), n)
+    hashed = HashedWords(pa.array(texts, pa.string()))
+    starts = hashed.ngram_starts(n)
     split = [(text or "").split() for text in texts]
     places = [(row, i) for row, words in enumerate(split) for i in range(len(words) - n + 1)]
-    assert list(zip(grams.row, grams.position)) == places
+    assert list(zip(hashed.row[starts], hashed.position(starts))) == places
     runs = [tuple(split[row][i : i + n]) for row, i in places]
-    for lane in grams.hashes:
-        assert len(set(runs)) == len(set(lane)) == len(set(zip(runs, lane)))
+    for hashes in (hashed.hash(starts, n, lane) for lane in (0, 1)):
+        assert len(set(runs)) == len(set(hashes)) == len(set(zip(runs, hashes)))
+
+
+def test_repeated_spans_in_patchworks_and_periodic_texts(spark, tmp_path):
+    rng = random.Random(4)
+    sources = [made_up_words(rng, 400), rng.choices("ab", k=400), ["tick", "tock"] * 200]
+
+    def patch():
+        start = rng.randrange(300)
+        return " ".join(rng.choice(sources)[start : start + rng.choice([1, 30, 49, 50, 51, 100])])
+
+    docs = [(i, " ".join(patch() for _ in range(rng.randint(1, 5)))) for i in range(150)]
+    data = write_tables(tmp_path, corpus_docs=docs)
+    assert_matches_sql(duplicates.repeated_spans(spark, data), data, duplicates_sql.REPEATED_SPANS)
 
 
 def test_pairs(spark, data, tmp_path, request):

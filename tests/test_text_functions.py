@@ -6,10 +6,13 @@ All addresses, numbers and credentials are made up for the tests.
 import random
 import time
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, evaluate, write_tables
 from tests.test_against_sql import RESTATEMENTS
+from threshmill.functions.batches import lowered
 from threshmill.functions.sensitive import license_tags, mask_sensitive
 from threshmill.functions.text import normalize, padded_trigrams, top_ngram, words
 from threshmill.functions.urls import canonical_url, parent_domains
@@ -49,7 +52,9 @@ def test_examples_and_that_a_second_run_changes_nothing(spark, function):
 
 
 def test_words_follow_unicode_case_and_ascii_white_space(spark):
-    assert evaluate(spark, words, ["ΟΔΟΣ\x0bİ A\xa0B"]) == [["οδος", "i̇", "a\xa0b"]]
+    texts = ["ΟΔΟΣ\x0bİ A\xa0B"]
+    assert evaluate(spark, lambda t: words(F.lower(t)), texts) == [["οδος", "i̇", "a\xa0b"]]
+    assert evaluate(spark, F.lower, texts) == lowered(pa.array(texts))
 
 
 def test_trigrams_count_code_points(spark):

@@ -4,8 +4,6 @@ Spark interprets array lambdas element by element, which makes these several tim
 as built-in expressions.
 """
 
-from typing import NamedTuple
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -13,48 +11,67 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from threshmill.functions.batches import in_slices, lowered
+
 # Any odd number serves as the base of a polynomial hash modulo 2**64.
 _BASE = 0x9E3779B97F4A7C15
 
 
-class Ngrams(NamedTuple):
-    """One entry per n-gram: the index of its text, its first word, and two 64-bit hashes."""
-
-    row: np.ndarray
-    position: np.ndarray
-    hashes: np.ndarray
+class HashedWords:
+    """The lower-cased words of some texts, numbered through, with a rolling hash of any run.
 
+    ``row`` gives the text of each word, and ``first_word`` the number of each text's first.
+    """
 
-def hash_ngrams(texts: pa.Array, n: int) -> Ngrams:
-    """Hash every run of `n` words of each text, in time that does not depend on `n`."""
-    pieces = pc.ascii_split_whitespace(texts.fill_null(""))
-    is_word = pc.not_equal(pieces.flatten(), "")
-    row = pc.list_parent_indices(pieces).filter(is_word).to_numpy()
-    words = pieces.flatten().filter(is_word).dictionary_encode()
-    vocabulary = words.dictionary.to_numpy(zero_copy_only=False)
-    digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, vocabulary)), "<u8")
-    word_hashes = digests.reshape(-1, 2).T.take(words.indices.to_numpy(), axis=1)
-
-    sums = np.zeros((2, len(row) + 1), np.uint64)
-    np.cumsum(word_hashes * _powers(_BASE, len(row)), axis=1, out=sums[:, 1:])
-    last_rows = row[n - 1 :]
-    start = np.flatnonzero(row[: len(last_rows)] == last_rows)
-    hashes = sums.take(start + n, axis=1) - sums.take(start, axis=1)
-    hashes *= _powers(pow(_BASE, -1, 1 << 64), len(row))[start]
-    first_word = np.searchsorted(row, np.arange(len(texts)))
-    return Ngrams(row[start], start - first_word[row[start]], hashes.view(np.int64))
+    def __init__(self, texts: pa.Array):
+        pieces = pc.ascii_split_whitespace(pa.array(lowered(texts), pa.large_string()))
+        is_word = pc.not_equal(pieces.flatten(), "")
+        self.row = pc.list_parent_indices(pieces).filter(is_word).to_numpy()
+        self.first_word = np.searchsorted(self.row, np.arange(len(texts)))
+
+        words = pieces.flatten().filter(is_word).dictionary_encode()
+        distinct = words.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, distinct)), "<u8")
+        hashes = digests.reshape(-1, 2).T.take(words.indices.to_numpy(), axis=1)
+        self._sums = np.zeros((2, len(words) + 1), np.uint64)
+        np.cumsum(hashes * _powers(_BASE, len(words)), axis=1, out=self._sums[:, 1:])
+        self._rewind = _powers(pow(_BASE, -1, 1 << 64), len(words))
+
+    def position(self, words: np.ndarray) -> np.ndarray:
+        """The place of each word in its own text, from 0."""
+        return words - self.first_word[self.row[words]]
+
+    def ngram_starts(self, n: int) -> np.ndarray:
+        """The words that start a run of `n` within one text."""
+        last_rows = self.row[n - 1 :]
+        return np.flatnonzero(self.row[: len(last_rows)] == last_rows)
+
+    def hash(self, starts: np.ndarray, length: int | np.ndarray, lane: int = 0) -> np.ndarray:
+        """A 64-bit hash of each run of words. Lanes 0 and 1 are independent."""
+        sums = self._sums[lane]
+        return ((sums[starts + length] - sums[starts]) * self._rewind[starts]).view(np.int64)
+
+    def lowest_phrases(self, n: int, k: int) -> np.ndarray:
+        """For every run of `n` words, the lowest hash of a run of `k` inside it."""
+        lowest, covered = self.hash(np.arange(len(self.row) - k + 1), k), 1
+        while step := min(covered, n - k + 1 - covered):
+            lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
+        return lowest
 
 
 def shingle_set(text: Column, n: int) -> Column:
     """The sorted, distinct 64-bit hashes of a text's runs of `n` lower-cased words."""
 
-    def shingle(texts: pa.Array) -> pa.Array:
-        grams = hash_ngrams(texts, n)
-        borders = np.searchsorted(grams.row, np.arange(len(texts) + 1))
-        sets = [_sorted_set(grams.hashes[0, a:b]) for a, b in zip(borders, borders[1:])]
+    def shingle(batch: pa.Array) -> pa.Array:
+        sets = []
+        for texts in in_slices([batch]):
+            words = HashedWords(texts)
+            starts = words.ngram_starts(n)
+            by_text = np.split(words.hash(starts, n), starts.searchsorted(words.first_word[1:]))
+            sets += map(_sorted_set, by_text)
         return pa.array(sets, pa.list_(pa.int64()))
 
-    return F.arrow_udf(shingle, "array<bigint>")(F.lower(text))
+    return F.arrow_udf(shingle, "array<bigint>")(text)
 
 
 def band_keys(shingles: Column, bands: int, rows: int) -> Column:

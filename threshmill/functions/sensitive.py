@@ -10,36 +10,43 @@ from threshmill.functions.common import bind, names_where
 
 @dataclass(frozen=True)
 class Mask:
-    """A JVM regular expression and what replaces each of its matches."""
+    """A JVM regular expression and what replaces each of its matches.
+
+    `hint` is a far cheaper expression that every match contains. Most texts lack it.
+    """
 
     pattern: str
     replacement: str
+    hint: str = ""
 
     def count(self, text: Column) -> Column:
-        """The number of replacements that `apply` makes; null for null."""
-        return F.regexp_count(text, F.lit(self.pattern))
+        """The number of replacements that `apply` makes."""
+        return F.when(text.rlike(self.hint), self._count(text)).otherwise(0)
 
     def apply(self, text: Column) -> Column:
         """The masked text."""
+        return bind(text, lambda t: F.when(t.rlike(self.hint), self._replace(t)).otherwise(t))
+
+    def _count(self, text: Column) -> Column:
+        return F.regexp_count(text, F.lit(self.pattern))
+
+    def _replace(self, text: Column) -> Column:
         return F.regexp_replace(text, self.pattern, self.replacement)
 
 
 class LuhnMask(Mask):
     """A mask for 16-digit numbers that leaves those with a wrong check digit alone."""
 
-    def count(self, text: Column) -> Column:
-        return F.array_size(F.filter(self._candidates(text), _passes_luhn))
+    def _count(self, text: Column) -> Column:
+        return F.size(F.filter(self._candidates(text), _passes_luhn))
 
-    def apply(self, text: Column) -> Column:
+    def _replace(self, text: Column) -> Column:
         def join(gap: Column, number: Column) -> Column:
             masked = F.when(_passes_luhn(number), self.replacement).otherwise(number)
             return F.concat_ws("", gap, masked)
 
-        def mask(whole: Column) -> Column:
-            gaps = F.split(whole, self.pattern)
-            return F.array_join(F.zip_with(gaps, self._candidates(whole), join), "")
-
-        return bind(text, lambda t: F.when(t.rlike(self.pattern), mask(t)).otherwise(t))
+        gaps = F.split(text, self.pattern)
+        return F.array_join(F.zip_with(gaps, self._candidates(text), join), "")
 
     def _candidates(self, text: Column) -> Column:
         return F.regexp_extract_all(text, F.lit(self.pattern), 0)
@@ -61,11 +68,17 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 # or right after the previous match, which keeps the search linear on long unbroken strings.
 PERSONAL_DATA = {
     "email": Mask(
-        rf"(?:\G|(?<!{_LOCAL_PART})){_LOCAL_PART}++@[A-Za-z0-9.-]+\.[A-Za-z]{{2,}}", "[EMAIL]"
+        rf"(?:\G|(?<!{_LOCAL_PART})){_LOCAL_PART}++@[A-Za-z0-9.-]+\.[A-Za-z]{{2,}}",
+        "[EMAIL]",
+        hint="@",
+    ),
+    "phone": Mask(
+        r"(?<!\d)(?:\+1 )?(?:\(\d{3}\) |\d{3}-)\d{3}-\d{4}(?!\d)", "[PHONE]", hint=r"-\d{4}"
+    ),
+    "card": LuhnMask(r"(?<!\d)\d{4}(?:[ -]?\d{4}){3}(?!\d)", "[CARD]", hint=r"\d{4}[ -]?\d{4}"),
+    "ip": Mask(
+        rf"(?<!\d)(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?\d)", "[IP]", hint=r"\.\d{1,3}\.\d"
     ),
-    "phone": Mask(r"(?<!\d)(?:\+1 )?(?:\(\d{3}\) |\d{3}-)\d{3}-\d{4}(?!\d)", "[PHONE]"),
-    "card": LuhnMask(r"(?<!\d)\d{4}(?:[ -]?\d{4}){3}(?!\d)", "[CARD]"),
-    "ip": Mask(rf"(?<!\d)(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?\d)", "[IP]"),
 }
 
 # A long value assigned to a name that suggests a credential. The name stays.
@@ -73,6 +86,7 @@ SECRETS = {
     "secret": Mask(
         r"""(?i)((?:token|secret|password|api_key)["']? *[=:] *["']?)[a-z0-9_+/-]{16,}""",
         "$1[SECRET]",
+        hint=r"[=:] *+\S{16}",
     ),
 }
 
@@ -97,7 +111,8 @@ def license_tags(text: Column, phrases: dict[str, str] = LICENSE_PHRASES) -> Col
     """The sorted tags whose phrase starts a word of the text, in any case and across lines."""
 
     def mentions(phrase: str) -> Column:
-        literal_words = (rf"\Q{word}\E" for word in phrase.split())
-        return text.rlike("(?i)(?<![a-z])" + r"\s+".join(literal_words))
+        first, *others = (rf"\Q{word}\E" for word in phrase.split())
+        # Looking behind only after the first word has matched is much faster than before it.
+        return text.rlike(r"\s+".join([f"(?i){first}(?<![a-z]{first})", *others]))
 
     return names_where({tag: mentions(phrase) for tag, phrase in phrases.items()})

@@ -13,13 +13,13 @@ _SPACE = r"[\t\x0B\f\p{Zs}]"
 
 
 def words(text: Column) -> Column:
-    """The lower-cased words of a text, in order."""
-    return F.array_remove(F.split(F.lower(text), r"\s+"), "")
+    """The words of a text, in order; none for null."""
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), r"\s+"), "")
 
 
 def word_count(text: Column) -> Column:
     """The number of words, 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("long")
+    return F.size(words(text)).cast("long")
 
 
 def char_count(text: Column) -> Column:
@@ -91,7 +91,7 @@ def top_ngram(tokens: Column, n: int) -> Column:
 
 def letter_runs(text: Column) -> Column:
     """The lower-cased runs of Unicode letters."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), 0)
+    return F.array_remove(F.split(F.lower(text), r"\P{L}+"), "")
 
 
 def padded_trigrams(run: Column) -> Column:

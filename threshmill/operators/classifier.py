@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from threshmill.functions.hashing import uniform
 from threshmill.functions.text import letter_runs
-from threshmill.operators.joins import lookup
+from threshmill.operators.joins import attach
 from threshmill.operators.quality import with_text_stats
 from threshmill.scratch import checkpoint
 
@@ -89,7 +89,7 @@ def with_subsets(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Add ``label`` and ``subset``: a fifth of labelled texts are ``test``, the rest ``train``."""
     held_out = fold_of(F.col("text"), 5) == 0
     subset = F.when(F.col("label").isNull(), "unlabelled").when(held_out, "test").otherwise("train")
-    return lookup(docs, labels, ["doc_id"], "left").withColumn("subset", subset)
+    return attach(docs, labels, ["doc_id"], "left").withColumn("subset", subset)
 
 
 def fit_on_training_subset(labelled: DataFrame) -> LogisticRegressionModel:

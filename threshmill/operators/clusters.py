@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from threshmill.functions.hashing import fingerprint
 from threshmill.operators.components import connected_components
 from threshmill.operators.exact_copies import keep_first_copies, later_copies
-from threshmill.operators.joins import lookup
+from threshmill.operators.joins import attach, lookup
 from threshmill.operators.minhash import BandSearch, Similarity, shingle_sets
 from threshmill.operators.prefix_filter import PassageIndex
 from threshmill.scratch import checkpoint, measure
@@ -36,43 +36,46 @@ def cluster_documents(
 
 
 def update_clusters(
-    clusters: DataFrame, docs: DataFrame, similarity: Similarity = Similarity()
+    clusters: DataFrame, docs: DataFrame, touched: DataFrame, similarity: Similarity = Similarity()
 ) -> DataFrame | None:
     """What `cluster_documents` gives for `docs`, starting from the `clusters` of an earlier state.
 
-    Returns None if no text has changed. Links are searched for only among the new texts, the
-    clusters that lost a text, and the documents that overlap new texts enough to link to one.
+    `touched` has the ``doc_id``, current ``text`` and ``deleted`` flag of every document that may
+    have changed since. Returns None if none has. Links are searched for only among the new texts,
+    the clusters that lost a text, and the documents that overlap new texts enough to link to one.
     """
-    old = clusters.select("doc_id", "cluster_id", F.col("content").alias("old_content"))
-    new = docs.select("doc_id", fingerprint(F.col("text")).alias("content"), F.lit(True).alias("live"))
-    same = F.expr("live IS NOT NULL AND cluster_id IS NOT NULL AND content <=> old_content")
-    states = checkpoint(new.join(old, "doc_id", "full").withColumn("same", same).drop("old_content"))
-    changed = states.where("NOT same")
+    before = clusters.select("doc_id", "cluster_id", F.col("content").alias("old_content"))
+    changed = checkpoint(
+        touched.select("doc_id", "text", "deleted", fingerprint(F.col("text")).alias("content"))
+        .join(before, "doc_id", "left")
+        .where("if(cluster_id IS NULL, NOT deleted, deleted OR NOT content <=> old_content)")
+    )
     if changed.isEmpty():
         return None
+    fresh = changed.where("NOT deleted")
 
     # A cluster that lost a text may fall apart, so its members start again on their own.
     broken = changed.select("cluster_id", F.lit(True).alias("broken")).distinct()
-    intact = F.col("same") & F.col("broken").isNull()
+    old_id = F.when(F.col("broken").isNull(), F.col("cluster_id")).alias("old_id")
+    unchanged = attach(clusters, changed.select("doc_id"), ["doc_id"], "left_anti")
     members = checkpoint(
-        lookup(states.where("live"), broken, ["cluster_id"], "left").select(
-            "doc_id", "content", "same", F.when(intact, F.col("cluster_id")).alias("old_id")
-        )
+        lookup(unchanged, broken, ["cluster_id"], "left", key_source=clusters)
+        .select("doc_id", "content", old_id)
+        .unionByName(fresh.select("doc_id", "content"), allowMissingColumns=True)
     )
-    fresh = lookup(docs, members.where("NOT same").select("doc_id"), ["doc_id"], "left_semi")
-    unsettled = members.where(F.col("old_id").isNull()).select("doc_id")
-    affected = measure(unsettled.union(_possible_partners(docs, members, fresh, similarity)).distinct())
-    near_members = lookup(members, affected, ["doc_id"], "left_semi")
-    links = _links(lookup(docs, affected, ["doc_id"], "left_semi"), near_members, similarity, True)
-    stars = connected_components(links.union(near_members.select("doc_id", "old_id").dropna()))
+    equal = lookup(members, fresh.select("content").distinct(), ["content"], "left_semi")
+    unsettled = members.where(F.col("old_id").isNull()).union(equal).select("doc_id")
+    affected = measure(unsettled.union(_possibly_near(docs, fresh, similarity)).distinct())
+
+    nearby = attach(members, affected, ["doc_id"], "left_semi")
+    links = _links(attach(docs, affected, ["doc_id"], "left_semi"), nearby, similarity, exact=True)
+    stars = connected_components(links.union(nearby.select("doc_id", "old_id").dropna()))
     starts = members.withColumn("start", F.coalesce("old_id", "doc_id"))
     return _with_sizes(_label(starts, stars, "start"))
 
 
-def _possible_partners(
-    docs: DataFrame, members: DataFrame, fresh: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """The ids that equal a fresh text, or have enough shingles in fresh texts to be near one."""
+def _possibly_near(docs: DataFrame, fresh: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ids that have enough of their shingles in fresh texts to be a near copy of one."""
 
     def shingles_of(rows: DataFrame) -> DataFrame:
         sets = shingle_sets(rows.select("doc_id", "text"), similarity)
@@ -80,15 +83,13 @@ def _possible_partners(
         return sized.select("doc_id", "size", F.explode_outer("shingles").alias("shingle"))
 
     fresh_shingles = shingles_of(fresh).select("shingle").distinct()
-    near = (
+    return (
         lookup(shingles_of(docs), fresh_shingles, ["shingle"], "left_semi")
         .groupBy("doc_id", "size")
         .count()
         .where(F.col("count") / F.col("size") >= similarity.threshold)
+        .select("doc_id")
     )
-    fresh_contents = members.where("NOT same").select("content").distinct()
-    equal = lookup(members, fresh_contents, ["content"], "left_semi")
-    return near.select("doc_id").union(equal.select("doc_id"))
 
 
 def _distinct_texts(docs: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from threshmill.functions.hashing import fingerprint
 from threshmill.functions.markup import page_content
 from threshmill.functions.urls import canonical_url, clean_host, parent_domains, url_host
-from threshmill.operators.joins import lookup
+from threshmill.operators.joins import attach, lookup
 from threshmill.scratch import checkpoint
 
 
@@ -68,7 +68,7 @@ def triage_fetches(pages: DataFrame, blocklist: DataFrame) -> DataFrame:
 
 def read_wanted_pages(pages: DataFrame, blocklist: DataFrame) -> DataFrame:
     """The rows of `triage_fetches`, with the ``text`` of the pages that have no outcome."""
-    triaged = lookup(pages.select("page_id", "html"), triage_fetches(pages, blocklist), ["page_id"])
+    triaged = attach(pages.select("page_id", "html"), triage_fetches(pages, blocklist), ["page_id"])
     wanted = F.when(F.col("outcome").isNull(), F.col("html"))
     return extract_text(triaged.withColumn("html", wanted)).drop("title")
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threshmill.functions.hashing import fingerprint
-from threshmill.operators.joins import lookup
+from threshmill.operators.joins import attach, lookup
 from threshmill.scratch import checkpoint
 
 
@@ -50,7 +50,7 @@ def mark_duplicates(rows: DataFrame, id_col: str, text: str = "text") -> DataFra
     undecided = rows.where(F.col("outcome").isNull())
     copies = later_copies(undecided, id_col, fingerprint(F.col(text)))
     settled = F.when(F.col("duplicate_of").isNull(), "kept").otherwise("duplicate")
-    return lookup(rows, copies, [id_col], "left").withColumn(
+    return attach(rows, copies, [id_col], "left").withColumn(
         "outcome", F.coalesce("outcome", settled)
     )
 

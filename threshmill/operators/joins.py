@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threshmill.scratch import Measured, measure
-from threshmill.session import rows_per_task, shuffle_partitions
+from threshmill.session import broadcast_bytes, rows_per_task, shuffle_partitions
 
 # Bounds the broadcast list of hot keys. A key that misses it has under 1/100,000 of the rows.
 _MAX_HOT_KEYS = 100_000
@@ -14,6 +14,18 @@ _MAX_HOT_KEYS = 100_000
 _SIGHTINGS_PER_PART = 50
 
 
+def attach(
+    rows: DataFrame, table: DataFrame | Measured, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join `rows`, in which no key is frequent, to a `table` with few rows per key.
+
+    The table is measured first. If it is small it is broadcast and `rows` stay where they are;
+    otherwise both sides are shuffled. The columns of `rows` come first, in their order.
+    """
+    table, strategy = _plan(table)
+    return _in_order(rows, rows.join(table.hint(strategy), list(keys), how))
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame | Measured,
@@ -21,17 +33,12 @@ def lookup(
     how: str = "inner",
     key_source: DataFrame | None = None,
 ) -> DataFrame:
-    """Join `rows`, whose keys may be skewed, to a `table` with few rows per key.
-
-    The table is measured, and broadcast only if it is small; otherwise see `salted_join`.
-    The columns of `rows` come first, in their order.
-    """
-    measured = table if isinstance(table, Measured) else measure(table)
-    if measured.fits_broadcast:
-        joined = rows.join(F.broadcast(measured.rows), list(keys), how)
-    else:
-        joined = salted_join(rows, measured.rows, keys, how, key_source=key_source)
-    return joined.select(list(dict.fromkeys(rows.columns + joined.columns)))
+    """Like `attach`, for `rows` whose keys may be skewed: its shuffle is a `salted_join`."""
+    table, strategy = _plan(table)
+    if strategy == "broadcast":
+        return _in_order(rows, rows.join(F.broadcast(table), list(keys), how))
+    joined = salted_join(rows, table, keys, how, key_source=key_source, strategy=strategy)
+    return _in_order(rows, joined)
 
 
 def salted_join(
@@ -41,6 +48,7 @@ def salted_join(
     how: str = "inner",
     rows_per_part: int | None = None,
     key_source: DataFrame | None = None,
+    strategy: str = "merge",
 ) -> DataFrame:
     """A shuffle join (inner, left, semi or anti) that cuts hot keys of `rows` into parts.
 
@@ -64,7 +72,7 @@ def salted_join(
         .limit(_MAX_HOT_KEYS)
     )
     if hot.n_rows == 0:
-        return rows.join(table.hint("merge"), list(keys), how)
+        return rows.join(table.hint(strategy), list(keys), how)
 
     def with_parts(side: DataFrame) -> DataFrame:
         return side.select("*", key_hash).join(F.broadcast(hot.rows), "_key", "left")
@@ -76,6 +84,22 @@ def salted_join(
     right = with_parts(table).withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
     return (
         left.drop("_key", "_parts")
-        .join(right.drop("_key", "_parts").hint("merge"), [*keys, "_part"], how)
+        .join(right.drop("_key", "_parts").hint(strategy), [*keys, "_part"], how)
         .drop("_part")
     )
+
+
+def _plan(table: DataFrame | Measured) -> tuple[DataFrame, str]:
+    """The stored table, and the cheapest join strategy that its measured size allows."""
+    measured = table if isinstance(table, Measured) else measure(table)
+    spark = measured.rows.sparkSession
+    if measured.fits_broadcast:
+        return measured.rows, "broadcast"
+    # A hash join spares the other side a sort, but each task must hold its part of the table.
+    if measured.n_bytes <= broadcast_bytes(spark) * shuffle_partitions(spark):
+        return measured.rows, "shuffle_hash"
+    return measured.rows, "merge"
+
+
+def _in_order(rows: DataFrame, joined: DataFrame) -> DataFrame:
+    return joined.select(list(dict.fromkeys(rows.columns + joined.columns)))

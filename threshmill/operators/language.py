@@ -2,14 +2,19 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from threshmill.functions.batches import in_slices, lowered
 from threshmill.functions.text import letter_runs, padded_trigrams
-from threshmill.operators.joins import lookup
 
 LANGUAGES = ("de", "en", "es", "fr")
 
+_GUESS = ["predicted_lang", "coverage"]
+
 
 def build_profiles(
     docs: DataFrame, languages: Sequence[str] = LANGUAGES, size: int = 300
@@ -29,35 +34,53 @@ def build_profiles(
     )
 
 
-def identify(
-    docs: DataFrame,
-    profiles: DataFrame,
-    languages: Sequence[str] = LANGUAGES,
-    carry: Sequence[str] = (),
-) -> DataFrame:
-    """Per ``doc_id``: the language whose profile covers most of its trigrams, and that share.
+def identify(docs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Add the language whose profile covers most of a text's trigrams, and the share it covers.
 
     ``predicted_lang`` and ``coverage`` are null if no profile covers any. Ties go to the first
-    code in the alphabet. The `carry` columns are passed through.
+    code in the alphabet. Nothing is shuffled, so `docs` may be a stream: `build_profiles` keeps a
+    fixed number of trigrams for a fixed list of languages, and these travel with the tasks.
     """
-    languages = sorted(languages)
-    flags = [f"_in_{i}" for i in range(len(languages))]
-    membership = profiles.groupBy("trigram").agg(
-        *(F.bool_or(F.col("lang") == code).alias(flag) for code, flag in zip(languages, flags))
-    )
-    trigrams = docs.select(
-        "doc_id", *carry, F.explode_outer(letter_runs(F.col("text"))).alias("run")
-    ).select("doc_id", *carry, F.explode_outer(padded_trigrams(F.col("run"))).alias("trigram"))
-    scored = (
-        lookup(trigrams, membership, ["trigram"], "left")
-        .groupBy("doc_id", *carry)
-        .agg(F.array(*map(F.count_if, flags)).alias("scores"), F.count("trigram").alias("n"))
-    )
-    best = F.nullif(F.array_max("scores"), F.lit(0))
-    winners = [F.when(F.col("scores")[i] == best, code) for i, code in enumerate(languages)]
-    return scored.select(
-        "doc_id",
-        *carry,
-        F.coalesce(*winners).alias("predicted_lang"),
-        F.try_divide(best, "n").alias("coverage"),
-    )
+    listed = profiles.select("lang", "trigram").toArrow()
+    languages, language = np.unique(listed["lang"].to_pylist(), return_inverse=True)
+    codes = _trigram_codes(_code_points("".join(listed["trigram"].to_pylist())))[::3]
+    known, trigram = np.unique(codes, return_inverse=True)
+    # The last column stands for all unknown trigrams, and the first row for no language.
+    covers = np.zeros((len(languages) + 1, len(known) + 1), bool)
+    covers[language + 1, trigram] = True
+
+    def guess_slice(texts: pa.Array) -> pa.Array:
+        row, found = _trigrams(texts)
+        column = pc.index_in(found, pa.array(known)).fill_null(len(known)).to_numpy()
+        scores = np.array([np.bincount(row[hit[column]], minlength=len(texts)) for hit in covers])
+        best = scores.max(axis=0)
+        coverage = best / np.bincount(row, minlength=len(texts)).clip(min=1)
+        winners = pa.array([None, *languages], texts.type).take(scores.argmax(axis=0))
+        return pa.StructArray.from_arrays([winners, pa.array(coverage, mask=best == 0)], _GUESS)
+
+    def guess(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([guess_slice(some) for some in in_slices([texts], 1 << 18)])
+
+    guessed = F.arrow_udf(guess, "predicted_lang string, coverage double")("text")
+    return docs.withColumn("_guess", guessed).select(*docs.columns, "_guess.*")
+
+
+def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the code of each trigram, as `padded_trigrams` would give them."""
+    strings = lowered(texts)
+    points = _code_points("_".join(["", *strings, ""]))
+    is_letter = np.strings.isalpha(points.view("<U1"))
+    codes = _trigram_codes(np.where(is_letter, points, ord("_")))
+    row = np.arange(len(strings)).repeat([len(text) + 1 for text in strings])
+    around_letter = np.flatnonzero(is_letter[1:-1])
+    return row[around_letter], codes[around_letter]
+
+
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
+
+
+def _trigram_codes(points: np.ndarray) -> np.ndarray:
+    """Every window of three 21-bit code points as one number."""
+    points = points.astype(np.int64)
+    return points[:-2] << 42 | points[1:-1] << 21 | points[2:]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from threshmill.functions.hashing import fingerprint
 from threshmill.functions.text import filled_lines, first_copies_of_lines, has_word, lines
-from threshmill.operators.joins import lookup
+from threshmill.operators.joins import attach, lookup
 from threshmill.scratch import checkpoint
 
 
@@ -89,7 +89,7 @@ def _line_occurrences(docs: DataFrame, columns: Sequence[str]) -> DataFrame:
 def _remove_lines(docs: DataFrame, id_col: str, doomed: DataFrame) -> DataFrame:
     """Drop the lines at the `doomed` positions. Only positions travel to the documents."""
     positions = doomed.groupBy(id_col).agg(F.collect_list("position").alias("_doomed"))
-    marked = lookup(docs, positions, [id_col], "left").withColumn("_lines", lines(F.col("text")))
+    marked = attach(docs, positions, [id_col], "left").withColumn("_lines", lines(F.col("text")))
     pieces = F.col("_lines")
     staying = F.array_except(F.sequence(F.lit(0), F.size(pieces) - 1), "_doomed")
     kept = F.coalesce(F.transform(staying, lambda i: pieces[i]), pieces)

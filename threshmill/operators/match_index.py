@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threshmill.functions.hashing import fingerprint
-from threshmill.operators.joins import lookup
+from threshmill.operators.joins import attach, lookup
 from threshmill.operators.minhash import Similarity, confirm, signed_sets
 from threshmill.operators.prefix_filter import PassageIndex
 from threshmill.scratch import checkpoint, measure
@@ -63,7 +63,7 @@ class MatchIndex:
         if crowded.n_rows:
             members = lookup(asked.union(offered), crowded, ["band"], "left_semi")
             ids = members.select(F.col("doc_a").alias("doc_id")).distinct()
-            crowd = checkpoint(lookup(probes.union(stored), ids, ["doc_id"], "left_semi"))
+            crowd = checkpoint(attach(probes.union(stored), ids, ["doc_id"], "left_semi"))
             exact = PassageIndex(crowd, self.similarity.threshold)
             matches = matches.unionByName(exact.best_matches(F.col("doc_id.incoming"), match_id))
         rank = F.struct(-F.col("jaccard"), "match_id")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threshmill.functions.ngrams import band_keys, shingle_set
-from threshmill.operators.joins import lookup
+from threshmill.operators.joins import attach, lookup
 from threshmill.operators.prefix_filter import PassageIndex, jaccard
 from threshmill.scratch import checkpoint, measure
 
@@ -99,4 +99,4 @@ class BandSearch:
         if self.crowded_buckets().isEmpty():
             return None
         ids = self._members.where("crowded").select("doc_id").distinct()
-        return PassageIndex(lookup(self._sets, ids, ["doc_id"], "left_semi"), self._threshold)
+        return PassageIndex(attach(self._sets, ids, ["doc_id"], "left_semi"), self._threshold)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from threshmill.functions.common import floor_divide
 from threshmill.functions.tokens import Vocabulary, token_ids
-from threshmill.operators.joins import lookup
+from threshmill.operators.joins import attach
 from threshmill.operators.ordered import aggregate_before
 
 SEQUENCE_LENGTH = 2048
@@ -51,7 +51,7 @@ def pack(
     have tokens in a sequence and where the first of them is.
     """
     keys = [*stream, *order]
-    placed = lookup(tokenized.where("n_tokens > 0"), places.select(*keys, "token_offset"), keys)
+    placed = attach(tokenized.where("n_tokens > 0"), places.select(*keys, "token_offset"), keys)
     begin = F.col("token_offset")
     end = begin + F.col("n_tokens")
 

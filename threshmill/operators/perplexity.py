@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from threshmill.functions.common import bind
 from threshmill.functions.text import words
-from threshmill.operators.joins import lookup
+from threshmill.operators.joins import attach, lookup
 from threshmill.operators.ordered import aggregate_before
 from threshmill.scratch import Measured, checkpoint, measure
 
@@ -33,7 +33,7 @@ def well_rated(docs: DataFrame, ratings: DataFrame) -> DataFrame:
         .agg(F.min("quality").alias("worst"))
         .where("worst = 1")
     )
-    return docs.join(approved, "doc_id", "left_semi")
+    return attach(docs, approved.select("doc_id"), ["doc_id"], "left_semi")
 
 
 def train_bigram_model(docs: DataFrame) -> BigramModel:
@@ -48,15 +48,15 @@ def train_bigram_model(docs: DataFrame) -> BigramModel:
     contexts = measure(pairs.rows.groupBy("lang", "word").agg(F.sum(followed).alias("n_context")))
     # One more than the known words leaves room for all unseen ones.
     sizes = contexts.rows.groupBy("lang").agg((F.count("*") + 1).alias("n_vocabulary"))
-    return BigramModel(pairs, contexts, measure(sizes))
+    return BigramModel(pairs.drop("lang"), contexts.drop("lang"), measure(sizes))
 
 
 def score(docs: DataFrame, model: BigramModel) -> DataFrame:
     """Each document's ``n_bigrams`` and ``perplexity``; null without bigrams or a model."""
     sized = lookup(docs.select("doc_id", "lang", "text"), model.vocabularies, ["lang"], "left")
     pairs = _word_pairs(sized, "doc_id", "lang", "n_vocabulary")
-    counted = lookup(pairs, model.contexts, ["lang", "word"], "left")
-    counted = lookup(counted, model.pairs, ["lang", "word", "next"], "left", key_source=pairs)
+    counted = lookup(pairs, model.contexts, ["word"], "left")
+    counted = lookup(counted, model.pairs, ["word", "next"], "left", key_source=pairs)
     odds = (F.zeroifnull("n_context") + F.col("n_vocabulary")) / (F.zeroifnull("n_pair") + 1)
     surprise = F.when(F.col("next").isNotNull(), F.log(odds))
     return counted.groupBy("doc_id", "lang").agg(
@@ -82,9 +82,11 @@ def keep_usual(scores: DataFrame, share: Fraction = Fraction(9, 10)) -> DataFram
 
 
 def _word_pairs(docs: DataFrame, *columns: str) -> DataFrame:
-    """Each ``word`` and the ``next``, null after the last. No words give one row of nulls."""
-    pairs = bind(
-        words(F.coalesce("text", F.lit(""))),
-        lambda items: F.arrays_zip(items, F.slice(items, 2, F.size(items))),
-    )
-    return docs.select(*columns, F.inline_outer(pairs).alias("word", "next"))
+    """Each ``word`` and the ``next``, null after the last. No words give one row of nulls.
+
+    A word is a 64-bit hash of itself and its language, which is much cheaper to join on.
+    """
+    hashes = F.transform(words(F.lower("text")), lambda word: F.xxhash64("lang", word))
+    pairs = bind(hashes, lambda items: F.arrays_zip(items, F.slice(items, 2, F.size(items))))
+    listed = docs.select(*columns, pairs.alias("pairs"))
+    return listed.select(*columns, F.inline_outer("pairs").alias("word", "next"))

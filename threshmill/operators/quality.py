@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threshmill.functions.common import bind, names_where
-from threshmill.functions.text import char_count, filled_lines, top_ngram, word_count, words
+from threshmill.functions.text import filled_lines, top_ngram, words
 
 TEXT_STATS = ("n_words", "n_lines", "mean_word_length", "letter_ratio", "symbol_ratio")
 REPETITION_STATS = ("repeated_line_ratio", "top_bigram", "top_bigram_ratio")
@@ -40,11 +40,11 @@ DEFAULT_RULES = (
 def with_text_stats(docs: DataFrame) -> DataFrame:
     """Add `TEXT_STATS`. Ratios are over the characters in words, and null without words."""
     text = F.coalesce("text", F.lit(""))
-    measured = docs.withColumns(
+    measured = docs.withColumn("_words", words(text)).withColumns(
         {
-            "n_words": word_count(text),
+            "n_words": F.size("_words").cast("long"),
             "n_lines": F.size(filled_lines(text)).cast("long"),
-            "_n_chars": char_count(F.regexp_replace(F.replace(text, F.lit(" ")), r"\s+", "")),
+            "_n_chars": F.length(F.array_join("_words", "")),
             "_non_letters": F.regexp_replace(text, r"[\p{L}\s]+", ""),
         }
     )
@@ -56,7 +56,7 @@ def with_text_stats(docs: DataFrame) -> DataFrame:
             "letter_ratio": F.try_divide(n_chars - F.length("_non_letters"), n_chars),
             "symbol_ratio": F.try_divide(F.length(symbols), n_chars),
         }
-    ).drop("_n_chars", "_non_letters")
+    ).drop("_words", "_n_chars", "_non_letters")
 
 
 def with_repetition_stats(docs: DataFrame) -> DataFrame:
@@ -67,7 +67,7 @@ def with_repetition_stats(docs: DataFrame) -> DataFrame:
 
     text = F.coalesce("text", F.lit(""))
     return (
-        docs.withColumn("_top", top_ngram(words(text), 2))
+        docs.withColumn("_top", top_ngram(words(F.lower(text)), 2))
         .withColumns(
             {
                 "repeated_line_ratio": bind(filled_lines(text), repeated_share),

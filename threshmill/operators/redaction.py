@@ -13,9 +13,7 @@ def redact(docs: DataFrame, masks: Mapping[str, Mask]) -> DataFrame:
     """Apply the masks to ``text`` in order, counting each kind in a column such as ``n_emails``."""
     text = F.col("text")
     for kind, mask in masks.items():
-        count = f"n_{kind}s"
-        docs = docs.withColumn(count, F.coalesce(mask.count(text), F.lit(0)).cast("long"))
-        docs = docs.withColumn("text", F.when(F.col(count) > 0, mask.apply(text)).otherwise(text))
+        docs = docs.withColumns({f"n_{kind}s": mask.count(text).cast("long"), "text": mask.apply(text)})
     return docs
 
 

@@ -9,6 +9,7 @@ from threshmill.functions.tokens import Vocabulary
 from threshmill.operators.packing import SEQUENCE_LENGTH, pack, place_documents, tokenize
 from threshmill.scratch import stash
 from threshmill.sources.outputs import CheckFailed, Outputs
+from threshmill.sources.table import gathered
 
 _STREAM = ["split", "shard"]
 
@@ -34,7 +35,7 @@ def write_token_shards(
         if wrong := balance.agg(F.sum("n_tokens").alias("missing")).where("missing <> 0").first():
             raise CheckFailed(f"Stored tokens differ from the index: {wrong.asDict()}.")
 
-    packed = pack(tokenized, places, _STREAM, order, length)
+    packed = gathered(pack(tokenized, places, _STREAM, order, length), *_STREAM)
     out.table("sequences", _STREAM).overwrite(packed, check=matches_index)
     index = out.table("index").overwrite(places)
     totals = index.groupBy(*_STREAM).agg(

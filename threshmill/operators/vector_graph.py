@@ -18,7 +18,7 @@ from threshmill.functions.hashing import uniform
 from threshmill.functions.vectors import cosine_matrix, row_dots, take_best, unit_rows
 from threshmill.operators.components import NotConverged
 from threshmill.operators.exact_copies import later_copies
-from threshmill.operators.joins import lookup
+from threshmill.operators.joins import attach, lookup
 from threshmill.operators.vector_search import rank_by_cosine
 from threshmill.scratch import checkpoint, measure
 
@@ -73,7 +73,7 @@ def semantic_copies(
     vectors = vectors.select("doc_id", "embedding")
     content = F.struct(*(F.xxhash64(F.lit(seed), "embedding").alias(seed) for seed in "ab"))
     equal = measure(later_copies(vectors, content=content))
-    distinct = lookup(vectors, equal, ["doc_id"], "left_anti")
+    distinct = attach(vectors, equal, ["doc_id"], "left_anti")
     close = _in_cells(distinct, closest_earlier, overlap, max_cell).where(F.col("cosine") >= threshold)
     return (
         close.union(equal.rows.withColumn("cosine", F.lit(1.0)))

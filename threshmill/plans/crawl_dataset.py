@@ -19,8 +19,8 @@ from threshmill.functions.text import normalize
 from threshmill.functions.tokens import default_vocabulary
 from threshmill.operators import classifier, crawl, language, lines, perplexity, sampling
 from threshmill.operators.clusters import cluster_documents
-from threshmill.operators.joins import lookup
-from threshmill.operators.overlap import with_contaminated
+from threshmill.operators.contamination import with_contaminated
+from threshmill.operators.joins import attach
 from threshmill.operators.packing import SEQUENCE_LENGTH
 from threshmill.operators.quality import apply_rules
 from threshmill.operators.token_shards import write_token_shards
@@ -106,10 +106,9 @@ class _Stages:
 
     def language_and_rules(self, pages: DataFrame) -> DataFrame:
         guesses = language.identify(pages, language.build_profiles(self._corpus()))
-        confident = guesses.where(F.col("coverage") >= self.recipe.min_language_coverage)
-        named = confident.select("doc_id", F.col("predicted_lang").alias("lang"))
+        confident = F.col("coverage") >= self.recipe.min_language_coverage
+        ruled = apply_rules(guesses.withColumn("lang", F.when(confident, F.col("predicted_lang"))))
         outcome = _first(unknown_language=F.col("lang").isNull(), failed_rules=~F.col("keep"))
-        ruled = apply_rules(lookup(pages, named, ["doc_id"], "left"))
         return ruled.select(*pages.columns, "lang", outcome)
 
     def perplexity_and_classifier(self, pages: DataFrame) -> DataFrame:
@@ -124,12 +123,12 @@ class _Stages:
             low_score=F.col("probability") < self.recipe.min_quality,
         )
         verdicts = usual.join(scores, "doc_id").select("doc_id", outcome).dropna()
-        return lookup(pages, verdicts, ["doc_id"], "left")
+        return attach(pages, verdicts, ["doc_id"], "left")
 
     def near_copies(self, pages: DataFrame) -> DataFrame:
         copies = cluster_documents(pages, exact=False).where("doc_id <> cluster_id")
         marked = copies.select("doc_id", F.lit("duplicate").alias("outcome"))
-        return lookup(pages, marked, ["doc_id"], "left")
+        return attach(pages, marked, ["doc_id"], "left")
 
     def release(self, pages: DataFrame) -> DataFrame:
         # Evaluation items are looked for before masking, which could hide a quoted one.

@@ -11,10 +11,10 @@ from threshmill.functions.text import char_count, normalize
 from threshmill.functions.tokens import default_vocabulary
 from threshmill.operators import packing, sampling
 from threshmill.operators.clusters import cluster_documents
+from threshmill.operators.contamination import with_contaminated
 from threshmill.operators.exact_copies import keep_first_copies, mark_duplicates
-from threshmill.operators.joins import lookup
+from threshmill.operators.joins import attach
 from threshmill.operators.lines import dedup_lines_within
-from threshmill.operators.overlap import with_contaminated
 from threshmill.operators.quality import apply_rules
 from threshmill.operators.token_shards import write_token_shards
 from threshmill.scratch import stash
@@ -76,7 +76,7 @@ def split_by_cluster(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Write ``documents`` by split, so that no copy of a held-out document is in training."""
     docs = read_spread(spark, data_dir, "corpus_docs")
     grouped = cluster_documents(docs).where("cluster_size > 1").select("doc_id", "cluster_id")
-    clustered = lookup(docs, grouped, ["doc_id"], "left")
+    clustered = attach(docs, grouped, ["doc_id"], "left")
     clustered = clustered.withColumn("cluster_id", F.coalesce("cluster_id", "doc_id"))
 
     def keeps_clusters_whole(written: DataFrame) -> None:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threshmill.operators import changes, clusters, exact_copies, overlap
-from threshmill.operators.joins import lookup
+from threshmill.operators import changes, clusters, exact_copies, spans
+from threshmill.operators.joins import attach
 from threshmill.operators.match_index import MatchIndex
 from threshmill.scratch import checkpoint
 from threshmill.sources.catalog import read_spread, read_table
@@ -26,7 +26,7 @@ def source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_spans(spark: SparkSession, data_dir: str, min_words: int = 50) -> DataFrame:
     """Locate long stretches of words that already occur in a document with a lower id."""
-    return overlap.repeated_spans(read_spread(spark, data_dir, "corpus_docs"), min_words)
+    return spans.repeated_spans(read_spread(spark, data_dir, "corpus_docs"), min_words)
 
 
 def near_duplicate_pairs(
@@ -76,7 +76,7 @@ def deduplicate_corpus(spark: SparkSession, data_dir: str, out_dir: str | None =
         .otherwise("kept")
     )
     survivors = out.table("map").overwrite(
-        lookup(groups, copies, ["doc_id"], "left").select(
+        attach(groups, copies, ["doc_id"], "left").select(
             "doc_id",
             F.col("cluster_id").alias("kept_id"),
             F.col("cluster_size").alias("n_members"),
@@ -84,7 +84,7 @@ def deduplicate_corpus(spark: SparkSession, data_dir: str, out_dir: str | None =
         )
     )
     removed = survivors.where("outcome <> 'kept'").select("doc_id")
-    out.table("kept").overwrite(lookup(docs, removed, ["doc_id"], "left_anti"))
+    out.table("kept").overwrite(attach(docs, removed, ["doc_id"], "left_anti"))
     return survivors
 
 
@@ -117,10 +117,12 @@ def update_duplicate_clusters(
         initial.overwrite(clusters.cluster_documents(corpus))
     store = changes.document_store(spark, out.path("documents"))
     store.initialize(changes.corpus_versions(corpus))
-    store.upsert(changes.change_versions(read_table(spark, data_dir, "doc_changes")))
+    feed = changes.change_versions(read_table(spark, data_dir, "doc_changes"))
+    store.upsert(feed)
+    touched = changes.newest_versions(store.versions_of(feed))
 
     current = (updated if updated.exists() else initial).read()
-    repaired = clusters.update_clusters(current, changes.current_documents(store))
+    repaired = clusters.update_clusters(current, changes.current_documents(store), touched)
     if repaired is not None:
         current = updated.overwrite(repaired)
     old = initial.read().select("doc_id", F.col("cluster_id").alias("old_cluster_id"))

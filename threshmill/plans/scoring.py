@@ -20,7 +20,7 @@ def build_language_profiles(
 def identify_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Identify each document's language, and flag declared languages that disagree."""
     docs = read_spread(spark, data_dir, "corpus_docs")
-    identified = language.identify(docs, language.build_profiles(docs), carry=["lang"])
+    identified = language.identify(docs, language.build_profiles(docs))
     agrees = F.coalesce(F.col("predicted_lang") == F.col("lang"), F.lit(False))
     return identified.select("doc_id", "predicted_lang", "coverage", agrees.alias("agrees"))
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threshmill.functions.sensitive import PERSONAL_DATA, SECRETS, license_tags
-from threshmill.operators.overlap import item_exposure, shared_ngrams
+from threshmill.operators.contamination import item_exposure, shared_ngrams
 from threshmill.operators.redaction import findings_report, redact
 from threshmill.sources.catalog import read_spread, read_table
 

@@ -3,7 +3,7 @@
 import re
 import tempfile
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,6 +59,10 @@ class Measured:
         """Whether the rows are small enough to send to every executor."""
         return self.n_bytes <= broadcast_bytes(self.rows.sparkSession)
 
+    def drop(self, *columns: str) -> "Measured":
+        """The same rows with fewer columns, for which the size is still an upper bound."""
+        return replace(self, rows=self.rows.drop(*columns))
+
 
 def measure(rows: DataFrame) -> Measured:
     """Checkpoint `rows` and take their size in the same pass.

@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threshmill.operators.joins import attach
+from threshmill.scratch import measure
 from threshmill.sources.table import Table
 
 _MAX_PENDING_LOADS = 24
@@ -41,13 +43,14 @@ class MergedTable:
         base, loads = self._layers()
         if not self._has_loads():
             return base
-        touched = loads.select(self.key).distinct()
-        changed = self.combine(base.join(touched, self.key, "left_semi").unionByName(loads))
-        return base.join(touched, self.key, "left_anti").unionByName(changed)
-
-    def versions_of(self, keys: DataFrame) -> DataFrame:
-        """All stored rows of the given keys, uncombined, so that a caller can drop columns first."""
-        return self.table.read().drop("layer").join(keys, self.key, "left_semi")
+        touched = measure(loads.select(self.key).distinct())
+        changed = self.combine(attach(base, touched, [self.key], "left_semi").unionByName(loads))
+        return attach(base, touched, [self.key], "left_anti").unionByName(changed)
+
+    def versions_of(self, rows: DataFrame) -> DataFrame:
+        """All stored rows with a key of `rows`, uncombined, so that columns can be dropped first."""
+        keys = rows.select(self.key).distinct()
+        return attach(self.table.read().drop("layer"), keys, [self.key], "left_semi")
 
     def compact(self) -> None:
         """Fold the loads into the base, after which reading is a plain scan."""

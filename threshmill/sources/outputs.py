@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from threshmill.functions.hashing import shard_of
 from threshmill.scratch import new_folder
-from threshmill.sources.table import Table
+from threshmill.sources.table import Table, gathered
 
 
 class CheckFailed(RuntimeError):
@@ -38,5 +38,5 @@ def write_shards(rows: DataFrame, path: str, key: str, n_shards: int) -> DataFra
         if (found := written.count()) != expected:
             raise CheckFailed(f"{path} would hold {found} rows instead of {expected}.")
 
-    sharded = rows.withColumn("shard", shard_of(F.col(key), n_shards))
+    sharded = gathered(rows.withColumn("shard", shard_of(F.col(key), n_shards)), "shard")
     return Table(rows.sparkSession, path, ["shard"]).overwrite(sharded, check=holds_every_row)

@@ -97,9 +97,6 @@ class Table:
             return
         version, schema = before.version + 1, rows.schema
         target = f"write={version:010d}-{uuid.uuid4().hex[:8]}"
-        if self.partition_by:
-            # Unlike a repartition, this splits a large partition value over many tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
         rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{target}")
         added = self._folders_of(target)
         if check:
@@ -124,6 +121,14 @@ class Table:
         return reader.parquet(*(f"{self.path}/{name}" for name in folders)).select(schema.names)
 
 
+def gathered(rows: DataFrame, *columns: str) -> DataFrame:
+    """Bring rows with equal `columns` together before a write, to get few and well-sized files.
+
+    Unlike a repartition, this splits a large group over as many tasks as it needs.
+    """
+    return rows.hint("rebalance", *columns)
+
+
 def _partition_of(folder: str) -> str:
     return folder.partition("/")[2]
 

@@ -68,7 +68,7 @@ def source_totals(changes: DataFrame, store: MergedTable, out: Outputs) -> DataS
 
     def apply(batch: DataFrame, load: str) -> None:
         versions = change_versions(batch)
-        stored = _sized(store.versions_of(versions.select("doc_id").distinct()))
+        stored = _sized(store.versions_of(versions))
         before = newest_versions(stored)
         after = newest_versions(before.unionByName(_sized(versions)))
         moves = _contributions(after, 1).union(_contributions(before, -1))

@@ -20,7 +20,7 @@ from threshmill.operators.events import (
     window_totals,
 )
 from threshmill.sources.outputs import Outputs
-from threshmill.sources.table import Table
+from threshmill.sources.table import Table, gathered
 from threshmill.streaming.batches import each_batch
 
 EVENT_TYPES = ("view", "click", "purchase", "signup", "error")
@@ -58,7 +58,7 @@ def land_events(events: DataFrame, out: Outputs) -> DataStreamWriter:
             rows = rows.distinct()
             if tables[name].exists():
                 rows = rows.join(tables[name].read().where(days), "event_id", "left_anti")
-            tables[name].append(rows, load)
+            tables[name].append(gathered(rows, "day"), load)
 
     labelled = events.withColumns({"day": F.col("ts").cast("date"), "status": status})
     return each_batch(labelled, out, land)
@@ -71,7 +71,7 @@ def tumbling_windows(
 
     def count(batch: DataFrame, load: str) -> None:
         on_time = _is_on_time(lateness)
-        out.table("set_aside").append(batch.where(~on_time).hint("rebalance"), load)
+        out.table("set_aside").append(gathered(batch.where(~on_time)), load)
         _add_to_windows(out, window_totals(batch.where(on_time), size), load)
 
     return each_batch(drop_redeliveries(events), out, count)
@@ -123,7 +123,7 @@ def match_purchases(
         matched = purchases_with_last_view(known, carry=["state"])
         # The matches go first: a replay must still find the waiting events they were made from.
         purchases.append(matched.select("event_id", "user_id", "ts", *view, "state"), load, "state=open")
-        waiting.overwrite(known.where("state = 'open'").hint("rebalance"), load)
+        waiting.overwrite(gathered(known.where("state = 'open'")), load)
 
     columns = ["event_id", "user_id", "event_type", "doc_id", "ts", "received_at"]
     return each_batch(drop_redeliveries(events).select(columns), out, match)
@@ -162,4 +162,4 @@ def _add_to_windows(out: Outputs, totals: DataFrame, load: str) -> None:
             .groupBy("window_start", "window_end", "event_type", "day")
             .agg(F.sum("n_events").alias("n_events"), F.sum("total_value").alias("total_value"))
         )
-    windows.replace_partitions(totals, load)
+    windows.replace_partitions(gathered(totals, "day"), load)
