@@ -12,9 +12,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from threshmill.files import Folder
 from threshmill.session import BROADCAST_BYTES, ROWS_PER_TASK
 from threshmill.sources.catalog import SCHEMAS
-from threshmill.sources.files import Folder
 from threshmill.sources.table import Table
 
 _ARROW_TYPES = {

@@ -24,8 +24,9 @@ from tests.support import (
     written,
 )
 from threshmill.functions.ngrams import HashedWords
-from threshmill.operators import clusters
-from threshmill.operators.prefix_filter import PassageIndex
+from threshmill.operators.near_copies.linking import exact_links
+from threshmill.operators.near_copies.passage_index import PassageIndex
+from threshmill.operators.near_copies.similarity import Similarity, shingle_sets
 from threshmill.plans import duplicates, duplicates_sql
 from threshmill.sources.catalog import read_table
 
@@ -144,7 +145,8 @@ def test_cluster_updates_equal_a_rebuild_and_replay_to_nothing(spark, crowded, t
 def test_a_large_group_is_linked_without_its_quadratic_pairs(spark, tmp_path):
     form = " ".join(made_up_words(random.Random(2), 60))
     data = write_tables(tmp_path, corpus_docs=[(i, f"{form} number {i}") for i in range(20_000)])
-    links = rows_of(clusters.exact_index(read_table(spark, data, "corpus_docs")).links())
+    sets = shingle_sets(read_table(spark, data, "corpus_docs"), Similarity())
+    links = rows_of(exact_links(PassageIndex(sets, 0.7)))
     assert len(links) < 2 * 20_000
     assert lowest_connected(links) == dict.fromkeys(range(20_000), 0)
 
@@ -158,4 +160,4 @@ def test_exact_search_on_dense_random_sets(spark, threshold):
     rows = [(i, sorted(members)) for i, members in enumerate(sets)]
     index = PassageIndex(spark.createDataFrame(rows, "doc_id long, shingles array<long>"), threshold)
     assert_same_rows(index.similar_pairs(), ideal)
-    assert lowest_connected(rows_of(index.links())) == lowest_connected(ideal)
+    assert lowest_connected(rows_of(exact_links(index))) == lowest_connected(ideal)

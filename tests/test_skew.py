@@ -17,7 +17,7 @@ KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 def skewed_rows(spark):
     key = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN NULL ELSE id END AS key"
-    return spark.range(9000).selectExpr("id", key)
+    return spark.range(9000).selectExpr(key, "id")
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -60,7 +60,7 @@ def test_components_of_a_long_chain_a_star_and_a_sparse_graph(spark):
     expected = [(node, root) for node, root in lowest_connected(edges).items() if node != root]
     with as_if_huge(spark, rows_per_task=1000):
         stars = connected_components(spark.createDataFrame(edges, "a long, b long"), max_passes=16)
-        assert_same_rows(stars, expected)
+        assert_same_rows(stars.rows, expected)
 
 
 def test_components_fail_rather_than_return_pieces(spark):

@@ -32,6 +32,9 @@ def test_each_kind_of_write(spark, tmp_path):
     table.append(values(spark, (6, "a")), replacing="part=e")
     assert_same_rows(table.read(), [(4, "a"), (6, "a"), (2, "b/c d")])
     assert_same_rows(first, [(1, "a"), (2, "b/c d")])
+    assert_same_rows(table.read(part=["b/c d", None]), [(2, "b/c d")])
+    with pytest.raises(ValueError, match="not partitioned"):
+        table.read(n=[2])
     assert len(table.unused_folders()) == 3
     assert table.overwrite(first.limit(0)).isEmpty()
 

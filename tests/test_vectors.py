@@ -68,7 +68,7 @@ def test_index_search(spark, data, tmp_path):
     answers = rows_of(vectors.nearest_neighbors_approx(spark, data, str(tmp_path)))
     assert hit_rate(answers, units(data, "probe_vectors"), units(data), 10) >= 0.9
     assert_same_rows(vectors.nearest_neighbors_approx(spark, data, str(tmp_path)), answers)
-    assert len(list(tmp_path.glob("index/vectors/write=*"))) == 1
+    assert len(list(tmp_path.glob("index/write=*"))) == 1
 
 
 def test_index_search_widens_on_data_without_structure(spark, tmp_path):

@@ -2,13 +2,9 @@
 
 import re
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-from threshmill.scratch import new_folder
-
 
 class Folder:
     """A folder that need not exist yet. Names are relative to it."""
@@ -24,12 +20,12 @@ class Folder:
         """Whether there is a file or folder of this name."""
         return self._files.exists(self._child(name))
 
-    def find(self, pattern: str) -> list[str]:
-        """The sorted names that match a glob pattern."""
+    def find(self, pattern: str, last: int = 0) -> list[str]:
+        """The sorted names that match a glob pattern: all of them, or only the `last` few."""
         literal_root = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
         found = self._files.globStatus(self._path_class(f"{literal_root}/{pattern}")) or []
-        depth = pattern.count("/") + 1
-        return sorted("/".join(item.getPath().toString().split("/")[-depth:]) for item in found)
+        paths = (found[i].getPath().toString() for i in range(len(found))[-last:])
+        return ["/".join(path.split("/")[-1 - pattern.count("/") :]) for path in paths]
 
     def is_smaller_than(self, n_bytes: int) -> bool:
         """Whether all files together are below a size. Listing stops once they are not."""
@@ -64,12 +60,17 @@ class Folder:
     def _child(self, name: str):
         return self._path_class(f"{self.path}/{name}")
 
-    @classmethod
-    @contextmanager
-    def temporary(cls, spark: SparkSession) -> Iterator["Folder"]:
-        """A new folder in the shared folder, removed again when the block ends."""
-        folder = cls(spark, new_folder(spark, "temporary"))
-        try:
-            yield folder
-        finally:
-            folder._files.delete(folder._root, True)
+
+class OwnFolder(Folder):
+    """A folder under `parent` with a name never used before. No other kind can be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._files.delete(self._root, True)
+
+    def remove_at_exit(self) -> None:
+        """Remove the folder, which must exist by now, when the application ends."""
+        self._files.deleteOnExit(self._root)

@@ -15,17 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threshmill.operators.joins import lookup
-from threshmill.scratch import checkpoint, measure, stash
+from threshmill.scratch import Measured, measure, stash
 from threshmill.session import rows_per_task
 
-_EDGES = "node bigint, root bigint"
-
 
 class NotConverged(RuntimeError):
     """An iterative job reached its limit of passes without settling."""
 
 
-def connected_components(edges: DataFrame, max_passes: int = 60) -> DataFrame:
+def connected_components(edges: DataFrame, max_passes: int = 60) -> Measured:
     """For two columns of linked nodes, each ``node`` and the lowest node of its component.
 
     That ``root`` has no row of its own. Raises `NotConverged` instead of returning pieces.
@@ -37,20 +35,18 @@ def connected_components(edges: DataFrame, max_passes: int = 60) -> DataFrame:
         .distinct()
     )
     n_tasks = max(1, math.ceil(downhill.n_rows / rows_per_task(edges.sparkSession)))
-    stars = checkpoint(
-        downhill.rows.repartition(n_tasks, "node", "root").mapInArrow(_collapse, _EDGES)
-    )
-    passes = 0
-    while not _is_settled(stars):
-        if passes == max_passes:
-            raise NotConverged(f"Components were still merging after {max_passes} passes.")
-        passes += 1
-        onward = stars.groupBy("node").agg(F.min("root")).toDF("root", "next")
-        moved = lookup(stars, onward, ["root"], "left")
-        moved = moved.select("node", F.coalesce("next", "root").alias("root"))
+    dealt = downhill.rows.repartition(n_tasks, "node", "root")
+    for _ in range(max_passes):
+        stars = measure(dealt.mapInArrow(_collapse, "node bigint, root bigint"))
+        if _is_settled(stars.rows):
+            return stars
+        onward = stars.rows.groupBy("node").agg(F.min("root")).toDF("root", "next")
+        moved = lookup(stars.rows, onward, ["root"], "left")
+        # Parquet resets Catalyst's size estimate, whose digits would double with every join.
+        moved = stash(moved.select("node", F.coalesce("next", "root").alias("root")))
         # A task emits a node at most once, so no node has more than n_tasks edges here.
-        stars = stash(moved.repartition(n_tasks, "node").mapInArrow(_collapse, _EDGES))
-    return stars
+        dealt = moved.repartition(n_tasks, "node")
+    raise NotConverged(f"Components were still merging after {max_passes} passes.")
 
 
 def _is_settled(stars: DataFrame) -> bool:

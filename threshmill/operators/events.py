@@ -84,9 +84,7 @@ def purchases_with_last_view(events: DataFrame, carry: Sequence[str] = ()) -> Da
     views = events.where((kind == "view") & F.col("ts").isNotNull()).select(
         "user_id", *(F.col(name).alias(f"view_{name}") for name in ("event_id", "ts", "doc_id"))
     )
-    return asof_join(
-        purchases.distinct(), views.distinct(), "user_id", "ts", "view_ts", "view_event_id"
-    )
+    return asof_join(purchases.distinct(), views, "user_id", "ts", "view_ts", "view_event_id")
 
 
 def revenue_by_viewed_source(events: DataFrame, docs: DataFrame, changes: DataFrame) -> DataFrame:
@@ -95,9 +93,8 @@ def revenue_by_viewed_source(events: DataFrame, docs: DataFrame, changes: DataFr
         corpus_versions(docs)
         .unionByName(change_versions(changes))
         .select(F.col("doc_id").alias("view_doc_id"), "changed_at", "change_id", "source")
-        .distinct()
     )
-    viewed = checkpoint(purchases_with_last_view(events, carry=["value"]))
+    viewed = purchases_with_last_view(events, carry=["value"])
     return (
         asof_join(viewed, history, "view_doc_id", "view_ts", "changed_at", "change_id")
         .groupBy("source")

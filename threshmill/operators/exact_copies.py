@@ -4,7 +4,7 @@ Copies are grouped by fingerprint and reduced before the shuffle, so a text with
 copies costs one row per task.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threshmill.functions.hashing import fingerprint
@@ -25,13 +25,12 @@ def keep_first_copies(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
     )
 
 
-def later_copies(rows: DataFrame, id_col: str = "doc_id", content: Column | None = None) -> DataFrame:
-    """The id of each row whose content a lower id has too, and the lowest as ``duplicate_of``.
+def later_copies(keyed: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """Each id whose ``content`` a lower id has too, with the lowest as ``duplicate_of``.
 
-    `content` defaults to the fingerprint of ``text``. Null content equals nothing.
+    ``content`` is a fingerprint, and null equals nothing. `keyed` is read more than once.
     """
-    content = fingerprint(F.col("text")) if content is None else content
-    keyed = checkpoint(rows.select(id_col, content.alias("content"))).dropna(subset="content")
+    keyed = keyed.select(id_col, "content").where(F.col("content").isNotNull())
     repeated = (
         keyed.groupBy("content")
         .agg(F.min(id_col).alias("duplicate_of"), F.count("*").alias("n_rows"))
@@ -48,7 +47,8 @@ def mark_duplicates(rows: DataFrame, id_col: str, text: str = "text") -> DataFra
     Only those rows are compared. Duplicates also get ``duplicate_of``.
     """
     undecided = rows.where(F.col("outcome").isNull())
-    copies = later_copies(undecided, id_col, fingerprint(F.col(text)))
+    keyed = checkpoint(undecided.select(id_col, fingerprint(F.col(text)).alias("content")))
+    copies = later_copies(keyed, id_col)
     settled = F.when(F.col("duplicate_of").isNull(), "kept").otherwise("duplicate")
     return attach(rows, copies, [id_col], "left").withColumn(
         "outcome", F.coalesce("outcome", settled)

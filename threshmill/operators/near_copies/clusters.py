@@ -7,20 +7,11 @@ from threshmill.functions.hashing import fingerprint
 from threshmill.operators.components import connected_components
 from threshmill.operators.exact_copies import keep_first_copies, later_copies
 from threshmill.operators.joins import attach, lookup
-from threshmill.operators.minhash import BandSearch, Similarity, shingle_sets
-from threshmill.operators.prefix_filter import PassageIndex
-from threshmill.scratch import checkpoint, measure
-
-
-def exact_index(docs: DataFrame, similarity: Similarity = Similarity()) -> PassageIndex:
-    """The exact near-copy search over the distinct texts, each under its lowest id."""
-    sets = shingle_sets(_distinct_texts(docs), similarity)
-    return PassageIndex(checkpoint(sets), similarity.threshold)
-
-
-def approximate_index(docs: DataFrame, similarity: Similarity = Similarity()) -> BandSearch:
-    """The MinHash near-copy search over the distinct texts, each under its lowest id."""
-    return BandSearch(_distinct_texts(docs), similarity)
+from threshmill.operators.near_copies.linking import exact_links
+from threshmill.operators.near_copies.minhash import BandSearch
+from threshmill.operators.near_copies.passage_index import PassageIndex
+from threshmill.operators.near_copies.similarity import Similarity, each_shingle, shingle_sets
+from threshmill.scratch import Measured, checkpoint, measure
 
 
 def cluster_documents(
@@ -31,8 +22,9 @@ def cluster_documents(
     ``content`` is the fingerprint of the text. Unless `exact`, a rare link may be missed and a
     cluster split, for a fraction of the cost.
     """
-    members = _members(docs)
-    return _with_sizes(_label(members, connected_components(_links(docs, members, similarity, exact))))
+    members = checkpoint(docs.select("doc_id", fingerprint(F.col("text")).alias("content")))
+    stars = connected_components(_links(docs, members, similarity, exact))
+    return _clusters(members.withColumn("node", F.col("doc_id")), stars)
 
 
 def update_clusters(
@@ -70,21 +62,14 @@ def update_clusters(
     nearby = attach(members, affected, ["doc_id"], "left_semi")
     links = _links(attach(docs, affected, ["doc_id"], "left_semi"), nearby, similarity, exact=True)
     stars = connected_components(links.union(nearby.select("doc_id", "old_id").dropna()))
-    starts = members.withColumn("start", F.coalesce("old_id", "doc_id"))
-    return _with_sizes(_label(starts, stars, "start"))
+    return _clusters(members.withColumn("node", F.coalesce("old_id", "doc_id")), stars)
 
 
 def _possibly_near(docs: DataFrame, fresh: DataFrame, similarity: Similarity) -> DataFrame:
     """The ids that have enough of their shingles in fresh texts to be a near copy of one."""
-
-    def shingles_of(rows: DataFrame) -> DataFrame:
-        sets = shingle_sets(rows.select("doc_id", "text"), similarity)
-        sized = sets.withColumn("size", F.size("shingles"))
-        return sized.select("doc_id", "size", F.explode_outer("shingles").alias("shingle"))
-
-    fresh_shingles = shingles_of(fresh).select("shingle").distinct()
+    fresh_shingles = each_shingle(shingle_sets(fresh, similarity)).select("shingle").distinct()
     return (
-        lookup(shingles_of(docs), fresh_shingles, ["shingle"], "left_semi")
+        lookup(each_shingle(shingle_sets(docs, similarity)), fresh_shingles, ["shingle"])
         .groupBy("doc_id", "size")
         .count()
         .where(F.col("count") / F.col("size") >= similarity.threshold)
@@ -92,25 +77,22 @@ def _possibly_near(docs: DataFrame, fresh: DataFrame, similarity: Similarity) ->
     )
 
 
-def _distinct_texts(docs: DataFrame) -> DataFrame:
-    return keep_first_copies(docs.select("doc_id", "text")).drop("n_copies")
-
-
-def _members(docs: DataFrame) -> DataFrame:
-    return checkpoint(docs.select("doc_id", fingerprint(F.col("text")).alias("content")))
-
-
 def _links(docs: DataFrame, members: DataFrame, similarity: Similarity, exact: bool) -> DataFrame:
-    search = exact_index if exact else approximate_index
-    return search(docs, similarity).links().union(later_copies(members, content=F.col("content")))
-
-
-def _label(members: DataFrame, stars: DataFrame, node: str = "doc_id") -> DataFrame:
-    labelled = lookup(members, stars.toDF(node, "root"), [node], "left")
-    return labelled.select("doc_id", "content", F.coalesce("root", node).alias("cluster_id"))
-
-
-def _with_sizes(labelled: DataFrame) -> DataFrame:
+    """Links between distinct texts, and from every later copy of a text to its first."""
+    texts = keep_first_copies(docs.select("doc_id", "text"))
+    if exact:
+        sets = checkpoint(shingle_sets(texts, similarity))
+        near = exact_links(PassageIndex(sets, similarity.threshold))
+    else:
+        near = BandSearch(texts, similarity).links()
+    return near.union(later_copies(members))
+
+
+def _clusters(members: DataFrame, stars: Measured) -> DataFrame:
+    """Name and size the cluster of each member, which is the component of its ``node``."""
+    labelled = lookup(members, stars, ["node"], "left").select(
+        "doc_id", "content", F.coalesce("root", "node").alias("cluster_id")
+    )
     sizes = labelled.groupBy("cluster_id").count().where("count > 1")
     return lookup(labelled, sizes, ["cluster_id"], "left").select(
         "doc_id", "cluster_id", F.coalesce("count", F.lit(1)).alias("cluster_size"), "content"

@@ -1,12 +1,10 @@
 """Running aggregates and as-of joins that never put a whole key's history into one task."""
 
 from collections.abc import Callable, Sequence
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from threshmill.functions.common import epoch_micros, floor_divide, micros
 from threshmill.scratch import checkpoint
 
 
@@ -20,8 +18,8 @@ def aggregate_before(
 ) -> DataFrame:
     """Add `result`: the `aggregate` of `value` over the group's earlier rows, null for the first.
 
-    `aggregate` is ``F.sum``, ``F.min`` or ``F.max``, and `order` must be unique in a group. Rows
-    are cut into equal ranges, each of which starts from the total of the ranges before it.
+    `aggregate` is ``F.sum``, ``F.min`` or ``F.max``. Rows that tie in `order` follow in any order.
+    The rows are cut into equal ranges, each of which starts from the total of the ranges before.
     """
 
     def earlier(partition: list[str], by: list[str]) -> Column:
@@ -46,60 +44,33 @@ def aggregate_before(
 
 
 def asof_join(
-    left: DataFrame,
-    right: DataFrame,
-    key: str,
-    left_time: str,
-    right_time: str,
-    tie_break: str,
-    slot: timedelta = timedelta(minutes=15),
+    left: DataFrame, right: DataFrame, key: str, left_time: str, right_time: str, tie_break: str
 ) -> DataFrame:
     """Give each left row the columns of the key's latest right row at or before its time.
 
     Equal times go to the highest `tie_break`. A right row without a time has always been in
-    effect. A left row without a key, a time or a match gets nulls. Times are ``timestamp_ntz``.
+    effect. A left row without a key, a time or a match gets nulls.
 
-    Each key's history is cut into slots that are matched independently. All a slot needs from
-    the past is one row, and finding it takes a pass over the key's slots, not over its rows.
+    Both sides are laid on one timeline, where the match is a running maximum. No pairs are formed.
     """
     attached = [name for name in right.columns if name != key]
     payload = [name for name in attached if name not in (right_time, tie_break)]
-
-    def slot_of(time: str) -> Column:
-        return floor_divide(epoch_micros(F.col(time)), micros(slot))
-
-    can_match = F.col(key).isNotNull() & F.col(left_time).isNotNull()
     requests = left.select(
-        F.when(can_match, F.col(key)).alias("key"),
-        F.when(can_match, slot_of(left_time)).otherwise(F.xxhash64(*left.columns)).alias("slot"),
+        F.when(F.col(left_time).isNotNull(), F.col(key)).alias("key"),
         F.col(left_time).alias("time"),
         F.struct(*left.columns).alias("left"),
     )
     offers = right.where(F.col(key).isNotNull()).select(
         F.col(key).alias("key"),
-        slot_of(right_time).alias("slot"),
         F.col(right_time).alias("time"),
         F.struct(right_time, tie_break, *payload).alias("right"),
     )
-    timeline = requests.unionByName(offers, allowMissingColumns=True)
-
-    past = Window.partitionBy("key").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        timeline.where(F.col("key").isNotNull())
-        .groupBy("key", "slot")
-        .agg(F.max("right").alias("right"), F.bool_or(F.col("right").isNull()).alias("needed"))
-        .withColumn("right", F.max("right").over(past))
-        .where(F.col("needed") & F.col("right").isNotNull())
-        .drop("needed")
-    )
-    so_far = (
-        Window.partitionBy("key", "slot")
-        .orderBy(F.asc_nulls_first("time"), F.col("right").isNull())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # The hash lets ranges split even the rows of one key and one instant.
+    timeline = requests.unionByName(offers, allowMissingColumns=True).withColumns(
+        {"is_left": F.col("left").isNotNull(), "spread": F.hash("left", "right")}
     )
     return (
-        timeline.unionByName(carried, allowMissingColumns=True)
-        .select("left", F.max("right").over(so_far).alias("match"))
-        .where(F.col("left").isNotNull())
+        aggregate_before(timeline, ["key"], ["time", "is_left", "spread"], F.max, "right", "match")
+        .where("is_left")
         .select("left.*", *(F.col("match")[name].alias(name) for name in attached))
     )

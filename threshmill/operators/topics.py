@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from threshmill.functions.vectors import unit_vector
 from threshmill.operators.joins import lookup
-from threshmill.scratch import measure
+from threshmill.scratch import Measured, measure
 
 
 class Topics(NamedTuple):
@@ -20,26 +20,30 @@ class Topics(NamedTuple):
     centres: DataFrame
 
 
-def fit_kmeans(points: DataFrame, **settings) -> KMeansModel:
-    """A k-means model of unit-length ``features`` that predicts their ``cluster``."""
+def with_clusters(vectors: Measured, k: int, **settings) -> DataFrame:
+    """Add each ``embedding`` at length 1 as ``unit`` and ``features``, and its ``cluster``.
+
+    `settings` go to MLlib's ``KMeans``.
+    """
+    points = vectors.rows.withColumn("unit", unit_vector(F.col("embedding")))
+    points = points.withColumn("features", array_to_vector(F.col("unit")))
+    if k < 2 or vectors.n_rows == 0:
+        return points.withColumn("cluster", F.lit(0))
     # The default block solver fails if it finds fewer distinct starting points than clusters.
-    return KMeans(solver="row", tol=0.01, seed=0, predictionCol="cluster", **settings).fit(points)
+    kmeans = KMeans(k=k, solver="row", tol=0.001, seed=0, predictionCol="cluster", **settings)
+    return kmeans.fit(points).transform(points)
+
+
+def cluster_centres(points: DataFrame) -> DataFrame:
+    """Per ``cluster`` of `with_clusters`: its ``n_docs``, and their mean as ``centre``."""
+    mean = vector_to_array(Summarizer.mean(F.col("features")))
+    return points.groupBy("cluster").agg(F.count("*").alias("n_docs"), mean.alias("centre"))
 
 
-def find_topics(vectors: DataFrame, k: int = 16, max_passes: int = 30) -> Topics:
+def find_topics(vectors: DataFrame, k: int = 16, max_passes: int = 40) -> Topics:
     """Cluster usable vectors. ``distance`` is the squared distance to the mean of the cluster."""
-    stored = measure(vectors.select("doc_id", unit_vector(F.col("embedding")).alias("unit")))
-    points = stored.rows.withColumn("features", array_to_vector(F.col("unit")))
-    if stored.n_rows:
-        points = fit_kmeans(points, k=k, maxIter=max_passes).transform(points)
-    else:
-        points = points.withColumn("cluster", F.lit(0))
-    centres = measure(
-        points.groupBy("cluster").agg(
-            F.count("*").alias("n_docs"),
-            vector_to_array(Summarizer.mean(F.col("features"))).alias("centre"),
-        )
-    )
+    points = with_clusters(measure(vectors.select("doc_id", "embedding")), k, maxIter=max_passes)
+    centres = measure(cluster_centres(points))
     offsets = F.zip_with("unit", "centre", lambda x, centre: x - centre)
     distance = F.aggregate(offsets, F.lit(0.0), lambda total, offset: total + offset * offset)
     members = lookup(points.drop("features"), centres, ["cluster"])

@@ -72,7 +72,7 @@ def semantic_copies(
 
     vectors = vectors.select("doc_id", "embedding")
     content = F.struct(*(F.xxhash64(F.lit(seed), "embedding").alias(seed) for seed in "ab"))
-    equal = measure(later_copies(vectors, content=content))
+    equal = measure(later_copies(vectors.withColumn("content", content)))
     distinct = attach(vectors, equal, ["doc_id"], "left_anti")
     close = _in_cells(distinct, closest_earlier, overlap, max_cell).where(F.col("cosine") >= threshold)
     return (

@@ -10,19 +10,11 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from threshmill.functions.vectors import (
-    cosine_matrix,
-    is_usable,
-    row_dots,
-    take_best,
-    unit_rows,
-    unit_vector,
-)
-from threshmill.operators.topics import fit_kmeans
+from threshmill.functions.vectors import cosine_matrix, is_usable, row_dots, take_best, unit_rows
+from threshmill.operators.topics import cluster_centres, with_clusters
 from threshmill.scratch import checkpoint, measure
 from threshmill.sources.table import Table
 
@@ -54,34 +46,22 @@ class VectorIndex:
     """An inverted file: vectors sorted into k-means cells, so that a search reads only a few."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.centres = Table(spark, f"{path}/centres")
-        self.vectors = Table(spark, f"{path}/vectors")
-
-    def exists(self) -> bool:
-        """Whether a build has finished."""
-        return self.centres.exists()
+        self.table = Table(spark, path, partition_by=["kind"])
 
     def build(self, docs: DataFrame) -> None:
-        """Index `docs` in about as many cells as each cell has vectors."""
-        stored = measure(docs.withColumn("unit", unit_vector(F.col("embedding"))))
-        points = stored.rows.withColumn("features", array_to_vector(F.col("unit")))
+        """Index `docs` in about as many cells as each cell has vectors, up to a few thousand."""
+        stored = measure(docs.select("doc_id", "embedding"))
         n_cells = min(_MAX_CELLS, math.isqrt(stored.n_rows))
-        if n_cells > 1:
-            model = fit_kmeans(points, k=n_cells, initMode="random", maxIter=5)
-            cells, centres = model.transform(points), model.clusterCenters()
-        else:
-            cells = points.withColumn("cluster", F.lit(0))
-            centres = [row.unit for row in points.select("unit").take(1)]
-        cells = cells.select(F.col("cluster").alias("cell"), "doc_id", "embedding")
-        self.vectors.overwrite(cells.repartitionByRange("cell", "doc_id").sortWithinPartitions("cell"))
-        listed = pa.table(
-            {
-                "cell": pa.array(range(len(centres)), pa.int32()),
-                "centre": pa.array(centres, pa.list_(pa.float64())),
-            }
+        points = with_clusters(stored, k=n_cells, initMode="random", maxIter=5)
+        cells = checkpoint(points.select(F.col("cluster").alias("cell"), "doc_id", "embedding"))
+        members = cells.repartitionByRange("cell", "doc_id").withColumn("kind", F.lit("member"))
+        centres = cluster_centres(points).select(
+            F.col("cluster").alias("cell"),
+            F.col("centre").cast("array<float>").alias("embedding"),
+            F.lit("centre").alias("kind"),
         )
-        self.centres.overwrite(self.spark.createDataFrame(listed).coalesce(1))
+        rows = members.unionByName(centres, allowMissingColumns=True)
+        self.table.overwrite(rows.sortWithinPartitions("kind", "cell"))
 
     def search(
         self, probes: DataFrame, k: int = 10, n_cells: int = 16, tolerance: float = 0.02
@@ -92,7 +72,7 @@ class VectorIndex:
         cells gives at most `tolerance` of them. So data with little structure costs more reading
         instead of losing recall.
         """
-        centres = np.array(self.centres.read().toArrow().sort_by("cell")["centre"].to_pylist())
+        centres = self.table.read(kind=["centre"]).toArrow().sort_by("cell")
         found = [
             self._search_block(block, centres, k, n_cells, tolerance)
             for block in _probe_blocks(probes)
@@ -100,13 +80,11 @@ class VectorIndex:
         return reduce(DataFrame.union, found).select("probe_id", "position", "doc_id", "cosine")
 
     def _search_block(
-        self, block: pa.Table, centres: np.ndarray, k: int, n_cells: int, tolerance: float
+        self, block: pa.Table, centres: pa.Table, k: int, n_cells: int, tolerance: float
     ) -> DataFrame:
-        docs = self.vectors.read()
+        docs = self.table.read(kind=["member"]).drop("kind")
         while len(block) and n_cells < len(centres):
-            distances = row_dots(centres, centres) - 2 * unit_rows(block["embedding"]) @ centres.T
-            ranks = distances.argsort(axis=1, kind="stable").argsort(axis=1).astype(np.int16)
-            ranks[ranks >= n_cells] = -1
+            ranks = _rank_cells(block, centres, n_cells)
             wanted = np.flatnonzero((ranks >= 0).any(axis=0)).tolist()
             found = checkpoint(_scan(docs.where(F.col("cell").isin(wanted)), block, k, ranks))
             is_far = F.col("cell_rank") >= n_cells // 2
@@ -117,6 +95,16 @@ class VectorIndex:
         return _scan(docs, block, k)
 
 
+def _rank_cells(probes: pa.Table, centres: pa.Table, n_cells: int) -> np.ndarray:
+    """Per probe and cell number: the cell's place among the `n_cells` nearest, or else -1."""
+    means = np.stack(centres["embedding"].to_numpy())
+    distances = row_dots(means, means) - 2 * unit_rows(probes["embedding"]) @ means.T
+    nearest = centres["cell"].to_numpy()[distances.argsort(axis=1, kind="stable")[:, :n_cells]]
+    ranks = np.full((len(probes), _MAX_CELLS), -1, np.int16)
+    np.put_along_axis(ranks, nearest, np.arange(n_cells), axis=1)
+    return ranks
+
+
 def _probe_blocks(probes: DataFrame) -> Iterator[pa.Table]:
     """The probes in blocks of about a thousand. There is always at least one block."""
     stored = measure(probes.select("probe_id", "embedding"))

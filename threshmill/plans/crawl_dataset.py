@@ -13,20 +13,20 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threshmill.files import Folder
 from threshmill.functions.hashing import shard_of
 from threshmill.functions.sensitive import mask_sensitive
 from threshmill.functions.text import normalize
 from threshmill.functions.tokens import default_vocabulary
 from threshmill.operators import classifier, crawl, language, lines, perplexity, sampling
-from threshmill.operators.clusters import cluster_documents
 from threshmill.operators.contamination import with_contaminated
 from threshmill.operators.joins import attach
+from threshmill.operators.near_copies.clusters import cluster_documents
 from threshmill.operators.packing import SEQUENCE_LENGTH
 from threshmill.operators.quality import apply_rules
 from threshmill.operators.token_shards import write_token_shards
 from threshmill.scratch import stash
 from threshmill.sources.catalog import read_spread, read_table
-from threshmill.sources.files import Folder
 from threshmill.sources.outputs import Outputs
 
 

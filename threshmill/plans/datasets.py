@@ -10,11 +10,11 @@ from threshmill.functions.sensitive import license_tags, mask_sensitive
 from threshmill.functions.text import char_count, normalize
 from threshmill.functions.tokens import default_vocabulary
 from threshmill.operators import packing, sampling
-from threshmill.operators.clusters import cluster_documents
 from threshmill.operators.contamination import with_contaminated
 from threshmill.operators.exact_copies import keep_first_copies, mark_duplicates
 from threshmill.operators.joins import attach
 from threshmill.operators.lines import dedup_lines_within
+from threshmill.operators.near_copies.clusters import cluster_documents
 from threshmill.operators.quality import apply_rules
 from threshmill.operators.token_shards import write_token_shards
 from threshmill.scratch import stash

@@ -3,9 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threshmill.operators import changes, clusters, exact_copies, spans
+from threshmill.operators import changes, exact_copies, spans
 from threshmill.operators.joins import attach
-from threshmill.operators.match_index import MatchIndex
+from threshmill.operators.near_copies import clusters
+from threshmill.operators.near_copies.match_index import MatchIndex
+from threshmill.operators.near_copies.minhash import BandSearch
+from threshmill.operators.near_copies.passage_index import PassageIndex
+from threshmill.operators.near_copies.similarity import Similarity
 from threshmill.scratch import checkpoint
 from threshmill.sources.catalog import read_spread, read_table
 from threshmill.sources.outputs import Outputs
@@ -37,23 +41,23 @@ def near_duplicate_pairs(
     No group of candidates is cut short. Those too large for the approximate search are searched
     exactly, and listed in ``crowded_buckets``.
     """
-    search = clusters.approximate_index(read_spread(spark, data_dir, "corpus_docs"))
+    search = _band_search(spark, data_dir)
     Outputs(spark, out_dir).table("crowded_buckets").overwrite(search.crowded_buckets())
     return search.similar_pairs()
 
 
 def near_duplicate_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit the approximate near-copy search against the exact one, by band of similarity."""
-    docs = read_spread(spark, data_dir, "corpus_docs")
+    search = _band_search(spark, data_dir)
+    true = PassageIndex(search.sets, search.threshold).similar_pairs()
+    # A row that is neither true nor found keeps a band without pairs in the report.
+    lows = F.explode(F.lit([low / 100 for low in _SIMILARITY_BANDS]))
     band = F.coalesce(*(F.when(F.col("jaccard") >= low / 100, low) for low in _SIMILARITY_BANDS))
-    true = clusters.exact_index(docs).similar_pairs().select(band.alias("band"), F.lit(True))
-    found = clusters.approximate_index(docs).similar_pairs().select(band, F.lit(False))
-    bands = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(_SIMILARITY_BANDS))), F.lit(None))
     return (
-        true.union(found)
-        .union(bands)
-        .toDF("band", "exact")
-        .groupBy("band")
+        true.select("jaccard", F.lit(True).alias("exact"))
+        .union(search.similar_pairs().select("jaccard", F.lit(False)))
+        .union(spark.range(1, numPartitions=1).select(lows, F.lit(None)))
+        .groupBy(band.alias("band"))
         .agg(F.count_if("exact").alias("n_true"), F.count_if(~F.col("exact")).alias("n_found"))
         .withColumn("recall", F.try_divide("n_found", "n_true"))
     )
@@ -61,7 +65,7 @@ def near_duplicate_recall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that any chain of exact or near copies connects, missing no link."""
-    return clusters.cluster_documents(read_spread(spark, data_dir, "corpus_docs")).drop("content")
+    return clusters.cluster_documents(read_table(spark, data_dir, "corpus_docs")).drop("content")
 
 
 def deduplicate_corpus(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -69,7 +73,7 @@ def deduplicate_corpus(spark: SparkSession, data_dir: str, out_dir: str | None =
     out = Outputs(spark, out_dir)
     docs = read_spread(spark, data_dir, "corpus_docs").where(F.col("text").isNotNull())
     groups = checkpoint(clusters.cluster_documents(docs, exact=False))
-    copies = exact_copies.later_copies(groups.where("cluster_size > 1"), content=F.col("content"))
+    copies = exact_copies.later_copies(groups.where("cluster_size > 1"))
     outcome = (
         F.when(F.col("duplicate_of").isNotNull(), "exact_copy")
         .when(F.col("cluster_id") != F.col("doc_id"), "near_copy")
@@ -97,7 +101,7 @@ def match_new_documents(
     """
     index = MatchIndex(spark, Outputs(spark, out_dir).path("index"))
     if rebuild or not index.table.exists():
-        index.build(read_spread(spark, data_dir, "corpus_docs"))
+        index.build(read_table(spark, data_dir, "corpus_docs"))
     incoming = changes.upserts(read_spread(spark, data_dir, "doc_changes"))
     return index.best_matches(incoming.select("change_id", "doc_id", "text").distinct(), "change_id")
 
@@ -128,3 +132,8 @@ def update_duplicate_clusters(
     old = initial.read().select("doc_id", F.col("cluster_id").alias("old_cluster_id"))
     compared = current.join(old, "doc_id", "left")
     return compared.select("doc_id", "old_cluster_id", "cluster_id", "cluster_size")
+
+
+def _band_search(spark: SparkSession, data_dir: str) -> BandSearch:
+    texts = exact_copies.keep_first_copies(read_table(spark, data_dir, "corpus_docs"))
+    return BandSearch(texts, Similarity())

@@ -6,25 +6,35 @@ from pyspark.sql.types import StructType
 
 from threshmill.functions.text import char_count
 from threshmill.operators import changes, crawl
-from threshmill.scratch import checkpoint, new_folder
+from threshmill.scratch import checkpoint
 from threshmill.sources.catalog import SCHEMAS, read_table, table_path
 from threshmill.sources.deliveries import read_checked_parquet
 from threshmill.sources.merged_table import MergedTable
 from threshmill.sources.outputs import Outputs
-from threshmill.sources.records import PARSERS, read_records
+from threshmill.sources.records import read_archived, read_records
 from threshmill.sources.replay import in_loads
 
 RECORD_SCHEMA = "doc_id bigint, text string, lang string, source string"
 
 
-def ingest_json_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the JSON Lines deliveries into ``records``, and malformed lines into ``quarantine``."""
-    return _ingest_lines(spark, data_dir, "jsonl", Outputs(spark, out_dir))
+def ingest_json_lines(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files: str | None = None
+) -> DataFrame:
+    """Load JSON Lines deliveries into ``records``, and malformed lines into ``quarantine``.
+
+    The deliveries are the `files` at a path or pattern, or else those archived in ``dump_lines``.
+    """
+    return _ingest(spark, data_dir, files, "jsonl", Outputs(spark, out_dir))
+
 
+def ingest_csv_records(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files: str | None = None
+) -> DataFrame:
+    """Load CSV deliveries into ``records``, and malformed lines into ``quarantine``.
 
-def ingest_csv_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the CSV deliveries into ``records``, and malformed lines into ``quarantine``."""
-    return _ingest_lines(spark, data_dir, "csv", Outputs(spark, out_dir))
+    The deliveries are the `files` at a path or pattern, or else those archived in ``dump_lines``.
+    """
+    return _ingest(spark, data_dir, files, "csv", Outputs(spark, out_dir))
 
 
 def ingest_parquet_documents(
@@ -88,17 +98,14 @@ def merge_recrawled_pages(
     )
 
 
-def _ingest_lines(spark: SparkSession, data_dir: str, fmt: str, out: Outputs) -> DataFrame:
-    """Restore the deliveries that ``dump_lines`` archives to files, and load those."""
+def _ingest(
+    spark: SparkSession, data_dir: str, files: str | None, fmt: str, out: Outputs
+) -> DataFrame:
     schema = StructType.fromDDL(RECORD_SCHEMA)
-    lines = read_table(spark, data_dir, "dump_lines").where(F.col("fmt") == fmt).select("raw_line")
-    # A file would not give back a line that holds a line end or starts with a byte order mark.
-    survives_file = ~F.col("raw_line").rlike(r"[\r\n]|\A\x{FEFF}")
-    files = new_folder(spark, fmt)
-    lines.where(survives_file).write.text(files)
-    records = read_records(spark, files, fmt, schema)
-    records = checkpoint(records.union(PARSERS[fmt](lines.where(~survives_file), schema)))
-
+    if files:
+        records = checkpoint(read_records(spark, files, fmt, schema))
+    else:
+        records = checkpoint(read_archived(read_table(spark, data_dir, "dump_lines"), fmt, schema))
     is_bad = F.col("bad_record").isNotNull()
     good = out.table("records").overwrite(records.where(~is_bad).drop("bad_record"))
     bad = out.table("quarantine").overwrite(records.where(is_bad).select("bad_record"))

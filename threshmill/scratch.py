@@ -2,13 +2,13 @@
 
 import re
 import tempfile
-import uuid
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from threshmill.files import OwnFolder
 from threshmill.session import broadcast_bytes
 
 _SLOT_BYTES = 8
@@ -28,9 +28,9 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+def new_folder(spark: SparkSession, label: str) -> OwnFolder:
+    """A place in the shared folder that nothing has used yet."""
+    return OwnFolder(spark, shared_folder(spark), label)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -42,8 +42,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def stash(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into Parquet. Best for wide rows of which readers need few columns."""
     folder = new_folder(rows.sparkSession, "stash")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    rows.write.parquet(folder.path)
+    folder.remove_at_exit()
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
 @dataclass(frozen=True)
@@ -63,6 +64,10 @@ class Measured:
         """The same rows with fewer columns, for which the size is still an upper bound."""
         return replace(self, rows=self.rows.drop(*columns))
 
+    def renamed(self, **new_names: str) -> "Measured":
+        """The same rows with some columns renamed."""
+        return replace(self, rows=self.rows.withColumnsRenamed(new_names))
+
 
 def measure(rows: DataFrame) -> Measured:
     """Checkpoint `rows` and take their size in the same pass.

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threshmill.sources.files import Folder
+from threshmill.files import Folder
 
 SCHEMAS = {
     "corpus_docs": "doc_id bigint, text string, lang string, source string, added_at timestamp_ntz",

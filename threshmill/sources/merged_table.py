@@ -35,12 +35,12 @@ class MergedTable:
         """Merge a load into the table. Many small loads are folded into one along the way."""
         replacing = None
         if len(self.table.folders()) > _MAX_PENDING_LOADS:
-            rows, replacing = rows.unionByName(self._layers()[1]), "layer=loads"
+            rows, replacing = rows.unionByName(self._layer("loads")), "layer=loads"
         self.table.append(self.combine(rows).withColumn("layer", F.lit("loads")), load, replacing)
 
     def read(self) -> DataFrame:
         """The current rows. Only keys that a load has touched are combined."""
-        base, loads = self._layers()
+        base, loads = self._layer("base"), self._layer("loads")
         if not self._has_loads():
             return base
         touched = measure(loads.select(self.key).distinct())
@@ -63,6 +63,5 @@ class MergedTable:
     def _has_loads(self) -> bool:
         return any(folder.endswith("layer=loads") for folder in self.table.folders())
 
-    def _layers(self) -> tuple[DataFrame, DataFrame]:
-        rows = self.table.read()
-        return rows.where("layer = 'base'").drop("layer"), rows.where("layer = 'loads'").drop("layer")
+    def _layer(self, name: str) -> DataFrame:
+        return self.table.read(layer=[name]).drop("layer")

@@ -5,7 +5,7 @@ import uuid
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import SparkSession
 
-from threshmill.sources.files import Folder
+from threshmill.files import Folder
 
 
 class ModelStore:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from threshmill.functions.common import bind
+from threshmill.scratch import new_folder
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -88,6 +89,19 @@ def read_records(spark: SparkSession, path: str, fmt: str, schema: T.StructType)
     return PARSERS[fmt](read_lines(spark, path), schema)
 
 
+def read_archived(archive: DataFrame, fmt: str, schema: T.StructType) -> DataFrame:
+    """Restore archived lines (``fmt``, ``raw_line``) to files, and read those like a delivery."""
+    spark = archive.sparkSession
+    lines = archive.where(F.col("fmt") == fmt).select("raw_line")
+    # A file would not give back a line that holds a line end or starts with a byte order mark.
+    survives_file = ~F.col("raw_line").rlike(r"[\r\n]|\A\x{FEFF}")
+    folder = new_folder(spark, fmt)
+    lines.where(survives_file).write.text(folder.path)
+    folder.remove_at_exit()
+    restored = read_records(spark, folder.path, fmt, schema)
+    return restored.union(PARSERS[fmt](lines.where(~survives_file), schema))
+
+
 def _records(lines: DataFrame, record: Column) -> DataFrame:
     parsed = lines.where(F.trim("raw_line") != "").withColumn("record", record)
     bad_record = F.when(F.col("record").isNull(), F.col("raw_line"))

@@ -7,8 +7,8 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threshmill.files import Folder
 from threshmill.session import shuffle_partitions
-from threshmill.sources.files import Folder
 from threshmill.sources.table import Table
 
 

@@ -8,15 +8,17 @@ stopped job leaves the previous version readable. A table has one writer at a ti
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from threshmill.sources.files import Folder
+from threshmill.files import Folder
 
 _REMEMBERED_LOADS = 1000
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -44,10 +46,6 @@ class Table:
         """Whether any write has been published."""
         return self._manifest().version > 0
 
-    def has_load(self, load: str) -> bool:
-        """Whether a recent write had this name."""
-        return load in self._manifest().loads
-
     def folders(self) -> list[str]:
         """The Parquet folders of the current version, for readers outside this library."""
         return [f"{self.path}/{name}" for name in self._manifest().folders]
@@ -57,12 +55,22 @@ class Table:
         unused = set(self._folders_of("write=*")) - set(self._manifest().folders)
         return [f"{self.path}/{name}" for name in sorted(unused)]
 
-    def read(self) -> DataFrame:
-        """The current rows. Later writes do not change the returned DataFrame."""
+    def read(self, **wanted: Iterable[object]) -> DataFrame:
+        """The current rows. Later writes do not change the returned DataFrame.
+
+        With values of partition columns, as in ``read(state=["open"])``, other folders are not
+        even listed.
+        """
         manifest = self._manifest()
         if manifest.schema is None:
             raise FileNotFoundError(f"No table has been published at {self.path}.")
-        return self._scan(manifest.folders, StructType.fromJson(manifest.schema))
+        folders = manifest.folders
+        for column, values in wanted.items():
+            if column not in self.partition_by:
+                raise ValueError(f"{self.path} is not partitioned by {column}.")
+            names = {f"{column}={_NULL_PARTITION if value is None else value}" for value in values}
+            folders = [name for name in folders if names & set(map(unquote, name.split("/")))]
+        return self._scan(folders, StructType.fromJson(manifest.schema))
 
     def overwrite(
         self,
@@ -77,7 +85,9 @@ class Table:
         self._write(rows, load, lambda partition, written: False, check)
         return self.read()
 
-    def append(self, rows: DataFrame, load: str | None = None, replacing: str | None = None) -> None:
+    def append(
+        self, rows: DataFrame, load: str | None = None, replacing: str | None = None
+    ) -> None:
         """Add rows. Earlier rows of the partition `replacing`, such as ``state=open``, go."""
         self._write(rows, load, lambda partition, written: partition != replacing)
 
@@ -110,7 +120,7 @@ class Table:
         self._root.create_text(f"_manifest-{version:010d}.json", json.dumps(asdict(after)))
 
     def _manifest(self) -> _Manifest:
-        names = self._root.find("_manifest-*.json")
+        names = self._root.find("_manifest-*.json", last=1)
         return _Manifest(**json.loads(self._root.read_text(names[-1]))) if names else _Manifest()
 
     def _folders_of(self, write: str) -> list[str]:

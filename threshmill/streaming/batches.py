@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from threshmill.sources.files import Folder
+from threshmill.scratch import new_folder
 from threshmill.sources.outputs import Outputs
 
 
@@ -22,12 +22,15 @@ def each_batch(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with Folder.temporary(spark) as staging:
+        staging = new_folder(spark, "batch")
+        try:
             batch.write.parquet(staging.path)
             rows = spark.read.schema(batch.schema).parquet(staging.path)
             # The first batch creates the tables even if it is empty.
             if batch_id == 0 or not rows.isEmpty():
                 apply(rows, f"{query_id} batch {batch_id}")
+        finally:
+            staging.remove()
 
     return stream.writeStream.foreachBatch(handle).option("checkpointLocation", _checkpoint(out))
 

@@ -5,7 +5,7 @@ would make Spark drop everyone else's events. Progress is measured on ``received
 `land_events`, the stream must arrive in that order.
 """
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +32,7 @@ def drop_redeliveries(events: DataFrame, memory: timedelta = HOUR) -> DataFrame:
     return (
         events.withColumn("_received", F.timestamp_micros(epoch_micros(F.col("received_at"))))
         .withWatermark("_received", f"{memory.total_seconds()} seconds")
-        .dropDuplicatesWithinWatermark(["event_id"])
+        .dropDuplicates(["event_id", "_received"])
         .drop("_received")
     )
 
@@ -57,7 +57,7 @@ def land_events(events: DataFrame, out: Outputs) -> DataStreamWriter:
         for name, rows in routed.items():
             rows = rows.distinct()
             if tables[name].exists():
-                rows = rows.join(tables[name].read().where(days), "event_id", "left_anti")
+                rows = rows.join(tables[name].read(day=days), "event_id", "left_anti")
             tables[name].append(gathered(rows, "day"), load)
 
     labelled = events.withColumns({"day": F.col("ts").cast("date"), "status": status})
@@ -110,7 +110,7 @@ def match_purchases(
     A match has ``state`` open while a better view can still arrive. The events that may still
     take part in a match wait in ``waiting``.
     """
-    purchases, waiting = out.table("purchases", ["state"]), out.table("waiting")
+    purchases, waiting = out.table("purchases", ["state"]), out.table("waiting", ["state"])
     is_view = F.col("event_type") == "view"
 
     def match(batch: DataFrame, load: str) -> None:
@@ -143,13 +143,12 @@ def _state(last_chance: Column, batch: DataFrame, lateness: timedelta) -> Column
 def _with_open_rows(rows: DataFrame, table: Table) -> DataFrame:
     if not table.exists():
         return rows
-    return rows.unionByName(table.read().where("state = 'open'").drop("state"))
+    return rows.unionByName(table.read(state=["open"]).drop("state"))
 
 
-def _days_in(rows: DataFrame) -> Column:
-    """A filter on the calendar days that `rows` touch, which Spark turns into folder pruning."""
-    (days,) = rows.agg(F.collect_set(F.col("day").cast("string"))).first()
-    return F.col("day").cast("string").isin(days) | F.col("day").isNull()
+def _days_in(rows: DataFrame) -> list[date | None]:
+    """The calendar days that `rows` touch."""
+    return [row.day for row in rows.select("day").distinct().collect()]
 
 
 def _add_to_windows(out: Outputs, totals: DataFrame, load: str) -> None:
@@ -158,7 +157,7 @@ def _add_to_windows(out: Outputs, totals: DataFrame, load: str) -> None:
     totals = totals.withColumn("day", F.col("window_start").cast("date"))
     if windows.exists():
         totals = (
-            totals.unionByName(windows.read().where(_days_in(totals)))
+            totals.unionByName(windows.read(day=_days_in(totals)))
             .groupBy("window_start", "window_end", "event_type", "day")
             .agg(F.sum("n_events").alias("n_events"), F.sum("total_value").alias("total_value"))
         )
