@@ -131,7 +131,8 @@ def _events(rng: random.Random, ids: list[int]) -> list[tuple]:
 def _pages(rng: random.Random, texts: list) -> list[tuple]:
     hosts = ["hot.example"] * 5 + ["u:p@HOT.example..:443", "a.example:80", "c.b.a.example"]
     hosts += ["x.bad.example", "notbad.example", ".dot.example", "a_b.example", "a.example:"]
-    tails = ["", "?", "/?b=2&a=1&&a=1&UTM_x=1&ref&refer=1#f?x", "?a=1&b=2&a=1&refer=1", "/a b", "/é"]
+    tails = ["", "?", "/a b", "/é", "?a=1&b=2&a=1&refer=1"]
+    tails += ["/?b=2&a=1&&a=1&UTM_x=1&ref&refer=1#f?x"]
     rows = []
     for page_id in range(90):
         tail = rng.choice([rng.choice(tails), f"/{rng.randrange(30)}"])
@@ -172,7 +173,9 @@ def _sales(rng: random.Random) -> dict[str, list[tuple]]:
         "region": [(0, "NORTH"), (1, "SOUTH")],
         "nation": [(0, "A", 0), (1, "B", 0), (2, "C", 1), (3, "LOST", 9)],
         "customer": [(i, rng.choice([0, 1, 2, 3, None])) for i in range(12)],
-        "orders": [(i, rng.choice([0, rng.randrange(14), None]), rng.choice(dates)) for i in range(40)],
+        "orders": [
+            (i, rng.choice([0, rng.randrange(14), None]), rng.choice(dates)) for i in range(40)
+        ],
         "lineitem": [
             (rng.choice([0, *rng.sample(range(44), 2)]), rng.choice(prices), rng.choice(discounts))
             for _ in range(400)

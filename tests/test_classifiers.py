@@ -46,7 +46,8 @@ def test_held_out_votes_do_not_reach_the_model(spark, sample, tmp_path):
     before = rows_of(scoring.classify_quality(spark, sample))
     held_out = {doc_id for doc_id, _, subset, _ in before if subset == "test"}
     votes = [vote for vote in sql_rows(sample, "FROM doc_ratings") if vote[0] not in held_out]
-    data = write_tables(tmp_path, corpus_docs=sql_rows(sample, "FROM corpus_docs"), doc_ratings=votes)
+    docs = sql_rows(sample, "FROM corpus_docs")
+    data = write_tables(tmp_path, corpus_docs=docs, doc_ratings=votes)
     after = {row[0]: row[3] for row in rows_of(scoring.classify_quality(spark, data))}
     assert after == pytest.approx({row[0]: row[3] for row in before}, abs=1e-6)
 
@@ -61,10 +62,11 @@ def test_without_votes_every_text_is_a_toss_up(spark, tmp_path):
 def test_cutoffs(spark, large):
     report = sorted(rows_of(scoring.classifier_threshold_report(spark, large)))
     cutoffs, n_good, n_bad, good_kept, bad_kept, accuracy = map(list, zip(*report))
-    counts = dict(sql_rows(large, "SELECT quality, count(*) FROM labels SEMI JOIN documents USING (doc_id) GROUP BY 1"))
+    labelled = "SELECT quality, count(*) FROM labels SEMI JOIN documents USING (doc_id) GROUP BY 1"
+    counts = dict(sql_rows(large, labelled))
     assert cutoffs == list(range(0, 100, 10))
     assert {*n_good, good_kept[0]} == {counts[1]} and {*n_bad, bad_kept[0]} == {counts[0]}
-    assert good_kept == sorted(good_kept, reverse=True) and bad_kept == sorted(bad_kept, reverse=True)
+    assert all(kept == sorted(kept, reverse=True) for kept in (good_kept, bad_kept))
     assert accuracy[0] == 0.5 and max(accuracy) > 0.85
 
 

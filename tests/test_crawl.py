@@ -40,7 +40,11 @@ def test_extraction(spark, data):
 
 
 def test_site_boilerplate(spark, data):
-    pages = [(*page, re.findall(".+", text)) for *page, text in fetches(data) if page[1] and text is not None]
+    pages = [
+        (page_id, host, url, re.findall(".+", text))
+        for page_id, host, url, text in fetches(data)
+        if host and text is not None
+    ]
     urls = defaultdict(set)
     for _, host, url, lines in pages:
         for line in lines:
@@ -104,15 +108,18 @@ def test_the_whole_way_resumes_and_packs_only_clean_text(spark, leaky, tmp_path,
     with pytest.raises(ValueError, match="new output folder"):
         crawl_to_packed_dataset(spark, leaky, str(out), Recipe(min_quality=0.9))
 
-    assert_same_rows([row[:1] for row in ledger], sql_rows(leaky, "SELECT page_id FROM crawl_pages"))
+    page_ids = sql_rows(leaky, "SELECT page_id FROM crawl_pages")
+    assert_same_rows([row[:1] for row in ledger], page_ids)
     outcomes = Counter(row[1] for row in ledger)
     assert outcomes["kept"] > len(ledger) / 3
-    assert {"blocked", "failed_rules", "high_perplexity", "duplicate", "contaminated"} < set(outcomes)
+    for outcome in ("blocked", "failed_rules", "high_perplexity", "duplicate", "contaminated"):
+        assert outcomes[outcome] > 0
 
     released = written(spark, out / "stages/release").where("outcome IS NULL")
     texts = dict(rows_of(released.select("doc_id", "text")))
     streams = stored_streams(written(spark, out / "sequences"))
-    index = written(spark, out / "index").select("doc_id", "split", "shard", "token_offset", "n_tokens")
+    columns = ["doc_id", "split", "shard", "token_offset", "n_tokens"]
+    index = written(spark, out / "index").select(columns)
     copies = Counter()
     for doc_id, split, shard, offset, n_tokens in rows_of(index):
         assert streams[split, shard][offset : offset + n_tokens] == [*encode(texts[doc_id]), END]
@@ -124,4 +131,5 @@ def test_the_whole_way_resumes_and_packs_only_clean_text(spark, leaky, tmp_path,
     packed = write_tables(tmp_path, corpus_docs=list(texts.items()), eval_passages=passages)
     assert not sql_rows(packed, sensitive_sql.SHARED_EVALUATION_NGRAMS)
     assert not sql_rows(packed, f"FROM ({duplicates_sql.ALL_SIMILAR_PAIRS}) WHERE jaccard > 0.8")
-    assert all(row[1].startswith("license") for row in sql_rows(packed, sensitive_sql.FINDINGS_BY_SOURCE))
+    findings = {row[1] for row in sql_rows(packed, sensitive_sql.FINDINGS_BY_SOURCE)}
+    assert all(finding.startswith("license") for finding in findings)

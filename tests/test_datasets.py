@@ -57,7 +57,8 @@ def encode(text):
 def stored_streams(sequences, length=2048):
     """The tokens of each split and shard, after checking how they were cut."""
     streams = defaultdict(list)
-    for split, shard, seq_no, ids in sorted(rows_of(sequences.select("split", "shard", "seq_no", "token_ids"))):
+    rows = rows_of(sequences.select("split", "shard", "seq_no", "token_ids"))
+    for split, shard, seq_no, ids in sorted(rows):
         assert len(streams[split, shard]) == seq_no * length and 0 < len(ids) <= length
         streams[split, shard] += ids
     return streams
@@ -146,13 +147,15 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(spark):
 def test_packing_equals_one_pass_over_each_shard(spark, request, tables, n_shards, length):
     data = request.getfixturevalue(tables)
     streams, expected = defaultdict(list), []
-    for doc_id, text in sql_rows(data, "SELECT doc_id, text FROM corpus_docs WHERE text <> '' ORDER BY 1"):
+    texts = sql_rows(data, "SELECT doc_id, text FROM corpus_docs WHERE text <> '' ORDER BY 1")
+    for doc_id, text in texts:
         streams[doc_id % n_shards] += [(doc_id, token) for token in [*encode(text), END]]
     for shard, stream in streams.items():
         for seq_no, start in enumerate(range(0, len(stream), length)):
             owners, ids = map(list, zip(*stream[start : start + length]))
             docs = sorted(set(owners))
-            expected.append((shard, seq_no, ids, docs, list(map(owners.index, docs)), len(ids) < length))
+            starts = [owners.index(doc_id) for doc_id in docs]
+            expected.append((shard, seq_no, ids, docs, starts, len(ids) < length))
     with as_if_huge(spark):
         assert_same_rows(datasets.pack_sequences(spark, data, n_shards, length), expected)
 
@@ -165,7 +168,8 @@ def test_the_index_locates_every_document_after_a_stop(spark, data, tmp_path, mo
     streams = stored_streams(written(spark, tmp_path / "sequences"))
     assert streams == first_try
 
-    texts = dict(sql_rows(data, "SELECT min(doc_id), text FROM corpus_docs WHERE text <> '' GROUP BY 2"))
+    distinct = "SELECT min(doc_id), text FROM corpus_docs WHERE text <> '' GROUP BY text"
+    texts = dict(sql_rows(data, distinct))
     assert [row[0] for row in index] == sorted(texts)
     filled = Counter()
     for doc_id, split, shard, offset, n_tokens in index:

@@ -16,7 +16,9 @@ ROWS_WITHOUT_INPUT = {
 }
 
 
-@pytest.mark.parametrize("name", [name for name, job in cli.jobs().items() if job not in RESTATEMENTS])
+@pytest.mark.parametrize(
+    "name", [name for name, job in cli.jobs().items() if job not in RESTATEMENTS]
+)
 def test_empty_tables(spark, empty, name):
     assert len(rows_of(cli.jobs()[name](spark, empty))) == ROWS_WITHOUT_INPUT.get(name, 0)
 
@@ -30,7 +32,8 @@ def test_listing_describes_every_job(capsys):
 
 def test_running_a_job_with_an_option(spark, awkward, tmp_path, monkeypatch, capsys):
     monkeypatch.setattr(cli, "build_session", lambda master: spark)
-    cli.main(["run", "write_shards", "--data", awkward, "--out", str(tmp_path), "--set", "n_shards=3"])
+    folders = ["--data", awkward, "--out", str(tmp_path)]
+    cli.main(["run", "write_shards", *folders, "--set", "n_shards=3"])
     assert "total_chars" in capsys.readouterr().out
     assert written(spark, tmp_path / "result").count() == 3
     assert len(list(tmp_path.glob("shards/*/shard=*"))) == 3

@@ -48,7 +48,8 @@ def crowded(tmp_path_factory):
     docs = list(enumerate(rng.sample(texts, len(texts)) + texts[:20]))
     incoming = [(1000 + i, rng.choice([filled_form, edited_story])()) for i in range(60)]
     now = datetime(2025, 1, 1)
-    feed = [(i, doc_id, "upsert", now, text) for i, (doc_id, text) in enumerate(incoming + docs[::7])]
+    incoming += docs[::7]
+    feed = [(i, doc_id, "upsert", now, text) for i, (doc_id, text) in enumerate(incoming)]
     feed += [(500 + doc_id, doc_id, "delete", now) for doc_id in range(6)]
     return write_tables(tmp_path_factory.mktemp("crowded"), corpus_docs=docs, doc_changes=feed)
 
@@ -155,9 +156,11 @@ def test_a_large_group_is_linked_without_its_quadratic_pairs(spark, tmp_path):
 def test_exact_search_on_dense_random_sets(spark, threshold):
     rng = random.Random(3)
     sets = [set(rng.sample(range(22), rng.randint(1, 12))) for _ in range(700)]
-    scored = [(i, j, len(a & b) / len(a | b)) for (i, a), (j, b) in combinations(enumerate(sets), 2)]
+    pairs = combinations(enumerate(sets), 2)
+    scored = [(i, j, len(a & b) / len(a | b)) for (i, a), (j, b) in pairs]
     ideal = [pair for pair in scored if pair[2] >= threshold]
     rows = [(i, sorted(members)) for i, members in enumerate(sets)]
-    index = PassageIndex(spark.createDataFrame(rows, "doc_id long, shingles array<long>"), threshold)
+    schema = "doc_id long, shingles array<long>"
+    index = PassageIndex(spark.createDataFrame(rows, schema), threshold)
     assert_same_rows(index.similar_pairs(), ideal)
     assert lowest_connected(rows_of(exact_links(index))) == lowest_connected(ideal)

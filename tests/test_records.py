@@ -114,7 +114,10 @@ def damaged(lines, count):
 
 @pytest.mark.parametrize(
     "job, fmt, lines",
-    [(intake.ingest_json_lines, "jsonl", JSON_LINES), (intake.ingest_csv_records, "csv", CSV_LINES)],
+    [
+        (intake.ingest_json_lines, "jsonl", JSON_LINES),
+        (intake.ingest_csv_records, "csv", CSV_LINES),
+    ],
     ids=["jsonl", "csv"],
 )
 def test_lines_agree_with_python_parsers(spark, sample, tmp_path, job, fmt, lines):

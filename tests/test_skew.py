@@ -71,7 +71,8 @@ def test_components_fail_rather_than_return_pieces(spark):
 def test_roles_are_checked_across_the_stretches_of_an_endless_conversation(spark):
     turns = spark.range(140_000).selectExpr("id AS turn", "explode(array(0, 1, 2)) AS conv_id")
     shift = "CASE conv_id WHEN 0 THEN 0 WHEN 1 THEN 1 ELSE int(turn >= 65536) END"
-    role = f"if(conv_id = 1 AND turn = 0, 'system', if((turn + {shift}) % 2 = 0, 'user', 'assistant'))"
+    speaker = f"if((turn + {shift}) % 2 = 0, 'user', 'assistant')"
+    role = f"if(conv_id = 1 AND turn = 0, 'system', {speaker})"
     assert_same_rows(
         validate(turns.withColumn("role", F.expr(role))),
         [

@@ -92,7 +92,8 @@ def test_ids_survive_a_restart_and_are_forgotten_after_an_hour(spark, tmp_path):
     def run():
         stream = spark.readStream.schema(SCHEMAS["reader_events"])
         arrivals = stream.parquet(f"{tmp_path}/delivery-*/reader_events.parquet")
-        writer = append_files(events.drop_redeliveries(arrivals), Outputs(spark, f"{tmp_path}/out"), "events")
+        out = Outputs(spark, f"{tmp_path}/out")
+        writer = append_files(events.drop_redeliveries(arrivals), out, "events")
         query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
         return query.lastProgress.stateOperators[0].numRowsTotal

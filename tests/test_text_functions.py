@@ -76,7 +76,8 @@ def test_license_tags(spark):
 
 
 def test_masking_long_unbroken_strings_takes_linear_time(spark):
-    hostile = [unit * 300_000 for unit in ("a", "1", "a@", "a.", " ", "token")] + ["a@" + "1." * 300_000]
+    hostile = [unit * 300_000 for unit in ("a", "1", "a@", "a.", " ", "token", "token=")]
+    hostile += ["a" * 300_000 + "@", "a@" + "1." * 300_000 + "1"]
     start = time.monotonic()
     assert evaluate(spark, mask_sensitive, hostile) == hostile
     assert time.monotonic() - start < 30
@@ -91,7 +92,7 @@ def scrambled(tmp_path_factory):
     url_parts = [*"/?#&=@:. aB1é", ":80", ":443", "ref", "UTM_", "a.example"]
     docs = [(i, "".join(rng.choices(fragments, k=rng.randrange(25))), "en") for i in range(20_000)]
     pages = [
-        (i, rng.choice(["http://", "hTTps://a"]) + "".join(rng.choices(url_parts, k=rng.randrange(9))))
+        (i, rng.choice(["http://", "hTTps://a"]) + "".join(rng.choices(url_parts, k=i % 9)))
         for i in range(20_000)
     ]
     return write_tables(tmp_path_factory.mktemp("scrambled"), corpus_docs=docs, crawl_pages=pages)

@@ -6,7 +6,14 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from tests.support import assert_matches_sql, assert_same_rows, rows_of, sql_rows, write_tables, written
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    rows_of,
+    sql_rows,
+    write_tables,
+    written,
+)
 from threshmill.operators import vector_search
 from threshmill.operators.vector_graph import neighbor_graph
 from threshmill.plans import vectors, vectors_sql
@@ -146,4 +153,5 @@ def test_topics(spark, data, tmp_path):
     assert distances == pytest.approx(gaps[own, np.arange(len(ids))], abs=1e-9)
     assert np.mean(distances <= gaps.min(axis=0) + 1e-9) >= 0.95
     assert len(ids) < 500 or distances.sum() <= 1.3 * best_kmeans_cost(points)
-    assert_same_rows(written(spark, tmp_path / "centres").drop("centre"), zip(used.tolist(), sizes.tolist()))
+    centres = written(spark, tmp_path / "centres")
+    assert_same_rows(centres.drop("centre"), zip(used.tolist(), sizes.tolist()))

@@ -21,7 +21,8 @@ LINE_BREAKERS = frozenset(
 _RAW_ELEMENTS = "title textarea style xmp iframe noembed noframes".split()
 
 _WS = r"\t\n\f\r "
-_ATTRIBUTE = rf"""[^{_WS}/>][^{_WS}/>=]*+(?:[{_WS}]*+=[{_WS}]*+(?:"[^"]*+"?|'[^']*+'?|[^{_WS}>]*+))?"""
+_VALUE = rf""""[^"]*+"?|'[^']*+'?|[^{_WS}>]*+"""
+_ATTRIBUTE = rf"[^{_WS}/>][^{_WS}/>=]*+(?:[{_WS}]*+=[{_WS}]*+(?:{_VALUE}))?"
 _MARKUP = re.compile(
     rf"<(?:(/?)([A-Za-z][^{_WS}/>]*+)(?:[{_WS}/]++|{_ATTRIBUTE})*+>?"
     r"|!--(?:-?>|.*?(?:--!?>|\Z))"

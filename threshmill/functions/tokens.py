@@ -96,4 +96,5 @@ def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
     buffers = (pa.py_buffer(borders), pa.py_buffer(data))
     words = pa.LargeStringArray.from_buffers(len(borders) - 1, *buffers).dictionary_encode()
     ids = _encode_whole(tokenizer, words.dictionary).take(words.indices)
-    return pa.ListArray.from_arrays(ids.offsets.take(borders.searchsorted(text_borders)), ids.values)
+    offsets = ids.offsets.take(borders.searchsorted(text_borders))
+    return pa.ListArray.from_arrays(offsets, ids.values)

@@ -55,19 +55,19 @@ def with_features(docs: DataFrame, n_features: int = N_FEATURES) -> DataFrame:
     }
     shape = [F.concat_ws("=", F.lit(name), F.floor(grade)) for name, grade in grades.items()]
     terms = measured.select(*kept, F.concat("_distinct", F.array(*shape)).alias("_terms"))
-    hashing = HashingTF(inputCol="_terms", outputCol="features", numFeatures=n_features, binary=True)
-    return hashing.transform(terms).drop("_terms")
+    hashing = HashingTF(inputCol="_terms", outputCol="features", binary=True)
+    return hashing.setNumFeatures(n_features).transform(terms).drop("_terms")
 
 
-def fit(examples: DataFrame) -> LogisticRegressionModel:
+def fit(examples: DataFrame, n_features: int = N_FEATURES) -> LogisticRegressionModel:
     """Fit a model to ``features`` and 0 or 1 ``label`` values.
 
     One empty text of each class acts as a prior, so a class without examples is merely unlikely.
     """
-    n_features = examples.schema["features"].metadata["ml_attr"]["num_attrs"]
-    prior = examples.sparkSession.range(2, numPartitions=1).selectExpr("id AS label", "'' AS text")
+    labels = examples.sparkSession.range(2, numPartitions=1).toDF("label")
+    prior = with_features(labels.withColumn("text", F.lit("")), n_features)
     learner = LogisticRegression(regParam=0.003, standardization=False, maxIter=15)
-    model = learner.fit(examples.select("label", "features").union(with_features(prior, n_features)))
+    model = learner.fit(examples.select("label", "features").union(prior))
     # The training summary holds the session, which cannot always be serialized into a task.
     model._java_obj.setSummary(examples.sparkSession._jvm.scala.Option.empty())
     return model
@@ -92,9 +92,12 @@ def with_subsets(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return attach(docs, labels, ["doc_id"], "left").withColumn("subset", subset)
 
 
-def fit_on_training_subset(labelled: DataFrame) -> LogisticRegressionModel:
+def fit_on_training_subset(
+    labelled: DataFrame, n_features: int = N_FEATURES
+) -> LogisticRegressionModel:
     """Fit a model to the texts that `with_subsets` marked ``train``."""
-    return fit(checkpoint(with_features(labelled.where("subset = 'train'").select("label", "text"))))
+    training = labelled.where("subset = 'train'").select("label", "text")
+    return fit(checkpoint(with_features(training, n_features)), n_features)
 
 
 def held_out_report(scores: DataFrame) -> DataFrame:

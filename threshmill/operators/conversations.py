@@ -61,7 +61,10 @@ def validate(messages: DataFrame) -> DataFrame:
 
 
 def render(messages: DataFrame, template: str = MESSAGE_TEMPLATE) -> DataFrame:
-    """Per conversation of standing messages: its ``messages`` in order, and one ``rendered`` text."""
+    """Per conversation of standing messages: its ordered ``messages`` and ``rendered`` text.
+
+    Each conversation becomes one row, so it must fit in memory.
+    """
 
     def without_turn(message: Column) -> Column:
         return message.dropFields("turn")

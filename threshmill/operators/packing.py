@@ -18,7 +18,7 @@ SEQUENCE_LENGTH = 2048
 
 
 def tokenize(docs: DataFrame, vocabulary: Vocabulary, add_end: bool = False) -> DataFrame:
-    """Replace ``text`` with its ``token_ids`` and ``n_tokens``, closed by the end token if asked."""
+    """Replace ``text`` with ``token_ids`` and ``n_tokens``, closed by the end token if asked."""
     ids = token_ids(F.col("text"), vocabulary)
     if add_end:
         ids = F.concat(ids, F.array(F.lit(vocabulary.end_token)))

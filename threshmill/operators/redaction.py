@@ -13,7 +13,8 @@ def redact(docs: DataFrame, masks: Mapping[str, Mask]) -> DataFrame:
     """Apply the masks to ``text`` in order, counting each kind in a column such as ``n_emails``."""
     text = F.col("text")
     for kind, mask in masks.items():
-        docs = docs.withColumns({f"n_{kind}s": mask.count(text).cast("long"), "text": mask.apply(text)})
+        count = mask.count(text).cast("long")
+        docs = docs.withColumns({f"n_{kind}s": count, "text": mask.apply(text)})
     return docs
 
 

@@ -41,5 +41,6 @@ def write_token_shards(
     totals = index.groupBy(*_STREAM).agg(
         F.count("*").alias("n_docs"), F.sum("n_tokens").alias("n_tokens")
     )
-    out.table("totals").overwrite(totals.withColumn("n_sequences", F.ceil(F.col("n_tokens") / length)))
+    n_sequences = F.ceil(F.col("n_tokens") / length)
+    out.table("totals").overwrite(totals.withColumn("n_sequences", n_sequences))
     return index

@@ -74,7 +74,8 @@ def semantic_copies(
     content = F.struct(*(F.xxhash64(F.lit(seed), "embedding").alias(seed) for seed in "ab"))
     equal = measure(later_copies(vectors.withColumn("content", content)))
     distinct = attach(vectors, equal, ["doc_id"], "left_anti")
-    close = _in_cells(distinct, closest_earlier, overlap, max_cell).where(F.col("cosine") >= threshold)
+    closest = _in_cells(distinct, closest_earlier, overlap, max_cell)
+    close = closest.where(F.col("cosine") >= threshold)
     return (
         close.union(equal.rows.withColumn("cosine", F.lit(1.0)))
         .unionByName(vectors.select("doc_id"), allowMissingColumns=True)

@@ -79,7 +79,7 @@ def stream_sessions(
 def stream_asof_join(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, n_batches: int = N_BATCHES
 ) -> DataFrame:
-    """Match each purchase to its reader's latest view of the hour before, even if that comes later."""
+    """Match each purchase to its reader's latest view of the hour before, even if that is late."""
     out = Outputs(spark, out_dir)
     drain(events.match_purchases(_replay(data_dir, "reader_events", out, n_batches), out))
     return out.table("purchases").read().drop("state")

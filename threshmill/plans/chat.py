@@ -24,7 +24,10 @@ def render_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_chat_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write valid, masked, unique ``conversations``; others go to ``quarantine`` and ``duplicates``."""
+    """Write the valid, masked, unique ``conversations`` of the log.
+
+    Invalid ones go to ``quarantine`` with their flags, and copies to ``duplicates``.
+    """
     out = Outputs(spark, out_dir)
     messages = standing_messages(read_table(spark, data_dir, "chat_turns"))
     invalid = out.table("quarantine").overwrite(validate(messages).where("NOT is_valid"))
@@ -36,7 +39,8 @@ def build_chat_dataset(spark: SparkSession, data_dir: str, out_dir: str | None =
     settled = mark_duplicates(checkpoint(rendered), "conv_id", text="rendered")
     duplicates = settled.where("outcome = 'duplicate'").select("conv_id", "n_turns", "duplicate_of")
     n_tokens = token_count(F.col("rendered"), default_vocabulary()).alias("n_tokens")
-    kept = settled.where("outcome = 'kept'").select("conv_id", "n_turns", "messages", "rendered", n_tokens)
+    columns = ["conv_id", "n_turns", "messages", "rendered", n_tokens]
+    kept = settled.where("outcome = 'kept'").select(columns)
 
     written = {
         "kept": out.table("conversations").overwrite(kept),

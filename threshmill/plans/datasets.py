@@ -69,7 +69,8 @@ def curate_corpus(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def split_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign each document to train, validation or test, the same way however the corpus grows."""
-    return sampling.with_split(read_table(spark, data_dir, "corpus_docs").select("doc_id"), "doc_id")
+    ids = read_table(spark, data_dir, "corpus_docs").select("doc_id")
+    return sampling.with_split(ids, "doc_id")
 
 
 def split_by_cluster(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -85,7 +86,8 @@ def split_by_cluster(spark: SparkSession, data_dir: str, out_dir: str | None = N
             raise CheckFailed(f"Cluster {leak.cluster_id} lies in {leak.n_splits} splits.")
 
     table = Outputs(spark, out_dir).table("documents", ["split"])
-    written = table.overwrite(sampling.with_split(clustered, "cluster_id"), check=keeps_clusters_whole)
+    assigned = sampling.with_split(clustered, "cluster_id")
+    written = table.overwrite(assigned, check=keeps_clusters_whole)
     return written.select("doc_id", "cluster_id", "split")
 
 
@@ -103,7 +105,7 @@ def write_shards(
     """Write the corpus as even ``shards`` with stable membership, and count each one's rows."""
     docs = read_table(spark, data_dir, "corpus_docs")
     written = outputs.write_shards(docs, Outputs(spark, out_dir).path("shards"), "doc_id", n_shards)
-    all_shards = spark.range(n_shards, numPartitions=1).select(F.col("id").cast("int").alias("shard"))
+    all_shards = spark.range(n_shards, numPartitions=1).selectExpr("int(id) AS shard")
     return (
         written.unionByName(all_shards, allowMissingColumns=True)
         .groupBy("shard")
@@ -135,9 +137,13 @@ def pack_sequences(
 def build_token_shards(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, n_shards: int = 8
 ) -> DataFrame:
-    """Deduplicate, split, tokenize and pack the corpus into ``sequences``, ``index`` and ``totals``."""
+    """Deduplicate, split, tokenize and pack the corpus into shards, with an index of documents.
+
+    Writes the ``sequences``, their ``index`` and the ``totals`` of each shard.
+    """
     docs = read_spread(spark, data_dir, "corpus_docs").where("text <> ''")
     distinct = keep_first_copies(docs.select("doc_id", "text")).drop("n_copies")
-    placed = sampling.with_split(distinct, "doc_id").withColumn("shard", shard_of(F.col("doc_id"), n_shards))
+    shard = shard_of(F.col("doc_id"), n_shards)
+    placed = sampling.with_split(distinct, "doc_id").withColumn("shard", shard)
     index = write_token_shards(placed, Outputs(spark, out_dir), default_vocabulary())
     return index.select("doc_id", "split", "shard", "token_offset", "n_tokens")

@@ -103,7 +103,8 @@ def match_new_documents(
     if rebuild or not index.table.exists():
         index.build(read_table(spark, data_dir, "corpus_docs"))
     incoming = changes.upserts(read_spread(spark, data_dir, "doc_changes"))
-    return index.best_matches(incoming.select("change_id", "doc_id", "text").distinct(), "change_id")
+    distinct = incoming.select("change_id", "doc_id", "text").distinct()
+    return index.best_matches(distinct, "change_id")
 
 
 def update_duplicate_clusters(

@@ -19,7 +19,8 @@ def _similar(left: str, right: str) -> str:
 
 
 def _similar_pairs(docs: str) -> str:
-    shingles = _shingles(f"(SELECT min(doc_id) AS doc_id, text FROM {docs} GROUP BY text)", "doc_id")
+    texts = f"(SELECT min(doc_id) AS doc_id, text FROM {docs} GROUP BY text)"
+    shingles = _shingles(texts, "doc_id")
     return f"SELECT * FROM ({_similar(shingles, shingles)}) WHERE doc_a < doc_b"
 
 
@@ -60,7 +61,8 @@ REPEATED_SPANS = f"""
     WITH repeated AS (
         SELECT * FROM ({ngrams("corpus_docs", "doc_id", 50)})
         QUALIFY doc_id > min(doc_id) OVER (PARTITION BY gram)),
-    covered AS (SELECT DISTINCT doc_id, unnest(range(position, position + 50)) AS word FROM repeated)
+    covered AS (
+        SELECT DISTINCT doc_id, unnest(range(position, position + 50)) AS word FROM repeated)
     SELECT doc_id, min(word) AS start_word, count(*) AS n_words
     FROM (SELECT *, word - row_number() OVER (PARTITION BY doc_id ORDER BY word) AS run
           FROM covered)

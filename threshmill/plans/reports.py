@@ -12,9 +12,9 @@ from threshmill.sources.catalog import read_spread, read_table
 
 def corpus_language_summary(spark: SparkSession, data_dir: str, min_words: int = 50) -> DataFrame:
     """Count documents and words per language, without exact copies and short documents."""
-    docs = read_spread(spark, data_dir, "documents").withColumn("n_words", word_count(F.col("text")))
+    docs = read_spread(spark, data_dir, "documents")
     return (
-        keep_first_copies(docs)
+        keep_first_copies(docs.withColumn("n_words", word_count(F.col("text"))))
         .where(F.col("n_words") >= min_words)
         .groupBy("lang")
         .agg(F.count("*").alias("n_docs"), F.sum("n_words").alias("n_words"))

@@ -38,6 +38,6 @@ def flag_contamination(spark: SparkSession, data_dir: str, n_words: int = 13) ->
 
 
 def benchmark_exposure(spark: SparkSession, data_dir: str, n_words: int = 13) -> DataFrame:
-    """Show how much of each benchmark item the corpus holds, to tell which are still safe to use."""
+    """Show how much of each benchmark item the corpus holds, to tell which are safe to use."""
     docs = read_spread(spark, data_dir, "documents")
     return item_exposure(docs, read_table(spark, data_dir, "benchmark"), n_words)

@@ -48,7 +48,7 @@ def remove_site_boilerplate(spark: SparkSession, data_dir: str, min_urls: int =
 def pages_to_shards(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, n_shards: int = 16
 ) -> DataFrame:
-    """Write clean, unique page text to ``shards``, and why each other page is out to ``rejected``."""
+    """Write clean, unique page text to ``shards``, and why other pages are out to ``rejected``."""
     out = Outputs(spark, out_dir)
     pages = crawl.read_wanted_pages(
         read_spread(spark, data_dir, "crawl_pages"), read_table(spark, data_dir, "blocked_hosts")

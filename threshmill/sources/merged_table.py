@@ -48,7 +48,7 @@ class MergedTable:
         return attach(base, touched, [self.key], "left_anti").unionByName(changed)
 
     def versions_of(self, rows: DataFrame) -> DataFrame:
-        """All stored rows with a key of `rows`, uncombined, so that columns can be dropped first."""
+        """All stored rows with a key of `rows`, uncombined, so columns can be dropped first."""
         keys = rows.select(self.key).distinct()
         return attach(self.table.read().drop("layer"), keys, [self.key], "left_semi")
 

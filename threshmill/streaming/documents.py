@@ -41,10 +41,11 @@ def first_seen_documents(docs: DataFrame, out: Outputs) -> DataStreamWriter:
 def quality_gate(
     changes: DataFrame, out: Outputs, rules: Sequence[Rule] = DEFAULT_RULES
 ) -> DataStreamWriter:
-    """Write each upsert, cleaned and masked, to ``accepted``, or its failed rules to ``rejected``."""
+    """Write each upsert, clean and masked, to ``accepted``, or its failed rules to ``rejected``."""
     cleaned = _distinct_upserts(changes).withColumn("text", normalize(F.col("text")))
     masked = F.when(F.col("keep"), mask_sensitive(F.col("text"))).alias("text")
-    verdicts = apply_rules(cleaned, rules).select("change_id", "doc_id", "keep", "failed_rules", masked)
+    columns = ["change_id", "doc_id", "keep", "failed_rules", masked]
+    verdicts = apply_rules(cleaned, rules).select(columns)
 
     def route(batch: DataFrame, load: str) -> None:
         out.table("accepted").append(batch.where("keep").drop("keep", "failed_rules"), load)
@@ -61,7 +62,7 @@ def score_documents(
 
 
 def source_totals(changes: DataFrame, store: MergedTable, out: Outputs) -> DataStreamWriter:
-    """Apply changes to an initialized document store, and keep its ``totals`` per source current."""
+    """Apply changes to an initialized document store, and keep ``totals`` per source current."""
     totals = out.table("totals")
     if not totals.exists():
         totals.overwrite(_add_up(_contributions(_sized(store.read()), 1)))

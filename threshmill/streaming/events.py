@@ -119,10 +119,10 @@ def match_purchases(
         known = _with_open_rows(batch.where(usable & _is_on_time(lateness)), waiting)
         known = known.withColumn("state", _state(last_use, batch, lateness))
         in_reach = F.col("view_ts") + F.lit(reach) >= F.col("ts")
-        view = [F.when(in_reach, F.col(name)).alias(name) for name in ("view_event_id", "view_doc_id")]
+        view = {name: F.when(in_reach, F.col(name)) for name in ("view_event_id", "view_doc_id")}
         matched = purchases_with_last_view(known, carry=["state"])
         # The matches go first: a replay must still find the waiting events they were made from.
-        purchases.append(matched.select("event_id", "user_id", "ts", *view, "state"), load, "state=open")
+        purchases.append(matched.withColumns(view).drop("view_ts"), load, replacing="state=open")
         waiting.overwrite(gathered(known.where("state = 'open'")), load)
 
     columns = ["event_id", "user_id", "event_type", "doc_id", "ts", "received_at"]
