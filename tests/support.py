@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from threshmill.files import Folder
-from threshmill.session import BROADCAST_BYTES, ROWS_PER_TASK
+from threshmill.session import BROADCAST_BYTES, ROWS_PER_TASK, settings
 from threshmill.sources.catalog import SCHEMAS
 from threshmill.sources.table import Table
 
@@ -107,30 +107,16 @@ def made_up_words(rng: random.Random, count: int, letters: str = "aeioubdgklmnpr
     return ["".join(rng.choices(letters, k=rng.randint(4, 8))) for _ in range(count)]
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, str(value))
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def as_if_huge(spark: SparkSession, rows_per_task: int = 8):
-    """Take the paths meant for large data: nothing fits a broadcast, and most keys are hot."""
+    """Take the paths meant for large data: no broadcasts, several partitions, hot keys."""
     return settings(
         spark,
         {
             BROADCAST_BYTES: 0,
             ROWS_PER_TASK: rows_per_task,
             "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.coalescePartitions.enabled": False,
+            "spark.sql.shuffle.partitions": 4,
         },
     )
 

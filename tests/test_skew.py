@@ -6,13 +6,18 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import as_if_huge, assert_same_rows, lowest_connected, rows_of, settings
+from tests.support import as_if_huge, assert_same_rows, lowest_connected, rows_of
 from threshmill.operators.components import NotConverged, connected_components
 from threshmill.operators.conversations import validate
+from threshmill.operators.hash_filter import HashFilter
 from threshmill.operators.joins import lookup
 from threshmill.operators.ordered import aggregate_before
+from threshmill.session import BROADCAST_BYTES, settings
 
-KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+KEEP_PARTITIONS = {
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+    "spark.sql.shuffle.partitions": 8,
+}
 
 
 def skewed_rows(spark):
@@ -37,6 +42,15 @@ def test_lookup_spreads_hot_and_null_keys(spark):
         assert max(size for _, size in rows_of(sizes)) < 9000 / 4
 
 
+def test_a_hash_filter_admits_all_members_and_few_strangers(spark):
+    hashes = spark.range(20_000).select(F.xxhash64("id"))
+    members = hashes.toArrow().column(0).to_numpy()
+    roomy = HashFilter(hashes, 20_000)
+    assert roomy.may_hold(members).all() and roomy.may_hold(~members).mean() < 0.02
+    with settings(spark, {BROADCAST_BYTES: 4096}):
+        assert HashFilter(hashes, 20_000).may_hold(members).all()
+
+
 def test_running_sums_cross_ranges(spark):
     rows = spark.range(3000).selectExpr("nullif(id % 3 div 2, 0) AS key", "id", "id % 7 AS n")
     expected = []

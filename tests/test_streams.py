@@ -17,7 +17,7 @@ from threshmill.plans import backfills
 from threshmill.sources.catalog import SCHEMAS
 from threshmill.sources.outputs import Outputs
 from threshmill.streaming import documents, events
-from threshmill.streaming.batches import append_files, drain
+from threshmill.streaming.batches import drain
 
 # Each stream crashes at the last table that a batch writes, so the others see the batch twice.
 CRASHES = {
@@ -92,8 +92,7 @@ def test_ids_survive_a_restart_and_are_forgotten_after_an_hour(spark, tmp_path):
     def run():
         stream = spark.readStream.schema(SCHEMAS["reader_events"])
         arrivals = stream.parquet(f"{tmp_path}/delivery-*/reader_events.parquet")
-        out = Outputs(spark, f"{tmp_path}/out")
-        writer = append_files(events.drop_redeliveries(arrivals), out, "events")
+        writer = events.distinct_events(arrivals, Outputs(spark, f"{tmp_path}/out"))
         query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
         return query.lastProgress.stateOperators[0].numRowsTotal

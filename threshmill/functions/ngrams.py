@@ -4,6 +4,8 @@ Spark interprets array lambdas element by element, which makes these several tim
 as built-in expressions.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -59,17 +61,20 @@ class HashedWords:
         return lowest
 
 
+def shingles_by_text(batch: pa.Array, n: int) -> Iterator[np.ndarray]:
+    """The sorted, distinct 64-bit hashes of each text's runs of `n` lower-cased words."""
+    for texts in in_slices([batch]):
+        words = HashedWords(texts)
+        starts = words.ngram_starts(n)
+        by_text = np.split(words.hash(starts, n), starts.searchsorted(words.first_word[1:]))
+        yield from map(_sorted_set, by_text)
+
+
 def shingle_set(text: Column, n: int) -> Column:
-    """The sorted, distinct 64-bit hashes of a text's runs of `n` lower-cased words."""
-
-    def shingle(batch: pa.Array) -> pa.Array:
-        sets = []
-        for texts in in_slices([batch]):
-            words = HashedWords(texts)
-            starts = words.ngram_starts(n)
-            by_text = np.split(words.hash(starts, n), starts.searchsorted(words.first_word[1:]))
-            sets += map(_sorted_set, by_text)
-        return pa.array(sets, pa.list_(pa.int64()))
+    """`shingles_by_text` as a column."""
+
+    def shingle(texts: pa.Array) -> pa.Array:
+        return pa.array(list(shingles_by_text(texts, n)), pa.list_(pa.int64()))
 
     return F.arrow_udf(shingle, "array<bigint>")(text)
 

@@ -5,20 +5,18 @@ Runs are compared by 128-bit hashes of their lower-cased words.
 
 from collections.abc import Iterator, Sequence
 
-import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from threshmill.functions.batches import in_slices
 from threshmill.functions.ngrams import HashedWords
+from threshmill.operators.hash_filter import HashFilter
 from threshmill.operators.joins import attach, lookup
 from threshmill.scratch import Measured, measure
 
 _GRAM = ["gram_high", "gram_low"]
-_FILTER_BITS = 22
 
 
 def shared_ngrams(docs: DataFrame, items: DataFrame, n: int = 13) -> DataFrame:
@@ -68,20 +66,13 @@ def _item_ngrams(items: DataFrame, n: int) -> Measured:
 
 
 def _hits(docs: DataFrame, wanted: Measured, n: int, carry: Sequence[str]) -> DataFrame:
-    """The documents' n-grams joined to the `wanted` ones.
-
-    A table of fixed size marks the leading hash bits of the wanted n-grams. Nearly all others fail
-    it and never leave the task that made them.
-    """
-    slots = wanted.rows.select(F.shiftright("gram_high", 64 - _FILTER_BITS)).distinct()
-    possible = np.zeros(1 << _FILTER_BITS, bool)
-    possible[slots.toArrow().column(0).to_numpy()] = True
-    shared = docs.sparkSession.sparkContext.broadcast(possible)
-    return lookup(_ngrams(docs, n, carry, shared), wanted, _GRAM)
+    """The documents' n-grams joined to the `wanted` ones. Few others ever leave their task."""
+    possible = HashFilter(wanted.rows.select("gram_high"), wanted.n_rows)
+    return lookup(_ngrams(docs, n, carry, possible), wanted, _GRAM)
 
 
 def _ngrams(
-    texts: DataFrame, n: int, carry: Sequence[str], possible: Broadcast | None = None
+    texts: DataFrame, n: int, carry: Sequence[str], possible: HashFilter | None = None
 ) -> DataFrame:
     fields = [texts.schema[name] for name in carry]
     schema = T.StructType(fields + [T.StructField(name, T.LongType()) for name in _GRAM])
@@ -91,7 +82,7 @@ def _ngrams(
             words = HashedWords(batch["text"])
             starts = words.ngram_starts(n)
             if possible:
-                starts = starts[possible.value[words.hash(starts, n) >> (64 - _FILTER_BITS)]]
+                starts = starts[possible.may_hold(words.hash(starts, n))]
             carried = [batch[name].take(words.row[starts]) for name in carry]
             hashes = [words.hash(starts, n, lane) for lane in (0, 1)]
             yield pa.record_batch(carried + hashes, names=schema.names)

@@ -125,7 +125,7 @@ def active_users(events: DataFrame, n_days: int = 7) -> DataFrame:
         .agg(
             same_day(F.col("n")).alias("n_events"),
             same_day(F.hll_sketch_estimate("users")).alias("users_1d"),
-            F.hll_sketch_estimate(F.hll_union_agg("users")).alias(f"users_{n_days}d"),
+            F.hll_sketch_estimate(F.hll_union_agg("users", True)).alias(f"users_{n_days}d"),
         )
         .where(F.col("n_events").isNotNull())
     )

@@ -1,11 +1,18 @@
 """Clusters of documents that any chain of exact or near copies connects."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threshmill.functions.hashing import fingerprint
+from threshmill.functions.ngrams import shingles_by_text
+from threshmill.functions.text import word_count
 from threshmill.operators.components import connected_components
 from threshmill.operators.exact_copies import keep_first_copies, later_copies
+from threshmill.operators.hash_filter import HashFilter
 from threshmill.operators.joins import attach, lookup
 from threshmill.operators.near_copies.linking import exact_links
 from threshmill.operators.near_copies.minhash import BandSearch
@@ -66,15 +73,22 @@ def update_clusters(
 
 
 def _possibly_near(docs: DataFrame, fresh: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ids that have enough of their shingles in fresh texts to be a near copy of one."""
-    fresh_shingles = each_shingle(shingle_sets(fresh, similarity)).select("shingle").distinct()
-    return (
-        lookup(each_shingle(shingle_sets(docs, similarity)), fresh_shingles, ["shingle"])
-        .groupBy("doc_id", "size")
-        .count()
-        .where(F.col("count") / F.col("size") >= similarity.threshold)
-        .select("doc_id")
-    )
+    """The ids that may have enough of their shingles in fresh texts to be a near copy of one.
+
+    This takes one scan and no shuffle. A huge change lets more ids through, but never too few.
+    """
+    (n_words,) = fresh.agg(F.zeroifnull(F.sum(word_count(F.col("text"))))).first()
+    known = HashFilter(each_shingle(shingle_sets(fresh, similarity)).select("shingle"), n_words)
+
+    def reaches_threshold(shingles: np.ndarray) -> bool:
+        return len(shingles) > 0 and known.may_hold(shingles).mean() >= similarity.threshold
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = shingles_by_text(batch["text"], similarity.shingle_words)
+            yield batch.select(["doc_id"]).filter(np.fromiter(map(reaches_threshold, sets), bool))
+
+    return docs.select("doc_id", "text").mapInArrow(pick, "doc_id bigint")
 
 
 def _links(docs: DataFrame, members: DataFrame, similarity: Similarity, exact: bool) -> DataFrame:

@@ -4,17 +4,22 @@ Each job replays its table from ``feed`` in a few micro-batches. With the same o
 stopped job carries on from its checkpoint. For live input, use `threshmill.streaming` directly.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from threshmill.functions.common import finite_sum
 from threshmill.operators import changes, classifier
-from threshmill.sources.catalog import read_spread, read_table
+from threshmill.session import settings, shuffle_partitions
+from threshmill.sources.catalog import SCHEMAS, is_small, read_spread, read_table
 from threshmill.sources.models import ModelStore
 from threshmill.sources.outputs import Outputs
 from threshmill.sources.replay import as_stream
 from threshmill.streaming import documents, events
-from threshmill.streaming.batches import append_files, drain
+from threshmill.streaming.batches import drain
 
 N_BATCHES = 3
 
@@ -30,9 +35,8 @@ def dedup_stream(
 ) -> DataFrame:
     """Drop redelivered events from a stream, remembering each id for only an hour."""
     out = Outputs(spark, out_dir)
-    distinct = events.drop_redeliveries(_replay(data_dir, "reader_events", out, n_batches))
-    drain(append_files(distinct, out, "events"))
-    return spark.read.schema(distinct.schema).parquet(out.path("events"))
+    _replay(data_dir, "reader_events", out, n_batches, events.distinct_events)
+    return spark.read.schema(SCHEMAS["reader_events"]).parquet(out.path("events"))
 
 
 def stream_events_to_table(
@@ -40,7 +44,7 @@ def stream_events_to_table(
 ) -> DataFrame:
     """Land each event once in a table by day, quarantine bad ones, and count both."""
     out = Outputs(spark, out_dir)
-    drain(events.land_events(_replay(data_dir, "reader_events", out, n_batches), out))
+    _replay(data_dir, "reader_events", out, n_batches, events.land_events)
     stored = out.table("events").read().withColumn("status", F.lit("stored"))
     return (
         stored.unionByName(out.table("quarantine").read())
@@ -54,7 +58,7 @@ def stream_tumbling_windows(
 ) -> DataFrame:
     """Keep daily totals by event type, setting aside events that arrive over an hour late."""
     out = Outputs(spark, out_dir)
-    drain(events.tumbling_windows(_replay(data_dir, "reader_events", out, n_batches), out))
+    _replay(data_dir, "reader_events", out, n_batches, events.tumbling_windows)
     return out.table("windows").read().drop("window_end", "day")
 
 
@@ -63,7 +67,7 @@ def stream_sliding_windows(
 ) -> DataFrame:
     """Keep sliding hourly totals by event type, correcting them when late events arrive."""
     out = Outputs(spark, out_dir)
-    drain(events.sliding_windows(_replay(data_dir, "reader_events", out, n_batches), out))
+    _replay(data_dir, "reader_events", out, n_batches, events.sliding_windows)
     return out.table("windows").read().drop("day")
 
 
@@ -72,7 +76,7 @@ def stream_sessions(
 ) -> DataFrame:
     """Build reader sessions from events that arrive out of order."""
     out = Outputs(spark, out_dir)
-    drain(events.sessions(_replay(data_dir, "reader_events", out, n_batches), out))
+    _replay(data_dir, "reader_events", out, n_batches, events.sessions)
     return out.table("sessions").read().drop("state")
 
 
@@ -81,7 +85,7 @@ def stream_asof_join(
 ) -> DataFrame:
     """Match each purchase to its reader's latest view of the hour before, even if that is late."""
     out = Outputs(spark, out_dir)
-    drain(events.match_purchases(_replay(data_dir, "reader_events", out, n_batches), out))
+    _replay(data_dir, "reader_events", out, n_batches, events.match_purchases)
     return out.table("purchases").read().drop("state")
 
 
@@ -92,7 +96,7 @@ def stream_doc_changes(
     out = Outputs(spark, out_dir)
     store = changes.document_store(spark, out.path("documents"))
     store.initialize(changes.corpus_versions(read_table(spark, data_dir, "corpus_docs")))
-    drain(documents.source_totals(_replay(data_dir, "doc_changes", out, n_batches), store, out))
+    _replay(data_dir, "doc_changes", out, n_batches, partial(documents.source_totals, store=store))
     return out.table("totals").read()
 
 
@@ -101,9 +105,8 @@ def stream_dedup_documents(
 ) -> DataFrame:
     """Pass on only the documents whose text the stream has never seen."""
     out = Outputs(spark, out_dir)
-    docs = _replay(data_dir, "corpus_docs", out, n_batches).drop("added_at")
-    drain(documents.first_seen_documents(docs, out))
-    return out.table("documents").read()
+    _replay(data_dir, "corpus_docs", out, n_batches, documents.first_seen_documents)
+    return out.table("documents").read().drop("added_at")
 
 
 def stream_quality_gate(
@@ -111,7 +114,7 @@ def stream_quality_gate(
 ) -> DataFrame:
     """Clean, check and mask documents as they arrive, and route each to accepted or rejected."""
     out = Outputs(spark, out_dir)
-    drain(documents.quality_gate(_replay(data_dir, "doc_changes", out, n_batches), out))
+    _replay(data_dir, "doc_changes", out, n_batches, documents.quality_gate)
     accepted = out.table("accepted").read().withColumn("failed_rules", F.array())
     return (
         accepted.unionByName(out.table("rejected").read(), allowMissingColumns=True)
@@ -130,12 +133,24 @@ def stream_score_documents(
         labels = classifier.majority_labels(read_table(spark, data_dir, "doc_ratings"), "quality")
         labelled = classifier.with_subsets(read_spread(spark, data_dir, "corpus_docs"), labels)
         models.save(classifier.fit_on_training_subset(labelled))
-    arriving = _replay(data_dir, "doc_changes", out, n_batches)
-    drain(documents.score_documents(arriving, models.load(), out))
+    score = partial(documents.score_documents, model=models.load())
+    _replay(data_dir, "doc_changes", out, n_batches, score)
     scores = spark.read.schema("change_id bigint, doc_id bigint, probability double")
     return scores.parquet(out.path("scores"))
 
 
-def _replay(data_dir: str, name: str, out: Outputs, n_batches: int) -> DataFrame:
-    rows = read_table(out.spark, data_dir, name)
-    return as_stream(rows, _ARRIVAL_ORDER[name], out.path("feed"), n_batches)
+def _replay(
+    data_dir: str,
+    name: str,
+    out: Outputs,
+    n_batches: int,
+    job: Callable[[DataFrame, Outputs], DataStreamWriter],
+) -> None:
+    spark = out.spark
+    n_partitions = shuffle_partitions(spark)
+    if is_small(spark, data_dir, name):
+        # Spark cannot coalesce the partitions of a state store, and each writes files per batch.
+        n_partitions = min(n_partitions, spark.sparkContext.defaultParallelism)
+    with settings(spark, {"spark.sql.shuffle.partitions": n_partitions}):
+        rows = read_table(spark, data_dir, name)
+        drain(job(as_stream(rows, _ARRIVAL_ORDER[name], out.path("feed"), n_batches), out))

@@ -55,13 +55,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def is_small(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether a table has only a few megabytes for each core."""
+    limit = spark.sparkContext.defaultParallelism * _SMALL_BYTES_PER_CORE
+    return Folder(spark, table_path(data_dir, name)).is_smaller_than(limit)
+
+
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Like `read_table`, for costly work per row: a small table is dealt out to all cores.
 
     A large table already has enough input splits and is not shuffled.
     """
     rows = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    if Folder(spark, table_path(data_dir, name)).is_smaller_than(cores * _SMALL_BYTES_PER_CORE):
-        return rows.repartition(cores, rows.columns[0])
+    if is_small(spark, data_dir, name):
+        return rows.repartition(spark.sparkContext.defaultParallelism, rows.columns[0])
     return rows

@@ -55,13 +55,13 @@ def quality_gate(
 
 
 def score_documents(
-    changes: DataFrame, model: LogisticRegressionModel, out: Outputs
+    changes: DataFrame, out: Outputs, model: LogisticRegressionModel
 ) -> DataStreamWriter:
     """Append the model's ``probability`` for each upsert to the Parquet folder ``scores``."""
     return append_files(score_texts(model, _distinct_upserts(changes)), out, "scores")
 
 
-def source_totals(changes: DataFrame, store: MergedTable, out: Outputs) -> DataStreamWriter:
+def source_totals(changes: DataFrame, out: Outputs, store: MergedTable) -> DataStreamWriter:
     """Apply changes to an initialized document store, and keep ``totals`` per source current."""
     totals = out.table("totals")
     if not totals.exists():

@@ -21,7 +21,7 @@ from threshmill.operators.events import (
 )
 from threshmill.sources.outputs import Outputs
 from threshmill.sources.table import Table, gathered
-from threshmill.streaming.batches import each_batch
+from threshmill.streaming.batches import append_files, each_batch
 
 EVENT_TYPES = ("view", "click", "purchase", "signup", "error")
 HOUR = timedelta(hours=1)
@@ -37,6 +37,11 @@ def drop_redeliveries(events: DataFrame, memory: timedelta = HOUR) -> DataFrame:
     )
 
 
+def distinct_events(events: DataFrame, out: Outputs, memory: timedelta = HOUR) -> DataStreamWriter:
+    """Append each event once to the Parquet folder ``events``."""
+    return append_files(drop_redeliveries(events, memory), out, "events")
+
+
 def land_events(events: DataFrame, out: Outputs) -> DataStreamWriter:
     """Write each event once to ``events`` by day, or with its ``status`` to ``quarantine``.
 
