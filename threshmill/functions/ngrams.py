@@ -79,27 +79,36 @@ def shingle_set(text: Column, n: int) -> Column:
     return F.arrow_udf(shingle, "array<bigint>")(text)
 
 
-def band_keys(shingles: Column, bands: int, rows: int) -> Column:
-    """One key per MinHash band of a non-empty shingle set.
+def signed_shingle_set(text: Column, n: int, bands: int, rows: int) -> Column:
+    """A struct of the ``shingles`` of a text of `n` or more words, and its MinHash ``bands``.
 
-    Two sets with Jaccard similarity s agree on a given band with probability s ** `rows`.
+    Two sets with Jaccard similarity s agree on a given band's key with probability s ** `rows`.
     """
 
-    def sign(sets: pa.Array) -> pa.Array:
-        values = (sets.flatten().to_numpy() >> 32).astype(np.uint32)
-        starts = sets.offsets.to_numpy()[:-1] - sets.offsets[0].as_py()
-        keys = np.tile(np.arange(bands, dtype=np.uint64), (len(sets), 1))
-        permuted = np.empty_like(values)
-        for i in range(bands * rows):
-            np.bitwise_xor(values, xxhash.xxh32_intdigest(b"mask", i), out=permuted)
-            permuted *= xxhash.xxh32_intdigest(b"factor", i) | 1
-            band = keys[:, i // rows]
-            band *= _BASE
-            band += np.minimum.reduceat(permuted, starts)
-        offsets = np.arange(len(sets) + 1, dtype=np.int32) * bands
-        return pa.ListArray.from_arrays(offsets, keys.view(np.int64).ravel())
-
-    return F.arrow_udf(sign, "array<bigint>")(shingles)
+    def sign_slice(texts: pa.Array) -> pa.Array:
+        sets = pa.array(list(shingles_by_text(texts, n)), pa.list_(pa.int64()))
+        keys = _band_keys(sets, bands, rows)
+        return pa.StructArray.from_arrays([sets, keys], ["shingles", "bands"])
+
+    def sign(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([sign_slice(some) for some in in_slices([texts])])
+
+    return F.arrow_udf(sign, "shingles array<bigint>, bands array<bigint>")(text)
+
+
+def _band_keys(sets: pa.ListArray, bands: int, rows: int) -> pa.ListArray:
+    values = (sets.values.to_numpy() >> 32).astype(np.uint32)
+    starts = sets.offsets.to_numpy()[:-1]
+    keys = np.tile(np.arange(bands, dtype=np.uint64), (len(sets), 1))
+    permuted = np.empty_like(values)
+    for i in range(bands * rows):
+        np.bitwise_xor(values, xxhash.xxh32_intdigest(b"mask", i), out=permuted)
+        permuted *= xxhash.xxh32_intdigest(b"factor", i) | 1
+        band = keys[:, i // rows]
+        band *= _BASE
+        band += np.minimum.reduceat(permuted, starts)
+    offsets = np.arange(len(sets) + 1, dtype=np.int32) * bands
+    return pa.ListArray.from_arrays(offsets, keys.view(np.int64).ravel())
 
 
 def _powers(base: int, count: int) -> np.ndarray:

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threshmill.functions.ngrams import band_keys, shingle_set
+from threshmill.functions.ngrams import shingle_set, signed_shingle_set
 
 
 @dataclass(frozen=True)
@@ -30,15 +30,16 @@ def jaccard(overlap: Column, size_a: Column, size_b: Column) -> Column:
 
 def shingle_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Replace ``text`` with its ``shingles``. Texts too short for one are left out."""
-    long_enough = F.col("text").rlike(rf"\A\s*+(?:\S++\s*+){{{similarity.shingle_words}}}")
-    shingles = shingle_set(F.col("text"), similarity.shingle_words)
-    return docs.where(long_enough).withColumn("shingles", shingles).drop("text")
+    n = similarity.shingle_words
+    return _at_least(docs, n).withColumn("shingles", shingle_set(F.col("text"), n)).drop("text")
 
 
 def signed_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """`shingle_sets` with the keys of their MinHash ``bands``."""
-    keys = band_keys(F.col("shingles"), similarity.bands, similarity.rows_per_band)
-    return shingle_sets(docs, similarity).withColumn("bands", keys)
+    n = similarity.shingle_words
+    signed = signed_shingle_set(F.col("text"), n, similarity.bands, similarity.rows_per_band)
+    others = [name for name in docs.columns if name != "text"]
+    return _at_least(docs, n).withColumn("_signed", signed).select(*others, "_signed.*")
 
 
 def each_shingle(sets: DataFrame) -> DataFrame:
@@ -62,3 +63,7 @@ def side_names(side: str) -> dict[str, str]:
 def as_side(rows: DataFrame, side: str) -> DataFrame:
     """Rows of documents under the `side_names` of one end of a pair."""
     return rows.withColumnsRenamed(side_names(side))
+
+
+def _at_least(docs: DataFrame, n_words: int) -> DataFrame:
+    return docs.where(F.col("text").rlike(rf"\A\s*+(?:\S++\s*+){{{n_words}}}"))
