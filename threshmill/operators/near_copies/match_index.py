@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from threshmill.functions.hashing import fingerprint
 from threshmill.operators.joins import attach, lookup
-from threshmill.operators.near_copies.minhash import confirm
 from threshmill.operators.near_copies.passage_index import PassageIndex, best_possible, meet
 from threshmill.operators.near_copies.similarity import (
     Similarity,
     as_side,
+    confirm,
     each_band,
     side_names,
     signed_sets,
@@ -95,7 +95,10 @@ def _contenders(index: PassageIndex) -> DataFrame:
     Each meets one stored anchor per passage first. It then opens only the passages in which
     some stored document could still beat its best match so far.
     """
+    # Stored documents with one size and the same passages tie against every other document.
+    alike = Window.partitionBy("passage", "size", "signature").orderBy("doc_id")
     stored = index.entries.where("NOT doc_id.incoming")
+    stored = stored.withColumn("rank", F.row_number().over(alike)).where("rank <= 2")
     n_rarer = (F.col("size") - F.col("rest")).alias("n_rarer")
     passages = stored.groupBy("passage").agg(
         F.min(F.struct(n_rarer, "doc_id")).alias("anchor"), F.max("rest").alias("longest_rest")

@@ -15,21 +15,13 @@ from threshmill.operators.near_copies.passage_index import PassageIndex
 from threshmill.operators.near_copies.similarity import (
     Similarity,
     as_side,
+    confirm,
     each_band,
-    jaccard,
     signed_sets,
 )
 from threshmill.scratch import checkpoint, measure
 
 
-def confirm(pairs: DataFrame, threshold: float) -> DataFrame:
-    """Of `pairs` with the shingles of both sides, those whose ``jaccard`` reaches `threshold`."""
-    a, b = F.col("shingles_a"), F.col("shingles_b")
-    similarity = jaccard(F.size(F.array_intersect(a, b)), F.size(a), F.size(b))
-    scored = pairs.select("doc_a", "doc_b", similarity.alias("jaccard"))
-    return scored.where(F.col("jaccard") >= threshold)
-
-
 class BandSearch:
     """The MinHash buckets of documents with distinct texts. ``sets`` holds their shingles."""
 

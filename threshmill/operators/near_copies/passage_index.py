@@ -16,11 +16,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threshmill.operators.joins import lookup, salted_join
-from threshmill.operators.near_copies.similarity import as_side, each_shingle, jaccard, side_names
+from threshmill.operators.near_copies.similarity import (
+    as_side,
+    each_shingle,
+    jaccard,
+    n_in_both,
+    reaching,
+    side_names,
+)
 from threshmill.scratch import measure
+from threshmill.session import shuffle_partitions
 
 # A join of index entries multiplies rows, so far fewer than usual make up one task's part.
 _ENTRIES_PER_PART = 200
+# A passage's weight is laid out as counters worth this much and counters worth 1, so that plain
+# intersections of short arrays add up the shared weight.
+_BUNDLE = 16
 
 
 class PassageIndex:
@@ -29,6 +40,7 @@ class PassageIndex:
     ``entries`` lists the indexed ``passage`` values of each document, with the document's
     ``size`` and the ``rest``: how many of its shingles lie in that passage or after it. An entry
     ``leads`` if a similar pair can first meet there with this document as the smaller one.
+    Documents with one ``signature`` have the same passages.
     """
 
     def __init__(self, sets: DataFrame, threshold: float):
@@ -39,12 +51,14 @@ class PassageIndex:
             _passages(sets)
             .groupBy("doc_id", "size")
             .agg(
-                F.map_from_entries(F.collect_list(F.struct("passage", "weight"))).alias("weights"),
+                _counters(F.col("weight") % _BUNDLE).alias("singles"),
+                _counters(F.floor(F.col("weight") / _BUNDLE)).alias("bundles"),
+                F.bit_xor("passage").alias("signature"),
                 F.collect_list(indexed).alias("prefix"),
             )
             .where(F.size("prefix") > 0)
         )
-        entries = self._profiles.rows.select("doc_id", "size", F.inline("prefix"))
+        entries = self._profiles.rows.select("doc_id", "size", "signature", F.inline("prefix"))
         self.entries = entries.withColumn("leads", jaccard(rest, size, size) >= threshold)
 
     def similar_pairs(self) -> DataFrame:
@@ -62,15 +76,14 @@ class PassageIndex:
 
     def verify(self, pairs: DataFrame) -> DataFrame:
         """The distinct pairs (``doc_a``, ``doc_b``) whose ``jaccard`` reaches the threshold."""
-        joined = pairs = pairs.select("doc_a", "doc_b").distinct()
+        pairs = pairs.select("doc_a", "doc_b").distinct()
+        # Pairs are tiny but costly, so Spark must not merge their partitions by size.
+        joined = pairs.repartition(shuffle_partitions(pairs.sparkSession), "doc_b", "doc_a")
         for side in "ab":
-            profiles = self._profiles.drop("prefix").renamed(**side_names(side))
+            profiles = self._profiles.drop("prefix", "signature").renamed(**side_names(side))
             joined = lookup(joined, profiles, [f"doc_{side}"], key_source=pairs)
-        in_both = F.map_zip_with("weights_a", "weights_b", lambda _, a, b: F.nvl2(a, b, a))
-        overlap = F.aggregate(F.map_values(in_both), F.lit(0), lambda n, w: n + F.zeroifnull(w))
-        similarity = jaccard(overlap, F.col("size_a"), F.col("size_b"))
-        scored = joined.select("doc_a", "doc_b", similarity.alias("jaccard"))
-        return scored.where(F.col("jaccard") >= self.threshold)
+        overlap = n_in_both("singles") + _BUNDLE * n_in_both("bundles")
+        return reaching(joined, jaccard(overlap, F.col("size_a"), F.col("size_b")), self.threshold)
 
 
 def meet(a: DataFrame, b: DataFrame, keys: Sequence[str] = ("passage",)) -> DataFrame:
@@ -83,6 +96,12 @@ def best_possible() -> Column:
     return jaccard(F.least("rest_a", "rest_b"), F.col("size_a"), F.col("size_b"))
 
 
+def _counters(count: Column) -> Column:
+    """Aggregate: `count` distinct numbers for each passage, the same in every document."""
+    copies = F.array_repeat("passage", count.cast("int"))
+    return F.flatten(F.collect_list(F.transform(copies, lambda passage, i: passage.bitwiseXOR(i))))
+
+
 def _passages(sets: DataFrame) -> DataFrame:
     """Each document's shared passages, named by their lowest shingle, with weight and rest."""
     held = each_shingle(sets)

@@ -56,7 +56,7 @@ def each_band(sets: DataFrame) -> DataFrame:
 
 def side_names(side: str) -> dict[str, str]:
     """What a document's columns are called at end ``a`` or ``b`` of a pair."""
-    own = ("shingles", "weights", "size", "rest", "group")
+    own = ("shingles", "singles", "bundles", "size", "rest", "group")
     return {"doc_id": f"doc_{side}", **{name: f"{name}_{side}" for name in own}}
 
 
@@ -65,5 +65,23 @@ def as_side(rows: DataFrame, side: str) -> DataFrame:
     return rows.withColumnsRenamed(side_names(side))
 
 
+def n_in_both(name: str) -> Column:
+    """How many values the arrays of this name at both ends of a pair have in common."""
+    return F.size(F.array_intersect(f"{name}_a", f"{name}_b"))
+
+
+def reaching(pairs: DataFrame, similarity: Column, threshold: float) -> DataFrame:
+    """The pairs whose `similarity` is at least `threshold`, with it as ``jaccard``."""
+    # Spark would copy a plain column into the filter and compute it twice.
+    scored = pairs.select("doc_a", "doc_b", F.explode(F.array(similarity)).alias("jaccard"))
+    return scored.where(F.col("jaccard") >= threshold)
+
+
+def confirm(pairs: DataFrame, threshold: float) -> DataFrame:
+    """`reaching` for pairs that carry the shingles of both ends."""
+    similarity = jaccard(n_in_both("shingles"), F.size("shingles_a"), F.size("shingles_b"))
+    return reaching(pairs, similarity, threshold)
+
+
 def _at_least(docs: DataFrame, n_words: int) -> DataFrame:
     return docs.where(F.col("text").rlike(rf"\A\s*+(?:\S++\s*+){{{n_words}}}"))

@@ -90,8 +90,8 @@ def _width(value: Column, kind: T.DataType) -> Column:
     elif isinstance(kind, T.StructType):
         extra = sum(_width(value[field.name], field.dataType) for field in kind)
     elif isinstance(kind, T.MapType):
-        keys = _width(F.map_keys(value), T.ArrayType(kind.keyType))
-        extra = keys + _width(F.map_values(value), T.ArrayType(kind.valueType))
+        entry = T.StructType().add("key", kind.keyType).add("value", kind.valueType)
+        return _width(F.map_entries(value), T.ArrayType(entry))
     elif isinstance(kind, T.ArrayType) and isinstance(kind.elementType, _VARIABLE_WIDTH):
         extra = F.aggregate(value, F.lit(0), lambda n, item: n + _width(item, kind.elementType))
     elif isinstance(kind, T.ArrayType):
