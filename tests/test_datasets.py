@@ -8,6 +8,8 @@ from functools import cache, partial
 
 import pytest
 from tokenizers import Tokenizer
+from tokenizers.models import WordLevel
+from tokenizers.pre_tokenizers import Whitespace
 
 from tests.support import (
     as_docs,
@@ -25,6 +27,7 @@ from threshmill.functions.tokens import default_vocabulary, token_ids
 from threshmill.operators import sampling, token_shards
 from threshmill.plans import chat, chat_sql, datasets, datasets_sql, duplicates_sql, reports
 from threshmill.plans.sensitive_sql import fully_masked
+from threshmill.session import END_TOKEN, VOCABULARY, settings
 from threshmill.sources.outputs import CheckFailed, Outputs
 
 END = 50256
@@ -132,6 +135,15 @@ def test_tokens_decode_to_the_text(spark, data):
     assert all(END not in ids and tokenizer().decode(ids) == texts[key] for key, ids, _ in rows)
 
 
+def test_the_session_can_name_another_vocabulary(spark, tmp_path):
+    words = Tokenizer(WordLevel({"a": 0, "b": 1}, "a"))
+    words.pre_tokenizer = Whitespace()
+    words.save(f"{tmp_path}/words.json")
+    data = write_tables(tmp_path, corpus_docs=[(0, "b a b")])
+    with settings(spark, {VOCABULARY: tmp_path / "words.json", END_TOKEN: 2}):
+        assert datasets.pack_sequences(spark, data).first().token_ids == [1, 0, 1, 2]
+
+
 def test_encoding_word_by_word_equals_encoding_whole_texts(spark):
     rng = random.Random(0)
     fragments = [*"    \n\t\x1c\x85\xa0\u1680\u2003\u3000—aя語1!'🙂", "'s", "the", "<|endoftext|>"]

@@ -35,6 +35,10 @@ JSON_LINES = [
     '{"doc_id": 1},{"doc_id": 2}',
     '{"doc_id": 1},{"doc_id": 2}]',
     '[{"doc_id": 1}]',
+    '{}],"objects":[{},{"doc_id": 1}',
+    '{"doc_id": 1} // note',
+    '{"doc_id": 1,}',
+    '{"doc_id": 1, "text": "\\u0000\\ud83d\\ude42", "x": {"a": 1, "a": 2}}',
     '{"doc_id":\n1}',
     '{"doc_id": 1}\r',
     '﻿{"doc_id": 1}',

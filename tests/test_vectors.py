@@ -39,7 +39,15 @@ def clumped(tmp_path_factory):
     )
 
 
-@pytest.fixture(params=["large", "awkward", "clumped"])
+@pytest.fixture(scope="module")
+def shapeless(tmp_path_factory):
+    """Independent random vectors: the hardest case for any index."""
+    rows = list(enumerate(np.random.default_rng(1).normal(size=(8030, 64)).tolist()))
+    folder = tmp_path_factory.mktemp("shapeless")
+    return write_tables(folder, doc_vectors=rows[30:], probe_vectors=rows[:30])
+
+
+@pytest.fixture(params=["large", "awkward", "clumped", "shapeless"])
 def data(request):
     return request.getfixturevalue(request.param)
 
@@ -78,13 +86,6 @@ def test_index_search(spark, data, tmp_path):
     assert len(list(tmp_path.glob("index/write=*"))) == 1
 
 
-def test_index_search_widens_on_data_without_structure(spark, tmp_path):
-    rows = list(enumerate(np.random.default_rng(1).normal(size=(8030, 64)).tolist()))
-    data = write_tables(tmp_path, doc_vectors=rows[30:], probe_vectors=rows[:30])
-    answers = vectors.nearest_neighbors_approx(spark, data)
-    assert hit_rate(answers, units(data, "probe_vectors"), units(data), 10) >= 0.9
-
-
 def test_exact_search_in_several_blocks_of_probes(spark, sample, monkeypatch):
     monkeypatch.setattr(vector_search, "_PROBES_PER_BLOCK", 16)
     result = vectors.nearest_neighbors(spark, sample)
@@ -99,7 +100,8 @@ def test_neighbor_graph(spark, data):
 def test_tiny_cells_still_give_every_document_its_neighbors(spark, sample):
     usable = vector_search.usable_vectors(read_table(spark, sample, "doc_vectors"))
     docs = units(sample)
-    assert hit_rate(neighbor_graph(usable, overlap=(1,), max_cell=24), docs, docs, 5) > 0
+    graph = neighbor_graph(usable, min_recall=0.3, overlap=(1,), max_cell=24)
+    assert hit_rate(graph, docs, docs, 5) > 0.3
 
 
 def test_fewer_documents_than_asked_for(spark, tmp_path):

@@ -6,7 +6,7 @@ dense clump gets many and is split evenly. Vectors are compared only inside the
 size is bounded.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 import numpy as np
@@ -19,7 +19,7 @@ from threshmill.functions.vectors import cosine_matrix, row_dots, take_best, uni
 from threshmill.operators.components import NotConverged
 from threshmill.operators.exact_copies import later_copies
 from threshmill.operators.joins import attach, lookup
-from threshmill.operators.vector_search import rank_by_cosine
+from threshmill.operators.vector_search import exact_search, rank_by_cosine
 from threshmill.scratch import checkpoint, measure
 
 MAX_CELL = 3072
@@ -27,15 +27,24 @@ MAX_CELL = 3072
 _MAX_PIVOTS = 2048
 _ROWS_PER_PART = 2048
 _MAX_DEPTH = 20
+_MAX_CARVINGS = 30
+_AUDITED_DOCS = 200
+_COSINE_TIE = 1e-6
 _PAIRS = "doc_id bigint, other_id bigint, cosine double"
 
 
 def neighbor_graph(
-    vectors: DataFrame, k: int = 5, overlap: Sequence[int] = (8, 3), max_cell: int = MAX_CELL
+    vectors: DataFrame,
+    k: int = 5,
+    min_recall: float = 0.9,
+    overlap: Sequence[int] = (5, 2),
+    max_cell: int = MAX_CELL,
 ) -> DataFrame:
     """About the `k` most similar other documents of each, as ``neighbor_id`` and ``cosine``.
 
-    `overlap` is how many cells a vector joins at each depth; more gives better recall.
+    `overlap` is how many cells a vector joins at each depth, the last number holding from there
+    on. Space is carved anew, and the neighbours merged, until the graph reaches `min_recall` on a
+    few hundred documents whose true neighbours were searched exactly.
     """
 
     def nearest(ids: np.ndarray, rows: np.ndarray) -> pa.Table:
@@ -43,15 +52,26 @@ def neighbor_graph(
         np.fill_diagonal(scores, -np.inf)
         return _pairs(ids, rows, *take_best(scores, k))
 
-    def best(pairs: DataFrame) -> DataFrame:
-        distinct = pairs.repartition("doc_id").distinct()
-        return rank_by_cosine(distinct, "doc_id", "other_id", k)
-
     stored = measure(vectors.select("doc_id", "embedding"))
-    graph = measure(best(_in_cells(stored.rows, nearest, overlap, max_cell)))
-    edges = graph.rows
+    vectors = stored.rows
+    audited = vectors.orderBy(F.xxhash64("doc_id")).limit(_AUDITED_DOCS)
+    truth = _exact_neighbors(vectors, audited, k)
+    bars = measure(truth.groupBy("doc_id").agg((F.min("cosine") - _COSINE_TIE).alias("bar")))
+
+    edges = truth.limit(0)
+    for carving in range(_MAX_CARVINGS):
+        graph = measure(_merged(edges, _in_cells(vectors, nearest, overlap, max_cell, carving), k))
+        edges = graph.rows
+        n_hits = attach(edges, bars, ["doc_id"]).where("cosine >= bar").count()
+        if n_hits >= min_recall * bars.n_rows * min(k, stored.n_rows - 1):
+            break
+    else:
+        raise NotConverged(f"Recall was still below {min_recall}; raise the overlap.")
+
     if graph.n_rows < stored.n_rows * min(k, stored.n_rows - 1):
-        edges = best(edges.drop("position").union(_stand_ins(stored.rows, edges, k)))
+        # An outlier's cells can hold fewer than k others.
+        short = vectors.join(edges.where(F.col("position") == k), "doc_id", "left_anti")
+        edges = _merged(edges, _exact_neighbors(vectors, short, k), k)
     return edges.select("doc_id", "position", F.col("other_id").alias("neighbor_id"), "cosine")
 
 
@@ -93,6 +113,7 @@ def _in_cells(
     compare: Callable[[np.ndarray, np.ndarray], pa.Table],
     overlap: Sequence[int],
     max_cell: int,
+    seed: int = 0,
 ) -> DataFrame:
     """Run `compare` on the rising ids and the unit rows of each final cell."""
 
@@ -100,7 +121,7 @@ def _in_cells(
         cell = cell.sort_by("doc_id")
         return compare(cell["doc_id"].to_numpy(), unit_rows(cell["embedding"]))
 
-    rows, final = vectors.withColumn("cell", F.lit(0).cast("long")), []
+    rows, final = vectors.withColumn("cell", F.lit(seed).cast("long")), []
     for depth in range(_MAX_DEPTH):
         rows = checkpoint(rows)
         large = measure(rows.groupBy("cell").count().where(F.col("count") > max_cell))
@@ -108,7 +129,7 @@ def _in_cells(
             cells = reduce(DataFrame.unionByName, final, rows)
             return cells.groupBy("cell").applyInArrow(run, _PAIRS)
         final.append(lookup(rows, large, ["cell"], "left_anti"))
-        n_joined = overlap[depth] if depth < len(overlap) else 1
+        n_joined = overlap[min(depth, len(overlap) - 1)]
         rows = _carve(lookup(rows, large, ["cell"]), n_joined, max_cell // 6)
     raise NotConverged(f"Some cells were still too large at depth {_MAX_DEPTH}.")
 
@@ -142,19 +163,15 @@ def _carve(rows: DataFrame, n_joined: int, target_size: int) -> DataFrame:
     return paired.applyInArrow(assign, rows.select("doc_id", "embedding", "cell").schema)
 
 
-def _stand_ins(vectors: DataFrame, edges: DataFrame, k: int) -> DataFrame:
-    """Pairs with k + 1 fixed documents, for outliers whose cells held fewer than `k` others."""
-    spares = vectors.orderBy("doc_id").limit(k + 1).toArrow()
+def _exact_neighbors(vectors: DataFrame, chosen: DataFrame, k: int) -> DataFrame:
+    found = exact_search(vectors, chosen.withColumnRenamed("doc_id", "probe_id"), k + 1)
+    others = found.where("probe_id <> doc_id").drop("position").toDF("doc_id", "other_id", "cosine")
+    return rank_by_cosine(others, "doc_id", "other_id", k)
 
-    def pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = np.concatenate([batch["doc_id"], spares["doc_id"]])
-            rows = np.vstack([unit_rows(batch["embedding"]), unit_rows(spares["embedding"])])
-            own, spare = np.nonzero(ids[: len(batch), None] != ids[len(batch) :])
-            yield from _pairs(ids, rows, own, spare + len(batch)).to_batches()
 
-    short = vectors.join(edges.where(F.col("position") == k), "doc_id", "left_anti")
-    return short.mapInArrow(pair_up, _PAIRS)
+def _merged(edges: DataFrame, more: DataFrame, k: int) -> DataFrame:
+    both = edges.drop("position").union(more.drop("position"))
+    return rank_by_cosine(both.repartition("doc_id").distinct(), "doc_id", "other_id", k)
 
 
 def _pairs(ids: np.ndarray, rows: np.ndarray, own: np.ndarray, other: np.ndarray) -> pa.Table:

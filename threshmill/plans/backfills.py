@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from threshmill.functions.common import finite_sum
-from threshmill.operators import changes, classifier
+from threshmill.operators import classifier
 from threshmill.session import settings, shuffle_partitions
 from threshmill.sources.catalog import SCHEMAS, is_small, read_spread, read_table
 from threshmill.sources.models import ModelStore
@@ -94,9 +94,8 @@ def stream_doc_changes(
 ) -> DataFrame:
     """Keep the corpus and its totals per source current from a stream of upserts and deletes."""
     out = Outputs(spark, out_dir)
-    store = changes.document_store(spark, out.path("documents"))
-    store.initialize(changes.corpus_versions(read_table(spark, data_dir, "corpus_docs")))
-    _replay(data_dir, "doc_changes", out, n_batches, partial(documents.source_totals, store=store))
+    count = partial(documents.source_totals, corpus=read_spread(spark, data_dir, "corpus_docs"))
+    _replay(data_dir, "doc_changes", out, n_batches, count)
     return out.table("totals").read()
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threshmill.functions.sensitive import mask_sensitive
-from threshmill.functions.tokens import default_vocabulary, token_count
+from threshmill.functions.tokens import session_vocabulary, token_count
 from threshmill.operators.conversations import render, standing_messages, validate
 from threshmill.operators.exact_copies import mark_duplicates
 from threshmill.operators.joins import lookup
@@ -38,7 +38,7 @@ def build_chat_dataset(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
     settled = mark_duplicates(checkpoint(rendered), "conv_id", text="rendered")
     duplicates = settled.where("outcome = 'duplicate'").select("conv_id", "n_turns", "duplicate_of")
-    n_tokens = token_count(F.col("rendered"), default_vocabulary()).alias("n_tokens")
+    n_tokens = token_count(F.col("rendered"), session_vocabulary(spark)).alias("n_tokens")
     columns = ["conv_id", "n_turns", "messages", "rendered", n_tokens]
     kept = settled.where("outcome = 'kept'").select(columns)
 

@@ -17,7 +17,7 @@ from threshmill.files import Folder
 from threshmill.functions.hashing import shard_of
 from threshmill.functions.sensitive import mask_sensitive
 from threshmill.functions.text import normalize
-from threshmill.functions.tokens import default_vocabulary
+from threshmill.functions.tokens import session_vocabulary
 from threshmill.operators import classifier, crawl, language, lines, perplexity, sampling
 from threshmill.operators.contamination import with_contaminated
 from threshmill.operators.joins import attach
@@ -65,7 +65,7 @@ def crawl_to_packed_dataset(
     if not out.table("totals").exists():
         order = ["draw", "doc_id", "copy_no"]
         mixed = _mixed_and_shuffled(pages, recipe)
-        write_token_shards(mixed, out, default_vocabulary(), order, recipe.sequence_length)
+        write_token_shards(mixed, out, session_vocabulary(spark), order, recipe.sequence_length)
     packed = (
         out.table("index")
         .read()

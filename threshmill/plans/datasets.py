@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from threshmill.functions.hashing import shard_of
 from threshmill.functions.sensitive import license_tags, mask_sensitive
 from threshmill.functions.text import char_count, normalize
-from threshmill.functions.tokens import default_vocabulary
+from threshmill.functions.tokens import session_vocabulary
 from threshmill.operators import packing, sampling
 from threshmill.operators.contamination import with_contaminated
 from threshmill.operators.exact_copies import keep_first_copies, mark_duplicates
@@ -120,7 +120,7 @@ def write_shards(
 def tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document as token ids, and count its tokens."""
     docs = read_spread(spark, data_dir, "corpus_docs")
-    return packing.tokenize(docs.select("doc_id", "text"), default_vocabulary())
+    return packing.tokenize(docs.select("doc_id", "text"), session_vocabulary(spark))
 
 
 def pack_sequences(
@@ -129,7 +129,7 @@ def pack_sequences(
     """Pack all documents into fixed-length sequences with their boundaries, losing no token."""
     docs = read_spread(spark, data_dir, "corpus_docs").where("text <> ''")
     sharded = docs.select("doc_id", "text", F.pmod("doc_id", n_shards).cast("int").alias("shard"))
-    tokenized = stash(packing.tokenize(sharded, default_vocabulary(), add_end=True))
+    tokenized = stash(packing.tokenize(sharded, session_vocabulary(spark), add_end=True))
     places = packing.place_documents(tokenized, ["shard"])
     return packing.pack(tokenized, places, ["shard"], length=length)
 
@@ -145,5 +145,5 @@ def build_token_shards(
     distinct = keep_first_copies(docs.select("doc_id", "text")).drop("n_copies")
     shard = shard_of(F.col("doc_id"), n_shards)
     placed = sampling.with_split(distinct, "doc_id").withColumn("shard", shard)
-    index = write_token_shards(placed, Outputs(spark, out_dir), default_vocabulary())
+    index = write_token_shards(placed, Outputs(spark, out_dir), session_vocabulary(spark))
     return index.select("doc_id", "split", "shard", "token_offset", "n_tokens")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threshmill.functions.text import word_count
-from threshmill.functions.tokens import default_vocabulary
+from threshmill.functions.tokens import session_vocabulary
 from threshmill.operators import reports
 from threshmill.operators.exact_copies import keep_first_copies
 from threshmill.sources.catalog import read_spread, read_table
@@ -39,7 +39,7 @@ def distinct_content_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_yield_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the tokens of each source and language with and without copies, to plan a mix."""
     docs = read_spread(spark, data_dir, "documents")
-    return reports.token_yield(docs, ["source", "lang"], default_vocabulary())
+    return reports.token_yield(docs, ["source", "lang"], session_vocabulary(spark))
 
 
 def revenue_report(spark: SparkSession, data_dir: str) -> DataFrame:

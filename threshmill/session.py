@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.threshmill.broadcastBytes"
 ROWS_PER_TASK = "spark.threshmill.rowsPerTask"
+VOCABULARY = "spark.threshmill.vocabulary"
+END_TOKEN = "spark.threshmill.endToken"
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",

@@ -1,7 +1,7 @@
 """Parquet deliveries, checked against a declared schema before any row is used."""
 
-from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -25,8 +25,8 @@ def read_checked_parquet(spark: SparkSession, path: str, schema: StructType) ->
         .select(F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B"))))
     )
     for (file,) in suspects.toLocalIterator():
-        reader = spark.read if file.endswith(path) else spark.read.option("basePath", path)
-        _require(reader.parquet(file).schema, schema, file)
+        not_in_path = StructType([column for column in schema if f"/{column.name}=" not in file])
+        _require(spark.read.parquet(file).schema, not_in_path, file)
     return rows
 
 

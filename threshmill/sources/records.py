@@ -36,22 +36,23 @@ def parse_json_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
     envelope = T.StructType().add("objects", T.ArrayType(members)).add("error", T.StringType())
     line = F.col("raw_line")
 
-    # The parser stops after one value, so the line is wrapped in an array with a closing mark
-    # that it cannot contain. Only a line of exactly one object leaves that mark in second place.
+    # The parser stops after one value, so the line is put in an array between two marks that it
+    # cannot contain. Only a line of exactly one object leaves them in first and third place.
     mark = F.xxhash64(line).cast("string")
-    wrapped = F.concat(F.lit('{"objects":['), line, F.lit(f',{{"{id_name}":'), mark, F.lit("}]}"))
+    guard = F.concat(F.lit(f'{{"{id_name}":'), mark, F.lit("}"))
+    wrapped = F.concat(F.lit('{"objects":['), F.concat_ws(",", guard, line, guard), F.lit("]}"))
 
     def record(parsed: Column) -> Column:
-        first, second = F.get(parsed.objects, 0), F.get(parsed.objects, 1)
+        before, found, after = (F.get(parsed.objects, i) for i in range(3))
         well_formed = (
             parsed.error.isNull()
-            & (F.size(parsed.objects) == 2)
-            & (second[id_name].try_cast("string") == mark)
-            & (F.schema_of_variant(first[id_name]) == "BIGINT")
+            & (before[id_name].try_cast("string") == mark)
+            & (after[id_name].try_cast("string") == mark)
+            & (F.schema_of_variant(found[id_name]) == "BIGINT")
             & ~line.contains("\n")
             & ~line.contains("\r")
         )
-        values = [first[id_name].cast("long"), *(first[name] for name in schema.names[1:])]
+        values = [found[id_name].cast("long"), *(found[name] for name in schema.names[1:])]
         return F.when(well_formed, _named(values, schema))
 
     return _records(lines, bind(F.from_json(wrapped, envelope, _STRICT_JSON), record))

@@ -10,10 +10,16 @@ from pyspark.sql.streaming import DataStreamWriter
 from threshmill.functions.hashing import fingerprint
 from threshmill.functions.sensitive import mask_sensitive
 from threshmill.functions.text import normalize, word_count
-from threshmill.operators.changes import change_versions, newest_versions, upserts
+from threshmill.operators.changes import (
+    change_versions,
+    corpus_versions,
+    document_store,
+    newest_versions,
+    upserts,
+)
 from threshmill.operators.classifier import score_texts
 from threshmill.operators.quality import DEFAULT_RULES, Rule, apply_rules
-from threshmill.sources.merged_table import MergedTable
+from threshmill.scratch import checkpoint
 from threshmill.sources.outputs import Outputs
 from threshmill.streaming.batches import append_files, each_batch
 
@@ -61,17 +67,20 @@ def score_documents(
     return append_files(score_texts(model, _distinct_upserts(changes)), out, "scores")
 
 
-def source_totals(changes: DataFrame, out: Outputs, store: MergedTable) -> DataStreamWriter:
-    """Apply changes to an initialized document store, and keep ``totals`` per source current."""
-    totals = out.table("totals")
+def source_totals(changes: DataFrame, out: Outputs, corpus: DataFrame) -> DataStreamWriter:
+    """Apply changes to ``documents``, first filled from `corpus`, and keep ``totals`` per source.
+
+    Documents are stored with their word count, so a batch never reads a stored text.
+    """
+    store, totals = document_store(out.spark, out.path("documents")), out.table("totals")
+    store.initialize(_sized(corpus_versions(corpus)))
     if not totals.exists():
-        totals.overwrite(_add_up(_contributions(_sized(store.read()), 1)))
+        totals.overwrite(_add_up(_contributions(store.read(), 1)))
 
     def apply(batch: DataFrame, load: str) -> None:
-        versions = change_versions(batch)
-        stored = _sized(store.versions_of(versions))
-        before = newest_versions(stored)
-        after = newest_versions(before.unionByName(_sized(versions)))
+        versions = _sized(change_versions(batch))
+        before = checkpoint(newest_versions(store.versions_of(versions).drop("text", "lang")))
+        after = newest_versions(before.unionByName(versions.drop("text", "lang")))
         moves = _contributions(after, 1).union(_contributions(before, -1))
         # The totals go first: a replay must still find the documents as they were.
         totals.overwrite(_add_up(totals.read().union(moves)), load)
@@ -86,7 +95,7 @@ def _distinct_upserts(changes: DataFrame) -> DataFrame:
 
 
 def _sized(versions: DataFrame) -> DataFrame:
-    return versions.withColumn("n_words", word_count(F.col("text"))).drop("text", "lang")
+    return versions.withColumn("n_words", word_count(F.col("text")))
 
 
 def _contributions(versions: DataFrame, sign: int) -> DataFrame:
