@@ -110,7 +110,11 @@ def _changes(rng: random.Random, ids: list[int], texts: list, sources: list) ->
 def _events(rng: random.Random, ids: list[int]) -> list[tuple]:
     hour, tick = timedelta(hours=1), timedelta(microseconds=1)
     delays = [0 * hour, 0 * hour, hour / 4, hour / 2, hour, hour + tick, 50 * hour, -30 * hour]
-    rows = [(-1, datetime(1969, 12, 31, 23, 59), START, 1, "view", ids[0], 1.0, None)]
+    before_1970 = datetime(1969, 12, 31, 23, 59)
+    rows = [
+        (-2, before_1970, before_1970, 2, "click", ids[0], 1.0, None),
+        (-1, before_1970, START, 1, "view", ids[0], 1.0, None),
+    ]
     for event_id in range(400):
         ts = _time(rng)
         rows.append(

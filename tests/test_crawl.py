@@ -14,7 +14,7 @@ from tests.support import (
     write_tables,
     written,
 )
-from tests.test_datasets import END, encode, stored_streams
+from tests.tokens import END, encode, stored_streams
 from threshmill.functions.markup import read_page
 from threshmill.plans import duplicates_sql, sensitive_sql, text_sql, web, web_sql
 from threshmill.plans.crawl_dataset import Recipe, crawl_to_packed_dataset

@@ -4,7 +4,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from dataclasses import replace
-from functools import cache, partial
+from functools import partial
 
 import pytest
 from tokenizers import Tokenizer
@@ -23,6 +23,7 @@ from tests.support import (
     write_tables,
     written,
 )
+from tests.tokens import END, encode, stored_streams, tokenizer
 from threshmill.functions.tokens import default_vocabulary, token_ids
 from threshmill.operators import sampling, token_shards
 from threshmill.plans import chat, chat_sql, datasets, datasets_sql, duplicates_sql, reports
@@ -30,8 +31,6 @@ from threshmill.plans.sensitive_sql import fully_masked
 from threshmill.session import END_TOKEN, VOCABULARY, settings
 from threshmill.sources.outputs import CheckFailed, Outputs
 
-END = 50256
-
 
 @pytest.fixture(params=["sample", "awkward"])
 def data(request):
@@ -46,27 +45,6 @@ def patterned(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("patterned"), corpus_docs=docs)
 
 
-@cache
-def tokenizer():
-    loaded = Tokenizer.from_file(default_vocabulary().path)
-    loaded.encode_special_tokens = True
-    return loaded
-
-
-def encode(text):
-    return tokenizer().encode(text or "", add_special_tokens=False).ids
-
-
-def stored_streams(sequences, length=2048):
-    """The tokens of each split and shard, after checking how they were cut."""
-    streams = defaultdict(list)
-    rows = rows_of(sequences.select("split", "shard", "seq_no", "token_ids"))
-    for split, shard, seq_no, ids in sorted(rows):
-        assert len(streams[split, shard]) == seq_no * length and 0 < len(ids) <= length
-        streams[split, shard] += ids
-    return streams
-
-
 def assert_split_by_weight(splits):
     for name, weight in sampling.SPLIT_WEIGHTS.items():
         slack = 5 * math.sqrt(len(splits) * weight * (1 - weight)) + 1

@@ -2,8 +2,8 @@
 
 import pytest
 
+from tests.restatements import RESTATEMENTS
 from tests.support import rows_of, written
-from tests.test_against_sql import RESTATEMENTS
 from threshmill import cli
 
 # Reports with a fixed set of rows have them even without input.

@@ -4,6 +4,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from tests.restatements import RESTATEMENTS
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
@@ -12,7 +13,6 @@ from tests.support import (
     write_tables,
     written,
 )
-from tests.test_against_sql import RESTATEMENTS
 from threshmill.plans import backfills
 from threshmill.sources.catalog import SCHEMAS
 from threshmill.sources.outputs import Outputs

@@ -10,8 +10,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tests.restatements import RESTATEMENTS
 from tests.support import assert_matches_sql, evaluate, write_tables
-from tests.test_against_sql import RESTATEMENTS
 from threshmill.functions.batches import lowered
 from threshmill.functions.sensitive import license_tags, mask_sensitive
 from threshmill.functions.text import normalize, padded_trigrams, top_ngram, words

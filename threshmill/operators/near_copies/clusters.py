@@ -11,7 +11,7 @@ from threshmill.functions.hashing import fingerprint
 from threshmill.functions.ngrams import shingles_by_text
 from threshmill.functions.text import word_count
 from threshmill.operators.components import connected_components
-from threshmill.operators.exact_copies import keep_first_copies, later_copies
+from threshmill.operators.exact_copies import later_copies
 from threshmill.operators.hash_filter import HashFilter
 from threshmill.operators.joins import attach, lookup
 from threshmill.operators.near_copies.linking import exact_links
@@ -93,13 +93,12 @@ def _possibly_near(docs: DataFrame, fresh: DataFrame, similarity: Similarity) ->
 
 def _links(docs: DataFrame, members: DataFrame, similarity: Similarity, exact: bool) -> DataFrame:
     """Links between distinct texts, and from every later copy of a text to its first."""
-    texts = keep_first_copies(docs.select("doc_id", "text"))
-    if exact:
-        sets = checkpoint(shingle_sets(texts, similarity))
-        near = exact_links(PassageIndex(sets, similarity.threshold))
-    else:
-        near = BandSearch(texts, similarity).links()
-    return near.union(later_copies(members))
+    copies = measure(later_copies(members))
+    if not exact:
+        return BandSearch(docs, similarity).links().union(copies.rows)
+    texts = attach(docs.select("doc_id", "text"), copies, ["doc_id"], "left_anti")
+    index = PassageIndex(checkpoint(shingle_sets(texts, similarity)), similarity.threshold)
+    return exact_links(index).union(copies.rows)
 
 
 def _clusters(members: DataFrame, stars: Measured) -> DataFrame:

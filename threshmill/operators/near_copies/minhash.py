@@ -9,6 +9,7 @@ bucket go to the exact search instead, so no candidate is ever dropped.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threshmill.functions.hashing import fingerprint
 from threshmill.operators.joins import attach, lookup
 from threshmill.operators.near_copies.linking import exact_links
 from threshmill.operators.near_copies.passage_index import PassageIndex
@@ -17,25 +18,37 @@ from threshmill.operators.near_copies.similarity import (
     as_side,
     confirm,
     each_band,
+    shingle_sets,
     signed_sets,
 )
 from threshmill.scratch import checkpoint, measure
 
 
 class BandSearch:
-    """The MinHash buckets of documents with distinct texts. ``sets`` holds their shingles."""
+    """The MinHash buckets of the distinct texts of `docs`, each under its lowest id.
 
-    def __init__(self, docs: DataFrame, similarity: Similarity):
-        self.threshold = similarity.threshold
-        self.sets = checkpoint(signed_sets(docs.select("doc_id", "text"), similarity))
-        keys = each_band(self.sets)
+    The documents are read twice, so that only those with a candidate ever have shingles stored.
+    """
+
+    def __init__(self, docs: DataFrame, similarity: Similarity = Similarity()):
+        self._threshold = similarity.threshold
+        docs = docs.select("doc_id", "text")
+        texts = (
+            signed_sets(docs.withColumn("content", fingerprint(F.col("text"))), similarity)
+            .groupBy("content")
+            .agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
+        )
+        keys = each_band(checkpoint(texts))
         self._buckets = measure(
             keys.groupBy("band")
             .agg(F.count("*").alias("n_docs"), F.min("doc_id").alias("first_doc_id"))
             .where("n_docs > 1")
             .withColumn("crowded", F.col("n_docs") > similarity.max_bucket)
         )
-        self._members = lookup(keys, self._buckets, ["band"])
+        shared = self._buckets.drop("n_docs", "first_doc_id")
+        self._members = checkpoint(lookup(keys, shared, ["band"]))
+        involved = attach(docs, self._members.select("doc_id").distinct(), ["doc_id"])
+        self._sets = checkpoint(shingle_sets(involved, similarity))
 
     def crowded_buckets(self) -> DataFrame:
         """The buckets that were too large to pair up and went to the exact search."""
@@ -63,12 +76,11 @@ class BandSearch:
         )
         # Small buckets give a document few candidates, so neither join has a hot key.
         for side in "ab":
-            sets = as_side(self.sets.drop("bands"), side)
-            candidates = candidates.join(sets.hint("merge"), f"doc_{side}")
-        return confirm(candidates, self.threshold)
+            candidates = candidates.join(as_side(self._sets, side).hint("merge"), f"doc_{side}")
+        return confirm(candidates, self._threshold)
 
     def _crowd(self) -> PassageIndex | None:
         if self.crowded_buckets().isEmpty():
             return None
         ids = self._members.where("crowded").select("doc_id").distinct()
-        return PassageIndex(checkpoint(attach(self.sets, ids, ["doc_id"])), self.threshold)
+        return PassageIndex(checkpoint(attach(self._sets, ids, ["doc_id"])), self._threshold)

@@ -150,6 +150,11 @@ def _replay(
     if is_small(spark, data_dir, name):
         # Spark cannot coalesce the partitions of a state store, and each writes files per batch.
         n_partitions = min(n_partitions, spark.sparkContext.defaultParallelism)
-    with settings(spark, {"spark.sql.shuffle.partitions": n_partitions}):
+    tuning = {
+        "spark.sql.shuffle.partitions": n_partitions,
+        # No result waits for the watermark, so a last batch without data would add nothing.
+        "spark.sql.streaming.noDataMicroBatches.enabled": False,
+    }
+    with settings(spark, tuning):
         rows = read_table(spark, data_dir, name)
         drain(job(as_stream(rows, _ARRIVAL_ORDER[name], out.path("feed"), n_batches), out))

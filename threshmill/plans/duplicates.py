@@ -9,7 +9,7 @@ from threshmill.operators.near_copies import clusters
 from threshmill.operators.near_copies.match_index import MatchIndex
 from threshmill.operators.near_copies.minhash import BandSearch
 from threshmill.operators.near_copies.passage_index import PassageIndex
-from threshmill.operators.near_copies.similarity import Similarity
+from threshmill.operators.near_copies.similarity import Similarity, shingle_sets
 from threshmill.scratch import checkpoint
 from threshmill.sources.catalog import read_spread, read_table
 from threshmill.sources.outputs import Outputs
@@ -41,21 +41,23 @@ def near_duplicate_pairs(
     No group of candidates is cut short. Those too large for the approximate search are searched
     exactly, and listed in ``crowded_buckets``.
     """
-    search = _band_search(spark, data_dir)
+    search = BandSearch(read_spread(spark, data_dir, "corpus_docs"))
     Outputs(spark, out_dir).table("crowded_buckets").overwrite(search.crowded_buckets())
     return search.similar_pairs()
 
 
 def near_duplicate_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit the approximate near-copy search against the exact one, by band of similarity."""
-    search = _band_search(spark, data_dir)
-    true = PassageIndex(search.sets, search.threshold).similar_pairs()
+    docs, similarity = read_spread(spark, data_dir, "corpus_docs"), Similarity()
+    texts = exact_copies.keep_first_copies(docs.select("doc_id", "text"))
+    exact = PassageIndex(checkpoint(shingle_sets(texts, similarity)), similarity.threshold)
+    true, found = exact.similar_pairs(), BandSearch(docs, similarity).similar_pairs()
     # A row that is neither true nor found keeps a band without pairs in the report.
     lows = F.explode(F.lit([low / 100 for low in _SIMILARITY_BANDS]))
     band = F.coalesce(*(F.when(F.col("jaccard") >= low / 100, low) for low in _SIMILARITY_BANDS))
     return (
         true.select("jaccard", F.lit(True).alias("exact"))
-        .union(search.similar_pairs().select("jaccard", F.lit(False)))
+        .union(found.select("jaccard", F.lit(False)))
         .union(spark.range(1, numPartitions=1).select(lows, F.lit(None)))
         .groupBy(band.alias("band"))
         .agg(F.count_if("exact").alias("n_true"), F.count_if(~F.col("exact")).alias("n_found"))
@@ -65,7 +67,7 @@ def near_duplicate_recall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that any chain of exact or near copies connects, missing no link."""
-    return clusters.cluster_documents(read_table(spark, data_dir, "corpus_docs")).drop("content")
+    return clusters.cluster_documents(read_spread(spark, data_dir, "corpus_docs")).drop("content")
 
 
 def deduplicate_corpus(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -133,8 +135,3 @@ def update_duplicate_clusters(
     old = initial.read().select("doc_id", F.col("cluster_id").alias("old_cluster_id"))
     compared = current.join(old, "doc_id", "left")
     return compared.select("doc_id", "old_cluster_id", "cluster_id", "cluster_size")
-
-
-def _band_search(spark: SparkSession, data_dir: str) -> BandSearch:
-    texts = exact_copies.keep_first_copies(read_table(spark, data_dir, "corpus_docs"))
-    return BandSearch(texts, Similarity())

@@ -6,6 +6,7 @@ would make Spark drop everyone else's events. Progress is measured on ``received
 """
 
 from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ from threshmill.operators.events import (
     session_pieces,
     window_totals,
 )
+from threshmill.operators.joins import attach
+from threshmill.scratch import checkpoint
 from threshmill.sources.outputs import Outputs
 from threshmill.sources.table import Table, gathered
 from threshmill.streaming.batches import append_files, each_batch
@@ -29,8 +32,10 @@ HOUR = timedelta(hours=1)
 
 def drop_redeliveries(events: DataFrame, memory: timedelta = HOUR) -> DataFrame:
     """Pass each ``event_id`` on once, and forget it when the stream is `memory` past it."""
+    # Spark's first watermark is the start of 1970, and would drop anything received up to then.
+    received = F.greatest(epoch_micros(F.col("received_at")), F.lit(1))
     return (
-        events.withColumn("_received", F.timestamp_micros(epoch_micros(F.col("received_at"))))
+        events.withColumn("_received", F.timestamp_micros(received))
         .withWatermark("_received", f"{memory.total_seconds()} seconds")
         .dropDuplicates(["event_id", "_received"])
         .drop("_received")
@@ -48,7 +53,7 @@ def land_events(events: DataFrame, out: Outputs) -> DataStreamWriter:
     A redelivery may come at any time. It belongs to the same day as its original, so only the ids
     of the days in a batch are looked up, and the stream itself keeps no state.
     """
-    tables = {name: out.table(name, ["day"]) for name in ("events", "quarantine")}
+    stored, quarantine = out.table("events", ["day"]), out.table("quarantine", ["day"])
     status = (
         F.when(F.col("ts").isNull(), "no_time")
         .when(F.col("event_type").isin(*EVENT_TYPES), "stored")
@@ -56,14 +61,14 @@ def land_events(events: DataFrame, out: Outputs) -> DataStreamWriter:
     )
 
     def land(batch: DataFrame, load: str) -> None:
-        days = _days_in(batch)
-        stored = F.col("status") == "stored"
-        routed = {"events": batch.where(stored).drop("status"), "quarantine": batch.where(~stored)}
-        for name, rows in routed.items():
-            rows = rows.distinct()
-            if tables[name].exists():
-                rows = rows.join(tables[name].read(day=days), "event_id", "left_anti")
-            tables[name].append(gathered(rows, "day"), load)
+        batch, days = checkpoint(batch.distinct()), _days_in(batch)
+        earlier = [table.read(day=days) for table in (stored, quarantine) if table.exists()]
+        if earlier:
+            ids = reduce(DataFrame.union, (rows.select("event_id") for rows in earlier))
+            seen = attach(ids, batch.select("event_id"), ["event_id"])
+            batch = attach(batch, seen, ["event_id"], "left_anti")
+        stored.append(gathered(batch.where("status = 'stored'").drop("status"), "day"), load)
+        quarantine.append(gathered(batch.where("status <> 'stored'"), "day"), load)
 
     labelled = events.withColumns({"day": F.col("ts").cast("date"), "status": status})
     return each_batch(labelled, out, land)
@@ -159,7 +164,7 @@ def _days_in(rows: DataFrame) -> list[date | None]:
 def _add_to_windows(out: Outputs, totals: DataFrame, load: str) -> None:
     """Add a batch's totals to the stored windows, rewriting only the days that they touch."""
     windows = out.table("windows", ["day"])
-    totals = totals.withColumn("day", F.col("window_start").cast("date"))
+    totals = checkpoint(totals.withColumn("day", F.col("window_start").cast("date")))
     if windows.exists():
         totals = (
             totals.unionByName(windows.read(day=_days_in(totals)))
