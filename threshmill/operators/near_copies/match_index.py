@@ -1,6 +1,6 @@
 """A stored MinHash index of a corpus, against which later deliveries are checked."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threshmill.functions.hashing import fingerprint
@@ -71,7 +71,7 @@ class MatchIndex:
         if crowded.n_rows:
             ids = lookup(asked.union(offered), crowded, ["band"]).select("doc_id").distinct()
             crowd = checkpoint(attach(probes.union(stored.rows), ids, ["doc_id"]))
-            matches = matches.union(_contenders(PassageIndex(crowd, self.similarity.threshold)))
+            matches = _with_contenders(matches, PassageIndex(crowd, self.similarity.threshold))
         return _best(matches).select(F.col("doc_a.id").alias(key), "match_doc_id", "jaccard")
 
 
@@ -89,8 +89,8 @@ def _best(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _contenders(index: PassageIndex) -> DataFrame:
-    """A few similar pairs for each incoming document, among which is its best.
+def _with_contenders(matches: DataFrame, index: PassageIndex) -> DataFrame:
+    """Add a few similar pairs for each incoming document of `index`, among which is its best.
 
     Each meets one stored anchor per passage first. It then opens only the passages in which
     some stored document could still beat its best match so far.
@@ -105,20 +105,23 @@ def _contenders(index: PassageIndex) -> DataFrame:
     )
     probes = lookup(index.entries.where("doc_id.incoming"), passages, ["passage"])
     anchored = probes.select("doc_id", "anchor.doc_id").toDF("doc_a", "doc_b")
-    first = checkpoint(index.verify(anchored))
+    so_far = checkpoint(matches.union(index.verify(anchored)))
+
+    def may_win(bound: Column, stored_id: str) -> Column:
+        best = F.coalesce("jaccard", F.lit(index.threshold))
+        wins_tie = F.coalesce(F.col(stored_id) < F.col("match_doc_id"), F.lit(True))
+        return (bound > best) | ((bound == best) & wins_tie)
 
-    to_beat = F.coalesce("jaccard", F.lit(index.threshold))
     # Only a document with as few rarer shingles as the anchor can reach this bound, and among
     # those the anchor has the lowest id.
-    bound = F.least("rest", "longest_rest") / (F.col("size") + F.col("anchor.n_rarer"))
-    wins_tie = F.coalesce(F.col("anchor.doc_id.id") < F.col("match_doc_id"), F.lit(True))
+    at_most = F.least("rest", "longest_rest") / (F.col("size") + F.col("anchor.n_rarer"))
     hopeful = (
-        attach(probes, _best(first).withColumnRenamed("doc_a", "doc_id"), ["doc_id"], "left")
-        .where((bound > to_beat) | ((bound == to_beat) & wins_tie))
-        .select("passage", "doc_id", "size", "rest", to_beat.alias("to_beat"))
+        attach(probes, _best(so_far).withColumnRenamed("doc_a", "doc_id"), ["doc_id"], "left")
+        .where(may_win(at_most, "anchor.doc_id.id"))
+        .select("passage", "doc_id", "size", "rest", "jaccard", "match_doc_id")
     )
-    rivals = meet(hopeful, stored).where(best_possible() >= F.col("to_beat"))
-    return first.union(index.verify(rivals))
+    rivals = meet(hopeful, stored).where(may_win(best_possible(), "doc_b.id"))
+    return so_far.union(index.verify(rivals))
 
 
 def _as_nodes(sets: DataFrame, incoming: bool, own_id: str, other_id: str) -> DataFrame:
