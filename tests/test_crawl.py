@@ -17,7 +17,7 @@ from tests.support import (
 from tests.tokens import END, encode, stored_streams
 from threshmill.functions.markup import read_page
 from threshmill.plans import duplicates_sql, sensitive_sql, text_sql, web, web_sql
-from threshmill.plans.crawl_dataset import Recipe, crawl_to_packed_dataset
+from threshmill.plans.crawl_dataset import crawl_to_packed_dataset
 
 
 @pytest.fixture(params=["sample", "awkward"])
@@ -106,7 +106,7 @@ def test_the_whole_way_resumes_and_packs_only_clean_text(spark, leaky, tmp_path,
     ledger = rows_of(crawl_to_packed_dataset(spark, leaky, str(out)))
     assert len(list(out.glob("stages/extraction/write=*"))) == 1
     with pytest.raises(ValueError, match="new output folder"):
-        crawl_to_packed_dataset(spark, leaky, str(out), Recipe(min_quality=0.9))
+        crawl_to_packed_dataset(spark, leaky, str(out), {"min_quality": 0.9})
 
     page_ids = sql_rows(leaky, "SELECT page_id FROM crawl_pages")
     assert_same_rows([row[:1] for row in ledger], page_ids)

@@ -15,7 +15,7 @@ from tests.support import (
     written,
 )
 from threshmill.operators import vector_search
-from threshmill.operators.vector_graph import neighbor_graph
+from threshmill.operators.vector_graph import neighbor_graph, semantic_copies
 from threshmill.plans import vectors, vectors_sql
 from threshmill.sources.catalog import read_table
 
@@ -129,6 +129,15 @@ def test_semantic_copies(spark, data):
     assert len(kept & copies) <= math.ceil(len(copies) / 10)
 
 
+@pytest.mark.parametrize("max_cell", [3072, 60])
+def test_copies_just_above_the_threshold_are_found(spark, tmp_path, max_cell):
+    originals, sideways = np.linalg.qr(np.random.default_rng(2).normal(size=(12_000, 64, 2))).Q.T
+    copies = 0.951 * originals + math.sqrt(1 - 0.951**2) * sideways
+    rows = list(enumerate(np.hstack([originals, copies]).T.tolist()))
+    stored = read_table(spark, write_tables(tmp_path, doc_vectors=rows), "doc_vectors")
+    assert semantic_copies(stored, max_cell=max_cell).where("NOT keep").count() >= 0.9 * 12_000
+
+
 def best_kmeans_cost(points, k=16, runs=10):
     rng, costs = np.random.default_rng(0), []
     for _ in range(runs):

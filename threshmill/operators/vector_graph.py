@@ -22,14 +22,19 @@ from threshmill.operators.joins import attach, lookup
 from threshmill.operators.vector_search import exact_search, rank_by_cosine
 from threshmill.scratch import checkpoint, measure
 
+# These sizes keep every matrix of cosines in a task under 80 MB.
 MAX_CELL = 3072
-
 _MAX_PIVOTS = 2048
 _ROWS_PER_PART = 2048
+
+# Beyond these the search raises an error instead of returning poor neighbours.
 _MAX_DEPTH = 20
 _MAX_CARVINGS = 30
+
+# Recall is measured on this many documents, and a neighbour this close to a true one counts.
 _AUDITED_DOCS = 200
 _COSINE_TIE = 1e-6
+
 _PAIRS = "doc_id bigint, other_id bigint, cosine double"
 
 

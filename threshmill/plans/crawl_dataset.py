@@ -45,13 +45,18 @@ class Recipe:
 
 
 def crawl_to_packed_dataset(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, recipe: Recipe = Recipe()
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    recipe: Recipe | Mapping[str, object] = Recipe(),
 ) -> DataFrame:
     """Turn the crawl into packed shards, with models learned from the stored corpus.
 
     Returns one row per page: its ``outcome``, and for a kept page its language, its split, how
-    often the mix holds it and how many tokens that makes.
+    often the mix holds it and how many tokens that makes. `recipe` may be a mapping of its fields.
     """
+    if isinstance(recipe, Mapping):
+        recipe = Recipe(**recipe)
     out = Outputs(spark, out_dir)
     _pin_recipe(Folder(spark, out.root), {"data_dir": data_dir, **asdict(recipe)})
     stages = _Stages(spark, data_dir, recipe)
@@ -90,6 +95,7 @@ class _Stages:
     recipe: Recipe
 
     def in_order(self) -> list[Callable[[DataFrame], DataFrame]]:
+        """The stages, cheap filters before costly ones. Each table is named after its stage."""
         return [
             self.extraction,
             self.language_and_rules,
@@ -99,12 +105,14 @@ class _Stages:
         ]
 
     def extraction(self, fetches: DataFrame) -> DataFrame:
+        """The clean text of the newest good fetch of each allowed address."""
         pages = crawl.read_wanted_pages(fetches, self._table("blocked_hosts"))
         pages = stash(pages.withColumn("text", normalize(F.col("text"))))
         cleaned = lines.dedup_lines_within(lines.remove_site_boilerplate(pages))
         return cleaned.select(F.col("page_id").alias("doc_id"), "canonical_url", "text", "outcome")
 
     def language_and_rules(self, pages: DataFrame) -> DataFrame:
+        """Reject pages in no known language, and those that fail a quality rule."""
         guesses = language.identify(pages, language.build_profiles(self._corpus()))
         confident = F.col("coverage") >= self.recipe.min_language_coverage
         ruled = apply_rules(guesses.withColumn("lang", F.when(confident, F.col("predicted_lang"))))
@@ -112,6 +120,7 @@ class _Stages:
         return ruled.select(*pages.columns, "lang", outcome)
 
     def perplexity_and_classifier(self, pages: DataFrame) -> DataFrame:
+        """Reject pages that look least like the corpus's well-rated documents."""
         corpus, ratings = self._corpus(), self._table("doc_ratings")
         bigrams = perplexity.train_bigram_model(perplexity.well_rated(corpus, ratings))
         share = Fraction(self.recipe.usual_percent, 100)
@@ -126,11 +135,13 @@ class _Stages:
         return attach(pages, verdicts, ["doc_id"], "left")
 
     def near_copies(self, pages: DataFrame) -> DataFrame:
+        """Keep the lowest id of each group of exact or near copies."""
         copies = cluster_documents(pages, exact=False).where("doc_id <> cluster_id")
         marked = copies.select("doc_id", F.lit("duplicate").alias("outcome"))
         return attach(pages, marked, ["doc_id"], "left")
 
     def release(self, pages: DataFrame) -> DataFrame:
+        """Reject pages that quote evaluation items; mask the rest and split them by address."""
         # Evaluation items are looked for before masking, which could hide a quoted one.
         checked = with_contaminated(pages, self._table("eval_passages"))
         masked = checked.withColumn("text", mask_sensitive(F.col("text")))

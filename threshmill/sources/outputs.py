@@ -19,7 +19,7 @@ class Outputs:
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None):
         self.spark = spark
-        self.root = out_dir or new_folder(spark, "output").path
+        self.root = str(out_dir) if out_dir else new_folder(spark, "output").path
 
     def path(self, name: str) -> str:
         """The place of one output."""
