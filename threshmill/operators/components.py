@@ -49,6 +49,18 @@ def connected_components(edges: DataFrame, max_passes: int = 60) -> Measured:
     raise NotConverged(f"Components were still merging after {max_passes} passes.")
 
 
+def merge_roots(root: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """For use inside a task: each node's lowest `root` after adding two rows of edge `ends`."""
+    while True:
+        ends = root[ends]
+        ends = ends[:, ends[0] != ends[1]]
+        if not ends.size:
+            return root
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(root[root], root):
+            root = root[root]
+
+
 def _is_settled(stars: DataFrame) -> bool:
     """Whether every node has one root and no root points anywhere itself."""
     return (
@@ -66,13 +78,6 @@ def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if not parts:
         return
     nodes, ends = np.unique(np.hstack(parts).ravel(), return_inverse=True)
-    ends = ends.reshape(2, -1)
-    root = np.arange(len(nodes))
-    while ends.size:
-        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-        while not np.array_equal(root[root], root):
-            root = root[root]
-        ends = root[ends]
-        ends = ends[:, ends[0] != ends[1]]
+    root = merge_roots(np.arange(len(nodes)), ends.reshape(2, -1))
     linked = nodes[root] != nodes
     yield pa.record_batch([nodes[linked], nodes[root][linked]], names=["node", "root"])

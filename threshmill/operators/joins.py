@@ -78,9 +78,11 @@ def salted_join(
         return side.select("*", key_hash).join(F.broadcast(hot.rows), "_key", "left")
 
     parts = F.coalesce("_parts", F.lit(1))
-    # A hash of the row, unlike a random number, sends it to the same part when a task is retried.
-    hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
-    left = with_parts(rows).withColumn("_part", F.pmod(F.xxhash64(*hashable), parts))
+    # A hash, unlike a random number, sends a row to the same part when its task is retried. The
+    # task's number spreads even rows that are equal in every column.
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    salt = F.xxhash64(*hashable, F.spark_partition_id())
+    left = with_parts(rows).withColumn("_part", F.pmod(salt, parts))
     right = with_parts(table).withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
     return (
         left.drop("_key", "_parts")

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from threshmill.files import OwnFolder
-from threshmill.session import broadcast_bytes
+from threshmill.session import broadcast_bytes, settings
 
+_CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SLOT_BYTES = 8
 _VARIABLE_WIDTH = (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)
 
@@ -42,7 +43,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def stash(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into Parquet. Best for wide rows of which readers need few columns."""
     folder = new_folder(rows.sparkSession, "stash")
-    rows.write.parquet(folder.path)
+    # Once the rows are in the shared folder, the shuffles that made them only fill local disks.
+    with settings(rows.sparkSession, {_CLEAN_SHUFFLES: True}):
+        rows.write.parquet(folder.path)
     folder.remove_at_exit()
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
