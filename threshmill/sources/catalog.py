@@ -15,6 +15,8 @@ SCHEMAS = {
     "probe_vectors": "probe_id bigint, embedding array<float>",
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
+    "embeddings": "vec_id bigint, embedding array<float>, label int",
+    "pages": "page_id bigint, url string, html string",
     "dump_lines": "file_name string, line_no bigint, fmt string, raw_line string",
     "crawl_pages": (
         "page_id bigint, url string, fetched_at timestamp_ntz, http_status int, html string"
