@@ -5,11 +5,12 @@ category from a text's words and from the probabilities of all earlier categorie
 on out-of-fold probabilities, which are as unsure as those that it will meet on unseen texts.
 
 A link uses only words that go with its category far beyond chance, and only their presence. So an
-insult weighs the same in a text of any length, and a long clean text gathers no false evidence.
+insult weighs the same in a text of any length, and a long clean text gathers no false evidence. The
+beginning of a word counts as a word too, which carries what is learned over to its other forms.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from threshmill.functions.batches import in_slices
 from threshmill.llm.logistic import Linear, fit_linear, labelled_sample, out_of_fold, probability
 from threshmill.llm.rows import ids_and_texts
-from threshmill.llm.words import cut_bytes, flat_bytes, plain_words
+from threshmill.llm.words import cut_bytes, flat_bytes, words_and_stems
 from threshmill.scratch import stash
 
 # Everyday English words that are typical of each kind of abuse.
@@ -31,22 +32,33 @@ SEED_WORDS = {
     "threat": "beat destroy hurt kill murder shoot stab strangle".split(),
 }
 
-_PENALTY = 0.05
-# Chance gives a word this much evidence with a probability under e ** -12.
-_LEAST_EVIDENCE = 12.0
-# With few labels no word gets there, and the best few are used instead.
-_LEAST_WORDS = 12
+_PENALTY = 0.1
+# Chance gives a word this much evidence with a probability under e ** -9.
+_LEAST_EVIDENCE = 9.0
+# With few labels words fall short of that, so some weaker ones may explain the remaining texts.
+_WEAK_EVIDENCE, _MAX_WEAK_WORDS = 4.0, 24
 
 
 @dataclass(frozen=True)
 class _Link:
-    """A linear model of some `columns`: words first, then the earlier probabilities."""
+    """A linear model of some `words`, the strongest of them in a text, and earlier probabilities.
 
-    columns: np.ndarray
-    model: Linear
+    `words` and `earlier` are columns of the chain's features. With `strengths`, one unmistakable
+    word suffices, even if the examples always had several.
+    """
+
+    words: np.ndarray
+    strengths: np.ndarray
+    earlier: slice
+    model: Linear | None = None
+
+    def inputs(self, features: np.ndarray) -> np.ndarray:
+        present = features[:, self.words]
+        strongest = (present * self.strengths).max(axis=1, initial=0)
+        return np.column_stack([present, strongest, features[:, self.earlier]])
 
     def margin(self, features: np.ndarray) -> np.ndarray:
-        return self.model.margin(features[:, self.columns])
+        return self.model.margin(self.inputs(features))
 
 
 @dataclass(frozen=True)
@@ -97,7 +109,7 @@ def score_toxicity(
         examples = examples.withColumn(
             category, F.when((F.col("toxic") == 1) & uses_seed, 1).otherwise(0)
         )
-    chain = fit_chain(stash(examples), ["toxic", *seed_words])
+    chain = fit_chain(examples, ["toxic", *seed_words])
     return docs.select("doc_id", chain.probabilities(F.col("text")).alias("p")).select(
         "doc_id",
         (F.col("p.toxic") > cutoff).alias("toxic"),
@@ -112,6 +124,8 @@ def fit_chain(
 
     A null label leaves a row out of that link only. All links together use up to `max_words`.
     """
+    # Copies count once, or every word of a much-copied text would seem to tell its category.
+    examples = stash(examples.groupBy("text", *categories).agg(F.min("doc_id").alias("doc_id")))
     vocabulary = _telling_words(examples, categories, max_words)
 
     def pack_presence(texts: pa.Array) -> pa.Array:
@@ -119,7 +133,6 @@ def fit_chain(
         bits = np.packbits(rows, axis=1)
         return cut_bytes(bits, np.arange(len(bits) + 1) * bits.shape[1])
 
-    # Copies of a text share a fold, or its out-of-fold prediction would have seen it.
     sample = examples.select(
         "doc_id",
         F.pmod(F.xxhash64("text"), F.lit(n_folds)).alias("fold"),
@@ -143,25 +156,42 @@ def _fit_link(
 
     def fit(chosen: np.ndarray | bool) -> _Link:
         rows = chosen & (labels >= 0)
-        positives = rows & (labels == 1)
-        n_texts, n_positive = np.float32([rows, positives]) @ features[:, :n_words]
-        expected = n_texts * positives.sum() / max(rows.sum(), 1)
-        telling = np.flatnonzero(n_positive > expected)
-        evidence = _evidence(n_positive[telling], expected[telling], np.log)
-        n_used = max(_LEAST_WORDS, (evidence >= _LEAST_EVIDENCE).sum())
-        words = telling[np.argsort(-evidence, stable=True)[:n_used]]
-        columns = np.concatenate([words, np.arange(n_words, features.shape[1])])
-        return _Link(columns, fit_linear(features[np.ix_(rows, columns)], labels[rows], _PENALTY))
+        words = _choose_words(features[:, :n_words], rows, labels == 1)
+        marked = np.float32([rows & (labels == 1), rows & (labels == 0)])
+        n_positive, n_negative = marked @ features[:, words]
+        strengths = np.log1p(n_positive / (n_negative + 1))
+        link = _Link(words, strengths, slice(n_words, None))
+        return replace(link, model=fit_linear(link.inputs(features[rows]), labels[rows], _PENALTY))
 
     return fit(True), out_of_fold(features, folds, fit)
 
 
+def _choose_words(present: np.ndarray, rows: np.ndarray, is_positive: np.ndarray) -> np.ndarray:
+    """The columns with strong evidence in the marked rows, then the best for the texts left."""
+    share = (rows & is_positive).sum() / max(rows.sum(), 1)
+
+    def evidence_among(some: np.ndarray) -> np.ndarray:
+        n_texts, n_positive = np.float32([some, some & is_positive]) @ present
+        telling, evidence = n_positive > n_texts * share, np.zeros(present.shape[1])
+        evidence[telling] = _evidence(n_positive[telling], n_texts[telling] * share, np.log)
+        return evidence
+
+    is_chosen = evidence_among(rows) >= _LEAST_EVIDENCE
+    for _ in range(_MAX_WEAK_WORDS):
+        is_explained = is_positive & (present @ is_chosen > 0)
+        evidence = evidence_among(rows & ~is_explained)
+        if evidence.max(initial=0) < _WEAK_EVIDENCE:
+            break
+        is_chosen[evidence.argmax()] = True
+    return np.flatnonzero(is_chosen)
+
+
 def _telling_words(examples: DataFrame, categories: Sequence[str], max_words: int) -> np.ndarray:
     """The hashes of the words with the most evidence for any category."""
 
     def word_sets(texts: pa.Array) -> pa.Array:
         slices = in_slices([texts], 1 << 20)
-        return pa.concat_arrays([plain_words(some).distinct().to_arrow() for some in slices])
+        return pa.concat_arrays([words_and_stems(some).distinct().to_arrow() for some in slices])
 
     def evidence(category: str, share: float | None) -> Column:
         n_positive, expected = F.sum(category), F.count(category) * (share or 0.0)
@@ -187,7 +217,7 @@ def _evidence(observed, expected, log):
 
 def _presence(texts: pa.Array, vocabulary: np.ndarray) -> np.ndarray:
     """For each text and each word of the vocabulary, whether the text uses it."""
-    words = plain_words(texts)
+    words = words_and_stems(texts)
     columns = pc.index_in(words.values, pa.array(vocabulary)).fill_null(-1).to_numpy()
     present = np.zeros((len(texts), len(vocabulary)), bool)
     present[words.where(columns >= 0).owners, columns[columns >= 0]] = True

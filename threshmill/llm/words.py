@@ -73,14 +73,21 @@ class Hashes:
 
 def spaced_words(texts: pa.Array) -> Hashes:
     """The stretches between ASCII white space, with A to Z lower-cased. Null has none."""
-    return _words(texts, _FOLD_ASCII)
+    return _Words(texts, _FOLD_ASCII).hashes()
 
 
 def plain_words(texts: pa.Array) -> Hashes:
     """The lower-cased runs of letters and digits. A Chinese or Japanese character is a word."""
-    plain = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7F\pL\pN\pM]", " ")
-    plain = pc.replace_substring_regex(plain, r"[\p{Han}\p{Hiragana}\p{Katakana}]", r" \0 ")
-    return _words(plain, _BLANK_PUNCTUATION)
+    return _plain(texts).hashes()
+
+
+def words_and_stems(texts: pa.Array) -> Hashes:
+    """The `plain_words`, and the first 4 to 8 bytes of longer ones, which their forms share."""
+    words, stem_bytes = _plain(texts), np.arange(4, 9)
+    whole = words.hashes()
+    terms = np.column_stack([whole.values, words.chunks()[:, None] & _LOW_BYTES[stem_bytes]])
+    exists = words.lengths[:, None] > [0, *stem_bytes]
+    return Hashes(terms.ravel(), whole.borders * terms.shape[1]).where(exists.ravel())
 
 
 def flat_bytes(values: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -126,22 +133,37 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def _words(texts: pa.Array, folding: bytes) -> Hashes:
-    """Hash the stretches that are not spaces after `folding`, eight bytes at a time."""
-    data, borders = flat_bytes(texts)
-    folded = data.tobytes().translate(folding) + b" " * 8
-    inside = np.frombuffer(folded, np.uint8) != 0x20
-    follows = np.roll(inside, 1)
-    is_edge = inside != follows
-    is_edge[borders] = True
-    starts, ends = np.flatnonzero(is_edge & inside), np.flatnonzero(is_edge & follows)
-    lengths = ends - starts
-    eight_bytes = np.ndarray(len(folded) - 7, "<u8", folded, strides=(1,))
-
-    hashes, unread = lengths.astype(np.uint64) * _ODD, slice(None)
-    for done in range(0, 32, 8):
-        chunk = eight_bytes[starts[unread] + done] & _LOW_BYTES[(lengths[unread] - done).clip(0, 8)]
-        hashes[unread] = mixed(hashes[unread] ^ chunk)
-        unread = np.flatnonzero(lengths > done + 8)
-    hashes[unread] = [xxhash.xxh3_64_intdigest(folded[starts[i] : ends[i]]) for i in unread]
-    return Hashes(hashes, starts.searchsorted(borders))
+def _plain(texts: pa.Array) -> "_Words":
+    plain = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7F\pL\pN\pM]", " ")
+    plain = pc.replace_substring_regex(plain, r"[\p{Han}\p{Hiragana}\p{Katakana}]", r" \0 ")
+    return _Words(plain, _BLANK_PUNCTUATION)
+
+
+class _Words:
+    """The stretches of some texts that are not spaces after `folding` their bytes."""
+
+    def __init__(self, texts: pa.Array, folding: bytes):
+        data, self._borders = flat_bytes(texts)
+        self._folded = data.tobytes().translate(folding) + b" " * 8
+        inside = np.frombuffer(self._folded, np.uint8) != 0x20
+        follows = np.roll(inside, 1)
+        is_edge = inside != follows
+        is_edge[self._borders] = True
+        self._starts = np.flatnonzero(is_edge & inside)
+        self.lengths = np.flatnonzero(is_edge & follows) - self._starts
+
+    def chunks(self, chosen: np.ndarray | slice = slice(None), skipped: int = 0) -> np.ndarray:
+        """Up to eight bytes of each chosen word as one number."""
+        everywhere = np.ndarray(len(self._folded) - 7, "<u8", self._folded, strides=(1,))
+        n_bytes = np.minimum(self.lengths[chosen] - skipped, 8)
+        return everywhere[self._starts[chosen] + skipped] & _LOW_BYTES[n_bytes]
+
+    def hashes(self) -> Hashes:
+        """All words are hashed together, chunk by chunk, and only very long ones one by one."""
+        hashes, unread = self.lengths.astype(np.uint64) * _ODD, slice(None)
+        for done in range(0, 32, 8):
+            hashes[unread] = mixed(hashes[unread] ^ self.chunks(unread, done))
+            unread = np.flatnonzero(self.lengths > done + 8)
+        places = zip(self._starts[unread].tolist(), self.lengths[unread].tolist())
+        hashes[unread] = [xxhash.xxh3_64_intdigest(self._folded[at : at + n]) for at, n in places]
+        return Hashes(hashes, self._starts.searchsorted(self._borders))
