@@ -83,7 +83,18 @@ def _scan(texts: pa.Array) -> list[list[_Span]]:
         occurs = pc.match_substring_regex(texts, detector.pattern)
         for row in pc.indices_nonzero(occurs).to_pylist():
             spans[row].extend(_detect(detector, texts[row].as_py(), 0))
-    return [sorted(found, key=lambda span: span.start) for found in spans]
+    return [list(_in_order(found)) for found in spans]
+
+
+def _in_order(spans: list[_Span]) -> Iterator[_Span]:
+    """By start and then by detector, without confirming again what lies in a confirmed span."""
+    confirmed_to = 0
+    for span in sorted(spans, key=lambda span: span.start):
+        if not span.confirmed:
+            yield span
+        elif span.end > confirmed_to:
+            confirmed_to = span.end
+            yield span
 
 
 def _detect(detector: _Detector, text: str, layers: int) -> Iterator[_Span]:
