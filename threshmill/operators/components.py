@@ -18,6 +18,8 @@ from threshmill.operators.joins import lookup
 from threshmill.scratch import Measured, measure, stash
 from threshmill.session import rows_per_task
 
+_STARS = "node bigint, root bigint"
+
 
 class NotConverged(RuntimeError):
     """An iterative job reached its limit of passes without settling."""
@@ -35,9 +37,11 @@ def connected_components(edges: DataFrame, max_passes: int = 60) -> Measured:
         .distinct()
     )
     n_tasks = max(1, math.ceil(downhill.n_rows / rows_per_task(edges.sparkSession)))
+    if n_tasks == 1:
+        return measure(downhill.rows.coalesce(1).mapInArrow(_collapse, _STARS))
     dealt = downhill.rows.repartition(n_tasks, "node", "root")
     for _ in range(max_passes):
-        stars = measure(dealt.mapInArrow(_collapse, "node bigint, root bigint"))
+        stars = measure(dealt.mapInArrow(_collapse, _STARS))
         if _is_settled(stars.rows):
             return stars
         onward = stars.rows.groupBy("node").agg(F.min("root")).toDF("root", "next")
