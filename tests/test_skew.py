@@ -42,6 +42,14 @@ def test_lookup_spreads_hot_and_null_keys(spark):
         assert max(size for _, size in rows_of(sizes)) < 9000 / 4
 
 
+def test_lookup_spreads_rows_that_are_equal_in_every_column(spark):
+    with as_if_huge(spark, rows_per_task=100), settings(spark, KEEP_PARTITIONS):
+        rows = spark.range(3000, numPartitions=24).selectExpr("id div 3000 AS key")
+        joined = lookup(rows, spark.range(50).toDF("key"), ["key"])
+        sizes = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+        assert max(size for _, size in rows_of(sizes)) < 3000 / 2
+
+
 def test_a_hash_filter_admits_all_members_and_few_strangers(spark):
     hashes = spark.range(20_000).select(F.xxhash64("id"))
     members = hashes.toArrow().column(0).to_numpy()

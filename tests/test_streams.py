@@ -8,6 +8,7 @@ from tests.restatements import RESTATEMENTS
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
+    rows_of,
     sql_rows,
     stopping_at,
     write_tables,
@@ -16,6 +17,7 @@ from tests.support import (
 from threshmill.plans import backfills
 from threshmill.sources.catalog import SCHEMAS
 from threshmill.sources.outputs import Outputs
+from threshmill.sources.replay import Feed, OutOfOrder
 from threshmill.streaming import documents, events
 from threshmill.streaming.batches import drain
 
@@ -43,6 +45,44 @@ def test_resuming_after_a_crash_inside_a_batch(spark, awkward, tmp_path, monkeyp
         assert_same_rows(written(spark, tmp_path / "set_aside"), expected)
 
 
+@pytest.mark.parametrize(
+    ("job", "first_part"),
+    [
+        (backfills.dedup_stream, "event_id % 2 = 0"),
+        (backfills.stream_sessions, "received_at < '2025-03-15'"),
+    ],
+    ids=["anywhere", "at_the_end"],
+)
+def test_a_rerun_takes_in_what_the_table_has_gained(spark, sample, tmp_path, job, first_part):
+    some = sql_rows(sample, f"FROM reader_events WHERE {first_part}")
+    job(spark, write_tables(tmp_path, reader_events=some), f"{tmp_path}/out", n_batches=2)
+    assert_matches_sql(job(spark, sample, f"{tmp_path}/out", 2), sample, RESTATEMENTS[job])
+
+
+def test_sessions_refuse_rows_that_belong_before_closed_ones(spark, tmp_path):
+    def run(name, minute):
+        data = write_tables(tmp_path / name, reader_events=[(minute, at(minute), at(minute), 7)])
+        backfills.stream_sessions(spark, data, f"{tmp_path}/out")
+
+    run("first", 900)
+    with pytest.raises(OutOfOrder):
+        run("second", 0)
+
+
+def test_a_feed_holds_back_each_range_whatever_the_file_times(spark, tmp_path):
+    rows, seen = spark.range(90).repartition(4), []
+    for _ in Feed(rows, rows.id, str(tmp_path)).deliveries(3):
+        seen.append(sorted(rows_of(spark.read.parquet(f"{tmp_path}/delivery-*").select("id"))))
+    assert seen == [[(i,) for i in range(end)] for end in (30, 60, 90)]
+
+
+def test_rows_behind_the_watermark_are_an_error(spark, tmp_path):
+    deliveries = [[(1, at(0), at(500))], [(2, at(0), at(501))], [(3, at(0), at(0))]]
+    runs = restarted_for_each(spark, tmp_path, "reader_events", events.distinct_events, deliveries)
+    with pytest.raises(OutOfOrder, match="1 rows"):
+        list(runs)
+
+
 def at(minutes):
     return datetime(2025, 3, 1) + timedelta(minutes=minutes)
 

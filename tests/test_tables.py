@@ -1,14 +1,22 @@
 """Published tables, merges and scratch storage."""
 
+from datetime import datetime
 from itertools import permutations
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from tests.support import assert_matches_sql, assert_same_rows, sql_rows, stopping_at, written
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    sql_rows,
+    stopping_at,
+    write_tables,
+    written,
+)
 from threshmill.operators import changes
-from threshmill.plans import intake, intake_sql
+from threshmill.plans import datasets, intake, intake_sql
 from threshmill.scratch import measure, shared_folder
 from threshmill.sources import merged_table
 from threshmill.sources.catalog import read_table
@@ -59,6 +67,37 @@ def test_files_already_in_the_folder_are_left_alone(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "mine"
 
 
+def test_a_plain_reader_sees_each_row_once_after_a_rerun_and_a_stop(
+    spark, awkward, tmp_path, monkeypatch
+):
+    expected = sql_rows(awkward, "SELECT doc_id FROM corpus_docs")
+    datasets.write_shards(spark, awkward, str(tmp_path))
+    with stopping_at(monkeypatch, "shards"):
+        datasets.write_shards(spark, awkward, str(tmp_path))
+    for _ in range(2):
+        datasets.write_shards(spark, awkward, str(tmp_path))
+        assert_same_rows(spark.read.parquet(f"{tmp_path}/shards").select("doc_id"), expected)
+    every_file = f"SELECT doc_id FROM '{tmp_path}/shards/**/*.parquet'"
+    assert_same_rows(sql_rows(awkward, every_file), expected)
+    assert len(list(tmp_path.glob("shards/_manifest-*"))) == 2
+
+
+def test_a_load_is_remembered_however_many_batches_follow(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    for load in ["first", ("stream", 0), ("stream", 1), ("stream", 1), ("stream", 2), "first"]:
+        table.append(spark.range(1), load)
+    assert table.read().count() == 4
+    assert table._manifest().loads == {"first": 0, "stream": 2}
+
+
+def test_another_load_of_the_same_range_and_size_is_no_replay(spark, tmp_path):
+    for run, ids in enumerate([(1, 4, 9), (1, 5, 9)]):
+        feed = [(i, i, "upsert", datetime(2025, 1, 1), "text") for i in ids]
+        data = write_tables(tmp_path / str(run), doc_changes=feed)
+        merged = intake.merge_doc_changes(spark, data, f"{tmp_path}/out", n_loads=1)
+    assert_same_rows(merged.select("doc_id"), [(1,), (4,), (5,), (9,)])
+
+
 @pytest.mark.parametrize("order", list(permutations(range(3)))[3:])
 def test_changes_merge_in_any_order_and_twice(spark, awkward, tmp_path, monkeypatch, order):
     monkeypatch.setattr(merged_table, "_MAX_PENDING_LOADS", 1)

@@ -20,11 +20,11 @@ class Folder:
         """Whether there is a file or folder of this name."""
         return self._files.exists(self._child(name))
 
-    def find(self, pattern: str, last: int = 0) -> list[str]:
-        """The sorted names that match a glob pattern: all of them, or only the `last` few."""
+    def find(self, pattern: str) -> list[str]:
+        """The sorted names that match a glob pattern."""
         literal_root = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
         found = self._files.globStatus(self._path_class(f"{literal_root}/{pattern}")) or []
-        paths = (found[i].getPath().toString() for i in range(len(found))[-last:])
+        paths = (entry.getPath().toString() for entry in found)
         return ["/".join(path.split("/")[-1 - pattern.count("/") :]) for path in paths]
 
     def is_smaller_than(self, n_bytes: int) -> bool:
@@ -53,9 +53,16 @@ class Folder:
         if self.exists(name) or not self._files.rename(draft, self._child(name)):
             raise FileExistsError(f"{self.path}/{name} was created by another writer.")
 
-    def set_modified(self, name: str, epoch_millis: int) -> None:
-        """Set a file's modification time."""
-        self._files.setTimes(self._child(name), epoch_millis, -1)
+    def n_bytes(self) -> int:
+        """The size of all files together."""
+        return self._files.getContentSummary(self._root).getLength()
+
+    def move(self, name: str, target: str) -> None:
+        """Move a file or folder to a `target` path that does not exist yet."""
+        destination = self._path_class(target)
+        self._files.mkdirs(destination.getParent())
+        if not self._files.rename(self._child(name), destination):
+            raise OSError(f"{self.path}/{name} could not be moved to {target}.")
 
     def _child(self, name: str):
         return self._path_class(f"{self.path}/{name}")

@@ -1,5 +1,7 @@
 """Stable hashes: content fingerprints, repeatable random draws and shard numbers."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,3 +22,13 @@ def uniform(key: Column, seed: str) -> Column:
 def shard_of(key: Column, n_shards: int) -> Column:
     """A shard from 0 to `n_shards` - 1, even also when the keys follow a pattern."""
     return F.pmod(F.xxhash64(F.lit("shard"), key), F.lit(n_shards)).cast("int")
+
+
+def row_hash(columns: Sequence[str]) -> Column:
+    """A 64-bit hash of some columns that, unlike ``xxhash64`` alone, sees which one is null."""
+    return F.xxhash64(*columns, *(F.isnull(name) for name in columns))
+
+
+def rows_digest(columns: Sequence[str]) -> Column:
+    """Aggregate: a short text that changes with any row, and not with the order of rows."""
+    return F.concat_ws(":", F.count("*"), F.sum(row_hash(columns).cast("decimal(28, 0)")))

@@ -1,37 +1,43 @@
 """Run the streaming jobs over stored tables, and return what they have written at the end.
 
-Each job replays its table from ``feed`` in a few micro-batches. With the same output folder, a
-stopped job carries on from its checkpoint. For live input, use `threshmill.streaming` directly.
+Each job replays its table through ``feed`` in `n_batches` micro-batches, by default as many as its
+size calls for. With the same output folder, a job carries on after a stop and takes in rows that the
+table has gained. For live input, use `threshmill.streaming` directly.
 """
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Sequence
+from contextlib import closing
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from threshmill.functions.common import finite_sum
+from threshmill.files import Folder
+from threshmill.functions.common import epoch_micros, finite_sum
 from threshmill.operators import classifier
 from threshmill.session import settings, shuffle_partitions
-from threshmill.sources.catalog import SCHEMAS, is_small, read_spread, read_table
+from threshmill.sources.catalog import SCHEMAS, is_small, read_spread, read_table, table_path
 from threshmill.sources.models import ModelStore
 from threshmill.sources.outputs import Outputs
-from threshmill.sources.replay import as_stream
+from threshmill.sources.replay import Feed
 from threshmill.streaming import documents, events
 from threshmill.streaming.batches import drain
 
-N_BATCHES = 3
+_MIN_BATCHES = 3
+# The stored bytes of one micro-batch, which bound how many ids are in a state store at once.
+_BATCH_BYTES_PER_CORE = 64 << 20
 
 _ARRIVAL_ORDER = {
-    "reader_events": ("received_at", "event_id"),
-    "doc_changes": ("change_id",),
-    "corpus_docs": ("doc_id",),
+    "reader_events": "received_at",
+    "doc_changes": "change_id",
+    "corpus_docs": "doc_id",
 }
 
 
 def dedup_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_batches: int = N_BATCHES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_batches: int | None = None
 ) -> DataFrame:
     """Drop redelivered events from a stream, remembering each id for only an hour."""
     out = Outputs(spark, out_dir)
@@ -40,7 +46,7 @@ def dedup_stream(
 
 
 def stream_events_to_table(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_batches: int = N_BATCHES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_batches: int | None = None
 ) -> DataFrame:
     """Land each event once in a table by day, quarantine bad ones, and count both."""
     out = Outputs(spark, out_dir)
@@ -54,7 +60,7 @@ def stream_events_to_table(
 
 
 def stream_tumbling_windows(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_batches: int = N_BATCHES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_batches: int | None = None
 ) -> DataFrame:
     """Keep daily totals by event type, setting aside events that arrive over an hour late."""
     out = Outputs(spark, out_dir)
@@ -63,34 +69,36 @@ def stream_tumbling_windows(
 
 
 def stream_sliding_windows(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_batches: int = N_BATCHES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_batches: int | None = None
 ) -> DataFrame:
     """Keep sliding hourly totals by event type, correcting them when late events arrive."""
     out = Outputs(spark, out_dir)
-    _replay(data_dir, "reader_events", out, n_batches, events.sliding_windows)
+    _replay(data_dir, "reader_events", out, n_batches, events.sliding_windows, unused=["props"])
     return out.table("windows").read().drop("day")
 
 
 def stream_sessions(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_batches: int = N_BATCHES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_batches: int | None = None
 ) -> DataFrame:
     """Build reader sessions from events that arrive out of order."""
     out = Outputs(spark, out_dir)
-    _replay(data_dir, "reader_events", out, n_batches, events.sessions)
+    unused = ["event_type", "doc_id", "value", "props"]
+    _replay(data_dir, "reader_events", out, n_batches, events.sessions, unused, in_order=True)
     return out.table("sessions").read().drop("state")
 
 
 def stream_asof_join(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_batches: int = N_BATCHES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_batches: int | None = None
 ) -> DataFrame:
     """Match each purchase to its reader's latest view of the hour before, even if that is late."""
     out = Outputs(spark, out_dir)
-    _replay(data_dir, "reader_events", out, n_batches, events.match_purchases)
+    match, unused = events.match_purchases, ["value", "props"]
+    _replay(data_dir, "reader_events", out, n_batches, match, unused, in_order=True)
     return out.table("purchases").read().drop("state")
 
 
 def stream_doc_changes(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_batches: int = N_BATCHES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_batches: int | None = None
 ) -> DataFrame:
     """Keep the corpus and its totals per source current from a stream of upserts and deletes."""
     out = Outputs(spark, out_dir)
@@ -100,7 +108,7 @@ def stream_doc_changes(
 
 
 def stream_dedup_documents(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_batches: int = N_BATCHES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_batches: int | None = None
 ) -> DataFrame:
     """Pass on only the documents whose text the stream has never seen."""
     out = Outputs(spark, out_dir)
@@ -109,7 +117,7 @@ def stream_dedup_documents(
 
 
 def stream_quality_gate(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_batches: int = N_BATCHES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_batches: int | None = None
 ) -> DataFrame:
     """Clean, check and mask documents as they arrive, and route each to accepted or rejected."""
     out = Outputs(spark, out_dir)
@@ -123,7 +131,7 @@ def stream_quality_gate(
 
 
 def stream_score_documents(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_batches: int = N_BATCHES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_batches: int | None = None
 ) -> DataFrame:
     """Score arriving documents with a saved quality ``model``, fitted before the first start."""
     out = Outputs(spark, out_dir)
@@ -142,10 +150,16 @@ def _replay(
     data_dir: str,
     name: str,
     out: Outputs,
-    n_batches: int,
+    n_batches: int | None,
     job: Callable[[DataFrame, Outputs], DataStreamWriter],
+    unused: Sequence[str] = (),
+    in_order: bool = False,
 ) -> None:
     spark = out.spark
+    if n_batches is None:
+        per_batch = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+        n_bytes = Folder(spark, table_path(data_dir, name)).n_bytes()
+        n_batches = max(_MIN_BATCHES, math.ceil(n_bytes / per_batch))
     n_partitions = shuffle_partitions(spark)
     if is_small(spark, data_dir, name):
         # Spark cannot coalesce the partitions of a state store, and each writes files per batch.
@@ -155,6 +169,9 @@ def _replay(
         # No result waits for the watermark, so a last batch without data would add nothing.
         "spark.sql.streaming.noDataMicroBatches.enabled": False,
     }
-    with settings(spark, tuning):
-        rows = read_table(spark, data_dir, name)
-        drain(job(as_stream(rows, _ARRIVAL_ORDER[name], out.path("feed"), n_batches), out))
+    order = F.col(_ARRIVAL_ORDER[name])
+    position = epoch_micros(order) if name == "reader_events" else order
+    feed = Feed(read_table(spark, data_dir, name).drop(*unused), position, out.path("feed"))
+    with settings(spark, tuning), closing(feed.deliveries(n_batches, in_order)) as deliveries:
+        for _ in deliveries:
+            drain(job(feed.stream(), out))

@@ -4,7 +4,6 @@ Each stage writes one table under ``stages``, in which a page either passes or g
 that ends its way. A later run with the same output folder skips the stages that are there.
 """
 
-import json
 from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, field
 from fractions import Fraction
@@ -13,7 +12,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threshmill.files import Folder
 from threshmill.functions.hashing import shard_of
 from threshmill.functions.sensitive import mask_sensitive
 from threshmill.functions.text import normalize
@@ -58,7 +56,7 @@ def crawl_to_packed_dataset(
     if isinstance(recipe, Mapping):
         recipe = Recipe(**recipe)
     out = Outputs(spark, out_dir)
-    _pin_recipe(Folder(spark, out.root), {"data_dir": data_dir, **asdict(recipe)})
+    out.pin("recipe", {"data_dir": data_dir, **asdict(recipe)})
     stages = _Stages(spark, data_dir, recipe)
     pages, rejected = read_spread(spark, data_dir, "crawl_pages"), []
     for stage in stages.in_order():
@@ -172,12 +170,3 @@ def _mixed_and_shuffled(pages: DataFrame, recipe: Recipe) -> DataFrame:
         draw.alias("draw"),
         shard_of(draw, recipe.n_shards).alias("shard"),
     )
-
-
-def _pin_recipe(folder: Folder, settings: dict) -> None:
-    """Refuse to resume stages that were made from other input or with other choices."""
-    name, wanted = "recipe.json", json.dumps(settings, sort_keys=True)
-    if not folder.exists(name):
-        folder.create_text(name, wanted)
-    elif (found := folder.read_text(name)) != wanted:
-        raise ValueError(f"{folder.path} was started with {found}; choose a new output folder.")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from threshmill.files import Folder
+from threshmill.functions.hashing import rows_digest
 
 SCHEMAS = {
     "corpus_docs": "doc_id bigint, text string, lang string, source string, added_at timestamp_ntz",
@@ -57,6 +58,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def table_version(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    """A table's name, and a digest that changes with any of its files. No file is opened."""
+    files = spark.read.format("binaryFile").load(table_path(data_dir, name))
+    return name, files.agg(rows_digest(["path", "length", "modificationTime"])).first()[0]
+
+
 def is_small(spark: SparkSession, data_dir: str, name: str) -> bool:
     """Whether a table has only a few megabytes for each core."""
     limit = spark.sparkContext.defaultParallelism * _SMALL_BYTES_PER_CORE

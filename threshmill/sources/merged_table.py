@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from threshmill.operators.joins import attach
 from threshmill.scratch import measure
-from threshmill.sources.table import Table
+from threshmill.sources.table import Load, Table
 
 _MAX_PENDING_LOADS = 24
 
@@ -31,8 +31,10 @@ class MergedTable:
         if not self.table.exists():
             self._write_base(rows)
 
-    def upsert(self, rows: DataFrame, load: str | None = None) -> None:
+    def upsert(self, rows: DataFrame, load: Load | None = None) -> None:
         """Merge a load into the table. Many small loads are folded into one along the way."""
+        if self.table.has(load):
+            return
         replacing = None
         if len(self.table.folders()) > _MAX_PENDING_LOADS:
             rows, replacing = rows.unionByName(self._layer("loads")), "layer=loads"

@@ -1,10 +1,12 @@
 """Where a job puts its tables, and the checked writers that several jobs share."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threshmill.files import Folder
 from threshmill.functions.hashing import shard_of
 from threshmill.scratch import new_folder
 from threshmill.sources.table import Table, gathered
@@ -29,6 +31,16 @@ class Outputs:
         """One output table, written or not."""
         return Table(self.spark, self.path(name), partition_by)
 
+    def pin(self, name: str, origin: object) -> None:
+        """Record what the folder's state is made from, and refuse to resume with anything else."""
+        folder, wanted = Folder(self.spark, self.root), json.dumps(origin, sort_keys=True)
+        if not folder.exists(f"{name}.json"):
+            folder.create_text(f"{name}.json", wanted)
+        elif (found := folder.read_text(f"{name}.json")) != wanted:
+            raise ValueError(
+                f"{folder.path} was started with the {name} {found}; choose a new output folder."
+            )
+
 
 def write_shards(rows: DataFrame, path: str, key: str, n_shards: int) -> DataFrame:
     """Replace the table at `path` with one folder per ``shard`` of `key`, and read it back."""

@@ -1,52 +1,86 @@
 """Feed a stored table to an incremental job, as a backfill does: in loads, or as a stream."""
 
-import math
-import time
-from collections.abc import Iterator, Sequence
+import uuid
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threshmill.files import Folder
-from threshmill.session import shuffle_partitions
-from threshmill.sources.table import Table
+from threshmill.files import Folder, OwnFolder
+from threshmill.functions.hashing import row_hash, rows_digest
+from threshmill.scratch import stash
+from threshmill.sources.table import Load, gathered
 
 
-def in_loads(rows: DataFrame, position: str, n_loads: int) -> Iterator[tuple[str, DataFrame]]:
-    """Cut rows into named, equally wide ranges of the non-null integer column `position`.
+class OutOfOrder(RuntimeError):
+    """Rows come too late for a stream that relies on their order."""
 
-    The names change when the table grows, so only a load of the same rows counts as a replay.
+
+def digest_of(rows: DataFrame) -> str:
+    """A short text that changes with any of the rows."""
+    return rows.agg(rows_digest(rows.columns)).first()[0]
+
+
+def in_loads(rows: DataFrame, position: str, n_loads: int) -> Iterator[tuple[Load, DataFrame]]:
+    """Cut rows into equally wide ranges of the non-null integer column `position`.
+
+    A load is named by a digest of its rows, so only the very same rows count as a replay.
     """
-    first, last, n_rows = rows.agg(F.min(position), F.max(position), F.count("*")).first()
-    if n_rows == 0:
-        yield "no rows", rows
-        return
+    first, last = rows.agg(F.zeroifnull(F.min(position)), F.zeroifnull(F.max(position))).first()
     width = (last - first) // n_loads + 1
-    for low in range(first, last + 1, width):
-        high = min(low + width - 1, last)
-        name = f"{position} {low} to {high} of {n_rows} rows"
-        yield name, rows.where(F.col(position).between(low, high))
+    for load_no, low in enumerate(range(first, last + 1, width)):
+        load = rows.where(F.col(position).between(low, min(low + width - 1, last)))
+        yield (f"range {load_no} of {position}", digest_of(load)), load
 
 
-def as_stream(rows: DataFrame, order: Sequence[str], path: str, n_batches: int) -> DataFrame:
-    """A file stream that delivers `rows` unchanged, in about `n_batches` ranges of `order`.
+class Feed:
+    """A file stream at `path` that delivers the `rows` of a table in ranges of an integer.
 
-    The files are written to `path` once, so a restarted stream finds the same ones.
+    The folder keeps what has been delivered. So a later run delivers just the rest, whether the
+    last one was stopped or the table has grown. Each row gains its ``feed_position``: that integer,
+    but no less than anything that an earlier run delivered.
     """
-    spark = rows.sparkSession
-    feed = Table(spark, path)
-    if not feed.exists():
-        n_files = n_batches * math.ceil(shuffle_partitions(spark) / n_batches)
-        feed.overwrite(rows.repartitionByRange(n_files, *order))
-    folder = Folder(spark, feed.folders()[0])
-
-    # Part numbers follow the ranges, but a file stream goes by modification time.
-    files = sorted(folder.find("part-*"), key=lambda name: (int(name.split("-")[1]), name))
-    now = int(time.time())
-    for age, name in enumerate(reversed(files)):
-        folder.set_modified(name, (now - age) * 1000)
-    return (
-        spark.readStream.schema(rows.schema)
-        .option("maxFilesPerTrigger", max(1, math.ceil(len(files) / n_batches)))
-        .parquet(folder.path)
-    )
+
+    def __init__(self, rows: DataFrame, position: Column, path: str):
+        self._spark, self._columns = rows.sparkSession, rows.columns
+        self._rows = rows.withColumn("feed_position", position)
+        self._root = Folder(self._spark, path)
+        self._delivered = f"{self._root.path}/delivery-*"
+
+    def stream(self) -> DataFrame:
+        """All delivered rows as a stream. No file is too old for it."""
+        reader = self._spark.readStream.schema(self._rows.schema).option("maxFileAge", "36500d")
+        return reader.parquet(self._delivered)
+
+    def deliveries(self, n_ranges: int, in_order: bool = False) -> Iterator[None]:
+        """Add one range to the stream at each step, for the caller to process before the next.
+
+        Order thus never rests on file times, which some stores cannot set. There is always at least
+        one step. With `in_order`, rows that belong before delivered ones raise `OutOfOrder`.
+        """
+        rows = self._undelivered(in_order)
+        shares = [i / n_ranges for i in range(1, n_ranges + 1)]
+        (ends,) = rows.agg(F.percentile_approx("feed_position", shares)).first()
+        passed = F.filter(F.lit(ends or [0]), lambda end: end < F.col("feed_position"))
+        staging = OwnFolder(self._spark, self._root.path, "_staging")
+        try:
+            ranged = gathered(rows.withColumn("range", F.format_string("%09d", F.size(passed))))
+            ranged.write.partitionBy("range").parquet(staging.path)
+            for name in staging.find("range=*") or [None]:
+                if name:
+                    staging.move(name, self._delivered.replace("*", uuid.uuid4().hex))
+                yield
+        finally:
+            staging.remove()
+
+    def _undelivered(self, in_order: bool) -> DataFrame:
+        if not self._root.find("delivery-*"):
+            return self._rows
+        delivered = self._spark.read.schema(self._rows.schema).parquet(self._delivered)
+        (reached,) = delivered.agg(F.max("feed_position")).first()
+        identity = F.struct(self._columns[0], row_hash(self._columns)).alias("_row")
+        known = delivered.select(identity).distinct()
+        rows = stash(self._rows.select("*", identity).join(known, "_row", "left_anti").drop("_row"))
+        if in_order and not rows.where(F.col("feed_position") < reached).isEmpty():
+            raise OutOfOrder(f"New rows precede those in {self._root.path}; use a new folder.")
+        return rows.withColumn("feed_position", F.greatest("feed_position", F.lit(reached)))

@@ -2,8 +2,9 @@
 
 Spark's ``overwrite`` deletes before it writes, and its ``append`` doubles rows when a job is
 retried. Here Spark writes into a new subfolder instead, and a small numbered manifest then
-names the folders that make up the table. Nothing is ever deleted or changed in place, so a
-stopped job leaves the previous version readable. A table has one writer at a time.
+names the folders that make up the table, so a stopped job leaves the previous version readable.
+Nothing is deleted: what an overwrite replaces moves to ``_retired`` beside the table, which leaves
+its folder to any Parquet reader. A table has one writer at a time.
 """
 
 import json
@@ -17,7 +18,9 @@ from pyspark.sql.types import StructType
 
 from threshmill.files import Folder
 
-_REMEMBERED_LOADS = 1000
+# Where some rows come from, and their batch number or digest there. A plain name has just one.
+Load = tuple[str, int | str] | str
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -26,14 +29,14 @@ class _Manifest:
     version: int = 0
     schema: dict | None = None
     folders: list[str] = field(default_factory=list)
-    loads: list[str] = field(default_factory=list)
+    loads: dict[str, int | str] = field(default_factory=dict)
 
 
 class Table:
     """A table at `path`, laid out in one folder per value of the `partition_by` columns.
 
-    Each write may name its `load`. A write whose name is among the last thousand is skipped,
-    which makes it safe to replay a load or a micro-batch after a stop.
+    Each write may name its `load`. The table remembers the latest load of every origin and skips
+    it if it comes again, which makes it safe to replay a load or a micro-batch after a stop.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
@@ -46,6 +49,10 @@ class Table:
         """Whether any write has been published."""
         return self._manifest().version > 0
 
+    def has(self, load: Load | None) -> bool:
+        """Whether this is the latest load of its origin."""
+        return load is not None and _entry(load).items() <= self._manifest().loads.items()
+
     def folders(self) -> list[str]:
         """The Parquet folders of the current version, for readers outside this library."""
         return [f"{self.path}/{name}" for name in self._manifest().folders]
@@ -56,7 +63,7 @@ class Table:
         return [f"{self.path}/{name}" for name in sorted(unused)]
 
     def read(self, **wanted: Iterable[object]) -> DataFrame:
-        """The current rows. Later writes do not change the returned DataFrame.
+        """The current rows. They stay readable through later writes, up to the next overwrite.
 
         With values of partition columns, as in ``read(state=["open"])``, other folders are not
         even listed.
@@ -75,7 +82,7 @@ class Table:
     def overwrite(
         self,
         rows: DataFrame,
-        load: str | None = None,
+        load: Load | None = None,
         check: Callable[[DataFrame], None] | None = None,
     ) -> DataFrame:
         """Replace all rows, and return them as read back.
@@ -83,28 +90,30 @@ class Table:
         `check` sees the written files first; if it raises, they are not published.
         """
         self._write(rows, load, lambda partition, written: False, check)
+        current = {name.partition("/")[0] for name in self._manifest().folders}
+        self._retire(set(self._root.find("write=*")) - current)
         return self.read()
 
     def append(
-        self, rows: DataFrame, load: str | None = None, replacing: str | None = None
+        self, rows: DataFrame, load: Load | None = None, replacing: str | None = None
     ) -> None:
         """Add rows. Earlier rows of the partition `replacing`, such as ``state=open``, go."""
         self._write(rows, load, lambda partition, written: partition != replacing)
 
-    def replace_partitions(self, rows: DataFrame, load: str | None = None) -> None:
+    def replace_partitions(self, rows: DataFrame, load: Load | None = None) -> None:
         """Replace the partitions that `rows` touch and keep the others."""
         self._write(rows, load, lambda partition, written: partition not in written)
 
     def _write(
         self,
         rows: DataFrame,
-        load: str | None,
+        load: Load | None,
         stays: Callable[[str, set[str]], bool],
         check: Callable[[DataFrame], None] | None = None,
     ) -> None:
-        before = self._manifest()
-        if load in before.loads:
+        if self.has(load):
             return
+        before = self._manifest()
         version, schema = before.version + 1, rows.schema
         target = f"write={version:010d}-{uuid.uuid4().hex[:8]}"
         rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{target}")
@@ -115,13 +124,22 @@ class Table:
         kept = [name for name in before.folders if stays(_partition_of(name), written)]
         if kept and _column_types(schema) != _column_types(StructType.fromJson(before.schema)):
             raise ValueError(f"{schema.simpleString()} does not fit the rows at {self.path}.")
-        loads = [*before.loads, load][-_REMEMBERED_LOADS:] if load else before.loads
-        after = _Manifest(version, schema.jsonValue(), kept + added, loads)
+        after = _Manifest(version, schema.jsonValue(), kept + added, before.loads | _entry(load))
         self._root.create_text(f"_manifest-{version:010d}.json", json.dumps(asdict(after)))
+        self._retire(self._root.find("_manifest-*.json")[:-2])
+
+    def _retire(self, names: Iterable[str]) -> None:
+        parent, _, table = self.path.rpartition("/")
+        for name in names:
+            self._root.move(name, f"{parent}/_retired/{table}/{name}-{uuid.uuid4().hex[:8]}")
 
     def _manifest(self) -> _Manifest:
-        names = self._root.find("_manifest-*.json", last=1)
-        return _Manifest(**json.loads(self._root.read_text(names[-1]))) if names else _Manifest()
+        names = self._root.find("_manifest-*.json")
+        fields = json.loads(self._root.read_text(names[-1])) if names else {}
+        # Version 0.1 listed only the names of loads.
+        if isinstance(fields.get("loads"), list):
+            fields["loads"] = dict.fromkeys(fields["loads"], 0)
+        return _Manifest(**fields)
 
     def _folders_of(self, write: str) -> list[str]:
         return self._root.find("/".join([write, *(f"{name}=*" for name in self.partition_by)]))
@@ -139,6 +157,10 @@ def gathered(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.hint("rebalance", *columns)
 
 
+def _entry(load: Load | None) -> dict[str, int | str]:
+    return dict([(load, 0) if isinstance(load, str) else load]) if load else {}
+
+
 def _partition_of(folder: str) -> str:
     return folder.partition("/")[2]
 

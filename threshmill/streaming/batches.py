@@ -7,10 +7,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from threshmill.scratch import new_folder
 from threshmill.sources.outputs import Outputs
+from threshmill.sources.replay import OutOfOrder
+from threshmill.sources.table import Load
 
 
 def each_batch(
-    stream: DataFrame, out: Outputs, apply: Callable[[DataFrame, str], None]
+    stream: DataFrame, out: Outputs, apply: Callable[[DataFrame, Load], None]
 ) -> DataStreamWriter:
     """Call `apply` with each micro-batch and a name for it that a replay keeps.
 
@@ -28,7 +30,7 @@ def each_batch(
             rows = spark.read.schema(batch.schema).parquet(staging.path)
             # The first batch creates the tables even if it is empty.
             if batch_id == 0 or not rows.isEmpty():
-                apply(rows, f"{query_id} batch {batch_id}")
+                apply(rows, (query_id, batch_id))
         finally:
             staging.remove()
 
@@ -42,12 +44,18 @@ def append_files(stream: DataFrame, out: Outputs, name: str) -> DataStreamWriter
 
 
 def drain(writer: DataStreamWriter) -> None:
-    """Process all input that is there now, then stop. A later call carries on from there."""
+    """Process all input that is there now, then stop. A later call carries on from there.
+
+    Raises `OutOfOrder` if a watermark has dropped rows, which Spark itself only counts.
+    """
     query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
+    steps = [step for progress in query.recentProgress for step in progress.stateOperators]
+    if n_dropped := sum(step.numRowsDroppedByWatermark for step in steps):
+        raise OutOfOrder(f"{n_dropped} rows arrived behind the watermark and were not processed.")
 
 
 def _checkpoint(out: Outputs) -> str:

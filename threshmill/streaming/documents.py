@@ -21,6 +21,7 @@ from threshmill.operators.classifier import score_texts
 from threshmill.operators.quality import DEFAULT_RULES, Rule, apply_rules
 from threshmill.scratch import checkpoint
 from threshmill.sources.outputs import Outputs
+from threshmill.sources.table import Load
 from threshmill.streaming.batches import append_files, each_batch
 
 
@@ -30,10 +31,11 @@ def first_seen_documents(docs: DataFrame, out: Outputs) -> DataStreamWriter:
     The state store holds only a count per fingerprint. A text is new exactly if its count so far
     equals its count in the batch. ``dropDuplicates`` would pass on an arbitrary copy instead.
     """
+    docs = docs.drop("feed_position")
     keyed = docs.where(F.col("text").isNotNull()).withColumn("content", fingerprint(F.col("text")))
     counts = keyed.groupBy("content").agg(F.count("*").alias("n_seen"))
 
-    def append_new(batch: DataFrame, load: str) -> None:
+    def append_new(batch: DataFrame, load: Load) -> None:
         texts = batch.groupBy("content").agg(
             (F.count("doc_id") == F.max("n_seen")).alias("is_new"),
             *(F.min_by(name, "doc_id").alias(name) for name in docs.columns),
@@ -53,7 +55,7 @@ def quality_gate(
     columns = ["change_id", "doc_id", "keep", "failed_rules", masked]
     verdicts = apply_rules(cleaned, rules).select(columns)
 
-    def route(batch: DataFrame, load: str) -> None:
+    def route(batch: DataFrame, load: Load) -> None:
         out.table("accepted").append(batch.where("keep").drop("keep", "failed_rules"), load)
         out.table("rejected").append(batch.where("NOT keep").drop("keep", "text"), load)
 
@@ -77,7 +79,7 @@ def source_totals(changes: DataFrame, out: Outputs, corpus: DataFrame) -> DataSt
     if not totals.exists():
         totals.overwrite(_add_up(_contributions(store.read(), 1)))
 
-    def apply(batch: DataFrame, load: str) -> None:
+    def apply(batch: DataFrame, load: Load) -> None:
         versions = _sized(change_versions(batch))
         before = checkpoint(newest_versions(store.versions_of(versions).drop("text", "lang")))
         after = newest_versions(before.unionByName(versions.drop("text", "lang")))

@@ -23,7 +23,7 @@ from threshmill.operators.events import (
 from threshmill.operators.joins import attach
 from threshmill.scratch import checkpoint
 from threshmill.sources.outputs import Outputs
-from threshmill.sources.table import Table, gathered
+from threshmill.sources.table import Load, Table, gathered
 from threshmill.streaming.batches import append_files, each_batch
 
 EVENT_TYPES = ("view", "click", "purchase", "signup", "error")
@@ -31,14 +31,19 @@ HOUR = timedelta(hours=1)
 
 
 def drop_redeliveries(events: DataFrame, memory: timedelta = HOUR) -> DataFrame:
-    """Pass each ``event_id`` on once, and forget it when the stream is `memory` past it."""
+    """Pass each ``event_id`` on once, and forget it when the stream is `memory` past it.
+
+    A replayed table is measured by its ``feed_position``, so events added to it late still count.
+    """
+    is_replayed = "feed_position" in events.columns
+    position = F.col("feed_position") if is_replayed else epoch_micros(F.col("received_at"))
     # Spark's first watermark is the start of 1970, and would drop anything received up to then.
-    received = F.greatest(epoch_micros(F.col("received_at")), F.lit(1))
+    received = F.greatest(position, F.lit(1))
     return (
         events.withColumn("_received", F.timestamp_micros(received))
         .withWatermark("_received", f"{memory.total_seconds()} seconds")
         .dropDuplicates(["event_id", "_received"])
-        .drop("_received")
+        .drop("_received", "feed_position")
     )
 
 
@@ -60,7 +65,7 @@ def land_events(events: DataFrame, out: Outputs) -> DataStreamWriter:
         .otherwise("bad_type")
     )
 
-    def land(batch: DataFrame, load: str) -> None:
+    def land(batch: DataFrame, load: Load) -> None:
         batch, days = checkpoint(batch.distinct()), _days_in(batch)
         earlier = [table.read(day=days) for table in (stored, quarantine) if table.exists()]
         if earlier:
@@ -71,7 +76,7 @@ def land_events(events: DataFrame, out: Outputs) -> DataStreamWriter:
         quarantine.append(gathered(batch.where("status <> 'stored'"), "day"), load)
 
     labelled = events.withColumns({"day": F.col("ts").cast("date"), "status": status})
-    return each_batch(labelled, out, land)
+    return each_batch(labelled.drop("feed_position"), out, land)
 
 
 def tumbling_windows(
@@ -79,7 +84,7 @@ def tumbling_windows(
 ) -> DataStreamWriter:
     """Keep totals in ``windows``. Events without a time, or too late, go to ``set_aside``."""
 
-    def count(batch: DataFrame, load: str) -> None:
+    def count(batch: DataFrame, load: Load) -> None:
         on_time = _is_on_time(lateness)
         out.table("set_aside").append(gathered(batch.where(~on_time)), load)
         _add_to_windows(out, window_totals(batch.where(on_time), size), load)
@@ -92,7 +97,7 @@ def sliding_windows(
 ) -> DataStreamWriter:
     """Keep totals in ``windows``, correcting a published window however late an event is."""
 
-    def count(batch: DataFrame, load: str) -> None:
+    def count(batch: DataFrame, load: Load) -> None:
         _add_to_windows(out, window_totals(batch, size, slide), load)
 
     return each_batch(drop_redeliveries(events).select("ts", "event_type", "value"), out, count)
@@ -104,7 +109,7 @@ def sessions(
     """Keep all sessions in ``sessions``. Only those with ``state`` open are ever rewritten."""
     table = out.table("sessions", ["state"])
 
-    def extend(batch: DataFrame, load: str) -> None:
+    def extend(batch: DataFrame, load: Load) -> None:
         pieces = _with_open_rows(session_pieces(batch.where(_is_on_time(lateness)), gap), table)
         state = _state(F.col("session_end") + F.lit(gap), batch, lateness)
         table.append(merge_sessions(pieces, gap).withColumn("state", state), load, "state=open")
@@ -123,7 +128,7 @@ def match_purchases(
     purchases, waiting = out.table("purchases", ["state"]), out.table("waiting", ["state"])
     is_view = F.col("event_type") == "view"
 
-    def match(batch: DataFrame, load: str) -> None:
+    def match(batch: DataFrame, load: Load) -> None:
         usable = F.col("event_type").isin("view", "purchase") & F.col("user_id").isNotNull()
         last_use = F.when(is_view, F.col("ts") + F.lit(reach)).otherwise(F.col("ts"))
         known = _with_open_rows(batch.where(usable & _is_on_time(lateness)), waiting)
@@ -161,7 +166,7 @@ def _days_in(rows: DataFrame) -> list[date | None]:
     return [row.day for row in rows.select("day").distinct().collect()]
 
 
-def _add_to_windows(out: Outputs, totals: DataFrame, load: str) -> None:
+def _add_to_windows(out: Outputs, totals: DataFrame, load: Load) -> None:
     """Add a batch's totals to the stored windows, rewriting only the days that they touch."""
     windows = out.table("windows", ["day"])
     totals = checkpoint(totals.withColumn("day", F.col("window_start").cast("date")))
