@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import StructType
 
-from tests.support import assert_same_rows, sql_rows, write_tables, written
+from tests.support import assert_same_rows, sql_rows, stopping_at, write_tables, written
 from threshmill.plans import intake
 from threshmill.sources.deliveries import SchemaMismatch, read_checked_parquet
 from threshmill.sources.records import read_records
@@ -22,6 +22,8 @@ JSON_LINES = [
     ' {"source": {"a": [1, true, "é"]}, "lang": 2.5, "text": false, "doc_id": -0}\t',
     '{"doc_id": 9223372036854775807, "Text": "other", "text": "first", "text": "last"}',
     '{"doc_id": 9223372036854775808}',
+    '{"doc_id": 2, "text": 1e999, "lang": -1E-999 , "source": 12345678901234567890.5}',
+    '{"doc_id": 2, "text": [1.50, {"a": -0.0}, "\\" 1.50,"], "lang": "$1 2.50]"}',
     '{"doc_id": "x", "doc_id": 3}',
     '{"doc_id": 3, "doc_id": "4"}',
     '{"doc_id": 3, "doc_id": null}',
@@ -38,6 +40,7 @@ JSON_LINES = [
     '{}],"objects":[{},{"doc_id": 1}',
     '{"doc_id": 1} // note',
     '{"doc_id": 1,}',
+    '{"doc_id": 1, 2.5: 3}',
     '{"doc_id": 1, "text": "\\u0000\\ud83d\\ude42", "x": {"a": 1, "a": 2}}',
     '{"doc_id":\n1}',
     '{"doc_id": 1}\r',
@@ -72,12 +75,17 @@ def parse_json(line):
     def refuse(constant):
         raise ValueError(constant)
 
+    def compact(value):
+        if isinstance(value, dict):
+            return "{" + ",".join(f"{compact(k)}:{compact(v)}" for k, v in value.items()) + "}"
+        if isinstance(value, list):
+            return "[" + ",".join(map(compact, value)) + "]"
+        return value.decode() if isinstance(value, bytes) else json.dumps(value, ensure_ascii=False)
+
     def as_text(value):
-        if value is None or isinstance(value, str):
-            return value
-        return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+        return value if value is None or isinstance(value, str) else compact(value)
 
-    record = json.loads(line, parse_constant=refuse)
+    record = json.loads(line, parse_constant=refuse, parse_float=str.encode)
     if not isinstance(record, dict) or type(record.get("doc_id")) is not int:
         raise ValueError(line)
     return record["doc_id"], *(as_text(record.get(name)) for name in ("text", "lang", "source"))
@@ -126,7 +134,7 @@ def damaged(lines, count):
 )
 def test_lines_agree_with_python_parsers(spark, sample, tmp_path, job, fmt, lines):
     delivered = sql_rows(sample, f"SELECT raw_line FROM dump_lines WHERE fmt = '{fmt}'")
-    lines = [*lines, *lines[:3], *damaged(lines[:8], 3000), *(line for (line,) in delivered)]
+    lines = [*lines, *lines[:3], *damaged(lines[:10], 3000), *(line for (line,) in delivered)]
     data = write_tables(tmp_path, dump_lines=[("f", i, fmt, line) for i, line in enumerate(lines)])
     expected = list(expected_records(lines, fmt))
 
@@ -141,6 +149,45 @@ def test_compressed_files_with_crlf_and_typed_columns(spark, tmp_path):
     assert_same_rows(records, [(1, 2.5, None), (None, None, "2,cheap"), (3, None, None)])
 
 
+def test_typed_json_members(spark, tmp_path):
+    lines = ['{"id": 1, "price": 2.50, "sizes": [0.5]}', '{"id": 2, "price": "cheap"}']
+    (tmp_path / "a.jsonl").write_text("\n".join(lines))
+    schema = StructType.fromDDL("id long, price double, sizes array<double>")
+    records = read_records(spark, str(tmp_path), "jsonl", schema)
+    assert_same_rows(records, [(1, 2.5, [0.5], None), (None, None, None, lines[1])])
+
+
+def test_a_quarantined_line_names_its_file(spark, tmp_path):
+    (tmp_path / "a.jsonl").write_text("cut off")
+    intake.ingest_json_lines(spark, "unused", f"{tmp_path}/out", files=f"{tmp_path}/*.jsonl")
+    bad = written(spark, tmp_path / "out/quarantine").first()
+    assert bad.bad_record == "cut off" and bad.file_name.endswith("/a.jsonl")
+
+
+def test_landed_files_trace_every_line_after_a_stop_and_in_other_loads(
+    spark, sample, tmp_path, monkeypatch
+):
+    lines = sql_rows(sample, "SELECT file_name, line_no, fmt, raw_line FROM dump_lines")
+    lines += [(f"é{i % 7}", i, "csv", f"{i % 3},text {i},en,") for i in range(30)]
+    lines += [("other", 1, "xml", ""), ("other", 2, "CSV", "1,a,en,x")]
+    expected, seen = [], set()
+    for *place, fmt, line in sorted(lines, reverse=True):
+        is_known = fmt in ("csv", "jsonl")
+        for record in expected_records([line], fmt) if is_known else [(*[None] * 4, line)]:
+            if record[4] is not None:
+                expected.append((*place, "malformed", *record))
+            elif record[0] in seen:
+                expected.append((*place, "superseded", record[0], *[None] * 4))
+            else:
+                expected.append((*place, "stored", *record))
+                seen.add(record[0])
+    data, out = write_tables(tmp_path, dump_lines=lines), f"{tmp_path}/out"
+    with stopping_at(monkeypatch, "documents", write_no=2):
+        intake.land_delivery_files(spark, data, out, n_loads=3)
+    for _ in range(2):
+        assert_same_rows(intake.land_delivery_files(spark, data, out, n_loads=2), expected)
+
+
 def deliver(spark, tmp_path, second_file):
     folder = tmp_path / "a b+c"
     folder.mkdir()

@@ -6,16 +6,20 @@ from pyspark.sql.types import StructType
 
 from threshmill.functions.text import char_count
 from threshmill.operators import changes, crawl
-from threshmill.scratch import checkpoint
+from threshmill.operators.joins import attach
+from threshmill.scratch import checkpoint, stash
 from threshmill.sources.catalog import SCHEMAS, read_table, table_path
 from threshmill.sources.deliveries import read_checked_parquet
 from threshmill.sources.merged_table import MergedTable
 from threshmill.sources.outputs import Outputs
-from threshmill.sources.records import read_archived, read_records
+from threshmill.sources.records import parse_mixed_lines, read_archived, read_records
 from threshmill.sources.replay import in_loads
+from threshmill.sources.table import Table, gathered
 
 RECORD_SCHEMA = "doc_id bigint, text string, lang string, source string"
 
+_ORIGIN = ["file_name", "line_no"]
+
 
 def ingest_json_lines(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files: str | None = None
@@ -98,15 +102,63 @@ def merge_recrawled_pages(
     )
 
 
+def land_delivery_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_loads: int = 3
+) -> DataFrame:
+    """Keep ``documents`` current from arriving files, and tell what became of each of their lines.
+
+    The record in the last line of the last file by name wins, whenever it arrives. The records
+    that it beats are listed in ``superseded``, and malformed lines go to ``quarantine``. All three
+    tables name the file and the line. A file may be delivered again, but must not change.
+    """
+    out, schema = Outputs(spark, out_dir), StructType.fromDDL(RECORD_SCHEMA)
+    store = MergedTable(spark, out.path("documents"), "doc_id", _last_lines)
+    quarantine, superseded = out.table("quarantine"), out.table("superseded")
+    lines = read_table(spark, data_dir, "dump_lines").withColumn("file", F.xxhash64("file_name"))
+    for name, load in in_loads(lines, "file", n_loads):
+        if store.table.has(name):
+            continue
+        records = stash(parse_mixed_lines(load.drop("file"), schema))
+        good = records.where("bad_record IS NULL").drop("bad_record")
+        rivals = good.select("doc_id", *_ORIGIN)
+        if store.table.exists():
+            rivals = rivals.union(store.versions_of(good).select(rivals.columns))
+        bad = records.where("bad_record IS NOT NULL").select(*_ORIGIN, "bad_record")
+        # The documents go last: a replay must still find the records that this load beats.
+        _append_new_lines(quarantine, bad)
+        _append_new_lines(superseded, checkpoint(rivals.subtract(_last_lines(rivals))))
+        store.upsert(good, name)
+    ledger = store.read().withColumn("status", F.lit("stored"))
+    for status, table in {"superseded": superseded, "malformed": quarantine}.items():
+        labelled = table.read().withColumn("status", F.lit(status))
+        ledger = ledger.unionByName(labelled, allowMissingColumns=True)
+    return ledger.select(*_ORIGIN, "status", *schema.names, "bad_record")
+
+
 def _ingest(
     spark: SparkSession, data_dir: str, files: str | None, fmt: str, out: Outputs
 ) -> DataFrame:
     schema = StructType.fromDDL(RECORD_SCHEMA)
     if files:
-        records = checkpoint(read_records(spark, files, fmt, schema))
+        records = checkpoint(read_records(spark, files, fmt, schema, with_file_name=True))
     else:
         records = checkpoint(read_archived(read_table(spark, data_dir, "dump_lines"), fmt, schema))
     is_bad = F.col("bad_record").isNotNull()
     good = out.table("records").overwrite(records.where(~is_bad).drop("bad_record"))
-    bad = out.table("quarantine").overwrite(records.where(is_bad).select("bad_record"))
+    bad = out.table("quarantine").overwrite(records.where(is_bad).drop(*schema.names))
     return good.unionByName(bad, allowMissingColumns=True)
+
+
+def _last_lines(records: DataFrame) -> DataFrame:
+    """Per document, the record from the last line of the last file."""
+    place = F.struct(*_ORIGIN)
+    others = (F.max_by(name, place).alias(name) for name in records.drop("doc_id").columns)
+    return records.groupBy("doc_id").agg(*others).select(records.columns)
+
+
+def _append_new_lines(table: Table, lines: DataFrame) -> None:
+    """Add the lines that the table lacks, so that a file may come again in any later load."""
+    if table.exists():
+        known = attach(table.read().select(_ORIGIN), lines.select(_ORIGIN), _ORIGIN, "left_semi")
+        lines = attach(lines, known, _ORIGIN, "left_anti")
+    table.append(gathered(lines))

@@ -4,7 +4,8 @@ Spark's own readers forgive too much for an intake: they accept text after a JSO
 quotes in CSV and more. Here every line is parsed alone under a declared schema, and a line that
 is not exactly one well-formed record comes back unchanged in ``bad_record``.
 
-A schema's first column is the record's id and must be a 64-bit integer.
+A schema's first column is the record's id and must be a 64-bit integer. Columns beside
+``raw_line``, such as the name of its file, stay with the record.
 """
 
 from collections.abc import Callable
@@ -21,18 +22,25 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "error",
 }
+# Everything up to the next JSON number with a fraction or an exponent, and then that number.
+_UP_TO_DECIMAL = (
+    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|-?\d++(?![.eE]))*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?=\s*+[,\]}])"
+)
 _CSV_FIELD = r'(?:"(?:[^"\r\n]++|"")*+"|[^",\r\n]*+)'
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of the text files at `path`, plain or compressed, as ``raw_line``."""
-    return spark.read.text(path).select(F.col("value").alias("raw_line"))
+    """Each ``raw_line`` of the plain or compressed files at `path`, with its ``file_name``."""
+    lines = spark.read.text(path).select("value", "_metadata.file_path")
+    return lines.toDF("raw_line", "file_name")
 
 
 def parse_json_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
     """One record per non-blank ``raw_line``. Members that the schema lacks are ignored."""
     id_name = schema.names[0]
-    members = T.StructType([T.StructField(id_name, T.VariantType()), *schema.fields[1:]])
+    as_text = [T.StructField(name, T.StringType()) for name in schema.names[1:]]
+    members = T.StructType([T.StructField(id_name, T.VariantType()), *as_text])
     envelope = T.StructType().add("objects", T.ArrayType(members)).add("error", T.StringType())
     line = F.col("raw_line")
 
@@ -40,7 +48,18 @@ def parse_json_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
     # cannot contain. Only a line of exactly one object leaves them in first and third place.
     mark = F.xxhash64(line).cast("string")
     guard = F.concat(F.lit(f'{{"{id_name}":'), mark, F.lit("}"))
-    wrapped = F.concat(F.lit('{"objects":['), F.concat_ws(",", guard, line, guard), F.lit("]}"))
+    # The parser would round decimal numbers, so they pass through it as strings between marks.
+    quoted = F.concat(F.lit('$1"<'), mark, F.lit(":$2:"), mark, F.lit('>"'))
+    exact = F.regexp_replace(line, F.lit(_UP_TO_DECIMAL), quoted)
+    wrapped = F.concat(F.lit('{"objects":['), F.concat_ws(",", guard, exact, guard), F.lit("]}"))
+
+    def member(found: Column, column: T.StructField) -> Column:
+        value = found[column.name]
+        for before, after in [('"<', ":"), (":", '>"'), ("<", ":"), (":", ">")]:
+            value = F.replace(value, F.concat(F.lit(before), mark, F.lit(after)))
+        if isinstance(column.dataType, T.AtomicType):
+            return value.try_cast(column.dataType)
+        return F.from_json(value, column.dataType)
 
     def record(parsed: Column) -> Column:
         before, found, after = (F.get(parsed.objects, i) for i in range(3))
@@ -52,8 +71,11 @@ def parse_json_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
             & ~line.contains("\n")
             & ~line.contains("\r")
         )
-        values = [found[id_name].cast("long"), *(found[name] for name in schema.names[1:])]
-        return F.when(well_formed, _named(values, schema))
+        values = [member(found, column) for column in schema.fields[1:]]
+        for value, column in zip(values, schema.fields[1:]):
+            if column.dataType != T.StringType():
+                well_formed &= value.isNotNull() | found[column.name].isNull()
+        return F.when(well_formed, _named([found[id_name].cast("long"), *values], schema))
 
     return _records(lines, bind(F.from_json(wrapped, envelope, _STRICT_JSON), record))
 
@@ -85,9 +107,22 @@ PARSERS: dict[str, Callable[[DataFrame, T.StructType], DataFrame]] = {
 }
 
 
-def read_records(spark: SparkSession, path: str, fmt: str, schema: T.StructType) -> DataFrame:
+def parse_mixed_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
+    """Parse each ``raw_line`` in its own ``fmt``. In an unknown format every line is bad."""
+    unknown = lines.where(~F.col("fmt").isin(*PARSERS).eqNullSafe(True))
+    records = unknown.withColumnRenamed("raw_line", "bad_record")
+    for fmt, parse in PARSERS.items():
+        parsed = parse(lines.where(F.col("fmt") == fmt), schema)
+        records = parsed.unionByName(records, allowMissingColumns=True)
+    return records.drop("fmt")
+
+
+def read_records(
+    spark: SparkSession, path: str, fmt: str, schema: T.StructType, with_file_name: bool = False
+) -> DataFrame:
     """The records of the ``jsonl`` or ``csv`` files at `path`."""
-    return PARSERS[fmt](read_lines(spark, path), schema)
+    lines = read_lines(spark, path)
+    return PARSERS[fmt](lines if with_file_name else lines.drop("file_name"), schema)
 
 
 def read_archived(archive: DataFrame, fmt: str, schema: T.StructType) -> DataFrame:
@@ -106,7 +141,8 @@ def read_archived(archive: DataFrame, fmt: str, schema: T.StructType) -> DataFra
 def _records(lines: DataFrame, record: Column) -> DataFrame:
     parsed = lines.where(F.trim("raw_line") != "").withColumn("record", record)
     bad_record = F.when(F.col("record").isNull(), F.col("raw_line"))
-    return parsed.select("record.*", bad_record.alias("bad_record"))
+    origin = lines.drop("raw_line").columns
+    return parsed.select("record.*", bad_record.alias("bad_record"), *origin)
 
 
 def _named(values: list[Column], schema: T.StructType) -> Column:
