@@ -6,6 +6,7 @@ from collections import Counter
 from datetime import datetime
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given
@@ -28,6 +29,7 @@ from threshmill.operators.near_copies.linking import exact_links
 from threshmill.operators.near_copies.passage_index import PassageIndex
 from threshmill.operators.near_copies.similarity import Similarity, shingle_sets
 from threshmill.plans import duplicates, duplicates_sql
+from threshmill.scratch import checkpoint
 from threshmill.sources.catalog import read_table
 
 
@@ -140,7 +142,72 @@ def test_cluster_updates_equal_a_rebuild_and_replay_to_nothing(spark, crowded, t
     for _ in range(2):
         updated = duplicates.update_duplicate_clusters(spark, crowded, str(tmp_path))
         assert_matches_sql(updated, crowded, duplicates_sql.UPDATED_CLUSTERS)
-        assert len(list(tmp_path.glob("clusters/write=*"))) == 1
+        assert len(list(tmp_path.glob("**/clusters/write=*"))) == 1
+        assert len(list(tmp_path.glob("**/documents/write=*"))) == 2
+    with pytest.raises(ValueError, match="new output folder"):
+        duplicates.update_duplicate_clusters(spark, write_tables(tmp_path / "other"), str(tmp_path))
+
+
+def test_the_match_index_follows_a_changed_corpus(spark, tmp_path):
+    feed = [(1, 1, "upsert", datetime(2025, 1, 1), "one two three four five")]
+    for stored_id in (5, 6):
+        data = write_tables(tmp_path, corpus_docs=[(stored_id, feed[0][4])], doc_changes=feed)
+        matches = duplicates.match_new_documents(spark, data, f"{tmp_path}/out")
+        assert_same_rows(matches, [(1, stored_id, 1.0)])
+
+
+def filled_in(count, seed=0):
+    """Copies of one text, each with six words replaced. Few pairs of them are similar."""
+    form, rng = made_up_words(random.Random(5), 200), random.Random(seed)
+    for _ in range(count):
+        slots = set(rng.sample(range(200), 6))
+        yield " ".join(rng.choice("xyz") if i in slots else word for i, word in enumerate(form))
+
+
+def similarities(texts):
+    """The Jaccard similarity of every two texts, as a matrix."""
+    sets = [set(zip(*(text.split()[i:] for i in range(5)))) for text in texts]
+    column = {shingle: i for i, shingle in enumerate(set().union(*sets))}
+    holds = np.zeros((len(sets), len(column)), np.float32)
+    for row, shingles in enumerate(sets):
+        holds[row, [column[shingle] for shingle in shingles]] = 1
+    shared = (holds @ holds.T).astype(np.float64)
+    return shared / (np.add.outer(shared.diagonal(), shared.diagonal()) - shared)
+
+
+@pytest.fixture
+def n_verified(monkeypatch):
+    """Grows by the number of pairs in each exact comparison."""
+    verify, counts = PassageIndex.verify, []
+
+    def counting(index, pairs):
+        pairs = checkpoint(pairs.select("doc_a", "doc_b").distinct())
+        counts.append(pairs.count())
+        return verify(index, pairs)
+
+    monkeypatch.setattr(PassageIndex, "verify", counting)
+    return counts
+
+
+def test_an_edited_family_is_clustered_with_about_linear_work(spark, tmp_path, n_verified):
+    totals = []
+    for size in (3000, 6000):
+        texts = list(filled_in(size))
+        data = write_tables(tmp_path / str(size), corpus_docs=list(enumerate(texts)))
+        clusters = {row[0]: row[1] for row in rows_of(duplicates.cluster_duplicates(spark, data))}
+        assert clusters == lowest_connected(np.argwhere(similarities(texts) >= 0.7).tolist())
+        totals.append(sum(n_verified) - sum(totals))
+    assert totals[1] < 2.5 * totals[0] and totals[1] < 30 * 6000
+
+
+def test_matching_an_edited_family_compares_few_of_its_pairs(spark, tmp_path, n_verified):
+    texts = list(filled_in(1500))
+    feed = [(i, -1, "upsert", datetime(2025, 1, 1), text) for i, text in enumerate(texts[1000:])]
+    data = write_tables(tmp_path, corpus_docs=list(enumerate(texts[:1000])), doc_changes=feed)
+    scores = similarities(texts)[1000:, :1000].tolist()
+    ideal = [(i, row.index(max(row)), max(row)) for i, row in enumerate(scores) if max(row) >= 0.7]
+    assert_same_rows(duplicates.match_new_documents(spark, data), ideal)
+    assert sum(n_verified) < 0.03 * 500 * 1000
 
 
 def test_a_large_group_is_linked_without_its_quadratic_pairs(spark, tmp_path):

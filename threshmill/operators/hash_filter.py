@@ -11,7 +11,7 @@ class HashFilter:
     """A Bloom filter with one probe, over a column of about `n_hashes` random 64-bit numbers.
 
     It never denies a member. It admits about one stranger in a hundred, and more once the set
-    outgrows the bytes that a broadcast may have.
+    outgrows the bytes that a broadcast may have: `admitted_share` tells how many.
     """
 
     def __init__(self, hashes: DataFrame, n_hashes: int):
@@ -23,6 +23,7 @@ class HashFilter:
         filled = hashes.groupBy(word).agg(F.bit_or(bit)).toArrow()
         words = np.zeros(n_words, np.int64)
         words[filled.column(0).to_numpy()] = filled.column(1).to_numpy()
+        self.admitted_share = np.bitwise_count(words.view(np.uint64)).mean() / 64
         self._words = spark.sparkContext.broadcast(words)
 
     def may_hold(self, hashes: np.ndarray) -> np.ndarray:

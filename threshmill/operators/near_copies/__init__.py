@@ -3,6 +3,6 @@
 * `similarity` defines them.
 * `passage_index` finds all similar pairs exactly, and `linking` just enough to connect them.
 * `minhash` finds nearly all at a fraction of the cost.
-* `match_index` stores that search for later deliveries.
+* `match_index` stores that search for later deliveries, and `known` checks them exactly.
 * `clusters` groups documents by chains of copies, and keeps the groups up to date.
 """

@@ -1,6 +1,6 @@
 """Clusters of documents that any chain of exact or near copies connects."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +34,17 @@ def cluster_documents(
     return _clusters(members.withColumn("node", F.col("doc_id")), stars)
 
 
+def clusters_by_threshold(docs: DataFrame, thresholds: Sequence[float]) -> Iterator[DataFrame]:
+    """Each ``doc_id`` with its exact ``cluster_id``, at each threshold in turn from one index."""
+    members = checkpoint(docs.select("doc_id", fingerprint(F.col("text")).alias("content")))
+    copies = measure(later_copies(members))
+    index = _index_of_first_copies(docs, copies, Similarity(threshold=min(thresholds)))
+    for threshold in thresholds:
+        stars = connected_components(exact_links(index.raised_to(threshold)).union(copies.rows))
+        rooted = attach(members, stars.renamed(node="doc_id"), ["doc_id"], "left")
+        yield rooted.select("doc_id", F.coalesce("root", "doc_id").alias("cluster_id"))
+
+
 def update_clusters(
     clusters: DataFrame, docs: DataFrame, touched: DataFrame, similarity: Similarity = Similarity()
 ) -> DataFrame | None:
@@ -42,6 +53,7 @@ def update_clusters(
     `touched` has the ``doc_id``, current ``text`` and ``deleted`` flag of every document that may
     have changed since. Returns None if none has. Links are searched for only among the new texts,
     the clusters that lost a text, and the documents that overlap new texts enough to link to one.
+    After a change so large that those cannot be told apart, all are clustered anew, which is cheaper.
     """
     before = clusters.select("doc_id", "cluster_id", F.col("content").alias("old_content"))
     changed = checkpoint(
@@ -52,6 +64,10 @@ def update_clusters(
     if changed.isEmpty():
         return None
     fresh = changed.where("NOT deleted")
+    (n_words,) = fresh.agg(F.zeroifnull(F.sum(word_count(F.col("text"))))).first()
+    known = HashFilter(each_shingle(shingle_sets(fresh, similarity)).select("shingle"), n_words)
+    if known.admitted_share > similarity.threshold**2:
+        return cluster_documents(docs, similarity)
 
     # A cluster that lost a text may fall apart, so its members start again on their own.
     broken = changed.select("cluster_id", F.lit(True).alias("broken")).distinct()
@@ -64,7 +80,7 @@ def update_clusters(
     )
     equal = lookup(members, fresh.select("content").distinct(), ["content"], "left_semi")
     unsettled = members.where(F.col("old_id").isNull()).union(equal).select("doc_id")
-    affected = measure(unsettled.union(_possibly_near(docs, fresh, similarity)).distinct())
+    affected = measure(unsettled.union(_possibly_near(docs, known, similarity)).distinct())
 
     nearby = attach(members, affected, ["doc_id"], "left_semi")
     links = _links(attach(docs, affected, ["doc_id"], "left_semi"), nearby, similarity, exact=True)
@@ -72,13 +88,8 @@ def update_clusters(
     return _clusters(members.withColumn("node", F.coalesce("old_id", "doc_id")), stars)
 
 
-def _possibly_near(docs: DataFrame, fresh: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ids that may have enough of their shingles in fresh texts to be a near copy of one.
-
-    This takes one scan and no shuffle. A huge change lets more ids through, but never too few.
-    """
-    (n_words,) = fresh.agg(F.zeroifnull(F.sum(word_count(F.col("text"))))).first()
-    known = HashFilter(each_shingle(shingle_sets(fresh, similarity)).select("shingle"), n_words)
+def _possibly_near(docs: DataFrame, known: HashFilter, similarity: Similarity) -> DataFrame:
+    """The ids that may have enough `known` shingles to be a near copy, in one scan."""
 
     def reaches_threshold(shingles: np.ndarray) -> bool:
         return len(shingles) > 0 and known.may_hold(shingles).mean() >= similarity.threshold
@@ -96,9 +107,14 @@ def _links(docs: DataFrame, members: DataFrame, similarity: Similarity, exact: b
     copies = measure(later_copies(members))
     if not exact:
         return BandSearch(docs, similarity).links().union(copies.rows)
+    return exact_links(_index_of_first_copies(docs, copies, similarity)).union(copies.rows)
+
+
+def _index_of_first_copies(
+    docs: DataFrame, copies: Measured, similarity: Similarity
+) -> PassageIndex:
     texts = attach(docs.select("doc_id", "text"), copies, ["doc_id"], "left_anti")
-    index = PassageIndex(checkpoint(shingle_sets(texts, similarity)), similarity.threshold)
-    return exact_links(index).union(copies.rows)
+    return PassageIndex(checkpoint(shingle_sets(texts, similarity)), similarity.threshold)
 
 
 def _clusters(members: DataFrame, stars: Measured) -> DataFrame:

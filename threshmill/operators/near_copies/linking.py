@@ -1,57 +1,62 @@
 """Just enough similar pairs to connect exactly what all similar pairs connect.
 
 A large group of near copies has quadratically many similar pairs but needs only linearly many
-links. So while candidates abound, the documents of each passage are compared with one anchor, and
-candidates that these links already connect are struck out. All that remain are then compared.
+links. So while candidates abound, they are compared in waves. The documents of each passage meet a
+few anchors, which then leave it, and candidates that the links so far connect are struck out. Each
+wave has more anchors than the last, so rare passages are finished first, and by the time of the
+common ones only stragglers are left to compare.
 """
 
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threshmill.functions.hashing import uniform
 from threshmill.operators.components import connected_components
 from threshmill.operators.joins import lookup
-from threshmill.operators.near_copies.passage_index import PassageIndex
-from threshmill.scratch import checkpoint, measure
+from threshmill.operators.near_copies.passage_index import PassageIndex, meet
+from threshmill.scratch import measure, stash
 
-# Candidates are compared outright once there are this few for each index entry, or once a
-# pass with anchors leaves more than this share of them.
+# Candidates are compared outright once there are this few for each index entry.
 _AFFORDABLE_PAIRS_PER_ENTRY = 16
-_STALLED_SHARE = 0.9
+_ENTRY = ["passage", "doc_id", "size", "rest", "sketch", "group"]
 
 
 def exact_links(index: PassageIndex) -> DataFrame:
     """Pairs (``doc_a``, ``doc_b``) with the same connected components as all similar pairs."""
     entries = index.entries.withColumn("group", F.col("doc_id"))
     found = index.entries.select("doc_id", "doc_id").toDF("doc_a", "doc_b").limit(0)
-    # The first anchor has the fewest rarer shingles, like the original among edited copies.
-    anchor_rank, n_before = F.col("size") - F.col("rest"), math.inf
+    n_anchors = 0
     while True:
-        passages = measure(_open_passages(entries, anchor_rank))
+        passages = measure(_open_passages(entries))
         if passages.n_rows == 0:
             return found
         entries = lookup(entries, passages, ["passage"])
         n_pairs, n_entries = passages.rows.agg(F.sum("n_pairs"), F.sum("n_entries")).first()
-        if not _AFFORDABLE_PAIRS_PER_ENTRY * n_entries < n_pairs <= _STALLED_SHARE * n_before:
+        if n_pairs <= max(_AFFORDABLE_PAIRS_PER_ENTRY, n_anchors) * n_entries:
             return found.union(index.verify(_across_groups(index, entries)).drop("jaccard"))
 
-        spokes = entries.where("group <> anchor.group").select("doc_id", "anchor.doc_id")
-        linked = index.verify(spokes.toDF("doc_a", "doc_b")).drop("jaccard")
-        stars = connected_components(found.union(linked))
+        is_drawn = uniform(F.col("doc_id"), "anchor") * F.col("n_outside") < n_anchors
+        is_anchor = F.expr("doc_id = central") | (F.expr("group <> main_group") & is_drawn)
+        spokes = meet(entries.select(_ENTRY), entries.where(is_anchor).select(_ENTRY))
+        linked = index.verify(spokes.where("group_a <> group_b").where(index.may_be_similar()))
+        stars = connected_components(found.union(linked.drop("jaccard")))
         found = stars.rows.toDF("doc_a", "doc_b")
-        regrouped = lookup(entries, stars.renamed(node="doc_id"), ["doc_id"], "left")
+        left = lookup(entries.where(~is_anchor), stars.renamed(node="doc_id"), ["doc_id"], "left")
         group = F.coalesce("root", "doc_id").alias("group")
-        entries = checkpoint(regrouped.select(*index.entries.columns, group))
-        anchor_rank, n_before = F.xxhash64("doc_id", "passage", F.lit(n_pairs)), n_pairs
+        entries = stash(left.select(*index.entries.columns, group))
+        n_anchors = max(_AFFORDABLE_PAIRS_PER_ENTRY, 4 * n_anchors)
+
 
+def _open_passages(entries: DataFrame) -> DataFrame:
+    """Per passage with candidates across groups: their number, and its main group.
 
-def _open_passages(entries: DataFrame, anchor_rank: Column) -> DataFrame:
-    """Per passage with candidates across groups: their number, an anchor and the main group."""
+    The ``central`` document has the fewest rarer shingles, like the original among edited copies.
+    """
+    n_rarer = F.col("size") - F.col("rest")
     groups = entries.groupBy("passage", "group").agg(
         F.count("*").cast("double").alias("n"),
         F.count_if("leads").alias("n_leading"),
-        F.min(F.struct(anchor_rank.alias("rank"), "doc_id", "group")).alias("anchor"),
+        F.min(F.struct(n_rarer, "doc_id")).alias("central"),
     )
     n_pairs = F.sum("n_leading") * F.sum("n") - F.sum(F.col("n_leading") * F.col("n"))
     return (
@@ -59,7 +64,8 @@ def _open_passages(entries: DataFrame, anchor_rank: Column) -> DataFrame:
         .agg(
             n_pairs.alias("n_pairs"),
             F.sum("n").alias("n_entries"),
-            F.min("anchor").alias("anchor"),
+            (F.sum("n") - F.max("n")).alias("n_outside"),
+            F.min("central")["doc_id"].alias("central"),
             F.max(F.struct("n", "group"))["group"].alias("main_group"),
         )
         .where("n_pairs > 0")
@@ -72,6 +78,6 @@ def _across_groups(index: PassageIndex, entries: DataFrame) -> DataFrame:
     partners = F.when(in_main, F.lit([False])).otherwise(F.lit([False, True]))
     smaller = entries.where("leads").withColumn("main", F.explode(partners))
     larger = entries.withColumn("main", in_main)
-    columns = ["passage", "main", "doc_id", "size", "rest", "group"]
+    columns = [*_ENTRY, "main"]
     pairs = index.candidates(smaller.select(columns), larger.select(columns), ["passage", "main"])
     return pairs.where("group_a <> group_b")

@@ -5,7 +5,12 @@ from pyspark.sql import functions as F
 
 from threshmill.functions.hashing import fingerprint
 from threshmill.operators.joins import attach, lookup
-from threshmill.operators.near_copies.passage_index import PassageIndex, best_possible, meet
+from threshmill.operators.near_copies.passage_index import (
+    PassageIndex,
+    best_possible,
+    meet,
+    sketches_allow,
+)
 from threshmill.operators.near_copies.similarity import (
     Similarity,
     as_side,
@@ -15,7 +20,7 @@ from threshmill.operators.near_copies.similarity import (
     signed_sets,
 )
 from threshmill.scratch import checkpoint, measure
-from threshmill.sources.table import Table
+from threshmill.sources.table import Load, Table
 
 
 class MatchIndex:
@@ -31,8 +36,8 @@ class MatchIndex:
         self.table = Table(spark, "{}/words{}-bands{}x{}".format(path, *layout))
         self.similarity = similarity
 
-    def build(self, docs: DataFrame) -> None:
-        """Index a corpus, replacing any earlier index."""
+    def build(self, docs: DataFrame, version: Load | None = None) -> None:
+        """Index a corpus, replacing any earlier index. The table remembers its `version`."""
         # Spark applies the limit on the rank before the shuffle too, so a hot text does no harm.
         copies = Window.partitionBy("content").orderBy("doc_id")
         texts = (
@@ -46,7 +51,7 @@ class MatchIndex:
                 F.first("text").alias("text"),
             )
         )
-        self.table.overwrite(signed_sets(texts.drop("content"), self.similarity))
+        self.table.overwrite(signed_sets(texts.drop("content"), self.similarity), version)
 
     def best_matches(self, incoming: DataFrame, key: str) -> DataFrame:
         """For each unique `key` of `incoming` (``doc_id``, ``text``), its closest stored near copy.
@@ -107,8 +112,9 @@ def _with_contenders(matches: DataFrame, index: PassageIndex) -> DataFrame:
     anchored = probes.select("doc_id", "anchor.doc_id").toDF("doc_a", "doc_b")
     so_far = checkpoint(matches.union(index.verify(anchored)))
 
+    best = F.coalesce("jaccard", F.lit(index.threshold))
+
     def may_win(bound: Column, stored_id: str) -> Column:
-        best = F.coalesce("jaccard", F.lit(index.threshold))
         wins_tie = F.coalesce(F.col(stored_id) < F.col("match_doc_id"), F.lit(True))
         return (bound > best) | ((bound == best) & wins_tie)
 
@@ -118,10 +124,10 @@ def _with_contenders(matches: DataFrame, index: PassageIndex) -> DataFrame:
     hopeful = (
         attach(probes, _best(so_far).withColumnRenamed("doc_a", "doc_id"), ["doc_id"], "left")
         .where(may_win(at_most, "anchor.doc_id.id"))
-        .select("passage", "doc_id", "size", "rest", "jaccard", "match_doc_id")
+        .select("passage", "doc_id", "size", "rest", "sketch", "jaccard", "match_doc_id")
     )
     rivals = meet(hopeful, stored).where(may_win(best_possible(), "doc_b.id"))
-    return so_far.union(index.verify(rivals))
+    return so_far.union(index.verify(rivals.where(sketches_allow(best))))
 
 
 def _as_nodes(sets: DataFrame, incoming: bool, own_id: str, other_id: str) -> DataFrame:

@@ -8,8 +8,13 @@ phrases and templates come last and make no candidates.
 Two things keep the index small. A shingle that only one document has is merely counted. And
 shingles that exactly the same documents have, as those of a copied paragraph do, are merged
 into one weighted *passage*.
+
+Differently edited copies of one text do meet early, and are mostly not similar enough. A bitmap of
+each document's passages proves that with a few machine words, before any pair is moved (Sandes et
+al., "Bitmap Filter: Speeding up Exact Set Similarity Joins with Bitwise Operations", 2020).
 """
 
+import copy
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,7 +29,7 @@ from threshmill.operators.near_copies.similarity import (
     reaching,
     side_names,
 )
-from threshmill.scratch import measure
+from threshmill.scratch import measure, stash
 from threshmill.session import shuffle_partitions
 
 # A join of index entries multiplies rows, so far fewer than usual make up one task's part.
@@ -32,6 +37,7 @@ _ENTRIES_PER_PART = 200
 # A passage's weight is laid out as counters worth this much and counters worth 1, so that plain
 # intersections of short arrays add up the shared weight.
 _BUNDLE = 16
+_SKETCH_WORDS = 16
 
 
 class PassageIndex:
@@ -40,7 +46,7 @@ class PassageIndex:
     ``entries`` lists the indexed ``passage`` values of each document, with the document's
     ``size`` and the ``rest``: how many of its shingles lie in that passage or after it. An entry
     ``leads`` if a similar pair can first meet there with this document as the smaller one.
-    Documents with one ``signature`` have the same passages.
+    Documents with one ``signature`` have the same passages. For ``sketch``, see `sketches_allow`.
     """
 
     def __init__(self, sets: DataFrame, threshold: float):
@@ -54,12 +60,29 @@ class PassageIndex:
                 _counters(F.col("weight") % _BUNDLE).alias("singles"),
                 _counters(F.floor(F.col("weight") / _BUNDLE)).alias("bundles"),
                 F.bit_xor("passage").alias("signature"),
+                _sketch().alias("sketch"),
                 F.collect_list(indexed).alias("prefix"),
             )
             .where(F.size("prefix") > 0)
         )
-        entries = self._profiles.rows.select("doc_id", "size", "signature", F.inline("prefix"))
-        self.entries = entries.withColumn("leads", jaccard(rest, size, size) >= threshold)
+
+    @property
+    def entries(self) -> DataFrame:
+        """One row for each document and indexed passage."""
+        size, rest = F.col("size"), F.col("rest")
+        return (
+            self._profiles.rows.select("doc_id", "size", "signature", "sketch", F.inline("prefix"))
+            .where(rest / size >= self.threshold)
+            .withColumn("leads", jaccard(rest, size, size) >= self.threshold)
+        )
+
+    def raised_to(self, threshold: float) -> "PassageIndex":
+        """The index for a higher threshold, at no further cost."""
+        if threshold < self.threshold:
+            raise ValueError(f"The index lacks what a threshold under {self.threshold} needs.")
+        raised = copy.copy(self)
+        raised.threshold = threshold
+        return raised
 
     def similar_pairs(self) -> DataFrame:
         """Every ``doc_a`` < ``doc_b`` that reaches the threshold, with its ``jaccard``."""
@@ -72,16 +95,24 @@ class PassageIndex:
     ) -> DataFrame:
         """Pairs of entries that meet on `keys` early enough for their documents to be similar."""
         in_order = F.expr("size_a < size_b OR size_a = size_b AND doc_a < doc_b")
-        return meet(smaller, larger, keys).where(in_order & (best_possible() >= self.threshold))
+        return meet(smaller, larger, keys).where(in_order & self.may_be_similar())
+
+    def may_be_similar(self) -> Column:
+        """For two entries that `meet`: whether a similar pair could first meet in them."""
+        return (best_possible() >= self.threshold) & sketches_allow(self.threshold)
 
     def verify(self, pairs: DataFrame) -> DataFrame:
         """The distinct pairs (``doc_a``, ``doc_b``) whose ``jaccard`` reaches the threshold."""
         pairs = pairs.select("doc_a", "doc_b").distinct()
+        if not self._profiles.fits_broadcast:
+            # The joins below then read the pairs again, to look for hot keys.
+            pairs = stash(pairs)
         # Pairs are tiny but costly, so Spark must not merge their partitions by size.
         joined = pairs.repartition(shuffle_partitions(pairs.sparkSession), "doc_b", "doc_a")
+        profiles = self._profiles.drop("prefix", "signature", "sketch")
         for side in "ab":
-            profiles = self._profiles.drop("prefix", "signature").renamed(**side_names(side))
-            joined = lookup(joined, profiles, [f"doc_{side}"], key_source=pairs)
+            named = profiles.renamed(**side_names(side))
+            joined = lookup(joined, named, [f"doc_{side}"], key_source=pairs)
         overlap = n_in_both("singles") + _BUNDLE * n_in_both("bundles")
         return reaching(joined, jaccard(overlap, F.col("size_a"), F.col("size_b")), self.threshold)
 
@@ -96,6 +127,31 @@ def best_possible() -> Column:
     return jaccard(F.least("rest_a", "rest_b"), F.col("size_a"), F.col("size_b"))
 
 
+def sketches_allow(similarity: Column | float) -> Column:
+    """False only if the documents of two entries are certainly less similar than this.
+
+    Each shared shingle flips at most one bit of a sketch, so two documents differ in at least as
+    many such shingles as their sketches do in bits.
+    """
+    a, b = F.col("sketch_a"), F.col("sketch_b")
+    n_differing = sum(F.bit_count(a.bits[i].bitwiseXOR(b.bits[i])) for i in range(_SKETCH_WORDS))
+    needed = (F.col("size_a") + F.col("size_b")) * similarity / (1 + similarity)
+    return a.n_shared + b.n_shared - n_differing >= 2 * needed - 1e-6
+
+
+def _sketch() -> Column:
+    """Aggregate: each passage flips as many neighbouring bits of one word as it has shingles."""
+    passage, weight = F.col("passage"), F.col("weight")
+    ones = F.call_function("shiftrightunsigned", F.lit(-1).cast("long"), -weight)
+    turn = F.shiftright(passage, 16).bitwiseAND(63).cast("int")
+    turned = F.call_function("shiftleft", ones, turn).bitwiseOR(
+        F.call_function("shiftrightunsigned", ones, -turn)
+    )
+    word = F.pmod(F.shiftright(passage, 24), _SKETCH_WORDS)
+    bits = (F.bit_xor(F.when(word == i, turned).otherwise(0)) for i in range(_SKETCH_WORDS))
+    return F.struct(F.sum(weight).alias("n_shared"), F.array(*bits).alias("bits"))
+
+
 def _counters(count: Column) -> Column:
     """Aggregate: `count` distinct numbers for each passage, the same in every document."""
     copies = F.array_repeat("passage", count.cast("int"))

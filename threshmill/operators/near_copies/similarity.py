@@ -1,5 +1,6 @@
 """What makes two texts near copies."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,14 @@ class Similarity:
     rows_per_band: int = 4
     max_bucket: int = 48
 
+    @classmethod
+    def of_at_least(cls, threshold: float) -> "Similarity":
+        """Another threshold, with as many bands as keep the share of missed pairs the same."""
+        if not 0 < threshold < 1:
+            raise ValueError("The threshold must lie between 0 and 1.")
+        usual, wanted = (math.log1p(-(s**cls.rows_per_band)) for s in (cls.threshold, threshold))
+        return cls(threshold=threshold, bands=math.ceil(cls.bands * usual / wanted))
+
 
 def jaccard(overlap: Column, size_a: Column, size_b: Column) -> Column:
     """The similarity of two sets from their sizes and the size of their intersection."""
@@ -56,7 +65,7 @@ def each_band(sets: DataFrame) -> DataFrame:
 
 def side_names(side: str) -> dict[str, str]:
     """What a document's columns are called at end ``a`` or ``b`` of a pair."""
-    own = ("shingles", "singles", "bundles", "size", "rest", "group")
+    own = ("shingles", "singles", "bundles", "size", "rest", "sketch", "group")
     return {"doc_id": f"doc_{side}", **{name: f"{name}_{side}" for name in own}}
 
 

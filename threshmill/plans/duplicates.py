@@ -1,8 +1,12 @@
 """Find and remove exact copies, near copies and copied stretches."""
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threshmill.functions.text import word_count
 from threshmill.operators import changes, exact_copies, spans
 from threshmill.operators.joins import attach
 from threshmill.operators.near_copies import clusters
@@ -11,8 +15,9 @@ from threshmill.operators.near_copies.minhash import BandSearch
 from threshmill.operators.near_copies.passage_index import PassageIndex
 from threshmill.operators.near_copies.similarity import Similarity, shingle_sets
 from threshmill.scratch import checkpoint
-from threshmill.sources.catalog import read_spread, read_table
+from threshmill.sources.catalog import read_spread, read_table, table_version
 from threshmill.sources.outputs import Outputs
+from threshmill.sources.replay import digest_of
 
 _SIMILARITY_BANDS = (90, 80, 70)
 
@@ -34,14 +39,15 @@ def repeated_spans(spark: SparkSession, data_dir: str, min_words: int = 50) -> D
 
 
 def near_duplicate_pairs(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, threshold: float = 0.7
 ) -> DataFrame:
     """Find pairs of different texts that are near copies, with their exact similarity.
 
     No group of candidates is cut short. Those too large for the approximate search are searched
     exactly, and listed in ``crowded_buckets``.
     """
-    search = BandSearch(read_spread(spark, data_dir, "corpus_docs"))
+    docs = read_spread(spark, data_dir, "corpus_docs")
+    search = BandSearch(docs, Similarity.of_at_least(threshold))
     Outputs(spark, out_dir).table("crowded_buckets").overwrite(search.crowded_buckets())
     return search.similar_pairs()
 
@@ -65,16 +71,44 @@ def near_duplicate_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def cluster_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_duplicates(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
     """Group the documents that any chain of exact or near copies connects, missing no link."""
-    return clusters.cluster_documents(read_spread(spark, data_dir, "corpus_docs")).drop("content")
+    docs = read_spread(spark, data_dir, "corpus_docs")
+    return clusters.cluster_documents(docs, Similarity(threshold=threshold)).drop("content")
 
 
-def deduplicate_corpus(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def duplicate_threshold_report(
+    spark: SparkSession, data_dir: str, thresholds_pct: Sequence[int] = (50, 60, 70, 80, 90)
+) -> DataFrame:
+    """Show what each similarity threshold would keep, and how large its clusters would grow."""
+    percents = sorted(set(thresholds_pct))
+    if not percents or not 0 < percents[0] <= percents[-1] <= 100:
+        raise ValueError("Give at least one threshold, each from 1 to 100 percent.")
+    docs = read_spread(spark, data_dir, "corpus_docs").where(F.col("text").isNotNull())
+    words = checkpoint(docs.select("doc_id", word_count(F.col("text")).alias("n_words")))
+
+    def summary(percent: int, grouped: DataFrame) -> DataFrame:
+        kept = grouped.groupBy(F.col("cluster_id").alias("doc_id")).count().join(words, "doc_id")
+        return kept.agg(
+            F.lit(percent).alias("threshold_pct"),
+            F.zeroifnull(F.sum("count")).alias("n_docs"),
+            F.count("*").alias("n_kept"),
+            F.zeroifnull(F.sum("n_words")).alias("words_kept"),
+            F.zeroifnull(F.max("count")).alias("largest_cluster"),
+        )
+
+    groupings = clusters.clusters_by_threshold(docs, [percent / 100 for percent in percents])
+    return reduce(DataFrame.union, map(summary, percents, groupings))
+
+
+def deduplicate_corpus(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, threshold: float = 0.7
+) -> DataFrame:
     """Write one document per group of copies to ``kept``, and each one's survivor to ``map``."""
     out = Outputs(spark, out_dir)
     docs = read_spread(spark, data_dir, "corpus_docs").where(F.col("text").isNotNull())
-    groups = checkpoint(clusters.cluster_documents(docs, exact=False))
+    similarity = Similarity.of_at_least(threshold)
+    groups = checkpoint(clusters.cluster_documents(docs, similarity, exact=False))
     copies = exact_copies.later_copies(groups.where("cluster_size > 1"))
     outcome = (
         F.when(F.col("duplicate_of").isNotNull(), "exact_copy")
@@ -99,11 +133,14 @@ def match_new_documents(
 ) -> DataFrame:
     """Name the stored document that each incoming document copies most closely.
 
-    The corpus's ``index`` is built on the first run, and reused after that unless `rebuild` is set.
+    The ``index`` is reused while the corpus's files are unchanged, and for deliveries that come
+    with an empty corpus, unless `rebuild` is set.
     """
     index = MatchIndex(spark, Outputs(spark, out_dir).path("index"))
-    if rebuild or not index.table.exists():
-        index.build(read_table(spark, data_dir, "corpus_docs"))
+    corpus = read_table(spark, data_dir, "corpus_docs")
+    version = table_version(spark, data_dir, "corpus_docs")
+    if rebuild or not index.table.exists() or not (index.table.has(version) or corpus.isEmpty()):
+        index.build(corpus, version)
     incoming = changes.upserts(read_spread(spark, data_dir, "doc_changes"))
     distinct = incoming.select("change_id", "doc_id", "text").distinct()
     return index.best_matches(distinct, "change_id")
@@ -115,17 +152,19 @@ def update_duplicate_clusters(
     """Bring stored clusters up to date with the change feed, as a full rebuild would.
 
     The first run stores the clusters of the unchanged corpus as ``initial_clusters``. Each run
-    merges the feed into ``documents`` and repairs only the ``clusters`` that this touches.
+    merges the feed into ``documents`` and repairs only the ``clusters`` that this touches. Another
+    corpus is refused, since only the feed may change it.
     """
     out = Outputs(spark, out_dir)
     corpus = read_spread(spark, data_dir, "corpus_docs")
+    out.pin("corpus", digest_of(read_table(spark, data_dir, "corpus_docs")))
     initial, updated = out.table("initial_clusters"), out.table("clusters")
     if not initial.exists():
         initial.overwrite(clusters.cluster_documents(corpus))
     store = changes.document_store(spark, out.path("documents"))
     store.initialize(changes.corpus_versions(corpus))
     feed = changes.change_versions(read_table(spark, data_dir, "doc_changes"))
-    store.upsert(feed)
+    store.upsert(feed, ("doc_changes", digest_of(feed)))
     touched = changes.newest_versions(store.versions_of(feed))
 
     current = (updated if updated.exists() else initial).read()

@@ -10,23 +10,23 @@ def _shingles(texts: str, key: str) -> str:
         FROM (SELECT DISTINCT {key} AS id, gram FROM ({ngrams(texts, key, 5)}))"""
 
 
-def _similar(left: str, right: str) -> str:
+def _similar(left: str, right: str, threshold: float = 0.7) -> str:
     return f"""
         SELECT a.id AS doc_a, b.id AS doc_b, count(*) / (a.size + b.size - count(*)) AS jaccard
         FROM ({left}) a JOIN ({right}) b USING (gram)
         GROUP BY a.id, b.id, a.size, b.size
-        HAVING jaccard >= 0.7"""
+        HAVING jaccard >= {threshold}"""
 
 
-def _similar_pairs(docs: str) -> str:
+def _similar_pairs(docs: str, threshold: float = 0.7) -> str:
     texts = f"(SELECT min(doc_id) AS doc_id, text FROM {docs} GROUP BY text)"
     shingles = _shingles(texts, "doc_id")
-    return f"SELECT * FROM ({_similar(shingles, shingles)}) WHERE doc_a < doc_b"
+    return f"SELECT * FROM ({_similar(shingles, shingles, threshold)}) WHERE doc_a < doc_b"
 
 
-def _clusters(docs: str) -> str:
+def _clusters(docs: str, threshold: float = 0.7) -> str:
     return f"""
-        WITH RECURSIVE pairs AS MATERIALIZED ({_similar_pairs(docs)}),
+        WITH RECURSIVE pairs AS MATERIALIZED ({_similar_pairs(docs, threshold)}),
         links AS (SELECT doc_a, doc_b FROM pairs UNION SELECT doc_b, doc_a FROM pairs),
         reach AS (
             SELECT doc_a AS first_copy, doc_a AS other FROM links
@@ -72,6 +72,17 @@ ALL_SIMILAR_PAIRS = _similar_pairs("corpus_docs")
 
 DUPLICATE_CLUSTERS = _clusters("corpus_docs")
 
+KEPT_BY_THRESHOLD = " UNION ALL ".join(
+    rf"""
+    SELECT {percent} AS threshold_pct, count(*) AS n_docs, count(DISTINCT cluster_id) AS n_kept,
+           coalesce(sum(len(regexp_extract_all(text, '[^\t-\r ]+'))) FILTER (doc_id = cluster_id),
+                    0)::BIGINT AS words_kept,
+           coalesce(max(cluster_size), 0) AS largest_cluster
+    FROM corpus_docs JOIN ({_clusters("corpus_docs", percent / 100)}) USING (doc_id)
+    WHERE text IS NOT NULL"""
+    for percent in (50, 60, 70, 80, 90)
+)
+
 IDEAL_SURVIVORS = f"""
     SELECT doc_id, cluster_id AS kept_id, cluster_size AS n_members,
            CASE WHEN doc_id > min(doc_id) OVER (PARTITION BY text) THEN 'exact_copy'
