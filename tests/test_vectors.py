@@ -15,6 +15,8 @@ from tests.support import (
     written,
 )
 from threshmill.operators import vector_search
+from threshmill.operators.components import NotConverged
+from threshmill.operators.topics import find_topics
 from threshmill.operators.vector_graph import neighbor_graph, semantic_copies
 from threshmill.plans import vectors, vectors_sql
 from threshmill.sources.catalog import read_table
@@ -83,7 +85,48 @@ def test_index_search(spark, data, tmp_path):
     answers = rows_of(vectors.nearest_neighbors_approx(spark, data, str(tmp_path)))
     assert hit_rate(answers, units(data, "probe_vectors"), units(data), 10) >= 0.9
     assert_same_rows(vectors.nearest_neighbors_approx(spark, data, str(tmp_path)), answers)
-    assert len(list(tmp_path.glob("index/write=*"))) == 1
+    assert len(list(tmp_path.glob("**/index/write=*"))) == 1
+
+
+def test_the_index_scores_under_half_of_all_pairs(spark, large, tmp_path, monkeypatch):
+    scan, visits = vector_search._scan, []
+
+    def recording(docs, probes, k, ranks, earlier):
+        visits.append((ranks >= 0).sum(axis=0))
+        return scan(docs, probes, k, ranks, earlier)
+
+    monkeypatch.setattr(vector_search, "_scan", recording)
+    probes, docs = units(large, "probe_vectors"), units(large)
+    answers = vectors.nearest_neighbors_approx(spark, large, str(tmp_path))
+    assert hit_rate(answers, probes, docs, 10) >= 0.9
+    cells = rows_of(written(spark, tmp_path / "index").where("kind = 'member'").select("cell"))
+    assert sum(visits)[np.array(cells)].sum() < len(probes) * len(docs) / 2
+
+
+def test_the_index_follows_changed_vectors(spark, tmp_path):
+    vector = np.ones(64).tolist()
+    for doc_id in (1, 2):
+        data = write_tables(tmp_path, doc_vectors=[(doc_id, vector)], probe_vectors=[(0, vector)])
+        assert vectors.nearest_neighbors_approx(spark, data, f"{tmp_path}/out").first()[2] == doc_id
+
+
+@pytest.mark.parametrize("built_on", ["2025-03-16", "2000-01-01"])
+def test_an_updated_index_holds_what_remains_and_ignores_replays(spark, sample, tmp_path, built_on):
+    deleted = """
+        SELECT doc_id FROM doc_changes WHERE op IN ('upsert', 'delete') GROUP BY doc_id
+        HAVING last(op ORDER BY changed_at, change_id) = 'delete'"""
+    gone = {doc_id for (doc_id,) in sql_rows(sample, deleted)}
+    docs = {doc_id: vector for doc_id, vector in units(sample).items() if doc_id not in gone}
+    answers = rows_of(vectors.update_vector_index(spark, sample, str(tmp_path), built_on=built_on))
+    assert hit_rate(answers, units(sample, "probe_vectors"), docs, 10) >= 0.9
+    files = set(tmp_path.rglob("*"))
+    assert_same_rows(vectors.update_vector_index(spark, sample, str(tmp_path), n_loads=1), answers)
+    assert set(tmp_path.rglob("*")) == files
+
+
+def test_topics_that_have_not_settled_are_reported(spark, shapeless):
+    with pytest.raises(NotConverged):
+        find_topics(read_table(spark, shapeless, "doc_vectors"), max_passes=1)
 
 
 def test_exact_search_in_several_blocks_of_probes(spark, sample, monkeypatch):

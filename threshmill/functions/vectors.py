@@ -40,6 +40,11 @@ def row_dots(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (a * b).sum(axis=1)
 
 
+def distances_to(centres: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The squared distance of each unit row to each centre."""
+    return 1 + row_dots(centres, centres) - 2 * rows @ centres.T
+
+
 def cosine_matrix(queries: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """All cosines between two sets of unit rows. Equal targets tie exactly."""
     as_bytes = np.ascontiguousarray(targets + 0.0).view(f"V{targets[0].nbytes}").ravel()

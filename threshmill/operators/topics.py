@@ -2,15 +2,20 @@
 
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threshmill.functions.vectors import unit_vector
+from threshmill.functions.vectors import distances_to, row_dots, unit_rows, unit_vector
+from threshmill.operators.components import NotConverged
 from threshmill.operators.joins import lookup
-from threshmill.scratch import Measured, measure
+from threshmill.scratch import Measured, checkpoint, measure
+
+_DISTANCES_AT_ONCE = 1 << 22
 
 
 class Topics(NamedTuple):
@@ -40,11 +45,36 @@ def cluster_centres(points: DataFrame) -> DataFrame:
     return points.groupBy("cluster").agg(F.count("*").alias("n_docs"), mean.alias("centre"))
 
 
-def find_topics(vectors: DataFrame, k: int = 16, max_passes: int = 40) -> Topics:
-    """Cluster usable vectors. ``distance`` is the squared distance to the mean of the cluster."""
+def nearest_centre(embedding: Column, centres: np.ndarray) -> Column:
+    """The row number ``centre_no`` of the nearest of a few `centres`, and its ``distance``."""
+
+    def find(embeddings: pa.Array) -> pa.Array:
+        rows = unit_rows(embeddings)
+        parts = np.array_split(rows, 1 + len(rows) * len(centres) // _DISTANCES_AT_ONCE)
+        nearest = np.concatenate([distances_to(centres, part).argmin(axis=1) for part in parts])
+        offsets = rows - centres[nearest]
+        columns = [nearest, row_dots(offsets, offsets)]
+        return pa.StructArray.from_arrays(columns, ["centre_no", "distance"])
+
+    return F.arrow_udf(find, "centre_no bigint, distance double")(embedding)
+
+
+def find_topics(
+    vectors: DataFrame, k: int = 16, max_passes: int = 100, min_settled: float = 0.95
+) -> Topics:
+    """Cluster usable vectors. ``distance`` is the squared distance to the mean of the cluster.
+
+    Raises `NotConverged` unless the share `min_settled` of them has no nearer mean than its own.
+    """
     points = with_clusters(measure(vectors.select("doc_id", "embedding")), k, maxIter=max_passes)
     centres = measure(cluster_centres(points))
     offsets = F.zip_with("unit", "centre", lambda x, centre: x - centre)
     distance = F.aggregate(offsets, F.lit(0.0), lambda total, offset: total + offset * offset)
-    members = lookup(points.drop("features"), centres, ["cluster"])
-    return Topics(members.select("doc_id", "cluster", distance.alias("distance")), centres.rows)
+    members = lookup(points.drop("features"), centres, ["cluster"]).withColumn("distance", distance)
+    means = np.array(centres.rows.toArrow()["centre"].to_pylist())
+    is_settled = F.col("distance") <= nearest_centre(F.col("embedding"), means).distance + 1e-9
+    members = checkpoint(members.select("doc_id", "cluster", "distance", is_settled.alias("stays")))
+    n_settled, n_all = members.agg(F.count_if("stays"), F.count("*")).first()
+    if n_settled < min_settled * n_all:
+        raise NotConverged(f"Only {n_settled} of {n_all} had settled after {max_passes} passes.")
+    return Topics(members.drop("stays"), centres.rows)

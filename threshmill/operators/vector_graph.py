@@ -6,7 +6,7 @@ dense clump gets many and is split evenly. Vectors are compared only inside the
 size is bounded.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 
 import numpy as np
@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threshmill.functions.batches import in_slices
 from threshmill.functions.hashing import uniform
 from threshmill.functions.vectors import cosine_matrix, row_dots, take_best, unit_rows
 from threshmill.operators.components import NotConverged
@@ -74,9 +75,10 @@ def neighbor_graph(
         raise NotConverged(f"Recall was still below {min_recall}; raise the overlap.")
 
     if graph.n_rows < stored.n_rows * min(k, stored.n_rows - 1):
-        # An outlier's cells can hold fewer than k others.
+        # An outlier's cells can hold fewer than k others. It takes the best of a random cell.
         short = vectors.join(edges.where(F.col("position") == k), "doc_id", "left_anti")
-        edges = _merged(edges, _exact_neighbors(vectors, short, k), k)
+        pool = vectors.orderBy(F.xxhash64("doc_id")).limit(max(max_cell, k + 1)).toArrow()
+        edges = _merged(edges, _nearest_in(pool.sort_by("doc_id"), short, k), k)
     return edges.select("doc_id", "position", F.col("other_id").alias("neighbor_id"), "cosine")
 
 
@@ -174,6 +176,21 @@ def _exact_neighbors(vectors: DataFrame, chosen: DataFrame, k: int) -> DataFrame
     return rank_by_cosine(others, "doc_id", "other_id", k)
 
 
+def _nearest_in(pool: pa.Table, vectors: DataFrame, k: int) -> DataFrame:
+    """Each vector's `k` most similar others in a small `pool`, which travels with the tasks."""
+    ids, others = pool["doc_id"].to_numpy(), unit_rows(pool["embedding"])
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches, 1 << 19):
+            own, rows = batch["doc_id"].to_numpy(), unit_rows(batch["embedding"])
+            scores = np.where(own[:, None] == ids, -np.inf, cosine_matrix(rows, others))
+            row, other = take_best(scores, k)
+            columns = [own[row], ids[other], row_dots(rows[row], others[other])]
+            yield pa.record_batch(columns, names=["doc_id", "other_id", "cosine"])
+
+    return vectors.mapInArrow(search, _PAIRS)
+
+
 def _merged(edges: DataFrame, more: DataFrame, k: int) -> DataFrame:
     both = edges.drop("position").union(more.drop("position"))
     return rank_by_cosine(both.repartition("doc_id").distinct(), "doc_id", "other_id", k)

@@ -13,15 +13,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from threshmill.functions.vectors import cosine_matrix, is_usable, row_dots, take_best, unit_rows
-from threshmill.operators.topics import cluster_centres, with_clusters
-from threshmill.scratch import checkpoint, measure
-from threshmill.sources.table import Table
+from threshmill.functions.vectors import (
+    cosine_matrix,
+    distances_to,
+    is_usable,
+    row_dots,
+    take_best,
+    unit_rows,
+)
+from threshmill.operators.joins import attach
+from threshmill.operators.topics import cluster_centres, nearest_centre, with_clusters
+from threshmill.scratch import Measured, checkpoint, measure
+from threshmill.sources.table import Load, Table
 
 DIMENSIONS = 64
 
 _PROBES_PER_BLOCK = 1024
-_MAX_CELLS = 4096
+_ANSWER = ["probe_id", "position", "doc_id", "cosine"]
 
 
 def usable_vectors(vectors: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
@@ -39,70 +47,100 @@ def rank_by_cosine(pairs: DataFrame, owner: str, other: str, k: int) -> DataFram
 def exact_search(docs: DataFrame, probes: DataFrame, k: int = 10) -> DataFrame:
     """The `k` documents with the highest ``cosine`` to each probe."""
     found = [_scan(docs, block, k) for block in _probe_blocks(probes)]
-    return reduce(DataFrame.union, found).select("probe_id", "position", "doc_id", "cosine")
+    return reduce(DataFrame.union, found).select(_ANSWER)
 
 
 class VectorIndex:
-    """An inverted file: vectors sorted into k-means cells, so that a search reads only a few."""
+    """An inverted file: vectors sorted into k-means cells, so that a search reads only a few.
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path, partition_by=["kind"])
-
-    def build(self, docs: DataFrame) -> None:
-        """Index `docs` in about as many cells as each cell has vectors, up to a few thousand."""
-        stored = measure(docs.select("doc_id", "embedding"))
-        n_cells = min(_MAX_CELLS, math.isqrt(stored.n_rows))
-        points = with_clusters(stored, k=n_cells, initMode="random", maxIter=5)
-        cells = checkpoint(points.select(F.col("cluster").alias("cell"), "doc_id", "embedding"))
-        members = cells.repartitionByRange("cell", "doc_id").withColumn("kind", F.lit("member"))
-        centres = cluster_centres(points).select(
-            F.col("cluster").alias("cell"),
-            F.col("centre").cast("array<float>").alias("embedding"),
-            F.lit("centre").alias("kind"),
-        )
-        rows = members.unionByName(centres, allowMissingColumns=True)
-        self.table.overwrite(rows.sortWithinPartitions("kind", "cell"))
+    There are about as many cells as each has vectors, up to `max_cells`, which bounds the centres
+    that are held in memory. The cells decide only how much a search reads, so `n_passes` of k-means
+    need not settle them.
+    """
 
-    def search(
-        self, probes: DataFrame, k: int = 10, n_cells: int = 16, tolerance: float = 0.02
-    ) -> DataFrame:
+    def __init__(self, spark: SparkSession, path: str, max_cells: int = 16_384, n_passes: int = 5):
+        self.table = Table(spark, path, partition_by=["kind"])
+        self._max_cells, self._n_passes = max_cells, n_passes
+
+    def build(self, docs: DataFrame, version: Load | None = None) -> None:
+        """Index `docs`, replacing any earlier index. The table remembers their `version`."""
+        self.table.overwrite(self._in_cells(measure(docs.select("doc_id", "embedding"))), version)
+
+    def add(self, docs: DataFrame) -> None:
+        """Put documents into the existing cells, except those indexed or removed before."""
+        new = self._unknown(docs.select("doc_id", "embedding"), ["member", "removed"])
+        if new.n_rows:
+            self.table.append(self._in_cells(new, self._centres()))
+
+    def remove(self, ids: DataFrame) -> None:
+        """Strike out each ``doc_id`` for good, so that a replayed load cannot bring it back."""
+        gone = self._unknown(ids.select("doc_id").distinct(), ["removed"])
+        if gone.n_rows:
+            marks = gone.rows.withColumn("kind", F.lit("removed"))
+            no_rows = self.table.read(kind=[])
+            self.table.append(no_rows.unionByName(marks, allowMissingColumns=True))
+
+    def search(self, probes: DataFrame, k: int = 10, n_cells: int = 8) -> DataFrame:
         """About the `k` closest documents of each probe, from its `n_cells` nearest cells or more.
 
-        The number of cells doubles until every probe has `k` answers and the farther half of the
-        cells gives at most `tolerance` of them. So data with little structure costs more reading
-        instead of losing recall.
+        A probe doubles its cells until it has `k` answers, none of them from the farther half. So
+        a probe with no close neighbours costs more reading instead of losing recall.
         """
-        centres = self.table.read(kind=["centre"]).toArrow().sort_by("cell")
-        found = [
-            self._search_block(block, centres, k, n_cells, tolerance)
-            for block in _probe_blocks(probes)
-        ]
-        return reduce(DataFrame.union, found).select("probe_id", "position", "doc_id", "cosine")
-
-    def _search_block(
-        self, block: pa.Table, centres: pa.Table, k: int, n_cells: int, tolerance: float
-    ) -> DataFrame:
-        docs = self.table.read(kind=["member"]).drop("kind")
-        while len(block) and n_cells < len(centres):
-            ranks = _rank_cells(block, centres, n_cells)
-            wanted = np.flatnonzero((ranks >= 0).any(axis=0)).tolist()
-            found = checkpoint(_scan(docs.where(F.col("cell").isin(wanted)), block, k, ranks))
-            is_far = F.col("cell_rank") >= n_cells // 2
-            n_found, n_far = found.agg(F.count("*"), F.count_if(is_far)).first()
-            if n_found == k * len(block) and n_far <= tolerance * n_found:
-                return found
-            n_cells *= 2
-        return _scan(docs, block, k)
-
-
-def _rank_cells(probes: pa.Table, centres: pa.Table, n_cells: int) -> np.ndarray:
-    """Per probe and cell number: the cell's place among the `n_cells` nearest, or else -1."""
-    means = np.stack(centres["embedding"].to_numpy())
-    distances = row_dots(means, means) - 2 * unit_rows(probes["embedding"]) @ means.T
-    nearest = centres["cell"].to_numpy()[distances.argsort(axis=1, kind="stable")[:, :n_cells]]
-    ranks = np.full((len(probes), _MAX_CELLS), -1, np.int16)
-    np.put_along_axis(ranks, nearest, np.arange(n_cells), axis=1)
-    return ranks
+        centres, removed = self._centres(), self.table.read(kind=["removed"]).select("doc_id")
+        docs = attach(self.table.read(kind=["member"]), removed, ["doc_id"], "left_anti")
+        found = [_widen(docs, block, centres, k, n_cells) for block in _probe_blocks(probes)]
+        return reduce(DataFrame.union, found).select(_ANSWER)
+
+    def _centres(self) -> np.ndarray:
+        """Row i is the centre of cell i."""
+        stored = self.table.read(kind=["centre"]).toArrow().sort_by("cell")
+        if stored["cell"].to_pylist() != list(range(len(stored))):
+            raise ValueError(f"The cells of {self.table.path} have gaps; build it again.")
+        return np.array(stored["embedding"].to_pylist())
+
+    def _unknown(self, rows: DataFrame, kinds: list[str]) -> Measured:
+        stored = self.table.read(kind=kinds).select("doc_id")
+        known = attach(stored, rows.select("doc_id"), ["doc_id"], "left_semi")
+        return measure(attach(rows, known, ["doc_id"], "left_anti"))
+
+    def _in_cells(self, docs: Measured, centres: np.ndarray | tuple = ()) -> DataFrame:
+        """Index rows for `docs`, and for new centres if there are none yet."""
+        rows = docs.rows.select(F.lit(0).alias("cell"), "*", F.lit("member").alias("kind"))
+        if docs.n_rows == 0:
+            return rows
+        listed = rows.limit(0)
+        if not len(centres):
+            n_cells = min(self._max_cells, math.isqrt(docs.n_rows))
+            points = with_clusters(docs, n_cells, initMode="random", maxIter=self._n_passes)
+            means = cluster_centres(points).toArrow().sort_by("cluster")["centre"]
+            means = means.cast(pa.list_(pa.float32()))
+            centres = np.array(means.to_pylist())
+            numbered = pa.table({"cell": np.arange(len(means), dtype=np.int32), "embedding": means})
+            listed = rows.sparkSession.createDataFrame(numbered).withColumn("kind", F.lit("centre"))
+        cell = nearest_centre(F.col("embedding"), centres).centre_no.cast("int")
+        members = checkpoint(rows.withColumn("cell", cell)).repartitionByRange("cell", "doc_id")
+        both = members.unionByName(listed, allowMissingColumns=True)
+        return both.sortWithinPartitions("kind", "cell")
+
+
+def _widen(
+    docs: DataFrame, probes: pa.Table, centres: np.ndarray, k: int, n_cells: int
+) -> DataFrame:
+    """Search ring after ring of cells, each only for the probes that the last ring still served."""
+    if not len(probes) or not len(centres):
+        return _scan(docs.limit(0), probes, k)
+    found, n_read = None, 0
+    while len(probes) and n_read < len(centres):
+        nearest = distances_to(centres, unit_rows(probes["embedding"])).argsort(kind="stable")
+        ranks = nearest.argsort().astype(np.int32)
+        ranks[(ranks < n_read) | (ranks >= n_cells)] = -1
+        wanted = np.flatnonzero((ranks >= 0).any(axis=0)).tolist()
+        found = _scan(docs.where(F.col("cell").isin(wanted)), probes, k, ranks, found)
+        near = found.where(F.col("cell_rank") < n_cells // 2).groupBy("probe_id").count()
+        answered = near.where(F.col("count") == k).toArrow()["probe_id"].to_numpy()
+        probes = probes.filter(~np.isin(probes["probe_id"].to_numpy(), answered))
+        n_read, n_cells = n_cells, 2 * n_cells
+    return found
 
 
 def _probe_blocks(probes: DataFrame) -> Iterator[pa.Table]:
@@ -113,32 +151,50 @@ def _probe_blocks(probes: DataFrame) -> Iterator[pa.Table]:
         yield stored.rows.where(F.pmod(F.xxhash64("probe_id"), F.lit(n_blocks)) == block).toArrow()
 
 
-def _scan(docs: DataFrame, probes: pa.Table, k: int, ranks: np.ndarray | None = None) -> DataFrame:
-    """The best `k` of `docs` per probe. `ranks` orders each probe's cells, with -1 to skip one."""
+def _scan(
+    docs: DataFrame,
+    probes: pa.Table,
+    k: int,
+    ranks: np.ndarray | None = None,
+    earlier: DataFrame | None = None,
+) -> DataFrame:
+    """The best `k` per probe, of `docs` and of the `earlier` answers.
+
+    With `ranks`, which order each probe's cells, a cell is not scored for a probe that has -1.
+    """
     shared = docs.sparkSession.sparkContext.broadcast((probes, ranks))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, cell_ranks = shared.value
-        if not len(block):
-            return
-        queries, probe_ids = unit_rows(block["embedding"]), block["probe_id"].to_numpy()
         for batch in batches:
-            batch = batch.sort_by("doc_id")
-            targets = unit_rows(batch["embedding"])
-            scores = cosine_matrix(queries, targets)
-            rank = np.zeros(scores.shape, np.int16)
-            if cell_ranks is not None:
-                rank = cell_ranks[:, batch["cell"].to_numpy()]
-                scores[rank < 0] = -np.inf
-            probe, doc = take_best(scores, k)
-            yield pa.record_batch(
-                {
-                    "probe_id": probe_ids[probe],
-                    "doc_id": batch["doc_id"].take(doc),
-                    "cosine": row_dots(queries[probe], targets[doc]),
-                    "cell_rank": rank[probe, doc],
-                }
-            )
-
-    pairs = docs.mapInArrow(score, "probe_id bigint, doc_id bigint, cosine double, cell_rank short")
-    return rank_by_cosine(pairs, "probe_id", "doc_id", k)
+            if cell_ranks is None:
+                yield from _best_pairs(batch.sort_by("doc_id"), block, np.zeros(len(block), int), k)
+                continue
+            batch = batch.sort_by([("cell", "ascending"), ("doc_id", "ascending")])
+            cells = np.unique(batch["cell"], return_index=True, return_counts=True)
+            for cell, first, count in zip(*cells):
+                yield from _best_pairs(batch.slice(first, count), block, cell_ranks[:, cell], k)
+
+    pairs = docs.mapInArrow(score, "probe_id bigint, doc_id bigint, cosine double, cell_rank int")
+    if earlier is not None:
+        pairs = pairs.union(earlier.drop("position"))
+    found = checkpoint(rank_by_cosine(pairs, "probe_id", "doc_id", k))
+    shared.unpersist()
+    return found
+
+
+def _best_pairs(
+    docs: pa.RecordBatch, probes: pa.Table, ranks: np.ndarray, k: int
+) -> Iterator[pa.RecordBatch]:
+    probes, ranks = probes.filter(ranks >= 0), ranks[ranks >= 0]
+    if len(probes):
+        queries, targets = unit_rows(probes["embedding"]), unit_rows(docs["embedding"])
+        probe, doc = take_best(cosine_matrix(queries, targets), k)
+        yield pa.record_batch(
+            {
+                "probe_id": probes["probe_id"].to_numpy()[probe],
+                "doc_id": docs["doc_id"].take(doc),
+                "cosine": row_dots(queries[probe], targets[doc]),
+                "cell_rank": ranks[probe].astype(np.int32),
+            }
+        )

@@ -1,12 +1,16 @@
 """Search, group and deduplicate documents by their embeddings. Unusable vectors are left out."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from threshmill.operators import changes
+from threshmill.operators.joins import attach
 from threshmill.operators.topics import find_topics
 from threshmill.operators.vector_graph import neighbor_graph, semantic_copies
 from threshmill.operators.vector_search import VectorIndex, exact_search, usable_vectors
-from threshmill.sources.catalog import read_spread, read_table
+from threshmill.sources.catalog import read_spread, read_table, table_version
 from threshmill.sources.outputs import Outputs
+from threshmill.sources.replay import in_loads
 
 
 def nearest_neighbors(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -23,11 +27,37 @@ def nearest_neighbors_approx(
 ) -> DataFrame:
     """Answer the search vectors approximately from a stored vector index.
 
-    The ``index`` is built on the first run, and reused after that unless `rebuild` is set.
+    The ``index`` is reused while the files of the document vectors are unchanged, and for probes
+    that come without any, unless `rebuild` is set.
     """
     index = VectorIndex(spark, Outputs(spark, out_dir).path("index"))
-    if rebuild or not index.table.exists():
-        index.build(_documents(spark, data_dir))
+    docs, version = _documents(spark, data_dir), table_version(spark, data_dir, "doc_vectors")
+    if rebuild or not index.table.exists() or not (index.table.has(version) or docs.isEmpty()):
+        index.build(docs, version)
+    return index.search(_probes(spark, data_dir), k)
+
+
+def update_vector_index(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    k: int = 10,
+    built_on: str = "2025-03-16",
+    n_loads: int = 2,
+) -> DataFrame:
+    """Add later vectors to a stored ``index``, remove deleted documents, and search what is left.
+
+    The first run builds the index from the documents added before `built_on`. No run rebuilds it.
+    """
+    index = VectorIndex(spark, Outputs(spark, out_dir).path("index"))
+    corpus, docs = read_table(spark, data_dir, "corpus_docs"), _documents(spark, data_dir)
+    if not index.table.exists():
+        early = corpus.where(F.col("added_at") < F.lit(built_on).cast("timestamp_ntz"))
+        index.build(attach(docs, early.select("doc_id"), ["doc_id"], "left_semi"))
+    for _, load in in_loads(docs, "doc_id", n_loads):
+        index.add(load)
+    feed = changes.change_versions(read_table(spark, data_dir, "doc_changes"))
+    index.remove(changes.newest_versions(feed).where("deleted"))
     return index.search(_probes(spark, data_dir), k)
 
 
