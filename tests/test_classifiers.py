@@ -1,10 +1,13 @@
 """Classifiers are tested on held-out documents."""
 
 from bisect import bisect_left, bisect_right
+from datetime import datetime
 
 import pytest
 
-from tests.support import assert_same_rows, rows_of, sql_rows, write_tables, written
+from tests.support import as_docs, assert_same_rows, rows_of, sql_rows, write_tables, written
+from threshmill.operators import classifier
+from threshmill.operators.components import NotConverged
 from threshmill.plans import backfills, scoring
 
 
@@ -59,6 +62,13 @@ def test_without_votes_every_text_is_a_toss_up(spark, tmp_path):
     assert_same_rows(written(spark, tmp_path / "out/held_out"), [(0, 0, None)])
 
 
+def test_a_fit_that_has_not_converged_is_reported(spark):
+    docs = as_docs(spark, [f"{'good' if i % 2 else 'bad'} {'word ' * i}" for i in range(40)])
+    examples = classifier.with_features(docs.selectExpr("int(doc_id % 2) AS label", "text"))
+    with pytest.raises(NotConverged):
+        classifier.fit(examples, max_passes=2)
+
+
 def test_cutoffs(spark, large):
     report = sorted(rows_of(scoring.classifier_threshold_report(spark, large)))
     cutoffs, n_good, n_bad, good_kept, bad_kept, accuracy = map(list, zip(*report))
@@ -82,3 +92,27 @@ def test_the_stream_scores_like_the_batch_job(spark, awkward, tmp_path):
     assert known and known == pytest.approx({key: batch[incoming[key]] for key in known}, abs=1e-6)
     assert_same_rows(backfills.stream_score_documents(spark, awkward, str(tmp_path)), streamed)
     assert len(list(tmp_path.glob("model/model-*"))) == 1
+
+
+def test_saved_models_annotate_like_the_batch_jobs_without_their_training_tables(
+    spark, sample, tmp_path
+):
+    models = f"{tmp_path}/models"
+    first = rows_of(scoring.annotate_with_saved_models(spark, sample, models_dir=models))
+    upserts = "SELECT DISTINCT change_id, doc_id FROM doc_changes WHERE op = 'upsert'"
+    assert_same_rows([row[:2] for row in first], sql_rows(sample, f"{upserts} AND doc_id NOTNULL"))
+
+    docs = sql_rows(sample, "SELECT doc_id, text FROM corpus_docs")
+    feed = [(doc_id, 7, "upsert", datetime(2025, 1, 1), text, "xx") for doc_id, text in docs]
+    only_changes = write_tables(tmp_path, doc_changes=feed + feed[:5])
+    found = scoring.annotate_with_saved_models(spark, only_changes, models_dir=models)
+    found = found.drop("doc_id").withColumnRenamed("change_id", "doc_id")
+    languages = scoring.identify_language(spark, sample)
+    assert_same_rows(found.select(languages.columns[:3]), languages.drop("agrees"))
+    as_declared = languages.where("agrees").select("doc_id")
+    expected = scoring.score_perplexity(spark, sample).join(as_declared, "doc_id")
+    columns = ["doc_id", "perplexity"]
+    assert_same_rows(found.join(as_declared, "doc_id").select(columns), expected.select(columns))
+    toxic = scoring.classify_toxicity(spark, sample).select("doc_id", "probability")
+    expected = pytest.approx(dict(rows_of(toxic)), abs=1e-4)
+    assert dict(rows_of(found.select("doc_id", "p_toxic"))) == expected

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from threshmill.functions.hashing import uniform
 from threshmill.functions.text import letter_runs
+from threshmill.operators.components import NotConverged
 from threshmill.operators.joins import attach
 from threshmill.operators.quality import with_text_stats
 from threshmill.scratch import checkpoint
@@ -59,15 +60,25 @@ def with_features(docs: DataFrame, n_features: int = N_FEATURES) -> DataFrame:
     return hashing.setNumFeatures(n_features).transform(terms).drop("_terms")
 
 
-def fit(examples: DataFrame, n_features: int = N_FEATURES) -> LogisticRegressionModel:
+def fit(
+    examples: DataFrame,
+    n_features: int = N_FEATURES,
+    tolerance: float = 1e-4,
+    max_passes: int = 500,
+) -> LogisticRegressionModel:
     """Fit a model to ``features`` and 0 or 1 ``label`` values.
 
     One empty text of each class acts as a prior, so a class without examples is merely unlikely.
+    Raises `NotConverged` if the loss still moves by more than `tolerance` after `max_passes`.
     """
     labels = examples.sparkSession.range(2, numPartitions=1).toDF("label")
     prior = with_features(labels.withColumn("text", F.lit("")), n_features)
-    learner = LogisticRegression(regParam=0.003, standardization=False, maxIter=15)
+    learner = LogisticRegression(
+        regParam=0.003, standardization=False, tol=tolerance, maxIter=max_passes
+    )
     model = learner.fit(examples.select("label", "features").union(prior))
+    if model.summary.totalIterations >= max_passes:
+        raise NotConverged(f"The classifier was still improving after {max_passes} passes.")
     # The training summary holds the session, which cannot always be serialized into a task.
     model._java_obj.setSummary(examples.sparkSession._jvm.scala.Option.empty())
     return model

@@ -1,28 +1,24 @@
-"""How unusual a text is under an add-one word bigram model of its language."""
+"""How unusual a text is under an add-one word bigram model of its language.
+
+The surprise of b after a is ln V + ln(1 + C(a) / V) - ln(1 + C(a, b)). So a model is one table that
+gives a ``weight`` to each ``term``, a word or a pair, and scoring a text is a sum of look-ups.
+"""
 
-from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threshmill.functions.common import bind
 from threshmill.functions.text import words
 from threshmill.operators.joins import attach, lookup
 from threshmill.operators.ordered import aggregate_before
-from threshmill.scratch import Measured, checkpoint, measure
+from threshmill.scratch import Measured, checkpoint, measure, stash
 
 # Equal texts can differ in the last bits of their score, because sums have no fixed order.
 _TIE_TOLERANCE = 1.000000001
-
-
-@dataclass(frozen=True)
-class BigramModel:
-    """Three count tables per language. They stay distributed, however large they grow."""
-
-    pairs: Measured
-    contexts: Measured
-    vocabularies: Measured
+# Bounds the frequent head of a large model, which is broadcast as 16 bytes for each term.
+_HEAD_TERMS = 1 << 20
 
 
 def well_rated(docs: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -36,31 +32,48 @@ def well_rated(docs: DataFrame, ratings: DataFrame) -> DataFrame:
     return attach(docs, approved.select("doc_id"), ["doc_id"], "left_semi")
 
 
-def train_bigram_model(docs: DataFrame) -> BigramModel:
-    """Count word pairs for each non-null ``lang``."""
-    pairs = measure(
-        _word_pairs(docs.where(F.col("lang").isNotNull()), "lang")
+def train_bigram_model(docs: DataFrame) -> DataFrame:
+    """The model of each non-null ``lang``, as a table that can be saved.
+
+    A ``term`` was seen ``n`` times. The row of a ``lang`` itself has the size V as its ``n``.
+    """
+    hashes = _word_hashes()
+    zipped = bind(hashes, lambda items: F.arrays_zip(items, F.slice(items, 2, F.size(items))))
+    pairs = checkpoint(
+        docs.where(F.col("lang").isNotNull())
+        .select("lang", F.inline_outer(zipped).alias("word", "next"))
         .where(F.col("word").isNotNull())
         .groupBy("lang", "word", "next")
-        .agg(F.count("*").alias("n_pair"))
+        .agg(F.count("*").alias("n"))
     )
-    followed = F.when(F.col("next").isNotNull(), F.col("n_pair")).otherwise(0)
-    contexts = measure(pairs.rows.groupBy("lang", "word").agg(F.sum(followed).alias("n_context")))
+    followed = F.when(F.col("next").isNotNull(), F.col("n")).otherwise(0)
+    contexts = checkpoint(pairs.groupBy("lang", "word").agg(F.sum(followed).alias("n")))
     # One more than the known words leaves room for all unseen ones.
-    sizes = contexts.rows.groupBy("lang").agg((F.count("*") + 1).alias("n_vocabulary"))
-    return BigramModel(pairs.drop("lang"), contexts.drop("lang"), measure(sizes))
+    sizes = measure(contexts.groupBy("lang").agg((F.count("*") + 1).alias("size")))
+    word_weight = F.log1p(F.col("n") / F.col("size"))
+    return (
+        lookup(contexts, sizes, ["lang"])
+        .select(F.col("word").alias("term"), "n", word_weight.alias("weight"))
+        .union(pairs.dropna().select(F.xxhash64("word", "next"), "n", -F.log1p("n")))
+        .unionByName(sizes.rows.toDF("lang", "n"), allowMissingColumns=True)
+    )
 
 
-def score(docs: DataFrame, model: BigramModel) -> DataFrame:
+def score(docs: DataFrame, model: DataFrame) -> DataFrame:
     """Each document's ``n_bigrams`` and ``perplexity``; null without bigrams or a model."""
-    sized = lookup(docs.select("doc_id", "lang", "text"), model.vocabularies, ["lang"], "left")
-    pairs = _word_pairs(sized, "doc_id", "lang", "n_vocabulary")
-    counted = lookup(pairs, model.contexts, ["word"], "left")
-    counted = lookup(counted, model.pairs, ["word", "next"], "left", key_source=pairs)
-    odds = (F.zeroifnull("n_context") + F.col("n_vocabulary")) / (F.zeroifnull("n_pair") + 1)
-    surprise = F.when(F.col("next").isNotNull(), F.log(odds))
-    return counted.groupBy("doc_id", "lang").agg(
-        F.count("next").alias("n_bigrams"), F.exp(F.avg(surprise)).alias("perplexity")
+
+    def terms(hashes: Column) -> Column:
+        n_bigrams = F.greatest(F.size(hashes) - 1, F.lit(0))
+        firsts, seconds = F.slice(hashes, 1, n_bigrams), F.slice(hashes, 2, n_bigrams)
+        return F.concat(firsts, F.zip_with(firsts, seconds, lambda a, b: F.xxhash64(a, b)))
+
+    rows = docs.select("doc_id", "lang", F.explode_outer(bind(_word_hashes(), terms)).alias("term"))
+    sums = _sum_weights(rows, measure(model.where(F.col("lang").isNull()).drop("lang")))
+    sizes = model.where(F.col("lang").isNotNull()).select("lang", F.col("n").alias("size"))
+    n_bigrams = F.shiftright("n_terms", 1)
+    perplexity = F.col("size") * F.exp(F.try_divide(F.zeroifnull("weight"), n_bigrams))
+    return lookup(checkpoint(sums), sizes, ["lang"], "left").select(
+        "doc_id", "lang", n_bigrams.alias("n_bigrams"), perplexity.alias("perplexity")
     )
 
 
@@ -81,12 +94,31 @@ def keep_usual(scores: DataFrame, share: Fraction = Fraction(9, 10)) -> DataFram
     return lookup(scores, cutoffs, ["lang"], "left").withColumn("keep", keep)
 
 
-def _word_pairs(docs: DataFrame, *columns: str) -> DataFrame:
-    """Each ``word`` and the ``next``, null after the last. No words give one row of nulls.
+def _sum_weights(rows: DataFrame, weights: Measured) -> DataFrame:
+    """Per document, the number of its terms and the sum of their weights.
 
-    A word is a 64-bit hash of itself and its language, which is much cheaper to join on.
+    Frequent terms are summed where the text lies. Only the others travel to a large model.
     """
-    hashes = F.transform(words(F.lower("text")), lambda word: F.xxhash64("lang", word))
-    pairs = bind(hashes, lambda items: F.arrays_zip(items, F.slice(items, 2, F.size(items))))
-    listed = docs.select(*columns, pairs.alias("pairs"))
-    return listed.select(*columns, F.inline_outer("pairs").alias("word", "next"))
+    head = weights.rows
+    if not weights.fits_broadcast:
+        share = 1 - _HEAD_TERMS / max(weights.n_rows, 1)
+        rare = head.agg(F.percentile_approx("n", share)).first()[0] if share > 0 else 0
+        head = checkpoint(head.where(F.col("n") > rare).limit(_HEAD_TERMS))
+    by_document = rows.join(F.broadcast(head.drop("n")), "term", "left").groupBy("doc_id", "lang")
+    totals = [F.count("term").alias("n_terms"), F.sum("weight").alias("weight")]
+    if weights.fits_broadcast or weights.n_rows <= _HEAD_TERMS:
+        return by_document.agg(*totals)
+
+    missed = F.collect_list(F.when(F.col("weight").isNull(), F.col("term")))
+    partial = stash(by_document.agg(*totals, missed.alias("missed")))
+    misses = partial.select("doc_id", "lang", F.explode("missed").alias("term"))
+    return (
+        partial.unionByName(lookup(misses, weights.drop("n"), ["term"]), allowMissingColumns=True)
+        .groupBy("doc_id", "lang")
+        .agg(F.sum("n_terms").alias("n_terms"), F.sum("weight").alias("weight"))
+    )
+
+
+def _word_hashes() -> Column:
+    """Each word as a 64-bit hash of itself and its language, which is much cheaper to join on."""
+    return F.transform(words(F.lower("text")), lambda word: F.xxhash64("lang", word))

@@ -1,13 +1,20 @@
 """Score documents with models learned from the corpus: language, perplexity and classifiers."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threshmill.operators import classifier, language, perplexity
+from threshmill.functions.hashing import fingerprint
+from threshmill.operators import changes, classifier, language, perplexity
+from threshmill.operators.joins import lookup
+from threshmill.scratch import stash
 from threshmill.sources.catalog import read_spread, read_table
 from threshmill.sources.models import ModelStore
 from threshmill.sources.outputs import Outputs
 
+_PROBABILITIES = {"quality": "p_good", "toxic": "p_toxic"}
+
 
 def build_language_profiles(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
@@ -61,6 +68,55 @@ def classifier_threshold_report(spark: SparkSession, data_dir: str) -> DataFrame
     return classifier.cutoff_report(classifier.cross_validate(labelled))
 
 
+def annotate_with_saved_models(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, models_dir: str | None = None
+) -> DataFrame:
+    """Write the language, perplexity, quality and toxicity of new documents to ``annotations``.
+
+    The models lie in `models_dir`, by default ``models`` in the output folder. The corpus and its
+    ratings are read only to make one that has not been saved there yet.
+    """
+    out = Outputs(spark, out_dir)
+    models = Outputs(spark, models_dir or out.path("models"))
+    _save_missing_models(models, data_dir)
+    incoming = changes.upserts(read_spread(spark, data_dir, "doc_changes"))
+    incoming = incoming.fillna({"text": ""}).withColumn("content", fingerprint(F.col("text")))
+
+    # Each text is annotated once, under the id of its first change.
+    texts = incoming.groupBy("content").agg(
+        F.min("change_id").alias("doc_id"), F.first("text").alias("text")
+    )
+    texts = stash(language.identify(texts, models.table("profiles").read()))
+    as_predicted = texts.withColumnRenamed("predicted_lang", "lang")
+    annotations = perplexity.score(as_predicted, models.table("bigrams").read())
+    for target, column in _PROBABILITIES.items():
+        model = ModelStore(spark, models.path(target)).load()
+        scores = classifier.score_texts(model, texts.select("doc_id", "text"))
+        annotations = annotations.join(scores.toDF("doc_id", column), "doc_id")
+    annotations = annotations.join(texts, "doc_id").select(
+        "content", "predicted_lang", "coverage", "perplexity", *_PROBABILITIES.values()
+    )
+    rows = incoming.select("change_id", "doc_id", "content").distinct()
+    annotated = lookup(rows, annotations, ["content"]).drop("content")
+    return out.table("annotations").overwrite(annotated)
+
+
+def _save_missing_models(models: Outputs, data_dir: str) -> None:
+    spark = models.spark
+    corpus = partial(read_spread, spark, data_dir, "corpus_docs")
+    ratings = partial(read_table, spark, data_dir, "doc_ratings")
+    if not models.table("profiles").exists():
+        build_language_profiles(spark, data_dir, models.root)
+    if not models.table("bigrams").exists():
+        training = perplexity.well_rated(corpus(), ratings())
+        models.table("bigrams").overwrite(perplexity.train_bigram_model(training))
+    for target in _PROBABILITIES:
+        store = ModelStore(spark, models.path(target))
+        if not store.exists():
+            labels = classifier.majority_labels(ratings(), target)
+            store.save(classifier.fit_on_training_subset(classifier.with_subsets(corpus(), labels)))
+
+
 def _classify(spark: SparkSession, data_dir: str, target: str, out: Outputs) -> DataFrame:
     docs = read_spread(spark, data_dir, "corpus_docs").select("doc_id", "text")
     labels = classifier.majority_labels(read_table(spark, data_dir, "doc_ratings"), target)
