@@ -13,6 +13,8 @@ from threshmill.plans import (
     duplicates_sql,
     intake,
     intake_sql,
+    releases,
+    releases_sql,
     reports,
     reports_sql,
     scoring,
@@ -49,6 +51,7 @@ RESTATEMENTS = {
     duplicates.source_overlap: duplicates_sql.SOURCE_OVERLAP,
     duplicates.repeated_spans: duplicates_sql.REPEATED_SPANS,
     duplicates.cluster_duplicates: duplicates_sql.DUPLICATE_CLUSTERS,
+    duplicates.duplicate_threshold_report: duplicates_sql.KEPT_BY_THRESHOLD,
     duplicates.update_duplicate_clusters: duplicates_sql.UPDATED_CLUSTERS,
     sensitive.redact_pii: sensitive_sql.WITHOUT_PERSONAL_DATA,
     sensitive.redact_secrets: sensitive_sql.WITHOUT_SECRETS,
@@ -57,6 +60,7 @@ RESTATEMENTS = {
     sensitive.flag_contamination: sensitive_sql.SHARED_EVALUATION_NGRAMS,
     sensitive.benchmark_exposure: sensitive_sql.BENCHMARK_EXPOSURE,
     datasets.curate_corpus: datasets_sql.CURATED_CORPUS,
+    releases.publish_corpus_release: releases_sql.RELEASE_CHANGES,
     chat.validate_conversations: chat_sql.CONVERSATION_FLAGS,
     chat.render_conversations: chat_sql.RENDERED_CONVERSATIONS,
     vectors.nearest_neighbors: vectors_sql.NEAREST_DOCUMENTS,

@@ -15,6 +15,7 @@ from threshmill.plans import (
     datasets,
     duplicates,
     intake,
+    releases,
     reports,
     scoring,
     sensitive,
@@ -34,6 +35,7 @@ _JOB_MODULES = (
     sensitive,
     datasets,
     crawl_dataset,
+    releases,
     chat,
     vectors,
     reports,

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from threshmill.functions.hashing import fingerprint
 from threshmill.functions.markup import page_content
 from threshmill.functions.urls import canonical_url, clean_host, parent_domains, url_host
+from threshmill.operators.exact_copies import mark_duplicates
 from threshmill.operators.joins import attach, lookup
-from threshmill.scratch import checkpoint
+from threshmill.operators.quality import apply_rules
+from threshmill.scratch import checkpoint, stash
 
 
 def is_good_fetch() -> Column:
@@ -30,7 +32,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
 def with_blocked(rows: DataFrame, blocklist: DataFrame) -> DataFrame:
     """Add ``blocked``: whether the blocklist names the row's ``host`` or a domain above it."""
     entries = blocklist.select(clean_host(F.col("host")).alias("domain")).dropna().distinct()
-    domains = rows.select("host", F.explode(parent_domains(F.col("host"))).alias("domain"))
+    hosts = rows.select("host").distinct()
+    domains = hosts.select("host", F.explode(parent_domains(F.col("host"))).alias("domain"))
     blocked = lookup(domains, entries, ["domain"], "left_semi").select("host").distinct()
     marked = lookup(rows, blocked.withColumn("blocked", F.lit(True)), ["host"], "left")
     return marked.fillna({"blocked": False})
@@ -73,6 +76,20 @@ def read_wanted_pages(pages: DataFrame, blocklist: DataFrame) -> DataFrame:
     return extract_text(triaged.withColumn("html", wanted)).drop("title")
 
 
+def screen_pages(fetches: DataFrame, blocklist: DataFrame) -> DataFrame:
+    """Settle the pages of `read_wanted_pages` as ``low_quality``, ``duplicate`` or ``kept``."""
+    pages = read_wanted_pages(fetches, blocklist)
+    low_quality = F.col("outcome").isNull() & ~F.col("keep")
+    screened = apply_rules(pages).select(
+        "page_id",
+        "canonical_url",
+        "text",
+        F.when(low_quality, "low_quality").otherwise(F.col("outcome")).alias("outcome"),
+        F.when(low_quality, F.col("failed_rules")).alias("failed_rules"),
+    )
+    return mark_duplicates(stash(screened), "page_id")
+
+
 def host_report(pages: DataFrame, blocklist: DataFrame) -> DataFrame:
     """Per host: fetches, distinct addresses, good fetches, distinct bodies, and its standing."""
     body = F.when(is_good_fetch(), fingerprint(F.col("html")))

@@ -13,6 +13,7 @@ from threshmill.functions.common import floor_divide
 from threshmill.functions.tokens import Vocabulary, token_ids
 from threshmill.operators.joins import attach
 from threshmill.operators.ordered import aggregate_before
+from threshmill.scratch import stash
 
 SEQUENCE_LENGTH = 2048
 
@@ -38,6 +39,17 @@ def place_documents(
     return placed.fillna({"token_offset": 0})
 
 
+def pack_by_id(
+    docs: DataFrame, vocabulary: Vocabulary, n_shards: int, length: int = SEQUENCE_LENGTH
+) -> tuple[DataFrame, DataFrame]:
+    """The sequences and places of the non-empty texts, sharded by the remainder of ``doc_id``."""
+    shard = F.pmod("doc_id", n_shards).cast("int").alias("shard")
+    sharded = docs.where("text <> ''").select("doc_id", "text", shard)
+    tokenized = stash(tokenize(sharded, vocabulary, add_end=True))
+    places = place_documents(tokenized, ["shard"])
+    return pack(tokenized, places, ["shard"], length=length), places
+
+
 def pack(
     tokenized: DataFrame,
     places: DataFrame,

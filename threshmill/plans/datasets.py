@@ -41,6 +41,8 @@ def curate_corpus(spark: SparkSession, data_dir: str, out_dir: str | None = None
     docs = read_spread(spark, data_dir, "corpus_docs").withColumn("text", normalize(F.col("text")))
     columns = ["doc_id", "lang", "source", "text", "keep", "failed_rules"]
     cleaned = stash(apply_rules(dedup_lines_within(docs)).select(columns))
+    # A rejected text is needed no further, and is not searched for evaluation items.
+    cleaned = cleaned.withColumn("text", F.when(F.col("keep"), F.col("text")))
     screened = with_contaminated(cleaned, read_table(spark, data_dir, "eval_passages")).withColumn(
         "outcome", F.when(~F.col("keep"), "low_quality").when(F.col("contaminated"), "contaminated")
     )
@@ -127,11 +129,9 @@ def pack_sequences(
     spark: SparkSession, data_dir: str, n_shards: int = 32, length: int = packing.SEQUENCE_LENGTH
 ) -> DataFrame:
     """Pack all documents into fixed-length sequences with their boundaries, losing no token."""
-    docs = read_spread(spark, data_dir, "corpus_docs").where("text <> ''")
-    sharded = docs.select("doc_id", "text", F.pmod("doc_id", n_shards).cast("int").alias("shard"))
-    tokenized = stash(packing.tokenize(sharded, session_vocabulary(spark), add_end=True))
-    places = packing.place_documents(tokenized, ["shard"])
-    return packing.pack(tokenized, places, ["shard"], length=length)
+    docs = read_spread(spark, data_dir, "corpus_docs")
+    sequences, _ = packing.pack_by_id(docs, session_vocabulary(spark), n_shards, length)
+    return sequences
 
 
 def build_token_shards(

@@ -4,8 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threshmill.operators import crawl, lines
-from threshmill.operators.exact_copies import mark_duplicates
-from threshmill.operators.quality import apply_rules
 from threshmill.scratch import stash
 from threshmill.sources.catalog import read_spread, read_table
 from threshmill.sources.outputs import Outputs, write_shards
@@ -50,18 +48,9 @@ def pages_to_shards(
 ) -> DataFrame:
     """Write clean, unique page text to ``shards``, and why other pages are out to ``rejected``."""
     out = Outputs(spark, out_dir)
-    pages = crawl.read_wanted_pages(
+    settled = crawl.screen_pages(
         read_spread(spark, data_dir, "crawl_pages"), read_table(spark, data_dir, "blocked_hosts")
     )
-    low_quality = F.col("outcome").isNull() & ~F.col("keep")
-    screened = apply_rules(pages).select(
-        "page_id",
-        "canonical_url",
-        "text",
-        F.when(low_quality, "low_quality").otherwise(F.col("outcome")).alias("outcome"),
-        F.when(low_quality, F.col("failed_rules")).alias("failed_rules"),
-    )
-    settled = mark_duplicates(stash(screened), "page_id")
     kept = settled.where("outcome = 'kept'").select("page_id", "canonical_url", "text")
     shards = write_shards(kept, out.path("shards"), "page_id", n_shards)
     rejected = out.table("rejected").overwrite(settled.where("outcome <> 'kept'").drop("text"))
