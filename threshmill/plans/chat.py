@@ -29,7 +29,7 @@ def build_chat_dataset(spark: SparkSession, data_dir: str, out_dir: str | None =
     Invalid ones go to ``quarantine`` with their flags, and copies to ``duplicates``.
     """
     out = Outputs(spark, out_dir)
-    messages = standing_messages(read_table(spark, data_dir, "chat_turns"))
+    messages = checkpoint(standing_messages(read_table(spark, data_dir, "chat_turns")))
     invalid = out.table("quarantine").overwrite(validate(messages).where("NOT is_valid"))
 
     valid = lookup(messages, invalid.select("conv_id"), ["conv_id"], "left_anti")

@@ -1,10 +1,13 @@
 """Clean and measure the text of the stored corpus."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threshmill.functions.text import normalize
 from threshmill.operators import lines, quality
+from threshmill.operators.quality import DEFAULT_RULES, Rule
 from threshmill.sources.catalog import read_spread
 
 
@@ -27,15 +30,23 @@ def repetition_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.with_repetition_stats(docs).select("doc_id", *quality.REPETITION_STATS)
 
 
-def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decide whether each document passes the quality rules, and name those it fails."""
+def apply_quality_rules(
+    spark: SparkSession, data_dir: str, rules: Sequence[Rule | Mapping] = DEFAULT_RULES
+) -> DataFrame:
+    """Decide whether each document passes the quality rules, and name those it fails.
+
+    Each of the `rules` may be given as a mapping of its fields.
+    """
     docs = read_spread(spark, data_dir, "corpus_docs")
-    return quality.apply_rules(docs).select("doc_id", "keep", "failed_rules")
+    return quality.apply_rules(docs, _as_rules(rules)).select("doc_id", "keep", "failed_rules")
 
 
-def quality_rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_rule_impact(
+    spark: SparkSession, data_dir: str, rules: Sequence[Rule | Mapping] = DEFAULT_RULES
+) -> DataFrame:
     """Show what each rule costs each source, and what dropping that rule alone would bring back."""
-    return quality.rule_impact(read_spread(spark, data_dir, "corpus_docs"), by="source")
+    docs = read_spread(spark, data_dir, "corpus_docs")
+    return quality.rule_impact(docs, "source", _as_rules(rules))
 
 
 def dedup_lines_within(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,3 +64,7 @@ def remove_common_lines(spark: SparkSession, data_dir: str, max_docs: int = 5) -
 def common_lines_approx(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
     """List the stock lines found in more than a share of all documents, with estimated counts."""
     return lines.frequent_lines(read_spread(spark, data_dir, "corpus_docs"), share, share / 5)
+
+
+def _as_rules(rules: Sequence[Rule | Mapping]) -> list[Rule]:
+    return [Rule(**rule) if isinstance(rule, Mapping) else rule for rule in rules]
