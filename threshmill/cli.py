@@ -26,6 +26,8 @@ from threshmill.plans import (
 from threshmill.session import build_session
 from threshmill.sources.outputs import Outputs
 
+Jobs = dict[str, Callable[..., DataFrame]]
+
 _JOB_MODULES = (
     intake,
     web,
@@ -44,7 +46,7 @@ _JOB_MODULES = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs() -> Jobs:
     """Every job by name: the public functions of the modules in `threshmill.plans`."""
     return {
         name: member
@@ -54,16 +56,17 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the command in `argv`, by default the process's own."""
-    parser = _parser()
+def main(argv: Sequence[str] | None = None, offered: Jobs | None = None) -> None:
+    """Run the command in `argv`, by default the process's own, on the `offered` jobs or `jobs`."""
+    offered = offered or jobs()
+    parser = _parser(offered)
     args = parser.parse_args(argv)
     if args.command == "list":
-        for name, job in jobs().items():
+        for name, job in offered.items():
             print(f"{name:28} {inspect.getdoc(job).splitlines()[0].replace('``', '')}")
         return
 
-    job, options = jobs()[args.job], dict(args.set)
+    job, options = offered[args.job], dict(args.set)
     accepted = list(inspect.signature(job).parameters)[2:]
     if unknown := sorted(set(options) - set(accepted)):
         parser.error(f"{args.job} has no option {unknown[0]}; it takes {accepted or 'none'}")
@@ -76,12 +79,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     result.show(args.show, truncate=60)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(offered: Jobs) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="threshmill", description="Curate text corpora on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs")
     run = commands.add_parser("run", help="run a job")
-    run.add_argument("job", choices=jobs(), metavar="JOB")
+    run.add_argument("job", choices=offered, metavar="JOB")
     run.add_argument("--data", required=True, help="folder of the input tables")
     run.add_argument("--out", help="folder for the job's tables and its result")
     run.add_argument("--master", help="Spark master, unless spark-submit sets one")

@@ -53,7 +53,7 @@ def update_clusters(
     `touched` has the ``doc_id``, current ``text`` and ``deleted`` flag of every document that may
     have changed since. Returns None if none has. Links are searched for only among the new texts,
     the clusters that lost a text, and the documents that overlap new texts enough to link to one.
-    After a change so large that those cannot be told apart, all are clustered anew, which is cheaper.
+    After a change too large to tell those apart, all are clustered anew, which is then cheaper.
     """
     before = clusters.select("doc_id", "cluster_id", F.col("content").alias("old_content"))
     changed = checkpoint(

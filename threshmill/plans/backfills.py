@@ -1,8 +1,8 @@
 """Run the streaming jobs over stored tables, and return what they have written at the end.
 
 Each job replays its table through ``feed`` in `n_batches` micro-batches, by default as many as its
-size calls for. With the same output folder, a job carries on after a stop and takes in rows that the
-table has gained. For live input, use `threshmill.streaming` directly.
+size calls for. With the same output folder, a job carries on after a stop and takes in rows that
+the table has gained. For live input, use `threshmill.streaming` directly.
 """
 
 import math
