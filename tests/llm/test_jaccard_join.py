@@ -69,7 +69,23 @@ def test_texts_made_only_of_common_shingles(spark, n, percent):
 def test_a_pair_at_the_threshold_links_and_one_under_it_does_not(spark):
     rows = [(1, "a b c d e f g h i j"), (2, "a b c d e f g h i")]
     rows += [(3, "k l m n o p q r s"), (4, "k l m n o p q r")]
-    assert rows_of(JaccardJoin(documents(spark, rows), 1, 0.9).links()) == [(1, 2, 0.9)]
+    assert rows_of(JaccardJoin(documents(spark, rows), 1, 0.9).pairs()) == [(1, 2, 0.9)]
+
+
+def test_pairs_and_members_lose_no_link(spark):
+    texts = family(60, 4)
+    rows = list(enumerate([*texts, *texts[:9], None, None, "", ""]))
+    sets = [shingles(text, 3) for _, text in rows]
+    linked = [
+        (i, j, len(a & b) / len(a | b))
+        for (i, a), (j, b) in combinations(enumerate(sets), 2)
+        if a and 100 * len(a & b) >= 85 * len(a | b)
+    ]
+    first = [texts.index(text) if text else i for i, text in rows]
+    join = JaccardJoin(documents(spark, rows), 3, 0.85)
+    assert_same_rows(join.pairs(), [link for link in linked if {*link[:2]} <= {*first}])
+    expected = [(i, first[i], sum(i in link[:2] for link in linked)) for i, _ in rows]
+    assert_same_rows(join.members(), expected)
 
 
 def test_one_whole_row_of_each_group_survives(spark):

@@ -12,6 +12,7 @@ the smaller of their segments in each fragment must add up to enough. Neither te
 
 from collections.abc import Callable
 from fractions import Fraction
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from threshmill.functions.hashing import uniform
 from threshmill.llm.corpus import DistinctTexts
-from threshmill.llm.rows import content, ids_and_texts, lowest_ids
+from threshmill.llm.rows import content, lowest_ids
 from threshmill.llm.words import Hashes, borders_of, spaced_words
 from threshmill.operators.components import connected_components
 from threshmill.operators.joins import attach, lookup, salted_join
@@ -30,6 +31,8 @@ from threshmill.scratch import Measured, stash
 _HASH_BITS = 57
 _FIRST_ANCHORS = 4
 _ANCHOR_GROWTH = 16
+# Meeting the anchors multiplies rows, so a long list is cut into parts this small.
+_MEMBERS_PER_PART = 1000
 
 
 class JaccardJoin:
@@ -52,10 +55,8 @@ class JaccardJoin:
 
     def components(self) -> DataFrame:
         """Per row ``doc_id``, ``n_shingles`` and ``component_id``, the lowest id linked to it."""
-        texts = self._labelled_texts().join(self._sets.select("text_no", "size"), "text_no")
-        found = texts.where("size > 0").select("content", "size", "component_id")
-        rows = ids_and_texts(self._docs).select("doc_id", content())
-        return lookup(rows, found, ["content"], "left").select(
+        found = self._with_words(self._labelled_texts).select("content", "size", "component_id")
+        return self._by_row(found).select(
             "doc_id",
             F.zeroifnull("size").alias("n_shingles"),
             F.coalesce("component_id", "doc_id").alias("component_id"),
@@ -64,9 +65,8 @@ class JaccardJoin:
     def survivors(self) -> DataFrame:
         """One whole row per component, that with the lowest id, and every row without words."""
         by_id = F.struct(F.col("first_id").isNull(), "first_id", "content")
-        chosen = (
-            self._labelled_texts().groupBy("root").agg(F.min_by("text_no", by_id).alias("text_no"))
-        )
+        first = F.min_by("text_no", by_id).alias("text_no")
+        chosen = self._labelled_texts.groupBy("root").agg(first)
         has_words = F.col("text").rlike(r"[^\x20\x09-\x0D]").eqNullSafe(True)
         return self._docs.where(~has_words).unionByName(
             attach(self._texts.rows, chosen.select("text_no"), ["text_no"], "left_semi")
@@ -74,32 +74,57 @@ class JaccardJoin:
             .select("first_row.*", "text")
         )
 
-    def links(self) -> DataFrame:
-        """Enough links to span every component, between the lowest ids of different texts.
+    def pairs(self) -> DataFrame:
+        """Every link between two different texts: their lowest ids and exact ``similarity``.
 
-        The columns are ``doc_a``, ``doc_b`` and their exact ``similarity``.
+        `members` tells which rows ``doc_a`` and ``doc_b`` stand for. Unlike `components`, both
+        cost as much as there are links.
         """
-        found, _ = self._link()
+        found = self._all_links
         for side in "ab":
             ids = self._texts.rows.select("text_no", "first_id").toDF(side, f"id_{side}")
             found = lookup(found, ids, [side])
         ids = F.sort_array(F.array("id_a", "id_b"))
         return found.select(ids[0].alias("doc_a"), ids[1].alias("doc_b"), "similarity")
 
+    def members(self) -> DataFrame:
+        """Per row ``doc_id``, the ``first_id`` with its text, and its ``n_links`` to other rows."""
+        texts = self._with_words(self._texts.rows.drop("text", "first_row"))
+        ends = self._all_links.select("a", "b").union(self._all_links.select("b", "a"))
+        partners = lookup(ends.toDF("own", "text_no"), texts.drop("content"), ["text_no"])
+        counts = partners.groupBy(F.col("own").alias("text_no")).agg(F.sum("n_copies").alias("n"))
+        n_links = (F.zeroifnull("n") + F.col("n_copies") - 1).alias("n_links")
+        found = texts.join(counts, "text_no", "left").select("content", "first_id", n_links)
+        return self._by_row(found).select(
+            "doc_id",
+            F.coalesce("first_id", "doc_id").alias("first_id"),
+            F.zeroifnull("n_links").alias("n_links"),
+        )
+
+    def _with_words(self, texts: DataFrame) -> DataFrame:
+        return texts.join(self._sets.where("size > 0").select("text_no", "size"), "text_no")
+
+    def _by_row(self, found: DataFrame) -> DataFrame:
+        return lookup(self._docs.select("doc_id", content()), found, ["content"], "left")
+
+    @cached_property
     def _labelled_texts(self) -> DataFrame:
-        _, roots = self._link()
         nodes = self._texts.rows.select("text_no", "content", "first_id")
-        return lowest_ids(nodes, "text_no", roots)
+        return lowest_ids(nodes, "text_no", self._roots())
+
+    @cached_property
+    def _all_links(self) -> DataFrame:
+        members = stash(self._leading_shingles()).withColumn("is_anchor", F.lit(True))
+        return stash(self._similar(stash(self._candidates(members))))
 
-    def _link(self) -> tuple[DataFrame, Measured]:
-        """Links, and the root of each linked text.
+    def _roots(self) -> Measured:
+        """The root of each linked text.
 
         Texts that share a leading shingle form a list. In each wave a few *anchors* of every list
         meet its members from other components and then leave it. A list ends when only one
         component is left in it, so a large family is joined up without forming its pairs.
         """
-        members, links = self._leading_shingles().withColumn("root", F.col("text_no")), None
-        n_anchors = _FIRST_ANCHORS
+        members, links, n_anchors = self._leading_shingles(), None, _FIRST_ANCHORS
         while True:
             members = stash(_choose_anchors(members, n_anchors))
             found = stash(self._similar(stash(self._candidates(members))))
@@ -107,7 +132,7 @@ class JaccardJoin:
             roots = connected_components(links.select("a", "b"))
             members = members.where("stays").drop("root", "is_anchor", "stays")
             if members.isEmpty():
-                return links, roots
+                return roots
             members = attach(members, roots.renamed(node="text_no"), ["text_no"], "left")
             members = members.withColumn("root", F.coalesce("root", "text_no"))
             n_anchors *= _ANCHOR_GROWTH
@@ -131,6 +156,7 @@ class JaccardJoin:
             .select("text_no", "size", "lengths", "rest", F.posexplode(leading))
             .withColumn("rest", F.col("rest") - F.col("pos"))
             .withColumnRenamed("col", "shingle")
+            .withColumn("root", F.col("text_no"))
             .drop("pos")
         )
 
@@ -144,7 +170,7 @@ class JaccardJoin:
         at_most = F.least("rest", "anchor.rest", F.aggregate(shorter, F.lit(0), lambda n, x: n + x))
         sizes = F.col("size") + F.col("anchor.size")
         return (
-            lookup(members, anchors, ["shingle"])
+            salted_join(members, anchors, ["shingle"], rows_per_part=_MEMBERS_PER_PART)
             .where(F.col("root") != F.col("anchor.root"))
             .where(~F.col("is_anchor") | (F.col("text_no") < F.col("anchor.text_no")))
             .where(self._reaches(at_most, sizes))
