@@ -13,7 +13,7 @@ from tests.support import made_up_words, rows_of
 # Names that the operators use for their own working and result columns.
 CLASHING_NAMES = (
     "content text_no root shard size start end key features p doc row rank one first_id n_copies "
-    "n_bytes component_id window match words position quality toxic piece_no head _key _part"
+    "n_bytes component_id window match words position quality toxic piece_no head _key _part a.b"
 ).split()
 
 

@@ -37,11 +37,11 @@ class DistinctTexts:
     """
 
     def __init__(self, docs: DataFrame, shard_bytes: int = 4 << 20):
-        others = docs.drop("text").columns
+        others = F.struct("*").dropFields("text")
         by_id = F.struct(F.col("doc.doc_id").isNull(), "doc.doc_id")
         self.rows = stash_compactly(
             docs.where(F.col("text").isNotNull())
-            .select(content(), F.col("text").cast("string"), F.struct(*others).alias("doc"))
+            .select(content(), F.col("text").cast("string"), others.alias("doc"))
             .groupBy("content")
             .agg(
                 F.first("text").alias("text"),

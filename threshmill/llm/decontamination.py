@@ -37,7 +37,7 @@ def find_items(
     n: int = 5,
     threshold: float = 0.8,
     miss_rate: float = 1e-6,
-    block_bytes: int = 4 << 20,
+    block_bytes: int = 16 << 20,
 ) -> DataFrame:
     """The ``content`` of each text that holds an item, with ``item_id`` and ``containment``.
 

@@ -49,9 +49,9 @@ def judge_urls(
     depths, lengths = listed.rows.agg(F.collect_set("depth"), F.collect_set("length")).first()
 
     url = F.coalesce(F.col("url").cast("string"), F.lit(""))
-    others = pages.drop("host", "path", "rule", "verdict").columns
+    pages = pages.drop("host", "path", "rule", "verdict")
     parsed = pages.select(
-        F.struct(*others).alias("page"),
+        F.struct("*").alias("page"),
         _lower(F.regexp_extract(url, _HOST_AND_PATH, 1)).alias("host"),
         F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path"),
     ).withColumns(
