@@ -61,14 +61,19 @@ class Feed:
         rows = self._undelivered(in_order)
         shares = [i / n_ranges for i in range(1, n_ranges + 1)]
         (ends,) = rows.agg(F.percentile_approx("feed_position", shares)).first()
-        passed = F.filter(F.lit(ends or [0]), lambda end: end < F.col("feed_position"))
         staging = OwnFolder(self._spark, self._root.path, "_staging")
         try:
-            ranged = gathered(rows.withColumn("range", F.format_string("%09d", F.size(passed))))
-            ranged.write.partitionBy("range").parquet(staging.path)
-            for name in staging.find("range=*") or [None]:
-                if name:
-                    staging.move(name, self._delivered.replace("*", uuid.uuid4().hex))
+            if ends:
+                passed = F.filter(F.lit(ends), lambda end: end < F.col("feed_position"))
+                ranged = rows.withColumn("range", F.format_string("%09d", F.size(passed)))
+                gathered(ranged).write.partitionBy("range").parquet(staging.path)
+            elif not self._root.find("delivery-*"):
+                # A stream creates its tables in its first batch, even if that is empty.
+                rows.write.parquet(f"{staging.path}/range=none")
+            else:
+                yield
+            for name in staging.find("range=*"):
+                staging.move(name, f"{self._root.path}/delivery-{uuid.uuid4().hex}")
                 yield
         finally:
             staging.remove()
