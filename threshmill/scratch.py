@@ -2,6 +2,8 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,7 +44,20 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def stash(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into Parquet. Best for wide rows of which readers need few columns."""
+    return _stash_in(new_folder(rows.sparkSession, "stash"), rows)
+
+
+@contextmanager
+def stashed(rows: DataFrame) -> Iterator[DataFrame]:
+    """`stash` for the length of a block, after which the files are removed."""
     folder = new_folder(rows.sparkSession, "stash")
+    try:
+        yield _stash_in(folder, rows)
+    finally:
+        folder.remove()
+
+
+def _stash_in(folder: OwnFolder, rows: DataFrame) -> DataFrame:
     # Once the rows are in the shared folder, the shuffles that made them only fill local disks.
     with settings(rows.sparkSession, {_CLEAN_SHUFFLES: True}):
         rows.write.parquet(folder.path)
