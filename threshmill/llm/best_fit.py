@@ -23,8 +23,12 @@ from threshmill.llm.rows import ids_and_texts
 from threshmill.llm.words import borders_of, cut_bytes, ranges
 from threshmill.operators.ordered import aggregate_before
 from threshmill.scratch import stash
+from threshmill.session import settings
 
 _BYTES_PER_ID = 4
+# Tokenizing needs many times the memory of its text. Spark ends a batch just past this size.
+_TEXT_BYTES_AT_ONCE = 3 << 20
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def cut_into_pieces(
@@ -48,7 +52,7 @@ def cut_into_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = BytePairEncoder(path, read_special_tokens)
-        for batch in in_slices(batches, 4 << 20):
+        for batch in in_slices(batches, _TEXT_BYTES_AT_ONCE * 5 // 4):
             ids, borders = encoder.encode(batch["text"])
             ids, totals = np.insert(ids, borders[1:], end_token), np.diff(borders) + 1
             n_pieces = -(-totals // window)
@@ -73,7 +77,8 @@ def place_pieces(pieces: DataFrame, window: int = 2048, shard_size: int = 50_000
     carried along, except those with the two new names. No pieces give no rows.
     """
     kept = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("piece"))
-    stored = stash(kept.withColumn("piece_no", F.monotonically_increasing_id()))
+    with settings(pieces.sparkSession, {_ARROW_BATCH_BYTES: _TEXT_BYTES_AT_ONCE}):
+        stored = stash(kept.withColumn("piece_no", F.monotonically_increasing_id()))
     n_shards = max(1, math.ceil(stored.count() / shard_size))
 
     def pack(shard: pa.Table) -> pa.Table:

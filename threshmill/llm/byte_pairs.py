@@ -55,6 +55,8 @@ class BytePairEncoder:
         borders = np.flatnonzero(is_border)
         words = cut_bytes(data, borders).dictionary_encode()
         entries = self._entries(words.dictionary)[words.indices.to_numpy()]
+        # Arrow would keep the memory of its hash tables for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
         starts = self._borders[entries]
         counts = self._borders[entries + 1] - starts
         ids = self._ids[ranges(starts, counts)]

@@ -30,6 +30,7 @@ VIEWS = ("content", "metadata")
 _BYTE_SLOTS, _WORD_SLOTS, _METADATA_SLOTS = 129, 128, 128
 _CONTENT_WIDTH = _BYTE_SLOTS + _WORD_SLOTS + 4
 _PENALTY = {"content": 0.02, "metadata": 5.0}
+_SCORES = "content double, metadata double, combined double"
 
 
 @dataclass(frozen=True)
@@ -55,12 +56,23 @@ class QualityModel:
         """The probability of good quality by ``content``, by ``metadata`` and ``combined``."""
 
         def score(described: pa.Array) -> pa.Array:
-            matrices = _matrices(described)
-            margins = [self.views[view].margin(matrices[view]) for view in VIEWS]
-            margins.append(self.combination.margin(np.column_stack(margins)))
-            return pa.StructArray.from_arrays(list(map(probability, margins)), [*VIEWS, "combined"])
+            return self._predict(*described.flatten())
 
-        return F.arrow_udf(score, "content double, metadata double, combined double")(features)
+        return F.arrow_udf(score, _SCORES)(features)
+
+    def scores_of_text(self, text: Column, metadata: Column) -> Column:
+        """`scores` without stored features. Being one step, it needs one Python worker per task."""
+
+        def score(texts: pa.Array, slots: pa.Array) -> pa.Array:
+            return self._predict(_content_features(texts), slots)
+
+        return F.arrow_udf(score, _SCORES)(text, metadata)
+
+    def _predict(self, content: pa.Array, slots: pa.Array) -> pa.Array:
+        matrices = _matrices(content, slots)
+        margins = [self.views[view].margin(matrices[view]) for view in VIEWS]
+        margins.append(self.combination.margin(np.column_stack(margins)))
+        return pa.StructArray.from_arrays(list(map(probability, margins)), [*VIEWS, "combined"])
 
 
 @dataclass(frozen=True)
@@ -100,23 +112,23 @@ class CoTraining:
     def accepted(self, docs: DataFrame, labels: DataFrame) -> DataFrame:
         """The rows that `score` keeps, with all their columns. No text is shuffled for this."""
         model = self.fit(self.describe(docs), labels)
-        return docs.where(model.scores(self.features())["combined"] >= self.cutoff)
+        scores = model.scores_of_text(F.col("text").cast("string"), self.metadata())
+        return docs.where(scores["combined"] >= self.cutoff)
 
-    def features(self) -> Column:
-        """Both views of a document, for `QualityModel.scores`."""
+    def metadata(self) -> Column:
+        """The metadata view of a document: the hashed slot of each of its values."""
         text = F.col("text").cast("string")
         n_lines = F.regexp_count(text, F.lit("\n")) + 1
         amounts = [*map(F.col, self.amounts), n_lines, F.octet_length(text) / n_lines]
         values = [*map(F.col, self.categories), *(F.floor(F.log2(value)) for value in amounts)]
         slots = (F.pmod(F.hash(F.lit(i), value), _METADATA_SLOTS) for i, value in enumerate(values))
-        return F.struct(
-            F.arrow_udf(_content_features, "binary")(text).alias("content"),
-            F.array(*slots).alias("metadata"),
-        )
+        return F.array(*slots)
 
     def describe(self, docs: DataFrame) -> DataFrame:
-        """The stored ``features`` of each ``doc_id``."""
-        return stash(docs.select("doc_id", self.features().alias("features")))
+        """The stored ``features`` of each ``doc_id``, in both views."""
+        content = F.arrow_udf(_content_features, "binary")(F.col("text").cast("string"))
+        features = F.struct(content.alias("content"), self.metadata().alias("metadata"))
+        return stash(docs.select("doc_id", features.alias("features")))
 
     def fit(self, described: DataFrame, labels: DataFrame) -> QualityModel:
         """Co-train on the result of `describe`."""
@@ -163,10 +175,10 @@ class CoTraining:
 
 def _fit_views(sample: pa.Table, taught: dict[str, pa.Table]) -> QualityModel:
     labels, folds = sample["quality"].to_numpy(), sample["fold"].to_numpy()
-    matrices = _matrices(sample["features"])
+    matrices = _matrices(*sample["features"].flatten())
 
     def fit_view(view: str) -> tuple[_View, np.ndarray]:
-        own, lessons = matrices[view], _matrices(taught[view]["features"])[view]
+        own, lessons = matrices[view], _matrices(*taught[view]["features"].flatten())[view]
 
         def fit(chosen: np.ndarray | slice) -> Linear:
             answers = np.concatenate([labels[chosen], taught[view]["quality"].to_numpy()])
@@ -188,11 +200,10 @@ def _fit_agreeing(margins: np.ndarray, labels: np.ndarray) -> Linear:
     return fit_linear(margins * agrees, labels, 1.0)
 
 
-def _matrices(features: pa.Array | pa.ChunkedArray) -> dict[str, np.ndarray]:
-    content, slots = features.flatten()
-    metadata = np.zeros((len(features), _METADATA_SLOTS), np.float32)
-    if len(features):
-        np.put_along_axis(metadata, flat(slots).reshape(len(features), -1), 1, axis=1)
+def _matrices(content: pa.Array, slots: pa.Array) -> dict[str, np.ndarray]:
+    metadata = np.zeros((len(slots), _METADATA_SLOTS), np.float32)
+    if len(slots):
+        np.put_along_axis(metadata, flat(slots).reshape(len(slots), -1), 1, axis=1)
     halves = flat_bytes(content)[0].view("<f2").reshape(-1, _CONTENT_WIDTH)
     return {"content": halves.astype(np.float32), "metadata": metadata}
 
