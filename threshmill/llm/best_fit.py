@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 
 from threshmill.functions.batches import in_slices
 from threshmill.llm.byte_pairs import BytePairEncoder
+from threshmill.llm.corpus import stash_compactly
 from threshmill.llm.rows import ids_and_texts
 from threshmill.llm.words import borders_of, cut_bytes, ranges
 from threshmill.operators.ordered import aggregate_before
-from threshmill.scratch import stash
 from threshmill.session import settings
 
 _BYTES_PER_ID = 4
@@ -78,7 +78,7 @@ def place_pieces(pieces: DataFrame, window: int = 2048, shard_size: int = 50_000
     """
     kept = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("piece"))
     with settings(pieces.sparkSession, {_ARROW_BATCH_BYTES: _TEXT_BYTES_AT_ONCE}):
-        stored = stash(kept.withColumn("piece_no", F.monotonically_increasing_id()))
+        stored = stash_compactly(kept.withColumn("piece_no", F.monotonically_increasing_id()))
     n_shards = max(1, math.ceil(stored.count() / shard_size))
 
     def pack(shard: pa.Table) -> pa.Table:

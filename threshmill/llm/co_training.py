@@ -23,7 +23,7 @@ from threshmill.functions.hashing import uniform
 from threshmill.llm.corpus import flat
 from threshmill.llm.logistic import Linear, fit_linear, labelled_sample, out_of_fold, probability
 from threshmill.llm.words import cut_bytes, flat_bytes, spaced_words
-from threshmill.scratch import stash
+from threshmill.scratch import stash, stashed
 
 VIEWS = ("content", "metadata")
 
@@ -100,7 +100,7 @@ class CoTraining:
 
     def score(self, docs: DataFrame, labels: DataFrame) -> DataFrame:
         """Per row ``doc_id``, whether to ``keep`` it, and its score overall and in each view."""
-        described = self.describe(docs)
+        described = stash(self.describe(docs))
         scores = self.fit(described, labels).scores(F.col("features"))
         return described.select("doc_id", scores.alias("p")).select(
             "doc_id",
@@ -111,7 +111,8 @@ class CoTraining:
 
     def accepted(self, docs: DataFrame, labels: DataFrame) -> DataFrame:
         """The rows that `score` keeps, with all their columns. No text is shuffled for this."""
-        model = self.fit(self.describe(docs), labels)
+        with stashed(self.describe(docs)) as described:
+            model = self.fit(described, labels)
         scores = model.scores_of_text(F.col("text").cast("string"), self.metadata())
         return docs.where(scores["combined"] >= self.cutoff)
 
@@ -125,28 +126,30 @@ class CoTraining:
         return F.array(*slots)
 
     def describe(self, docs: DataFrame) -> DataFrame:
-        """The stored ``features`` of each ``doc_id``, in both views."""
+        """The ``features`` of each ``doc_id``, in both views."""
         content = F.arrow_udf(_content_features, "binary")(F.col("text").cast("string"))
         features = F.struct(content.alias("content"), self.metadata().alias("metadata"))
-        return stash(docs.select("doc_id", features.alias("features")))
+        return docs.select("doc_id", features.alias("features"))
 
     def fit(self, described: DataFrame, labels: DataFrame) -> QualityModel:
-        """Co-train on the result of `describe`."""
+        """Co-train on the stored result of `describe`."""
         sample = labelled_sample(described, labels, ["quality"], self.max_labelled)
         # Copies of a text share a fold, or its out-of-fold prediction would have seen it.
         fold = F.pmod(F.xxhash64("features.content"), F.lit(self.n_folds))
         sample = sample.withColumn("fold", fold).toArrow().sort_by("doc_id")
         known = labels.where(F.col("quality").isin(0, 1)).select("doc_id").distinct()
         keyed = described.withColumn("key", F.xxhash64("features"))
-        unlabelled = stash(keyed.join(known, "doc_id", "left_anti").select("key", "features"))
+        pool = keyed.join(known, "doc_id", "left_anti").select("key", "features")
 
         model = _fit_views(sample, dict.fromkeys(VIEWS, sample[:0]))
         share_good = (sample["quality"].to_numpy().sum() + 1) / (len(sample) + 2)
-        for exchange in range(1, self.n_exchanges + 1):
-            n_lessons = exchange * self.lessons_per_exchange
-            lessons = self._lessons(model, unlabelled, n_lessons, share_good)
-            teachers = lessons["teacher"].to_numpy()
-            model = _fit_views(sample, {view: lessons.filter(teachers != view) for view in VIEWS})
+        with stashed(pool) as unlabelled:
+            for exchange in range(1, self.n_exchanges + 1):
+                n_lessons = exchange * self.lessons_per_exchange
+                lessons = self._lessons(model, unlabelled, n_lessons, share_good)
+                teachers = lessons["teacher"].to_numpy()
+                taught = {view: lessons.filter(teachers != view) for view in VIEWS}
+                model = _fit_views(sample, taught)
         return model
 
     def _lessons(

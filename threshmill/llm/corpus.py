@@ -7,12 +7,12 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threshmill.llm.rows import content
 from threshmill.llm.words import starts_of_runs
-from threshmill.scratch import stash
+from threshmill.scratch import stash, stashed
 from threshmill.session import settings
 
 _HASHES_PER_RANGE = 1 << 20
@@ -62,12 +62,14 @@ class DistinctTexts:
         bytes_per_hash: int,
         kernel: Callable[[pa.Table, Callable[[np.ndarray], np.ndarray]], pa.Table],
         schema: str,
+        **derived: Column,
     ) -> DataFrame:
         """Count the `hashes_of` all texts exactly, then show each shard the counts of its own.
 
         `kernel` gets a shard and a function from hashes to their counts in the whole corpus. A
         shard reports each hash once, so even a hash found in every text makes no hot key, and
         hashes travel as arrays, one for each range of values. `bytes_per_hash` sizes the ranges.
+        The kernel's rows are stored, together with any `derived` columns.
         """
         shard = F.call_function("div", F.col("text_no"), F.lit(self._texts_per_shard))
         texts = self.rows.select("text_no", "text", "n_copies", shard.alias("shard"))
@@ -87,13 +89,10 @@ class DistinctTexts:
             return kernel(shard_texts, _counter(totals))
 
         counted = "shard bigint, hashes array<bigint>, counts array<int>"
-        repeated = stash(
-            texts.mapInArrow(count_by_shard, f"{counted}, hash_range bigint")
-            .groupBy("hash_range")
-            .applyInArrow(_repeated_by_shard, counted)
-        )
-        both = texts.groupBy("shard").cogroup(repeated.groupBy("shard"))
-        return both.applyInArrow(apply, schema)
+        reports = texts.mapInArrow(count_by_shard, f"{counted}, hash_range bigint")
+        with stashed(reports.groupBy("hash_range").applyInArrow(_sum_counts, counted)) as totals:
+            both = texts.groupBy("shard").cogroup(totals.groupBy("shard"))
+            return stash_compactly(both.applyInArrow(apply, schema).withColumns(derived))
 
 
 def _counts_by_range(hashes: np.ndarray, shard: int, n_ranges: int) -> pa.RecordBatch:
@@ -103,7 +102,7 @@ def _counts_by_range(hashes: np.ndarray, shard: int, n_ranges: int) -> pa.Record
     return pa.record_batch(columns, names=["shard", "hashes", "counts", "hash_range"])
 
 
-def _repeated_by_shard(reports: pa.Table) -> pa.Table:
+def _sum_counts(reports: pa.Table) -> pa.Table:
     """Sum the counts of one range of hashes, and return those above 1 to the reporting shards."""
     hashes = flat(reports["hashes"])
     _, which = np.unique(hashes, return_inverse=True)

@@ -51,7 +51,7 @@ class JaccardJoin:
         self._docs = docs
         self._threshold = Fraction(threshold).limit_denominator(1_000_000)
         self._texts = DistinctTexts(docs)
-        self._sets = stash(_cut_into_segments(self._texts, n, self._threshold))
+        self._sets = _cut_into_segments(self._texts, n, self._threshold)
 
     def components(self) -> DataFrame:
         """Per row ``doc_id``, ``n_shingles`` and ``component_id``, the lowest id linked to it."""

@@ -110,9 +110,9 @@ class Repeats:
             is_repeated = count(runs.seed) > 1
             return _run_table(shard, "text", _Runs(*(field[is_repeated] for field in runs)))
 
-        runs, levels = self._texts.map_with_counts(seeds_of, reach // 2, repeated, _RUNS), []
+        name, levels = fingerprint(F.col("bytes")), []
+        runs = self._texts.map_with_counts(seeds_of, reach // 2, repeated, _RUNS, run=name)
         while True:
-            runs = stash_compactly(runs.withColumn("run", fingerprint(F.col("bytes"))))
             sizes = runs.groupBy("seed").agg(F.count_distinct("run").alias("n_runs"))
             crowded = measure(sizes.where(F.col("n_runs") > self._runs_per_sort).select("seed"))
             # With a reach of 1 a seed is its whole run, and only equal runs share a bucket.
@@ -120,7 +120,8 @@ class Repeats:
                 return reduce(DataFrame.union, levels, runs)
             levels.append(lookup(runs, crowded, ["seed"], "left_anti"))
             reach = max(1, reach // 4)
-            runs = _cut_again(lookup(runs, crowded, ["seed"], "left_semi"), min_length, reach)
+            finer = _cut_again(lookup(runs, crowded, ["seed"], "left_semi"), min_length, reach)
+            runs = stash_compactly(finer.withColumn("run", name))
 
     def _scan(self, report: Callable[[SuffixArray, pa.Array], pa.Table], schema: str) -> DataFrame:
         """Scan the suffix array of each bucket, and carry what it reports to every equal run."""
