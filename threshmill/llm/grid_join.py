@@ -29,19 +29,21 @@ from threshmill.operators.joins import lookup
 from threshmill.operators.ordered import aggregate_before
 from threshmill.scratch import stash
 
+_NUMBERS_PER_BLOCK = 1 << 20
 _FAN_OUT = 8
-_LEAF_SIZE = 256
+_LEAF_SIZE = 512
 # Far above any rounding error, so that rounding never makes a close pair look distant.
 _SLACK = 1e-9
 
 
 def link_vectors(
-    vectors: DataFrame, threshold: float = 0.9, n_axes: int = 8, block_size: int = 8192
+    vectors: DataFrame, threshold: float = 0.9, n_axes: int = 8, block_size: int | None = None
 ) -> DataFrame:
     """Link every two rows whose ``embedding`` has a cosine of `threshold` or more.
 
     Returns per row ``vec_id``, ``n_links`` to other rows, ``component_id``, the lowest id that
-    links reach, and ``kept``, whether that is its own. Cosines are in double precision.
+    links reach, and ``kept``, whether that is its own. Cosines are in double precision. A task
+    joins two blocks, by default of about a million numbers each.
 
     An embedding that is null, empty or zero, or holds a null or a non-finite number, links with
     nothing, and embeddings of different lengths never link. Repeated rows link with each other. A
@@ -66,7 +68,9 @@ def link_vectors(
         .withColumns({"width": F.size(vector), "point": F.monotonically_increasing_id()})
     )
     epsilon = math.sqrt(2 - 2 * threshold) + _SLACK
-    sequence = stash(_in_grid_order(points, _principal_axes(points, n_axes), epsilon, block_size))
+    axes = _principal_axes(points, n_axes)
+    block_size = block_size or max(1, _NUMBERS_PER_BLOCK // len(axes))
+    sequence = stash(_in_grid_order(points, axes, epsilon, block_size))
 
     def join_blocks(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("rank")
@@ -179,7 +183,9 @@ class _Tile:
         self._threshold, self._epsilon = threshold, epsilon
         self._points, self._weights = rows["point"].to_numpy(), rows["n_copies"].to_numpy()
         self._vectors = _matrix(rows["embedding"])
-        self._units = _unit(self._vectors)
+        self._squares = np.vecdot(self._vectors, self._vectors)
+        self._coarse = _unit(self._vectors).astype(np.float32)
+        self._scratch = np.empty((_LEAF_SIZE, _LEAF_SIZE), np.float32)
         self._places = flat(rows["place"]).reshape(len(rows), -1)
         self._n_links, self._root = np.zeros(len(rows), np.int64), np.arange(len(rows))
         blocks = rows["block"].to_numpy()
@@ -201,7 +207,7 @@ class _Tile:
         if self._are_distant(self._places[a], self._places[b]):
             return
         if len(first) <= _LEAF_SIZE:
-            self._compare(a, b)
+            self._screen(a, b)
             return
         left, right = first[: len(first) // 2], first[len(first) // 2 :]
         with_itself = [(left, left), (left, right), (right, right)]
@@ -212,19 +218,24 @@ class _Tile:
         gaps = np.maximum(a.min(axis=0) - b.max(axis=0), b.min(axis=0) - a.max(axis=0))
         return np.linalg.norm(gaps.clip(0)) > self._epsilon
 
-    def _compare(self, a: slice, b: slice) -> None:
-        cosines = self._units[a] @ self._units[b].T
-        if cosines.max() < self._threshold - _SLACK:
-            return
-        # Scaling rounds every number, so a cosine at the threshold is taken from the originals.
-        i, j = np.nonzero(np.abs(cosines - self._threshold) < _SLACK)
-        x, y = self._vectors[a][i], self._vectors[b][j]
-        cosines[i, j] = np.vecdot(x, y) / np.sqrt(np.vecdot(x, x) * np.vecdot(y, y))
-        linked = cosines >= self._threshold
-        linked = np.triu(linked, 1) if a == b else linked
+    def _screen(self, a: slice, b: slice) -> None:
+        """Single precision, less its greatest possible error, rules out nearly all vectors."""
+        scratch = self._scratch[: a.stop - a.start, : b.stop - b.start]
+        cosines = np.matmul(self._coarse[a], self._coarse[b].T, out=scratch)
+        least = self._threshold - (self._coarse.shape[1] + 2) * np.finfo(np.float32).eps
+        if len(rows := np.flatnonzero(cosines.max(axis=1) >= least)):
+            columns = np.flatnonzero(cosines[rows].max(axis=0) >= least)
+            self._compare(a.start + rows, b.start + columns, a == b)
+
+    def _compare(self, a: np.ndarray, b: np.ndarray, within_one: bool) -> None:
+        dots = self._vectors[a] @ self._vectors[b].T
+        linked = dots / np.sqrt(np.outer(self._squares[a], self._squares[b])) >= self._threshold
+        if within_one:
+            linked &= a[:, None] < b
         self._n_links[a] += linked @ self._weights[b]
         self._n_links[b] += self._weights[a] @ linked
-        self._root = merge_roots(self._root, np.stack(linked.nonzero()) + [[a.start], [b.start]])
+        i, j = np.nonzero(linked & (self._root[a][:, None] != self._root[b]))
+        self._root = merge_roots(self._root, np.stack([a[i], b[j]]))
 
 
 def _matrix(embeddings: pa.Array) -> np.ndarray:
