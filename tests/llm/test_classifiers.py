@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from tests.llm.samples import documents, odd_rows, prose
+from tests.llm.samples import documents, edited, odd_rows, prose
 from tests.support import as_if_huge, assert_same_rows, rows_of
 from threshmill.llm.co_training import CoTraining
 from threshmill.llm.logistic import fit_linear, labelled_sample, out_of_fold, probability
@@ -81,6 +81,17 @@ def test_a_later_link_learns_from_an_earlier_one(spark):
     assert rude_text > 0.9 and clean_text < 0.1
 
 
+def test_a_much_copied_example_does_not_crowd_out_the_telling_words(spark):
+    # Made-up abuse, of which a third of all examples are edited copies of one text.
+    rng, rude, copied = random.Random(0), prose(0, 10).split(), prose(-1, 300)
+    rows = [(i, f"{prose(i + 1, 8)} {rude[i // 5 % 10] * (i % 5 == 0)}") for i in range(1000)]
+    rows += [(5 * i, f"{edited(rng, copied, 3)} {rude[0]}") for i in range(200, 700)]
+    examples = documents(spark, rows).selectExpr("doc_id", "text", "int(doc_id % 5 = 0) AS rude")
+    unseen = documents(spark, [(1, rude[7]), (2, copied[:400])])
+    chance = fit_chain(examples, ["rude"]).probabilities(unseen.text)["rude"]
+    assert_same_rows(unseen.select("doc_id", chance > 0.5), [(1, True), (2, False)])
+
+
 def test_the_sample_is_bounded_and_labels_vote(spark):
     votes = [(1, 1, 0), (1, 0, 0), (2, 1, 0), (2, 1, 0), (2, 0, 0), (3, 0, 0), (4, 7, 0), (9, 1, 0)]
     docs = documents(spark, [(1, "a"), (2, "b"), (2, "c"), (3, None), (4, "d")])

@@ -15,13 +15,21 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threshmill.functions.batches import in_slices
 from threshmill.llm.logistic import Linear, fit_linear, labelled_sample, out_of_fold, probability
 from threshmill.llm.rows import ids_and_texts
-from threshmill.llm.words import cut_bytes, flat_bytes, words_and_stems
+from threshmill.llm.words import (
+    cut_bytes,
+    flat_bytes,
+    plain_words,
+    ranges,
+    stem_lengths,
+    words_and_stems,
+)
+from threshmill.operators.joins import attach
 from threshmill.scratch import stash
 
 # Everyday English words that are typical of each kind of abuse.
@@ -124,8 +132,7 @@ def fit_chain(
 
     A null label leaves a row out of that link only. All links together use up to `max_words`.
     """
-    # Copies count once, or every word of a much-copied text would seem to tell its category.
-    examples = stash(examples.groupBy("text", *categories).agg(F.min("doc_id").alias("doc_id")))
+    examples = _without_near_copies(stash(examples.select("doc_id", "text", *categories)))
     vocabulary = _telling_words(examples, categories, max_words)
 
     def pack_presence(texts: pa.Array) -> pa.Array:
@@ -144,19 +151,44 @@ def fit_chain(
     features = np.unpackbits(bits, axis=1, count=len(vocabulary)).astype(np.float32)
     folds, links = sample["fold"].to_numpy(), {}
     for category, labels in zip(categories, sample["labels"].flatten()):
-        links[category], unseen = _fit_link(features, labels.to_numpy(), folds, len(vocabulary))
+        links[category], unseen = _fit_link(features, labels.to_numpy(), folds, vocabulary)
         features = _with_column(features, probability(unseen))
     return Chain(vocabulary, links)
 
 
+def _without_near_copies(examples: DataFrame) -> DataFrame:
+    """Drop texts that share one of their lowest shingles and their labels with an earlier one.
+
+    Otherwise every word of a much-copied text would seem to tell its category.
+    """
+
+    def lowest(texts: pa.Array) -> pa.Array:
+        sets = plain_words(texts).shingles(8, short_as_one=True).distinct()
+        return sets.where(ranges(0, sets.sizes) < 4).to_arrow()
+
+    def sketch(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([lowest(some) for some in in_slices([texts], 1 << 20)])
+
+    shingles = F.explode_outer(F.arrow_udf(sketch, "array<bigint>")("text"))
+    alike = Window.partitionBy("_shingle", *examples.drop("doc_id", "text").columns)
+    copies = (
+        examples.withColumn("_shingle", shingles)
+        .select("doc_id", F.min("doc_id").over(alike).alias("first_id"))
+        .where("doc_id > first_id")
+    )
+    return attach(examples, copies.select("doc_id"), ["doc_id"], "left_anti")
+
+
 def _fit_link(
-    features: np.ndarray, labels: np.ndarray, folds: np.ndarray, n_words: int
+    features: np.ndarray, labels: np.ndarray, folds: np.ndarray, vocabulary: np.ndarray
 ) -> tuple[_Link, np.ndarray]:
     """A link, and its out-of-fold log-odds. Words are chosen anew without each fold."""
+    n_words, lengths = len(vocabulary), stem_lengths(vocabulary)
 
     def fit(chosen: np.ndarray | bool) -> _Link:
         rows = chosen & (labels >= 0)
         words = _choose_words(features[:, :n_words], rows, labels == 1)
+        words = words[~_adds_nothing(features[np.ix_(rows & (labels == 1), words)], lengths[words])]
         marked = np.float32([rows & (labels == 1), rows & (labels == 0)])
         n_positive, n_negative = marked @ features[:, words]
         strengths = np.log1p(n_positive / (n_negative + 1))
@@ -186,6 +218,12 @@ def _choose_words(present: np.ndarray, rows: np.ndarray, is_positive: np.ndarray
     return np.flatnonzero(is_chosen)
 
 
+def _adds_nothing(in_positives: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Marks stems that hardly occur without one longer form. They could only hit harmless words."""
+    together = in_positives.T @ in_positives
+    return ((together >= 0.8 * together.diagonal()) & (lengths[:, None] > lengths)).any(axis=0)
+
+
 def _telling_words(examples: DataFrame, categories: Sequence[str], max_words: int) -> np.ndarray:
     """The hashes of the words with the most evidence for any category."""
 

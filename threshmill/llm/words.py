@@ -84,12 +84,17 @@ def plain_words(texts: pa.Array) -> Hashes:
 def words_and_stems(texts: pa.Array) -> Hashes:
     """The `plain_words`, and the first 4 to 8 bytes of longer ones, which their forms share."""
     words, stem_bytes = _plain(texts), np.arange(4, 9)
-    whole = words.hashes()
-    terms = np.column_stack([whole.values, words.chunks()[:, None] & _LOW_BYTES[stem_bytes]])
+    whole, stems = words.hashes(), words.chunks()[:, None] & _LOW_BYTES[stem_bytes]
+    terms = np.column_stack([whole.values | 1 << 63, stems])
     exists = words.lengths[:, None] > [0, *stem_bytes]
     return Hashes(terms.ravel(), whole.borders * terms.shape[1]).where(exists.ravel())
 
 
+def stem_lengths(terms: np.ndarray) -> np.ndarray:
+    """The bytes in each stem of `words_and_stems`. A whole word counts as the longest."""
+    return _LOW_BYTES.searchsorted(terms)
+
+
 def flat_bytes(values: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a string or binary column, and the borders between rows. Null is empty."""
     if isinstance(values, pa.ChunkedArray):
