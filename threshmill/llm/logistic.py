@@ -1,5 +1,6 @@
 """Small logistic models, fitted on a sample of labelled rows whose size is bounded."""
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Protocol
@@ -42,18 +43,22 @@ def fit_linear(
     features: np.ndarray, labels: np.ndarray, penalty: float, max_steps: int = 100
 ) -> Linear:
     """Ridge logistic regression by damped Newton steps. Raises `NotConverged` if it is not done."""
-    x = np.column_stack([features, np.ones(len(features))])
+    # With sparse features most rows are equal, and each is worked on once.
+    rows = np.column_stack([features, np.ones(len(features)), labels])
+    seen = Counter(map(np.ndarray.tobytes, rows))
+    rows = np.frombuffer(b"".join(seen)).reshape(-1, rows.shape[1])
+    x, y, counts = rows[:, :-1].copy(), rows[:, -1], np.array(list(seen.values()))
     penalties = np.append(np.full(features.shape[1], penalty), _BIAS_PENALTY)
 
     def loss(weights: np.ndarray) -> float:
         margin = x @ weights
-        return (np.logaddexp(0, margin) - labels * margin).sum() + penalties @ weights**2 / 2
+        return counts @ (np.logaddexp(0, margin) - y * margin) + penalties @ weights**2 / 2
 
     weights = np.zeros(x.shape[1])
     for _ in range(max_steps):
         predicted = probability(x @ weights)
-        gradient = (predicted - labels) @ x + penalties * weights
-        scaled = x * np.sqrt(predicted * (1 - predicted))[:, None]
+        gradient = counts * (predicted - y) @ x + penalties * weights
+        scaled = x * np.sqrt(counts * predicted * (1 - predicted))[:, None]
         step = np.linalg.solve(scaled.T @ scaled + np.diag(penalties), gradient)
         if gradient @ step < 1e-4:
             return Linear(weights[:-1], weights[-1])
