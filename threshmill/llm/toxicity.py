@@ -15,7 +15,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threshmill.functions.batches import in_slices
@@ -29,6 +29,7 @@ from threshmill.llm.words import (
     stem_lengths,
     words_and_stems,
 )
+from threshmill.operators.exact_copies import later_copies
 from threshmill.operators.joins import attach
 from threshmill.scratch import stash
 
@@ -170,12 +171,8 @@ def _without_near_copies(examples: DataFrame) -> DataFrame:
         return pa.concat_arrays([lowest(some) for some in in_slices([texts], 1 << 20)])
 
     shingles = F.explode_outer(F.arrow_udf(sketch, "array<bigint>")("text"))
-    alike = Window.partitionBy("_shingle", *examples.drop("doc_id", "text").columns)
-    copies = (
-        examples.withColumn("_shingle", shingles)
-        .select("doc_id", F.min("doc_id").over(alike).alias("first_id"))
-        .where("doc_id > first_id")
-    )
+    key = F.xxhash64("_shingle", *examples.drop("doc_id", "text").columns).alias("content")
+    copies = later_copies(stash(examples.withColumn("_shingle", shingles).select("doc_id", key)))
     return attach(examples, copies.select("doc_id"), ["doc_id"], "left_anti")
 
 
