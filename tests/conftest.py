@@ -4,11 +4,16 @@ import os
 from pathlib import Path
 
 import pytest
+from hypothesis import settings
 
 from tests import awkward_tables
 from tests.support import write_tables
 from threshmill.session import build_session
 
+# Property tests check values. A first example that loads libraries must not fail for its time.
+settings.register_profile("untimed", deadline=None)
+settings.load_profile("untimed")
+
 
 @pytest.fixture(scope="session")
 def spark():
