@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threshmill.operators.joins import lookup
-from threshmill.scratch import Measured, measure, stash
+from threshmill.scratch import Measured, measure, stashed
 from threshmill.session import rows_per_task
 
 _STARS = "node bigint, root bigint"
@@ -38,18 +38,17 @@ def connected_components(edges: DataFrame, max_passes: int = 60) -> Measured:
     )
     n_tasks = max(1, math.ceil(downhill.n_rows / rows_per_task(edges.sparkSession)))
     if n_tasks == 1:
-        return measure(downhill.rows.coalesce(1).mapInArrow(_collapse, _STARS))
-    dealt = downhill.rows.repartition(n_tasks, "node", "root")
+        return _as_stars(downhill.rows.coalesce(1))
+    stars = _as_stars(downhill.rows.repartition(n_tasks, "node", "root"))
     for _ in range(max_passes):
-        stars = measure(dealt.mapInArrow(_collapse, _STARS))
         if _is_settled(stars.rows):
             return stars
         onward = stars.rows.groupBy("node").agg(F.min("root")).toDF("root", "next")
         moved = lookup(stars.rows, onward, ["root"], "left")
         # Parquet resets Catalyst's size estimate, whose digits would double with every join.
-        moved = stash(moved.select("node", F.coalesce("next", "root").alias("root")))
-        # A task emits a node at most once, so no node has more than n_tasks edges here.
-        dealt = moved.repartition(n_tasks, "node")
+        with stashed(moved.select("node", F.coalesce("next", "root").alias("root"))) as stored:
+            # A task emits a node at most once, so no node has more than n_tasks edges here.
+            stars = _as_stars(stored.repartition(n_tasks, "node"))
     raise NotConverged(f"Components were still merging after {max_passes} passes.")
 
 
@@ -65,6 +64,10 @@ def merge_roots(root: np.ndarray, ends: np.ndarray) -> np.ndarray:
             root = root[root]
 
 
+def _as_stars(dealt: DataFrame) -> Measured:
+    return measure(dealt.mapInArrow(_collapse, _STARS))
+
+
 def _is_settled(stars: DataFrame) -> bool:
     """Whether every node has one root and no root points anywhere itself."""
     return (

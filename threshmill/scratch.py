@@ -2,7 +2,7 @@
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
@@ -14,6 +14,7 @@ from threshmill.files import OwnFolder
 from threshmill.session import broadcast_bytes, settings
 
 _CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STASH_PARENT = "threshmill.stashParent"
 _SLOT_BYTES = 8
 _VARIABLE_WIDTH = (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)
 
@@ -44,19 +45,56 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def stash(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into Parquet. Best for wide rows of which readers need few columns."""
-    return _stash_in(new_folder(rows.sparkSession, "stash"), rows)
+    return _stash_in(_stash_folder(rows.sparkSession), rows)
 
 
 @contextmanager
 def stashed(rows: DataFrame) -> Iterator[DataFrame]:
     """`stash` for the length of a block, after which the files are removed."""
-    folder = new_folder(rows.sparkSession, "stash")
+    folder = _stash_folder(rows.sparkSession)
     try:
         yield _stash_in(folder, rows)
     finally:
         folder.remove()
 
 
+def through_stages(
+    rows: DataFrame, stages: Iterable[Callable[[DataFrame], DataFrame]]
+) -> DataFrame:
+    """Apply the `stages` in turn, handing on each result as a `stash`. Only the last one stays.
+
+    Once a stage's result is written, the result before it and whatever the stage stashed for
+    itself are removed. So the shared folder needs room for the largest stage, not for their sum.
+    """
+    spark, handed_on = rows.sparkSession, None
+    for stage in stages:
+        result = _stash_folder(spark)
+        with _temporary_stashes(spark):
+            rows = _stash_in(result, stage(rows))
+        if handed_on:
+            handed_on.remove()
+        handed_on = result
+    return rows
+
+
+@contextmanager
+def _temporary_stashes(spark: SparkSession) -> Iterator[None]:
+    """Keep this thread's new stashes in a folder of their own, and remove it after the block."""
+    context, folder = spark.sparkContext, new_folder(spark, "stage")
+    outer = context.getLocalProperty(_STASH_PARENT)
+    context.setLocalProperty(_STASH_PARENT, folder.path)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_STASH_PARENT, outer)
+        folder.remove()
+
+
+def _stash_folder(spark: SparkSession) -> OwnFolder:
+    parent = spark.sparkContext.getLocalProperty(_STASH_PARENT) or shared_folder(spark)
+    return OwnFolder(spark, parent, "stash")
+
+
 def _stash_in(folder: OwnFolder, rows: DataFrame) -> DataFrame:
     # Once the rows are in the shared folder, the shuffles that made them only fill local disks.
     with settings(rows.sparkSession, {_CLEAN_SHUFFLES: True}):
