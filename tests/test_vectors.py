@@ -14,7 +14,7 @@ from tests.support import (
     write_tables,
     written,
 )
-from threshmill.operators import vector_search
+from threshmill.operators import vector_graph, vector_search
 from threshmill.operators.components import NotConverged
 from threshmill.operators.topics import find_topics
 from threshmill.operators.vector_graph import neighbor_graph, semantic_copies
@@ -181,6 +181,17 @@ def test_copies_just_above_the_threshold_are_found(spark, tmp_path, max_cell):
     assert semantic_copies(stored, max_cell=max_cell).where("NOT keep").count() >= 0.9 * 12_000
 
 
+def test_space_is_carved_again_until_enough_copies_are_found(spark, tmp_path, monkeypatch):
+    originals, sideways = np.linalg.qr(np.random.default_rng(3).normal(size=(2000, 64, 2))).Q.T
+    copies = 0.951 * originals + math.sqrt(1 - 0.951**2) * sideways
+    rows = list(enumerate(np.hstack([originals, copies]).T.tolist()))
+    stored = read_table(spark, write_tables(tmp_path, doc_vectors=rows), "doc_vectors")
+    assert semantic_copies(stored, overlap=(1,)).where("NOT keep").count() >= 0.9 * 2000
+    monkeypatch.setattr(vector_graph, "_MAX_CARVINGS", 1)
+    with pytest.raises(NotConverged):
+        semantic_copies(stored, overlap=(1,))
+
+
 def best_kmeans_cost(points, k=16, runs=10):
     rng, costs = np.random.default_rng(0), []
     for _ in range(runs):

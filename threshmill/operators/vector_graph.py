@@ -35,6 +35,8 @@ _MAX_CARVINGS = 30
 # Recall is measured on this many documents, and a neighbour this close to a true one counts.
 _AUDITED_DOCS = 200
 _COSINE_TIE = 1e-6
+# Few documents are copies, so their recall is measured on more.
+_AUDITED_FOR_COPIES = 2048
 
 _PAIRS = "doc_id bigint, other_id bigint, cosine double"
 
@@ -87,10 +89,13 @@ def semantic_copies(
     threshold: float = 0.95,
     overlap: Sequence[int] = (3, 2),
     max_cell: int = MAX_CELL,
+    min_recall: float = 0.95,
 ) -> DataFrame:
     """Each ``doc_id`` with ``keep``, or with a lower ``duplicate_of`` and their ``cosine``.
 
     No document is marked wrongly. Equal vectors are always found; a few close ones may not be.
+    About two thousand documents are also searched exactly, and space is carved anew until the
+    share `min_recall` of the copies among them has been found. Raises `NotConverged` otherwise.
     """
 
     def closest_earlier(ids: np.ndarray, rows: np.ndarray) -> pa.Table:
@@ -101,10 +106,19 @@ def semantic_copies(
     content = F.struct(*(F.xxhash64(F.lit(seed), "embedding").alias(seed) for seed in "ab"))
     equal = measure(later_copies(vectors.withColumn("content", content)))
     distinct = attach(vectors, equal, ["doc_id"], "left_anti")
-    closest = _in_cells(distinct, closest_earlier, overlap, max_cell)
-    close = closest.where(F.col("cosine") >= threshold)
+    missed = _audited_copies(distinct, threshold)
+    may_miss, found = (1 - min_recall) * len(missed), []
+    for carving in range(_MAX_CARVINGS):
+        closest = _in_cells(distinct, closest_earlier, overlap, max_cell, carving)
+        found.append(checkpoint(closest.where(F.col("cosine") >= threshold)))
+        missed -= _distinct_ids(found[-1].where(F.col("doc_id").isin(missed)))
+        if len(missed) <= may_miss:
+            break
+    else:
+        raise NotConverged(f"Recall was still below {min_recall}; raise the overlap.")
     return (
-        close.union(equal.rows.withColumn("cosine", F.lit(1.0)))
+        reduce(DataFrame.union, found)
+        .union(equal.rows.withColumn("cosine", F.lit(1.0)))
         .unionByName(vectors.select("doc_id"), allowMissingColumns=True)
         .groupBy("doc_id")
         .agg(
@@ -176,6 +190,27 @@ def _exact_neighbors(vectors: DataFrame, chosen: DataFrame, k: int) -> DataFrame
     return rank_by_cosine(others, "doc_id", "other_id", k)
 
 
+def _audited_copies(vectors: DataFrame, threshold: float) -> set[int]:
+    """Those of a bounded sample that are close to any vector with a lower id, found exactly."""
+    audited = vectors.orderBy(F.xxhash64("doc_id")).limit(_AUDITED_FOR_COPIES).toArrow()
+    if not len(audited):
+        return set()
+    ids, rows = audited["doc_id"].to_numpy(), unit_rows(audited["embedding"])
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        is_copy = np.zeros(len(ids), bool)
+        for batch in in_slices(batches, 1 << 18):
+            is_close = unit_rows(batch["embedding"]) @ rows.T >= threshold
+            is_copy |= (is_close & (batch["doc_id"].to_numpy()[:, None] < ids)).any(axis=0)
+        yield pa.record_batch([ids[is_copy]], names=["doc_id"])
+
+    return _distinct_ids(vectors.mapInArrow(search, vectors.select("doc_id").schema))
+
+
+def _distinct_ids(audited: DataFrame) -> set[int]:
+    return set(audited.agg(F.collect_set("doc_id")).first()[0])
+
+
 def _nearest_in(pool: pa.Table, vectors: DataFrame, k: int) -> DataFrame:
     """Each vector's `k` most similar others in a small `pool`, which travels with the tasks."""
     ids, others = pool["doc_id"].to_numpy(), unit_rows(pool["embedding"])
