@@ -4,6 +4,8 @@ Each stage takes a session, the documents that the stage before it kept, and the
 but the last return documents again.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from threshmill.llm.decontamination import drop_contaminated
 from threshmill.llm.jaccard_join import JaccardJoin
 from threshmill.llm.queries import END_TOKEN, read_input
 from threshmill.llm.secret_scan import masked
-from threshmill.scratch import stash
+from threshmill.scratch import through_stages
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -72,9 +74,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``, handing on each result as Parquet in the shared folder.
 
-    Every stage drops columns other than `DOCUMENT_COLUMNS`, and turns no rows into no rows.
+    Every stage drops columns other than `DOCUMENT_COLUMNS`, and turns no rows into no rows. The
+    files of a stage are removed as soon as no later one needs them.
     """
     docs = read_input(spark, sf_dir, "documents", spread=True)
-    for _, stage in STAGES:
-        docs = stash(stage(spark, docs, sf_dir))
-    return docs
+    return through_stages(docs, [partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES])
