@@ -43,15 +43,24 @@ def token(header: bytes, signature: bytes) -> str:
     return ".".join(base64.urlsafe_b64encode(part).decode().rstrip("=") for part in parts)
 
 
+def key_store(bag_type: int) -> bytes:
+    bag = der(0x30, der(6, bytes.fromhex(f"2a864886f70d010c0a01{bag_type:02x}")), der(4, NOISE))
+    contents = der(0x30, der(6, bytes.fromhex("2a864886f70d010701")), der(0xA0, der(4, bag)))
+    return der(0x30, integers(3), contents)
+
+
 P, Q, NOISE = 2**127 - 1, 2**521 - 1, bytes(range(200, 232))
 ALGORITHM = der(0x30, der(6, b"\x2b\x65\x70"))
 RSA = der(0x30, integers(0, P * Q, 65537, P + Q, P, Q, 3, 5, 7))
+PACKET_BODY = b"\x04time\x1b" + NOISE * 7
 KEYS = {
     "rsa_key": RSA,
     "dsa_key": der(0x30, integers(0, 4 * P + 1, P, 2, 3, 5)),
     "ec_key": der(0x30, integers(1), der(4, NOISE), der(0xA0, der(6, b"\x2a\x03"))),
     "pkcs8_key": der(0x30, integers(0), ALGORITHM, der(4, der(4, NOISE))),
     "encrypted_key": der(0x30, der(0x30, der(6, b"\x2a\x03"), ALGORITHM), der(4, NOISE * 2)),
+    "pkcs12_key": key_store(2),
+    "openpgp_key": b"\x95" + len(PACKET_BODY).to_bytes(2) + PACKET_BODY,
     "openssh_key": b"openssh-key-v1\0"
     + ssh(b"none", b"none", b"")
     + (1).to_bytes(4)
@@ -63,12 +72,17 @@ SIGNED = token(b'{"alg":"HS256"}', NOISE)
 def test_keys_and_tokens_are_confirmed_in_any_encoding(spark):
     pem = armored("RSA PRIVATE KEY", RSA)
     locked = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0011223344556677\n\n"
+    packets = bytes([0xC5, 192, len(PACKET_BODY) - 192]) + PACKET_BODY + b"\xcd\x06nobody"
+    block = armored("PGP PRIVATE KEY BLOCK", packets, "Version: 1\n\n")
     secrets = [
         *((kind, armored("PRIVATE KEY", key)) for kind, key in KEYS.items()),
         *((kind, encode(key)) for kind, key in KEYS.items() for encode in (b64, bytes.hex)),
         ("rsa_key", pem.replace("\n", "\\n")),
         ("rsa_key", textwrap.fill(b64(RSA), 76)),
         ("encrypted_key", armored("RSA PRIVATE KEY", NOISE * 2, locked)),
+        ("openpgp_key", block.replace("\n-----END", "\n=abcd\n-----END")),
+        ("web_key", f'{{"kty": "OKP", "crv": "Ed25519", "d": "{b64(NOISE)}"}}'),
+        ("encoded_web_key", b64(f'{{"keys": [{{"kty": "oct", "k": "{b64(NOISE)}"}}]}}')),
         ("signed_token", SIGNED),
         ("encoded_rsa_key", b64(pem)),
         ("encoded_signed_token", b64(SIGNED).encode().hex().upper()),
@@ -87,6 +101,10 @@ def test_look_alikes_are_not_confirmed(spark):
         armored("RSA PRIVATE KEY", der(0x30, integers(0, P * Q + 2, 3, 3, P, Q, 3, 5, 7))),
         armored("PUBLIC KEY", der(0x30, ALGORITHM, der(3, b"\0" + NOISE))),
         "-----BEGIN PRIVATE KEY-----\nyour key here\n-----END PRIVATE KEY-----",
+        armored("PGP PUBLIC KEY BLOCK", b"\x99" + KEYS["openpgp_key"][1:]),
+        armored("PGP PRIVATE KEY BLOCK", KEYS["openpgp_key"] + b"\xcd\x07nobody"),
+        b64(key_store(3)),
+        f'{{"kty": "OKP", "x": "{b64(NOISE)}"}} {{"kty": "EC", "d": "yours"}} {{"kty": []}}',
         token(b'{"alg":"none"}', b""),
         token(b'{"alg":"HS256"}', NOISE[:20]),
         token(b'{"alg":["HS256"]}', NOISE),

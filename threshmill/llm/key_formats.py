@@ -8,6 +8,13 @@ _INTEGER, _OCTETS, _OBJECT_ID, _SEQUENCE = 0x02, 0x04, 0x06, 0x30
 _IS_CONSTRUCTED = 0x20
 _MAX_NESTING = 12
 _OPENSSH_MAGIC = b"openssh-key-v1\0"
+# The object ids of the bags for plain and for encrypted keys in a PKCS #12 store (RFC 7292).
+_KEY_BAGS = (bytes.fromhex("2a864886f70d010c0a0101"), bytes.fromhex("2a864886f70d010c0a0102"))
+# The first bytes of an OpenPGP secret-key packet, and its public-key algorithms (RFC 9580).
+_OPENPGP_STARTS = (b"\x94", b"\x95", b"\x96", b"\xc5")
+_OPENPGP_ALGORITHMS = (1, 2, 3, 16, 17, 18, 19, 22, 25, 26, 27, 28)
+# The member that holds the private part of each type of JSON Web Key (RFC 7518, RFC 8037).
+_PRIVATE_MEMBERS = {"RSA": "d", "EC": "d", "OKP": "d", "oct": "k"}
 # The signature lengths in bytes that each signing algorithm can produce (RFC 7518, RFC 8037).
 _SIGNATURE_LENGTHS = {
     "HS256": [32],
@@ -34,7 +41,9 @@ def from_base64(text: str) -> bytes:
 def private_key_kind(data: bytes) -> str | None:
     """The kind of private key that `data` is, to its last byte. Public keys are none."""
     try:
-        return _openssh_kind(data) if data.startswith(_OPENSSH_MAGIC) else _der_kind(data)
+        if data.startswith(_OPENSSH_MAGIC):
+            return _openssh_kind(data)
+        return _openpgp_kind(data) if data.startswith(_OPENPGP_STARTS) else _der_kind(data)
     except ValueError:
         return None
 
@@ -49,6 +58,16 @@ def is_signed_token(token: str) -> bool:
         return False
 
 
+def is_private_web_key(text: str) -> bool:
+    """Whether a JSON Web Key has a private part that decodes to 128 bits or more."""
+    try:
+        key = json.loads(text)
+        private = key[_PRIVATE_MEMBERS[key["kty"]]]
+    except (ValueError, KeyError, TypeError, RecursionError):
+        return False
+    return isinstance(private, str) and len(from_base64(private)) >= 16
+
+
 def is_login(data: bytes) -> bool:
     """Whether `data` is a user name and a password, as in HTTP basic authentication."""
     return re.fullmatch(rb"[!-9;-~]+:[ -~]+", data) is not None
@@ -63,6 +82,9 @@ def _der_kind(data: bytes) -> str | None:
         # Unlike a digest, which has the same outline, an encrypted key lists parameters.
         has_parameters = [tag for tag, _ in values[0]] == [_OBJECT_ID, _SEQUENCE]
         return "encrypted_key" if has_parameters and len(values[1]) >= 32 else None
+    if fields[:1] == [(_INTEGER, b"\3")] and tags[1:2] == [_SEQUENCE]:
+        # A store that holds only certificates is no secret.
+        return "pkcs12_key" if any(bag in data for bag in _KEY_BAGS) else None
     if fields[:1] not in ([(_INTEGER, b"\0")], [(_INTEGER, b"\1")]):
         return None
     if tags[:9] == [_INTEGER] * 9:
@@ -94,6 +116,34 @@ def _der_values(data: bytes, depth: int = 0) -> list[tuple[int, bytes | list]]:
     return values
 
 
+def _openpgp_kind(data: bytes) -> str | None:
+    """A key packet starts with its version, four bytes of time and its algorithm."""
+    key = _openpgp_packets(data)[0]
+    is_key = len(key) >= 64 and key[0] in (4, 5, 6) and key[5] in _OPENPGP_ALGORITHMS
+    return "openpgp_key" if is_key else None
+
+
+def _openpgp_packets(data: bytes) -> list[bytes]:
+    """The bodies of packets with old or new headers. Raises unless their lengths add up."""
+    bodies, at = [], 0
+    while at < len(data):
+        header, first, second = data[at : at + 3]
+        if not header & 0x40:
+            start = at + 1 + (1 << header % 4)
+            length = int.from_bytes(data[at + 1 : start])
+        elif first < 192:
+            start, length = at + 2, first
+        elif first < 224:
+            start, length = at + 3, (first - 192) * 256 + second + 192
+        else:
+            start, length = at + 6, int.from_bytes(data[at + 2 : at + 6])
+        at = start + length
+        if not header & 0x80 or at > len(data):
+            raise ValueError("A packet is cut off, or does not start where the last one ends.")
+        bodies.append(data[start:at])
+    return bodies
+
+
 def _openssh_kind(data: bytes) -> str | None:
     (cipher, _, _), rest = _ssh_strings(data[len(_OPENSSH_MAGIC) :], 3)
     (public, private), _ = _ssh_strings(rest[4:], 2)

@@ -1,9 +1,9 @@
 """Find credentials in text: by their look, and by decoding and parsing what might be one.
 
 Three plain patterns find assigned values, access key ids and long hexadecimal strings. Beyond them,
-armored blocks, dotted tokens and runs of base64 or hex are decoded, and reported only if their
-structure proves them to be a secret. So a key is found without its label and under further layers
-of encoding, while public keys, certificates, checksums and images are not.
+armored blocks, dotted tokens, web keys and runs of base64 or hex are decoded, and reported only if
+their structure proves them to be a secret. So a key is found without its label and under further
+layers of encoding, while public keys, certificates, checksums and images are not.
 
 A text is scanned where it lies, with no shuffle. A linear-time search of the whole batch picks the
 texts in which a pattern occurs, and only those become Python strings.
@@ -18,7 +18,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threshmill.llm.key_formats import from_base64, is_login, is_signed_token, private_key_kind
+from threshmill.llm.key_formats import (
+    from_base64,
+    is_login,
+    is_private_web_key,
+    is_signed_token,
+    private_key_kind,
+)
 
 PATTERN_KINDS = ("assign", "access", "hex")
 
@@ -34,10 +40,14 @@ class _Span(NamedTuple):
 
 
 class _Detector(NamedTuple):
-    """`judge` takes the pattern's only group and the layers decoded so far, and names a kind."""
+    """`judge` takes the pattern's only group and the layers decoded so far, and names a kind.
+
+    A pattern that most texts could have names a rarer `cue`, without which a text is passed over.
+    """
 
     pattern: str
     judge: Callable[[str, int], str | None]
+    cue: str | None = None
 
 
 def secret_spans(text: Column) -> Column:
@@ -80,7 +90,7 @@ def masked(text: Column, mask: str = "[SECRET]") -> Column:
 def _scan(texts: pa.Array) -> list[list[_Span]]:
     spans: list[list[_Span]] = [[] for _ in range(len(texts))]
     for detector in _DETECTORS:
-        occurs = pc.match_substring_regex(texts, detector.pattern)
+        occurs = pc.match_substring_regex(texts, detector.cue or detector.pattern)
         for row in pc.indices_nonzero(occurs).to_pylist():
             spans[row].extend(_detect(detector, texts[row].as_py(), 0))
     return [list(_in_order(found)) for found in spans]
@@ -116,7 +126,9 @@ def _gaps(text: str, spans: list[_Span]) -> Iterator[str]:
 def _armored(block: str, layers: int) -> str | None:
     """Line ends may be spelled out, and lines quoted or commented, as in source code."""
     body = re.sub(r"\\+[rn]", "\n", block.split("-----")[2])
-    data = from_base64(re.sub(r"(?m)^.*:.*$|[\s\"'\\#>*,]", "", body))
+    encoded = re.sub(r"(?m)^.*:.*$|[\s\"'\\#>*,]", "", body)
+    # An OpenPGP block may end in a checksum.
+    data = from_base64(re.sub("=[A-Za-z0-9+/]{4}$", "", encoded))
     if re.search("DEK-Info: [A-Z0-9-]+,[0-9A-F]{16}", body):
         return "encrypted_key" if len(data) >= 32 and len(data) % 8 == 0 else None
     return private_key_kind(data)
@@ -126,6 +138,10 @@ def _token(token: str, layers: int) -> str | None:
     return "signed_token" if is_signed_token(token) else None
 
 
+def _web_key(members: str, layers: int) -> str | None:
+    return "web_key" if is_private_web_key(members) else None
+
+
 def _login(encoded: str, layers: int) -> str | None:
     return "login" if is_login(from_base64(encoded)) else None
 
@@ -165,6 +181,7 @@ _DETECTORS = (
     _Detector("([0-9a-f]{24,})", _at_least(24, "hex")),
     _Detector("(-----BEGIN [A-Z0-9 ]+-----[^-]*(?:-[^-]+)*-----END [A-Z0-9 ]+-----)", _armored),
     _Detector(r"\b(e[wy][\w-]{10,}(?:\.[\w-]+){0,2})", _token),
+    _Detector(r"(\{[^{}]*\})", _web_key, cue='"kty"'),
     _Detector(r"\bBasic +([A-Za-z0-9+/]{8,}={0,2})", _login),
     _Detector("([A-Za-z0-9+/_-]{24,}={0,2})", _base64_run),
     _Detector(r"((?:[A-Za-z0-9+/]{60,76}\r?\n)+[A-Za-z0-9+/]+={0,2})", _base64_run),
