@@ -81,3 +81,27 @@ def test_incomplete_rules_and_another_default(spark):
     rules = [("allow", "A.org", None), ("allow", None, "/"), (None, "org", "/"), ("?", "org", "/")]
     found = judged(spark, ["x://a.org", "x://b.org/"], rules, default="block")
     assert_same_rows(found.select("rule", "verdict"), [("a.org", "allow"), (None, "block")])
+
+
+def test_canonical_addresses_cannot_get_past_a_rule(spark):
+    disguised = [
+        "http://some:one@org@EXAMPLE.com:8080/de/",
+        "http://.example..com./de//",
+        "http://%45xample.com/%64e/.",
+        "http://example.com/../en/x/.././../de/",
+        "http://example.com/de/x//..",
+        "http://example.com\\de\\",
+    ]
+    expected = [(url, "example.com", "/de/", "example.com/de/", "block") for url in disguised]
+    expected += [
+        ("http://example.com/de/../a+b%20%/..c", "example.com", "/a+b %/..c", None, "allow"),
+        ("http://example.net?x=/en/", "example.net", "/", "net/", "block"),
+        ("http://[::1]:80/%ff", "[::1]", "/�", None, "allow"),
+        (None, "", "/", None, "allow"),
+    ]
+
+    def check():
+        urls = [url for url, *_ in expected]
+        assert_same_rows(judged(spark, urls, queries.URL_RULES, canonical=True), expected)
+
+    assert not runs_python(spark, check)

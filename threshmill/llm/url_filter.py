@@ -27,13 +27,21 @@ def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> Da
 
 
 def judge_urls(
-    pages: DataFrame, rules: DataFrame, default: str = "allow", prefix_bytes: int = 4
+    pages: DataFrame,
+    rules: DataFrame,
+    default: str = "allow",
+    prefix_bytes: int = 4,
+    canonical: bool = False,
 ) -> DataFrame:
     """Add the ``host`` and ``path`` of each ``url``, the deciding ``rule`` and the ``verdict``.
 
     The host runs from the first ``://`` to a ``/``, ``?`` or ``#``, with A to Z lower-cased, and
     the path from there to a ``?`` or ``#``. Both are empty for null and without ``://``.
 
+    With `canonical`, another spelling of an address does not get past a rule. The host loses its
+    user, port and spare dots, escapes are decoded once, a backslash is a slash, and the path starts
+    with ``/`` and has no empty, ``.`` or ``..`` segments. Rules must be spelled that way too.
+
     `rules` has ``verdict``, ``host`` and ``path``. A rule fits its host and all subdomains if the
     path starts with the rule's. The longest host plus path wins, then the longer host, then
     ``block``. Without a fitting rule, ``rule`` is null and the verdict is the `default`. A rule
@@ -48,13 +56,7 @@ def judge_urls(
     # There are no more of these numbers than the longest rule has characters.
     depths, lengths = listed.rows.agg(F.collect_set("depth"), F.collect_set("length")).first()
 
-    url = F.coalesce(F.col("url").cast("string"), F.lit(""))
-    pages = pages.drop("host", "path", "rule", "verdict")
-    parsed = pages.select(
-        F.struct("*").alias("page"),
-        _lower(F.regexp_extract(url, _HOST_AND_PATH, 1)).alias("host"),
-        F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path"),
-    ).withColumns(
+    parsed = _parsed(pages.drop("host", "path", "rule", "verdict"), canonical).withColumns(
         {
             # Addresses that agree as far as any rule looks are judged once.
             "tail": F.substring_index("host", ".", -max(depths, default=0)),
@@ -79,6 +81,41 @@ def judge_urls(
     )
 
 
+def _parsed(pages: DataFrame, canonical: bool) -> DataFrame:
+    """Each row as the struct ``page``, beside the ``host`` and ``path`` of its address."""
+    url = F.coalesce(F.col("url").cast("string"), F.lit(""))
+    if canonical:
+        url = F.translate(url, "\\", "/")
+    host, path = (F.regexp_extract(url, _HOST_AND_PATH, group) for group in (1, 2))
+    if canonical:
+        host, path = _bare_host(host), _resolved_path(path)
+    return pages.select(F.struct("*").alias("page"), _lower(host).alias("host"), path.alias("path"))
+
+
+def _bare_host(host: Column) -> Column:
+    name = _unescaped(F.regexp_replace(F.substring_index(host, "@", -1), r":[0-9]*\z", ""))
+    return F.btrim(F.regexp_replace(name, r"\.+", "."), F.lit("."))
+
+
+def _resolved_path(path: Column) -> Column:
+    def enter(done: Column, segment: Column) -> Column:
+        """`done` has no final slash, unless the segment before named a folder."""
+        folder = F.rtrim(done, F.lit("/"))
+        return (
+            F.when(segment == "..", F.regexp_replace(folder, r"(?:^|/[^/]*)\z", "/"))
+            .when(segment == ".", F.concat(folder, F.lit("/")))
+            .otherwise(F.concat(folder, F.lit("/"), segment))
+        )
+
+    return F.aggregate(F.split(_unescaped(path), "/"), F.lit(""), enter)
+
+
+def _unescaped(text: Column) -> Column:
+    """Decode escapes, but leave plus signs and stray percent signs as they are."""
+    whole_escapes = F.regexp_replace(text, "%(?![0-9A-Fa-f]{2})", "%25")
+    return F.url_decode(F.replace(whole_escapes, F.lit("+"), F.lit("%2B")))
+
+
 def _hashed_rules(rules: DataFrame, prefix_bytes: int) -> DataFrame:
     host, path, verdict = F.col("host"), F.col("path"), F.col("verdict")
     rule = F.concat(host, path).alias("rule")
