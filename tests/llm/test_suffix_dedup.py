@@ -82,6 +82,18 @@ def test_borderline_cyclic_and_odd_rows(spark):
     assert_same_rows(Repeats(documents(spark, rows)).removed(), brute_force(rows, 200))
 
 
+def test_cleaned_rows_keep_their_columns_and_lose_whole_characters(spark):
+    a, b = prose(1, 50), prose(2, 50)
+    # These characters agree with their counterparts in their first or their last bytes.
+    changes = [(f"1é{a}😀2", "12"), (f"3©{a}😁4", "34"), (f"5{a}😂{b}6", "56"), (f"7Â{b}8", "78")]
+    changes += [(None, None), ("", ""), ("é alone", "é alone"), *[(prose(3, 50), "")] * 2]
+    docs = documents(spark, [(i, text) for i, (text, _) in enumerate(changes)])
+    cleaned = Repeats(docs).cleaned()
+    assert cleaned.columns == docs.columns
+    expected = [(i, changes[i][1], *others) for i, _, *others in rows_of(docs)]
+    assert_same_rows(cleaned, expected)
+
+
 def test_a_passage_in_most_documents_is_cut_into_small_buckets(spark):
     rng, passage = random.Random(0), prose(0, 12)
     texts = [f"{prose(i, 9)} {edited(rng, passage, i % 2)} {prose(-i, 9)}" for i in range(1, 200)]

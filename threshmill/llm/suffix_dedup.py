@@ -11,7 +11,7 @@ once however often they occur. A bucket with too many different runs is cut agai
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from functools import reduce
+from functools import cached_property, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -46,7 +46,7 @@ class Repeats:
     def __init__(self, docs: DataFrame, min_length: int = 200, runs_per_sort: int = 4096):
         if min_length < HEAD_BYTES:
             raise ValueError(f"min_length must be at least {HEAD_BYTES}.")
-        self._docs = ids_and_texts(docs)
+        self._whole_rows, self._docs = docs, ids_and_texts(docs)
         self._min_length = min_length
         self._runs_per_sort = runs_per_sort
         self._texts = DistinctTexts(self._docs)
@@ -58,14 +58,7 @@ class Repeats:
         Every occurrence goes, also the first. Spans are maximal and ordered, with ``start`` and an
         exclusive ``end`` in bytes. A cut may fall inside a character.
         """
-        covered = self._scan(_cover, "run binary, offset bigint, length bigint")
-        spans = (
-            _merged(covered, ["text_no"])
-            .groupBy("text_no")
-            .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
-            .join(self._texts.rows.select("text_no", "content"), "text_no")
-        )
-        rows = with_findings(self._docs, spans.drop("text_no")).select(
+        rows = with_findings(self._docs, self._spans).select(
             "doc_id",
             F.coalesce("text", F.lit("")).cast("binary").alias("bytes"),
             F.coalesce("spans", F.array()).alias("spans"),
@@ -74,6 +67,22 @@ class Repeats:
         n_bytes = F.octet_length("bytes").cast("long")
         return rows.select("doc_id", n_bytes.alias("n_bytes"), "spans", kept.alias("kept"))
 
+    def cleaned(self) -> DataFrame:
+        """Every row with all its columns, and its ``text`` without the spans of `removed`.
+
+        A character goes as a whole if any of its bytes does, so valid text stays valid. A null
+        text stays null, and one that is repeated throughout becomes empty.
+        """
+        text, spans = F.col("doc.text").cast("string"), F.col("spans")
+        kept = bind(text.cast("binary"), lambda data: _without(data, _widened(data, spans)))
+        clean = F.when(spans.isNull(), text).otherwise(kept.cast("string"))
+        rows = self._whole_rows.select(F.struct("*").alias("doc"), content())
+        return (
+            lookup(rows, self._spans, ["content"], "left")
+            .select(F.col("doc").withField("text", clean).alias("doc"))
+            .select("doc.*")
+        )
+
     def groups(self) -> DataFrame:
         """Maximal repeats, a row per occurrence: ``repeat_id``, ``length``, ``doc_id``, ``start``.
 
@@ -96,6 +105,18 @@ class Repeats:
         rows = self._docs.select("doc_id", content())
         return lookup(rows, found, ["content"]).select("repeat_id", "length", "doc_id", "start")
 
+    @cached_property
+    def _spans(self) -> DataFrame:
+        """The ordered ``spans`` of each ``content`` that has any."""
+        covered = self._scan(_cover, "run binary, offset bigint, length bigint")
+        return (
+            _merged(covered, ["text_no"])
+            .groupBy("text_no")
+            .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+            .join(self._texts.rows.select("text_no", "content"), "text_no")
+            .drop("text_no")
+        )
+
     def _runs_in_small_buckets(self) -> DataFrame:
         """Every run with a repeated seed, with the fingerprint ``run`` of its bytes."""
         min_length, reach = self._min_length, self._min_length // 2
@@ -297,6 +318,22 @@ def _merged(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def _widened(data: Column, spans: Column) -> Column:
+    """The spans, each grown to the borders of the UTF-8 characters in which it starts and ends."""
+
+    def is_border(place: Column) -> Column:
+        return ~F.substring(data, place + 1, 1).between(F.lit(b"\x80"), F.lit(b"\xbf"))
+
+    def border(place: Column, step: int) -> Column:
+        nearby = (place + step * distance for distance in range(4))
+        return F.coalesce(*(F.when(is_border(other), other) for other in nearby), place)
+
+    def widen(span: Column) -> Column:
+        return F.struct(border(span.start, -1).alias("start"), border(span.end, 1).alias("end"))
+
+    return F.transform(spans, widen)
+
+
 def _without(data: Column, spans: Column) -> Column:
     starts = F.array_prepend(spans["end"], F.lit(0).cast("long"))
     ends = F.array_append(spans["start"], F.octet_length(data).cast("long"))
