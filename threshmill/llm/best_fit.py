@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from threshmill.functions.batches import in_slices
 from threshmill.llm.byte_pairs import BytePairEncoder
 from threshmill.llm.corpus import stash_compactly
-from threshmill.llm.rows import ids_and_texts
+from threshmill.llm.rows import decodable
 from threshmill.llm.words import borders_of, cut_bytes, ranges
 from threshmill.operators.ordered import aggregate_before
 from threshmill.session import settings
@@ -43,7 +43,7 @@ def cut_into_pieces(
     A piece has ``doc_id``, the ``start`` within its document, its ``length``, the ``doc_tokens``
     of the whole document, and its ``ids`` as little-endian 32-bit numbers. A null or empty text is
     just the end token. Every row is a document, also if repeated or with a null id, and other
-    columns play no part.
+    columns play no part. Bytes that are not UTF-8 count as U+FFFD.
 
     The tokenizer defaults to ``byte_bpe_50k.json`` in the folder ``$TOKENIZER_DIR``. A special
     token that a text spells out is ordinary text, unless `read_special_tokens` is set.
@@ -65,7 +65,7 @@ def cut_into_pieces(
             )
 
     schema = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
-    texts = ids_and_texts(docs).withColumn("doc_id", F.col("doc_id").cast("long"))
+    texts = docs.select(F.col("doc_id").cast("long"), decodable(F.col("text")).alias("text"))
     return texts.mapInArrow(cut, schema)
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threshmill.functions.batches import in_slices
-from threshmill.llm.rows import content, ids_and_texts
+from threshmill.llm.rows import content, decodable, ids_and_texts
 from threshmill.llm.words import Hashes, mixed, plain_words, ranges
 from threshmill.operators.joins import lookup
 from threshmill.scratch import measure, stash
@@ -44,7 +44,8 @@ def find_items(
     `items` has ``item_id`` and ``text``. A text holds an item if it has at least the share
     `threshold` of the item's distinct `n`-word shingles, whatever their case and punctuation. Such
     a pair is missed with a probability under `miss_rate`, and no other is reported. Null texts and
-    those under `n` words match nothing, on either side, and repeated items count once.
+    those under `n` words match nothing, on either side, and repeated items count once. Bytes that
+    are not UTF-8 count as punctuation.
 
     Items are indexed in blocks of about `block_bytes`, each of which costs one scan of `docs`.
     """
@@ -52,9 +53,10 @@ def find_items(
         raise ValueError("n must be positive, and threshold and miss_rate between 0 and 1.")
     items = items.select("item_id", F.col("text").cast("string")).where("text IS NOT NULL")
     items = items.withColumn("item", content())
-    distinct = measure(items.select("item", "text").distinct())
+    text = decodable(F.col("text")).alias("text")
+    distinct = measure(items.select("item", text).distinct())
     n_blocks = max(1, math.ceil(distinct.n_bytes / block_bytes))
-    texts = ids_and_texts(docs).select("text", content())
+    texts = ids_and_texts(docs).select(text, content())
 
     def search(block: int) -> DataFrame:
         some = distinct.rows.where(F.pmod(F.xxhash64("item"), F.lit(n_blocks)) == block)

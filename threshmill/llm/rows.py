@@ -19,6 +19,11 @@ def content() -> Column:
     return fingerprint(F.col("text").cast("string")).alias("content")
 
 
+def decodable(text: Column) -> Column:
+    """The text with U+FFFD for bytes that are not UTF-8, which Spark allows and Arrow does not."""
+    return F.make_valid_utf8(text.cast("string"))
+
+
 def ids_and_texts(docs: DataFrame) -> DataFrame:
     """Only ``doc_id`` and ``text``, so that no other column can clash with a working name."""
     return docs.select("doc_id", F.col("text").cast("string"))

@@ -25,6 +25,7 @@ from threshmill.llm.key_formats import (
     is_signed_token,
     private_key_kind,
 )
+from threshmill.llm.rows import decodable
 
 PATTERN_KINDS = ("assign", "access", "hex")
 
@@ -55,14 +56,14 @@ def secret_spans(text: Column) -> Column:
 
     Places count code points, and the end is exclusive. Spans are ordered by start, then as in
     `PATTERN_KINDS`, with the kinds that parsing has ``confirmed`` last. Spans of different kinds
-    may overlap. A null or empty text has none.
+    may overlap. A null or empty text has none, and bytes that are not UTF-8 count as U+FFFD.
     """
 
     def find(texts: pa.Array) -> pa.Array:
         fields = zip(_Span._fields, [pa.string(), pa.int64(), pa.int64(), pa.bool_()])
         return pa.array(_scan(texts), pa.list_(pa.struct(list(fields))))
 
-    return F.arrow_udf(find, _SPANS)(text.cast("string"))
+    return F.arrow_udf(find, _SPANS)(decodable(text))
 
 
 def scan_secrets(docs: DataFrame) -> DataFrame:
@@ -84,7 +85,7 @@ def masked(text: Column, mask: str = "[SECRET]") -> Column:
         clean = [mask.join(_gaps(text, found)) for text, found in pairs]
         return pc.replace_with_mask(texts, has_any, pa.array(clean, texts.type))
 
-    return F.arrow_udf(replace, "string")(text.cast("string"))
+    return F.arrow_udf(replace, "string")(decodable(text))
 
 
 def _scan(texts: pa.Array) -> list[list[_Span]]:

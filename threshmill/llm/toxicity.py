@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from threshmill.functions.batches import in_slices
 from threshmill.llm.logistic import Linear, fit_linear, labelled_sample, out_of_fold, probability
-from threshmill.llm.rows import ids_and_texts
+from threshmill.llm.rows import decodable, ids_and_texts
 from threshmill.llm.words import (
     cut_bytes,
     flat_bytes,
@@ -91,7 +91,7 @@ class Chain:
             return pa.concat_arrays([predict_some(some) for some in in_slices([texts], 1 << 20)])
 
         schema = ", ".join(f"`{category}`: double" for category in self.links)
-        return F.arrow_udf(predict, f"struct<{schema}>")(text)
+        return F.arrow_udf(predict, f"struct<{schema}>")(decodable(text))
 
 
 def score_toxicity(
@@ -108,7 +108,8 @@ def score_toxicity(
     example of each category whose `seed_words` it uses. With finer labels, call `fit_chain`.
 
     Every row is scored, also if repeated or with a null id, and other columns play no part. A null
-    text counts as empty. Without any labels all probabilities are 0.5, and nothing is toxic.
+    text counts as empty, and bytes that are not UTF-8 as punctuation. Without any labels all
+    probabilities are 0.5, and nothing is toxic.
     """
     docs = ids_and_texts(docs)
     examples = labelled_sample(docs, labels, ["toxic"], max_labelled)
@@ -133,7 +134,8 @@ def fit_chain(
 
     A null label leaves a row out of that link only. All links together use up to `max_words`.
     """
-    examples = _without_near_copies(stash(examples.select("doc_id", "text", *categories)))
+    text = decodable(F.col("text")).alias("text")
+    examples = _without_near_copies(stash(examples.select("doc_id", text, *categories)))
     vocabulary = _telling_words(examples, categories, max_words)
 
     def pack_presence(texts: pa.Array) -> pa.Array:
