@@ -134,7 +134,7 @@ def by_patterns(doc_id: int | None, text: str | None) -> tuple:
     rules = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20)]
     rules.append(("hex", "[0-9a-f]+", 0, 24))
     spans = sorted(
-        (match.start(group), order, kind, match.end(group))
+        (match.start(), order, kind, match.end())
         for order, (kind, pattern, group, length) in enumerate(rules)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= length
@@ -153,6 +153,14 @@ def test_pattern_matches_in_stored_and_odd_rows(spark, sample, tmp_path):
     assert_same_rows(found, [by_patterns(*row) for row in rows])
 
 
+def test_a_reported_assignment_starts_at_its_name(spark, tmp_path):
+    rows = [(1, f'😀 Token = "{"ab12" * 6}" passwd=short')]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    spans = "assign:2:35,hex:11:35"
+    expected = (1, 1, 0, 1, hashlib.sha256(spans.encode()).hexdigest(), spans, 0)
+    assert_same_rows(queries.secret_findings(spark, str(tmp_path)), [expected])
+
+
 @pytest.mark.parametrize("rows", [[], [(None, None)]])
 def test_a_column_of_the_same_name_is_replaced(spark, rows):
     docs = documents(spark, rows).withColumnRenamed("source", "secrets")

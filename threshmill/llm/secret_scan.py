@@ -51,28 +51,29 @@ class _Detector(NamedTuple):
     cue: str | None = None
 
 
-def secret_spans(text: Column) -> Column:
+def secret_spans(text: Column, with_names: bool = False) -> Column:
     """The secrets in a text, each with ``kind``, ``start``, ``end`` and ``confirmed``.
 
     Places count code points, and the end is exclusive. Spans are ordered by start, then as in
     `PATTERN_KINDS`, with the kinds that parsing has ``confirmed`` last. Spans of different kinds
     may overlap. A null or empty text has none, and bytes that are not UTF-8 count as U+FFFD.
+    The span of an assignment is its value, or `with_names` all from the name to the value's end.
     """
 
     def find(texts: pa.Array) -> pa.Array:
         fields = zip(_Span._fields, [pa.string(), pa.int64(), pa.int64(), pa.bool_()])
-        return pa.array(_scan(texts), pa.list_(pa.struct(list(fields))))
+        return pa.array(_scan(texts, with_names), pa.list_(pa.struct(list(fields))))
 
     return F.arrow_udf(find, _SPANS)(decodable(text))
 
 
-def scan_secrets(docs: DataFrame) -> DataFrame:
+def scan_secrets(docs: DataFrame, with_names: bool = False) -> DataFrame:
     """Add the `secret_spans` of ``text`` as ``secrets``, replacing any column of that name.
 
     Every row is scanned by itself, so null ids, repeated rows and other columns pass through, and
     no rows give no rows.
     """
-    return docs.withColumn("secrets", secret_spans(F.col("text")))
+    return docs.withColumn("secrets", secret_spans(F.col("text"), with_names))
 
 
 def masked(text: Column, mask: str = "[SECRET]") -> Column:
@@ -88,12 +89,12 @@ def masked(text: Column, mask: str = "[SECRET]") -> Column:
     return F.arrow_udf(replace, "string")(decodable(text))
 
 
-def _scan(texts: pa.Array) -> list[list[_Span]]:
+def _scan(texts: pa.Array, with_names: bool = False) -> list[list[_Span]]:
     spans: list[list[_Span]] = [[] for _ in range(len(texts))]
     for detector in _DETECTORS:
         occurs = pc.match_substring_regex(texts, detector.cue or detector.pattern)
         for row in pc.indices_nonzero(occurs).to_pylist():
-            spans[row].extend(_detect(detector, texts[row].as_py(), 0))
+            spans[row].extend(_detect(detector, texts[row].as_py(), 0, with_names))
     return [list(_in_order(found)) for found in spans]
 
 
@@ -108,10 +109,13 @@ def _in_order(spans: list[_Span]) -> Iterator[_Span]:
             yield span
 
 
-def _detect(detector: _Detector, text: str, layers: int) -> Iterator[_Span]:
+def _detect(
+    detector: _Detector, text: str, layers: int, with_names: bool = False
+) -> Iterator[_Span]:
     for match in re.finditer(detector.pattern, text, re.ASCII):
         if kind := detector.judge(match[1], layers):
-            yield _Span(kind, *match.span(1), kind not in PATTERN_KINDS)
+            group = 0 if with_names and kind == "assign" else 1
+            yield _Span(kind, *match.span(group), kind not in PATTERN_KINDS)
 
 
 def _gaps(text: str, spans: list[_Span]) -> Iterator[str]:
