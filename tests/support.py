@@ -2,6 +2,7 @@
 
 import math
 import random
+import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
@@ -121,6 +122,22 @@ def as_if_huge(spark: SparkSession, rows_per_task: int = 8):
     )
 
 
+@contextmanager
+def stages_run(spark: SparkSession) -> Iterator[list]:
+    """A list that has, after the block, Spark's metrics of each stage that ran in it."""
+    context, stages = spark.sparkContext, []
+    tracker, group = context.statusTracker(), uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    ids = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    stages += map(context._jsc.sc().statusStore().lastStageAttempt, ids)
+
+
 class Stopped(Exception):
     """Stands for a crash."""
 

@@ -1,6 +1,6 @@
 """Near copies: texts whose sets of word shingles have a high Jaccard similarity.
 
-* `similarity` defines them.
+* `similarity` defines them, and `passages` finds the shingles that documents share.
 * `passage_index` finds all similar pairs exactly, and `linking` just enough to connect them.
 * `minhash` finds nearly all at a fraction of the cost.
 * `match_index` stores that search for later deliveries, and `known` checks them exactly.

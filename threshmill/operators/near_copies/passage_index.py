@@ -21,9 +21,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threshmill.operators.joins import lookup, salted_join
+from threshmill.operators.near_copies.passages import shared_passages
 from threshmill.operators.near_copies.similarity import (
     as_side,
-    each_shingle,
     jaccard,
     n_in_both,
     reaching,
@@ -160,16 +160,5 @@ def _counters(count: Column) -> Column:
 
 def _passages(sets: DataFrame) -> DataFrame:
     """Each document's shared passages, named by their lowest shingle, with weight and rest."""
-    held = each_shingle(sets)
-    shared = (
-        held.groupBy("shingle")
-        .agg(F.count("*").alias("n_docs"), F.bit_xor(F.xxhash64("doc_id")).alias("holders"))
-        .where("n_docs > 1")
-    )
     commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("n_docs"), "passage")
-    return (
-        lookup(held, shared, ["shingle"])
-        .groupBy("doc_id", "size", "n_docs", "holders")
-        .agg(F.min("shingle").alias("passage"), F.count("*").cast("int").alias("weight"))
-        .withColumn("rest", F.sum("weight").over(commonest_first))
-    )
+    return shared_passages(sets).withColumn("rest", F.sum("weight").over(commonest_first))
