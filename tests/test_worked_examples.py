@@ -8,6 +8,7 @@ import pytest
 from tests.support import as_if_huge, assert_matches_sql, assert_same_rows, write_tables
 from threshmill.operators import perplexity
 from threshmill.plans import activity, reports, scoring, scoring_sql, sensitive
+from threshmill.session import BROADCAST_BYTES, settings
 
 
 def at(minutes):
@@ -56,6 +57,24 @@ def test_only_rare_terms_travel_to_a_large_model(spark, sample, monkeypatch):
     assert len(n_shuffled) == 1 and n_shuffled[0] < 0.7 * n_terms
 
 
+def test_unseen_terms_do_not_travel_to_a_large_model(spark, tmp_path, monkeypatch):
+    lookup, n_shuffled = perplexity.lookup, []
+
+    def counting(rows, table, keys, *how):
+        if keys == ["term"]:
+            n_shuffled.append(rows.count())
+        return lookup(rows, table, keys, *how)
+
+    monkeypatch.setattr(perplexity, "lookup", counting)
+    monkeypatch.setattr(perplexity, "_HEAD_TERMS", 3)
+    docs = [(0, "a b a b c", "en"), (1, " ".join(f"w{i}" for i in range(1001)), "en")]
+    data = write_tables(tmp_path, corpus_docs=docs, doc_ratings=[(0, "r", 1)])
+    with settings(spark, {BROADCAST_BYTES: 64}):
+        scores = scoring.score_perplexity(spark, data)
+        assert_same_rows(scores, [PERPLEXITIES[0], (1, "en", 1000, 4.0)])
+    assert len(n_shuffled) == 1 and n_shuffled[0] < 2000 / 5
+
+
 def test_language(spark, tmp_path):
     docs = [(1, "ab", "en"), (2, "cd", "de"), (3, "AB ab cd", None), (4, "ab cd", "xx"), (5, "z")]
     expected = [(1, "en", 1.0, True), (2, "de", 1.0, True), (3, "en", 4 / 6, False)]

@@ -11,12 +11,13 @@ class HashFilter:
     """A Bloom filter with one probe, over a column of about `n_hashes` random 64-bit numbers.
 
     It never denies a member. It admits about one stranger in a hundred, and more once the set
-    outgrows the bytes that a broadcast may have: `admitted_share` tells how many.
+    outgrows the bytes that a broadcast may have, or with fewer `bits_per_hash`: `admitted_share`
+    tells how many.
     """
 
-    def __init__(self, hashes: DataFrame, n_hashes: int):
+    def __init__(self, hashes: DataFrame, n_hashes: int, bits_per_hash: int = 128):
         spark = hashes.sparkSession
-        n_words = max(1, min(2 * n_hashes, broadcast_bytes(spark) // 8))
+        n_words = max(1, min(n_hashes * bits_per_hash // 64, broadcast_bytes(spark) // 8))
         value = hashes[0]
         bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(value, 58))
         word = F.pmod(F.shiftright(value, 16), n_words)

@@ -4,13 +4,19 @@ The surprise of b after a is ln V + ln(1 + C(a) / V) - ln(1 + C(a, b)). So a mod
 gives a ``weight`` to each ``term``, a word or a pair, and scoring a text is a sum of look-ups.
 """
 
+from collections.abc import Iterator
 from fractions import Fraction
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threshmill.functions.batches import in_slices
 from threshmill.functions.common import bind
 from threshmill.functions.text import words
+from threshmill.operators.hash_filter import HashFilter
 from threshmill.operators.joins import attach, lookup
 from threshmill.operators.ordered import aggregate_before
 from threshmill.scratch import Measured, checkpoint, measure, stash
@@ -19,6 +25,8 @@ from threshmill.scratch import Measured, checkpoint, measure, stash
 _TIE_TOLERANCE = 1.000000001
 # Bounds the frequent head of a large model, which is broadcast as 16 bytes for each term.
 _HEAD_TERMS = 1 << 20
+# About one in this many unseen terms is looked up in vain.
+_FILTER_BITS = 16
 
 
 def well_rated(docs: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -67,7 +75,7 @@ def score(docs: DataFrame, model: DataFrame) -> DataFrame:
         firsts, seconds = F.slice(hashes, 1, n_bigrams), F.slice(hashes, 2, n_bigrams)
         return F.concat(firsts, F.zip_with(firsts, seconds, lambda a, b: F.xxhash64(a, b)))
 
-    rows = docs.select("doc_id", "lang", F.explode_outer(bind(_word_hashes(), terms)).alias("term"))
+    rows = docs.select("doc_id", "lang", bind(_word_hashes(), terms).alias("terms"))
     sums = _sum_weights(rows, measure(model.where(F.col("lang").isNull()).drop("lang")))
     sizes = model.where(F.col("lang").isNotNull()).select("lang", F.col("n").alias("size"))
     n_bigrams = F.shiftright("n_terms", 1)
@@ -97,28 +105,51 @@ def keep_usual(scores: DataFrame, share: Fraction = Fraction(9, 10)) -> DataFram
 def _sum_weights(rows: DataFrame, weights: Measured) -> DataFrame:
     """Per document, the number of its terms and the sum of their weights.
 
-    Frequent terms are summed where the text lies. Only the others travel to a large model.
+    Frequent terms are summed where the text lies, and unseen ones weigh nothing. Only the others
+    travel to a large model.
     """
-    head = weights.rows
-    if not weights.fits_broadcast:
-        share = 1 - _HEAD_TERMS / max(weights.n_rows, 1)
-        rare = head.agg(F.percentile_approx("n", share)).first()[0] if share > 0 else 0
-        head = checkpoint(head.where(F.col("n") > rare).limit(_HEAD_TERMS))
-    by_document = rows.join(F.broadcast(head.drop("n")), "term", "left").groupBy("doc_id", "lang")
-    totals = [F.count("term").alias("n_terms"), F.sum("weight").alias("weight")]
     if weights.fits_broadcast or weights.n_rows <= _HEAD_TERMS:
-        return by_document.agg(*totals)
-
-    missed = F.collect_list(F.when(F.col("weight").isNull(), F.col("term")))
-    partial = stash(by_document.agg(*totals, missed.alias("missed")))
-    misses = partial.select("doc_id", "lang", F.explode("missed").alias("term"))
-    return (
-        partial.unionByName(lookup(misses, weights.drop("n"), ["term"]), allowMissingColumns=True)
-        .groupBy("doc_id", "lang")
-        .agg(F.sum("n_terms").alias("n_terms"), F.sum("weight").alias("weight"))
+        parts = _sum_in_place(rows, weights.rows)
+    else:
+        share = 1 - _HEAD_TERMS / weights.n_rows
+        (rare,) = weights.rows.agg(F.percentile_approx("n", share)).first()
+        head = weights.rows.where(F.col("n") > rare).limit(_HEAD_TERMS)
+        seen = HashFilter(weights.rows.select("term"), weights.n_rows, _FILTER_BITS)
+        partial = stash(_sum_in_place(rows, head, seen))
+        misses = partial.select("doc_id", "lang", F.explode("missed").alias("term"))
+        found = lookup(misses, weights.drop("n"), ["term"])
+        parts = partial.unionByName(found, allowMissingColumns=True)
+    return parts.groupBy("doc_id", "lang").agg(
+        F.sum("n_terms").alias("n_terms"), F.sum("weight").alias("weight")
     )
 
 
+def _sum_in_place(rows: DataFrame, head: DataFrame, seen: HashFilter | None = None) -> DataFrame:
+    """Sum each row's ``terms`` that `head` has, and list as ``missed`` the others that are `seen`.
+
+    Terms stay in their row. Once exploded, they could be listed again only by sorting them all.
+    """
+    table = head.select("term", "weight").toArrow()
+    shared = rows.sparkSession.sparkContext.broadcast([part.to_numpy() for part in table.columns])
+
+    def add_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known, weights = pd.Index(shared.value[0], copy=False), shared.value[1]
+        for lists in in_slices(batches):
+            terms, row = lists.flatten().to_numpy(), lists.value_parent_indices().to_numpy()
+            places = known.get_indexer(terms)
+            found = places >= 0
+            sums = np.bincount(row[found], weights[places[found]], len(lists)).astype(float)
+            missed = ~found & (seen.may_hold(terms) if seen else False)
+            offsets = row[missed].searchsorted(np.arange(len(lists) + 1)).astype(np.int32)
+            listed = pa.ListArray.from_arrays(offsets, terms[missed])
+            yield pa.StructArray.from_arrays(
+                [lists.value_lengths(), pa.array(sums), listed], ["n_terms", "weight", "missed"]
+            )
+
+    sums = F.arrow_udf(add_up, "n_terms int, weight double, missed array<bigint>")("terms")
+    return rows.withColumn("sums", sums).select("doc_id", "lang", "sums.*")
+
+
 def _word_hashes() -> Column:
     """Each word as a 64-bit hash of itself and its language, which is much cheaper to join on."""
     return F.transform(words(F.lower("text")), lambda word: F.xxhash64("lang", word))
