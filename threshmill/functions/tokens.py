@@ -1,7 +1,7 @@
 """Token ids of texts under a vocabulary in the format of the ``tokenizers`` package."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +15,10 @@ from threshmill.session import END_TOKEN, VOCABULARY
 
 # An encoding takes about a hundred bytes per token, so only a few texts are held at once.
 _TEXTS_PER_CALL = 64
-_BYTES_PER_SLICE = 16 << 20
+# Cutting texts into words takes many times their size, so a batch is encoded slice by slice.
+_BYTES_PER_SLICE = 1 << 20
+# Bounds the words and ids that a task carries from one slice to the next.
+_REMEMBERED_BYTES = 4 << 20
 # The bytes with which a white space character can start in UTF-8.
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
@@ -25,7 +28,7 @@ class Vocabulary:
     """A tokenizer file that every executor can open, and the token that ends a document.
 
     Set `splits_at_words` if the space before a word always starts a new token, as in byte-level
-    BPE. Each distinct word of a batch is then encoded only once, which is several times faster.
+    BPE. A word that a task has met lately is then not encoded again, which is much faster.
     """
 
     path: str
@@ -74,9 +77,10 @@ def _encode_batches(batches: Iterator[pa.Array], vocabulary: Vocabulary) -> Iter
     tokenizer.no_padding()
     # A text that spells out the end token must not be able to end its document.
     tokenizer.encode_special_tokens = True
-    encode = _encode_by_word if vocabulary.splits_at_words else _encode_whole
-    for texts in in_slices(batches, _BYTES_PER_SLICE):
-        yield encode(tokenizer, texts.fill_null(""))
+    slices = (texts.fill_null("") for texts in in_slices(batches, _BYTES_PER_SLICE))
+    if vocabulary.splits_at_words:
+        return _encode_by_word(tokenizer, slices)
+    return (_encode_whole(tokenizer, texts) for texts in slices)
 
 
 def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
@@ -89,7 +93,24 @@ def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
     return pa.concat_arrays(parts)
 
 
-def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
+def _encode_by_word(tokenizer: Tokenizer, slices: Iterable[pa.Array]) -> Iterator[pa.ListArray]:
+    nothing = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
+    known, known_ids = nothing
+    for texts in slices:
+        words, first_words = _cut_into_words(texts)
+        if known.nbytes + known_ids.nbytes > _REMEMBERED_BYTES:
+            known, known_ids = nothing
+        # Words are numbered as they first appear, so the known ones keep their numbers.
+        numbered = pa.concat_arrays([known, words]).dictionary_encode()
+        new_ids = _encode_whole(tokenizer, numbered.dictionary[len(known) :])
+        known_ids = pa.concat_arrays([known_ids, new_ids])
+        ids = known_ids.take(numbered.indices[len(known) :])
+        known = numbered.dictionary
+        yield pa.ListArray.from_arrays(ids.offsets.take(first_words), ids.values)
+
+
+def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words with the space before them, and the borders of the texts counted in words."""
     raw = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     data = np.frombuffer(b"".join(raw), np.uint8)
     text_borders = np.cumsum([0, *map(len, raw)])
@@ -100,7 +121,5 @@ def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
     borders = np.flatnonzero(is_border)
 
     buffers = (pa.py_buffer(borders), pa.py_buffer(data))
-    words = pa.LargeStringArray.from_buffers(len(borders) - 1, *buffers).dictionary_encode()
-    ids = _encode_whole(tokenizer, words.dictionary).take(words.indices)
-    offsets = ids.offsets.take(borders.searchsorted(text_borders))
-    return pa.ListArray.from_arrays(offsets, ids.values)
+    words = pa.LargeStringArray.from_buffers(len(borders) - 1, *buffers)
+    return words, borders.searchsorted(text_borders)
