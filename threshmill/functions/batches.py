@@ -1,22 +1,40 @@
 """Helpers for kernels that work on Arrow batches."""
 
-import math
 from collections.abc import Iterable, Iterator
 from typing import TypeVar
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 Batch = TypeVar("Batch", pa.Array, pa.RecordBatch)
 
 
 def in_slices(batches: Iterable[Batch], n_bytes: int = 1 << 21) -> Iterator[Batch]:
-    """The same rows in slices of about `n_bytes`, since a kernel needs many times its input."""
+    """The same rows in slices of about `n_bytes`, since a kernel needs many times its input.
+
+    Rows count by their own size, so a run of long texts among short ones is cut up as well.
+    """
     for batch in batches:
-        step = max(1, math.ceil(len(batch) * n_bytes / max(1, batch.nbytes)))
-        for start in range(0, len(batch), step):
-            yield batch.slice(start, step)
+        borders, start = np.append(0, np.cumsum(_row_bytes(batch))), 0
+        while start < len(batch):
+            end = max(start + 1, borders.searchsorted(borders[start] + n_bytes, "right") - 1)
+            yield batch.slice(start, end - start)
+            start = end
 
 
 def lowered(texts: pa.Array) -> list[str]:
     """The texts under full Unicode lower-casing, which Arrow's own lacks. Null becomes empty."""
     return [text.lower() if text else "" for text in texts.to_numpy(zero_copy_only=False)]
+
+
+def _row_bytes(batch: pa.Array | pa.RecordBatch) -> np.ndarray:
+    """The bytes of a batch, shared out among its rows by the lengths of their texts and lists."""
+    if isinstance(batch, pa.RecordBatch):
+        return sum(map(_row_bytes, batch.columns), np.zeros(len(batch)))
+    shares = np.ones(len(batch))
+    if batch.type in (pa.string(), pa.large_string(), pa.binary(), pa.large_binary()):
+        shares += pc.binary_length(batch).fill_null(0).to_numpy()
+    elif pa.types.is_list(batch.type) or pa.types.is_large_list(batch.type):
+        shares += pc.list_value_length(batch).fill_null(0).to_numpy()
+    return shares * (batch.nbytes / max(1, shares.sum()))

@@ -17,6 +17,8 @@ from threshmill.functions.batches import in_slices, lowered
 
 # Any odd number serves as the base of a polynomial hash modulo 2**64.
 _BASE = 0x9E3779B97F4A7C15
+# Shingling takes many times the size of its texts, so results leave a task slice by slice.
+_BYTES_PER_SLICE = 1 << 19
 
 
 class HashedWords:
@@ -63,18 +65,15 @@ class HashedWords:
 
 def shingles_by_text(batch: pa.Array, n: int) -> Iterator[np.ndarray]:
     """The sorted, distinct 64-bit hashes of each text's runs of `n` lower-cased words."""
-    for texts in in_slices([batch]):
-        words = HashedWords(texts)
-        starts = words.ngram_starts(n)
-        by_text = np.split(words.hash(starts, n), starts.searchsorted(words.first_word[1:]))
-        yield from map(_sorted_set, by_text)
+    for texts in in_slices([batch], _BYTES_PER_SLICE):
+        yield from _shingles(texts, n)
 
 
 def shingle_set(text: Column, n: int) -> Column:
     """`shingles_by_text` as a column."""
 
-    def shingle(texts: pa.Array) -> pa.Array:
-        return pa.array(list(shingles_by_text(texts, n)), pa.list_(pa.int64()))
+    def shingle(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _sets_by_slice(batches, n)
 
     return F.arrow_udf(shingle, "array<bigint>")(text)
 
@@ -85,17 +84,36 @@ def signed_shingle_set(text: Column, n: int, bands: int, rows: int) -> Column:
     Two sets with Jaccard similarity s agree on a given band's key with probability s ** `rows`.
     """
 
-    def sign_slice(texts: pa.Array) -> pa.Array:
-        sets = pa.array(list(shingles_by_text(texts, n)), pa.list_(pa.int64()))
-        keys = _band_keys(sets, bands, rows)
-        return pa.StructArray.from_arrays([sets, keys], ["shingles", "bands"])
-
-    def sign(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([sign_slice(some) for some in in_slices([texts])])
+    def sign(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for sets in _sets_by_slice(batches, n):
+            keys = _band_keys(sets, bands, rows)
+            yield pa.StructArray.from_arrays([sets, keys], ["shingles", "bands"])
 
     return F.arrow_udf(sign, "shingles array<bigint>, bands array<bigint>")(text)
 
 
+def band_keys(text: Column, n: int, bands: int, rows: int) -> Column:
+    """The ``bands`` of `signed_shingle_set`, without shipping the shingles back to the JVM."""
+
+    def sign(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for sets in _sets_by_slice(batches, n):
+            yield _band_keys(sets, bands, rows)
+
+    return F.arrow_udf(sign, "array<bigint>")(text)
+
+
+def _sets_by_slice(batches: Iterator[pa.Array], n: int) -> Iterator[pa.ListArray]:
+    for texts in in_slices(batches, _BYTES_PER_SLICE):
+        yield pa.array(_shingles(texts, n), pa.list_(pa.int64()))
+
+
+def _shingles(texts: pa.Array, n: int) -> list[np.ndarray]:
+    words = HashedWords(texts)
+    starts = words.ngram_starts(n)
+    by_text = np.split(words.hash(starts, n), starts.searchsorted(words.first_word[1:]))
+    return list(map(_sorted_set, by_text))
+
+
 def _band_keys(sets: pa.ListArray, bands: int, rows: int) -> pa.ListArray:
     values = (sets.values.to_numpy() >> 32).astype(np.uint32)
     starts = sets.offsets.to_numpy()[:-1]

@@ -19,7 +19,7 @@ from threshmill.operators.near_copies.similarity import (
     confirm,
     each_band,
     shingle_sets,
-    signed_sets,
+    signatures,
 )
 from threshmill.scratch import checkpoint, measure
 
@@ -34,7 +34,7 @@ class BandSearch:
         self._threshold = similarity.threshold
         docs = docs.select("doc_id", "text")
         texts = (
-            signed_sets(docs.withColumn("content", fingerprint(F.col("text"))), similarity)
+            signatures(docs.withColumn("content", fingerprint(F.col("text"))), similarity)
             .groupBy("content")
             .agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
         )

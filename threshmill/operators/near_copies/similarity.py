@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threshmill.functions.ngrams import shingle_set, signed_shingle_set
+from threshmill.functions.ngrams import band_keys, shingle_set, signed_shingle_set
 
 
 @dataclass(frozen=True)
@@ -51,6 +51,13 @@ def signed_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return _at_least(docs, n).withColumn("_signed", signed).select(*others, "_signed.*")
 
 
+def signatures(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """`signed_sets` without the shingles."""
+    n = similarity.shingle_words
+    keys = band_keys(F.col("text"), n, similarity.bands, similarity.rows_per_band)
+    return _at_least(docs, n).withColumn("bands", keys).drop("text")
+
+
 def each_shingle(sets: DataFrame) -> DataFrame:
     """One row per ``doc_id`` and ``shingle``, with the ``size`` of its set."""
     sized = sets.withColumn("size", F.size("shingles"))
