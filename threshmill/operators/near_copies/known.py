@@ -1,10 +1,13 @@
 """Tell exactly which new documents are near copies of stored ones."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threshmill.functions.batches import in_slices
 from threshmill.operators.hash_filter import HashFilter
 from threshmill.operators.near_copies.passage_index import PassageIndex, meet
 from threshmill.operators.near_copies.similarity import each_shingle
@@ -19,10 +22,11 @@ def already_known(new: DataFrame, stored: DataFrame, threshold: float) -> DataFr
     (n_shingles,) = new.agg(F.zeroifnull(F.sum(F.size("shingles")))).first()
     in_new = HashFilter(each_shingle(new).select("shingle"), n_shingles)
 
-    def share_in_new(sets: pa.Array) -> pa.Array:
-        held = in_new.may_hold(sets.flatten().to_numpy())
-        counts = np.bincount(sets.value_parent_indices(), held, len(sets))
-        return pa.array(counts / sets.value_lengths().to_numpy())
+    def share_in_new(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for sets in in_slices(batches):
+            held = in_new.may_hold(sets.flatten().to_numpy())
+            counts = np.bincount(sets.value_parent_indices(), held, len(sets))
+            yield pa.array(counts / sets.value_lengths().to_numpy())
 
     def as_nodes(sets: DataFrame, is_new: bool) -> DataFrame:
         node = F.struct(F.lit(is_new).alias("is_new"), F.col("doc_id").alias("id"))
