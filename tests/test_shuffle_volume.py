@@ -32,3 +32,7 @@ def rows_per_word(spark, tmp_path):
 
 def test_updating_clusters(rows_per_word):
     assert 0 < rows_per_word("update_duplicate_clusters") < 0.1
+
+
+def test_reporting_thresholds(rows_per_word):
+    assert 0 < rows_per_word("duplicate_threshold_report") < 0.1
