@@ -36,3 +36,7 @@ def test_updating_clusters(rows_per_word):
 
 def test_reporting_thresholds(rows_per_word):
     assert 0 < rows_per_word("duplicate_threshold_report") < 0.1
+
+
+def test_auditing_recall(rows_per_word):
+    assert 0 < rows_per_word("near_duplicate_recall") < 0.1
