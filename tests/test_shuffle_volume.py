@@ -40,3 +40,7 @@ def test_reporting_thresholds(rows_per_word):
 
 def test_auditing_recall(rows_per_word):
     assert 0 < rows_per_word("near_duplicate_recall") < 0.1
+
+
+def test_splitting_by_cluster(rows_per_word):
+    assert 0 < rows_per_word("split_by_cluster") < 0.1
