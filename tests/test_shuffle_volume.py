@@ -44,3 +44,8 @@ def test_auditing_recall(rows_per_word):
 
 def test_splitting_by_cluster(rows_per_word):
     assert 0 < rows_per_word("split_by_cluster") < 0.1
+
+
+def test_filtering_by_perplexity(rows_per_word, monkeypatch):
+    monkeypatch.setattr(perplexity, "_HEAD_TERMS", 3)
+    assert 0 < rows_per_word("filter_by_perplexity", broadcast_bytes=64) < 0.4
