@@ -1,11 +1,19 @@
 """A bitmap of bounded size that tells tasks which hashes are certainly not in a set."""
 
+from collections.abc import Iterator
+from functools import partial
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from threshmill.session import broadcast_bytes
 
+# The bitmap is built in segments, within which two bytes name a bit.
+_SEGMENT_BITS = 1 << 16
+# A task sorts about this many hashes at a time, and sends one row to each segment that they touch.
+_HASHES_PER_CHUNK = 1 << 19
+
 
 class HashFilter:
     """A Bloom filter with one probe, over a column of about `n_hashes` random 64-bit numbers.
@@ -18,12 +26,18 @@ class HashFilter:
     def __init__(self, hashes: DataFrame, n_hashes: int, bits_per_hash: int = 128):
         spark = hashes.sparkSession
         n_words = max(1, min(n_hashes * bits_per_hash // 64, broadcast_bytes(spark) // 8))
-        value = hashes[0]
-        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(value, 58))
-        word = F.pmod(F.shiftright(value, 16), n_words)
-        filled = hashes.groupBy(word).agg(F.bit_or(bit)).toArrow()
-        words = np.zeros(n_words, np.int64)
-        words[filled.column(0).to_numpy()] = filled.column(1).to_numpy()
+        filled = (
+            hashes.select(hashes[0].alias("hash"))
+            .mapInArrow(partial(_bits_by_segment, n_words), "segment bigint, bits array<smallint>")
+            .groupBy("segment")
+            .applyInArrow(_fill_segment, "segment bigint, bitmap binary")
+            .toArrow()
+        )
+        segment_words = _SEGMENT_BITS // 64
+        segments = np.zeros((n_words // segment_words + 1, segment_words), np.int64)
+        for segment, bitmap in zip(*filled.columns):
+            segments[segment.as_py()] = np.frombuffer(bitmap.as_buffer(), "<i8")
+        words = segments.ravel()[:n_words]
         self.admitted_share = np.bitwise_count(words.view(np.uint64)).mean() / 64
         self._words = spark.sparkContext.broadcast(words)
 
@@ -31,3 +45,35 @@ class HashFilter:
         """For use inside a task: false for each hash that is not in the set for certain."""
         words = self._words.value
         return (words[(hashes >> 16) % len(words)] >> (hashes >> 58 & 63) & 1).astype(bool)
+
+
+def _bits_by_segment(n_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each chunk of hashes, the distinct ``bits`` that it sets in each ``segment``."""
+    for hashes in _in_chunks(batches):
+        bits = np.sort((hashes >> 16) % n_words * 64 + (hashes >> 58 & 63))
+        bits = bits[np.diff(bits, prepend=-1) > 0]
+        segments = bits // _SEGMENT_BITS
+        starts = np.flatnonzero(np.diff(segments, prepend=-1))
+        offsets = np.append(starts, len(bits)).astype(np.int32)
+        listed = pa.ListArray.from_arrays(offsets, bits.astype(np.int16))
+        yield pa.record_batch([segments[starts], listed], names=["segment", "bits"])
+
+
+def _in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    held, n_held = [], 0
+    for batch in batches:
+        held.append(batch["hash"].to_numpy())
+        n_held += len(batch)
+        if n_held >= _HASHES_PER_CHUNK:
+            yield np.concatenate(held)
+            held, n_held = [], 0
+    if n_held:
+        yield np.concatenate(held)
+
+
+def _fill_segment(rows: pa.Table) -> pa.Table:
+    is_set = np.zeros(_SEGMENT_BITS, bool)
+    for bits in rows["bits"].chunks:
+        is_set[bits.flatten().to_numpy().view(np.uint16)] = True
+    bitmap = np.packbits(is_set, bitorder="little").tobytes()
+    return pa.table({"segment": rows["segment"][:1], "bitmap": [bitmap]})
