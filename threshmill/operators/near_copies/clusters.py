@@ -1,6 +1,7 @@
 """Clusters of documents that any chain of exact or near copies connects."""
 
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from threshmill.operators.near_copies.linking import exact_links
 from threshmill.operators.near_copies.minhash import BandSearch
 from threshmill.operators.near_copies.passage_index import PassageIndex
 from threshmill.operators.near_copies.similarity import Similarity, each_shingle, shingle_sets
-from threshmill.scratch import Measured, checkpoint, measure
+from threshmill.scratch import Measured, checkpoint, measure, stash
 
 
 def cluster_documents(
@@ -35,13 +36,22 @@ def cluster_documents(
 
 
 def clusters_by_threshold(docs: DataFrame, thresholds: Sequence[float]) -> Iterator[DataFrame]:
-    """Each ``doc_id`` with its exact ``cluster_id``, at each threshold in turn from one index."""
+    """Each ``doc_id`` with its exact ``cluster_id``, at each threshold in turn from one index.
+
+    A link holds at every lower threshold too, so each search starts from the clusters of the next
+    higher one and compares only documents that are still apart.
+    """
     members = checkpoint(docs.select("doc_id", fingerprint(F.col("text")).alias("content")))
     copies = measure(later_copies(members))
     index = _index_of_first_copies(docs, copies, Similarity(threshold=min(thresholds)))
+    stars, known = {}, None
+    for threshold in sorted(set(thresholds), reverse=True):
+        links = exact_links(index.raised_to(threshold), known)
+        found = connected_components(links.union(copies.rows) if known is None else links)
+        # Parquet resets Catalyst's size estimate, whose digits would multiply with every search.
+        stars[threshold] = known = replace(found, rows=stash(found.rows))
     for threshold in thresholds:
-        stars = connected_components(exact_links(index.raised_to(threshold)).union(copies.rows))
-        rooted = attach(members, stars.renamed(node="doc_id"), ["doc_id"], "left")
+        rooted = attach(members, stars[threshold].renamed(node="doc_id"), ["doc_id"], "left")
         yield rooted.select("doc_id", F.coalesce("root", "doc_id").alias("cluster_id"))
 
 

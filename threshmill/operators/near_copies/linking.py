@@ -14,17 +14,24 @@ from threshmill.functions.hashing import uniform
 from threshmill.operators.components import connected_components
 from threshmill.operators.joins import lookup
 from threshmill.operators.near_copies.passage_index import PassageIndex, meet
-from threshmill.scratch import measure, stash
+from threshmill.scratch import Measured, measure, stash
 
 # Candidates are compared outright once there are this few for each index entry.
 _AFFORDABLE_PAIRS_PER_ENTRY = 16
 _ENTRY = ["passage", "doc_id", "size", "rest", "sketch", "group"]
 
 
-def exact_links(index: PassageIndex) -> DataFrame:
-    """Pairs (``doc_a``, ``doc_b``) with the same connected components as all similar pairs."""
+def exact_links(index: PassageIndex, known: Measured | None = None) -> DataFrame:
+    """Pairs (``doc_a``, ``doc_b``) with the same connected components as all similar pairs.
+
+    Components that are `known` (``node``, ``root``) are kept, and not searched for links again.
+    """
     entries = index.entries.withColumn("group", F.col("doc_id"))
     found = index.entries.select("doc_id", "doc_id").toDF("doc_a", "doc_b").limit(0)
+    if known is not None:
+        entries, found = _in_groups(index, index.entries, known), known.rows.toDF("doc_a", "doc_b")
+        if not known.fits_broadcast:
+            entries = stash(entries)
     n_anchors = 0
     while True:
         passages = measure(_open_passages(entries))
@@ -41,12 +48,16 @@ def exact_links(index: PassageIndex) -> DataFrame:
         linked = index.verify(spokes.where("group_a <> group_b").where(index.may_be_similar()))
         stars = connected_components(found.union(linked.drop("jaccard")))
         found = stars.rows.toDF("doc_a", "doc_b")
-        left = lookup(entries.where(~is_anchor), stars.renamed(node="doc_id"), ["doc_id"], "left")
-        group = F.coalesce("root", "doc_id").alias("group")
-        entries = stash(left.select(*index.entries.columns, group))
+        entries = stash(_in_groups(index, entries.where(~is_anchor), stars))
         n_anchors = max(_AFFORDABLE_PAIRS_PER_ENTRY, 4 * n_anchors)
 
 
+def _in_groups(index: PassageIndex, entries: DataFrame, stars: Measured) -> DataFrame:
+    """The entries with the root of their document's component as its ``group``."""
+    rooted = lookup(entries, stars.renamed(node="doc_id"), ["doc_id"], "left")
+    return rooted.select(*index.entries.columns, F.coalesce("root", "doc_id").alias("group"))
+
+
 def _open_passages(entries: DataFrame) -> DataFrame:
     """Per passage with candidates across groups: their number, and its main group.
 

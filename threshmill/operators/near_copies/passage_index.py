@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from threshmill.operators.joins import lookup, salted_join
+from threshmill.operators.joins import attach, lookup, salted_join
 from threshmill.operators.near_copies.passages import shared_passages
 from threshmill.operators.near_copies.similarity import (
     as_side,
@@ -104,12 +104,14 @@ class PassageIndex:
     def verify(self, pairs: DataFrame) -> DataFrame:
         """The distinct pairs (``doc_a``, ``doc_b``) whose ``jaccard`` reaches the threshold."""
         pairs = pairs.select("doc_a", "doc_b").distinct()
-        if not self._profiles.fits_broadcast:
-            # The joins below then read the pairs again, to look for hot keys.
+        profiles = self._profiles.drop("prefix", "signature", "sketch")
+        if not profiles.fits_broadcast:
+            # The pairs are then read again, to look for hot keys and to move only their profiles.
             pairs = stash(pairs)
+            paired = pairs.select(F.explode(F.array("doc_a", "doc_b")).alias("doc_id")).distinct()
+            profiles = measure(attach(profiles.rows, paired, ["doc_id"], "left_semi"))
         # Pairs are tiny but costly, so Spark must not merge their partitions by size.
         joined = pairs.repartition(shuffle_partitions(pairs.sparkSession), "doc_b", "doc_a")
-        profiles = self._profiles.drop("prefix", "signature", "sketch")
         for side in "ab":
             named = profiles.renamed(**side_names(side))
             joined = lookup(joined, named, [f"doc_{side}"], key_source=pairs)
