@@ -18,6 +18,7 @@ from threshmill.operators.near_copies.clusters import cluster_documents
 from threshmill.operators.quality import apply_rules
 from threshmill.operators.token_shards import write_token_shards
 from threshmill.scratch import stash
+from threshmill.session import settings
 from threshmill.sources import outputs
 from threshmill.sources.catalog import read_spread, read_table
 from threshmill.sources.outputs import CheckFailed, Outputs
@@ -30,6 +31,8 @@ SOURCE_RATES = {
     "textbooks": 2.5,
     "encyclopedia": 3,
 }
+# A task that may keep a file open for every split does not have to sort its texts by split.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": 8}
 
 
 def curate_corpus(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -89,7 +92,8 @@ def split_by_cluster(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
     table = Outputs(spark, out_dir).table("documents", ["split"])
     assigned = sampling.with_split(clustered, "cluster_id")
-    written = table.overwrite(assigned, check=keeps_clusters_whole)
+    with settings(spark, _OPEN_FILES):
+        written = table.overwrite(assigned, check=keeps_clusters_whole)
     return written.select("doc_id", "cluster_id", "split")
 
 
