@@ -47,22 +47,26 @@ def train_bigram_model(docs: DataFrame) -> DataFrame:
     """
     hashes = _word_hashes()
     zipped = bind(hashes, lambda items: F.arrays_zip(items, F.slice(items, 2, F.size(items))))
-    pairs = checkpoint(
+    followed = F.col("next").isNotNull()
+    # Words and pairs are counted under one hash each. Only words need their ``lang``, for V.
+    as_word = F.col("lang"), F.col("word"), followed.cast("int")
+    as_pair = F.lit(None), F.when(followed, F.xxhash64("word", "next")), F.lit(1)
+    counts = checkpoint(
         docs.where(F.col("lang").isNotNull())
         .select("lang", F.inline_outer(zipped).alias("word", "next"))
-        .where(F.col("word").isNotNull())
-        .groupBy("lang", "word", "next")
-        .agg(F.count("*").alias("n"))
+        .select(F.stack(F.lit(2), *as_word, *as_pair).alias("lang", "term", "n"))
+        .where(F.col("term").isNotNull())
+        .groupBy("lang", "term")
+        .agg(F.sum("n").alias("n"))
     )
-    followed = F.when(F.col("next").isNotNull(), F.col("n")).otherwise(0)
-    contexts = checkpoint(pairs.groupBy("lang", "word").agg(F.sum(followed).alias("n")))
+    contexts, pairs = counts.where("lang IS NOT NULL"), counts.where("lang IS NULL")
     # One more than the known words leaves room for all unseen ones.
     sizes = measure(contexts.groupBy("lang").agg((F.count("*") + 1).alias("size")))
     word_weight = F.log1p(F.col("n") / F.col("size"))
     return (
         lookup(contexts, sizes, ["lang"])
-        .select(F.col("word").alias("term"), "n", word_weight.alias("weight"))
-        .union(pairs.dropna().select(F.xxhash64("word", "next"), "n", -F.log1p("n")))
+        .select("term", "n", word_weight.alias("weight"))
+        .union(pairs.select("term", "n", -F.log1p("n")))
         .unionByName(sizes.rows.toDF("lang", "n"), allowMissingColumns=True)
     )
 
