@@ -9,20 +9,28 @@ from pyspark.sql import functions as F
 
 from threshmill.functions.hashing import fingerprint
 from threshmill.operators.joins import attach, lookup
-from threshmill.scratch import checkpoint
-
-
-def keep_first_copies(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The row with the lowest id for each non-null ``text``, with its ``n_copies``."""
-    return (
-        docs.where(F.col("text").isNotNull())
-        .groupBy(fingerprint(F.col("text")).alias("_content"))
-        .agg(
-            *(F.min_by(name, id_col).alias(name) for name in docs.columns),
-            F.count("*").alias("n_copies"),
-        )
-        .drop("_content")
-    )
+from threshmill.scratch import checkpoint, measure
+
+
+def keep_first_copies(docs: DataFrame, id_col: str = "doc_id", in_place: bool = False) -> DataFrame:
+    """The row with the lowest id for each non-null ``text``, with its ``n_copies``.
+
+    Set `in_place` if the texts themselves are used afterwards. `docs` is then read three times, and
+    only texts with a copy are sorted and shuffled, as long as their fingerprints fit a broadcast.
+    """
+
+    def firsts(rows: DataFrame) -> DataFrame:
+        lowest = (F.min_by(name, id_col).alias(name) for name in docs.columns)
+        return rows.groupBy("_content").agg(*lowest, F.count("*").alias("n_copies"))
+
+    keyed = docs.where(F.col("text").isNotNull()).withColumn("_content", fingerprint(F.col("text")))
+    if in_place:
+        repeated = measure(keyed.groupBy("_content").count().where("count > 1").drop("count"))
+        if repeated.fits_broadcast:
+            copied = firsts(attach(keyed, repeated, ["_content"], "left_semi"))
+            single = attach(keyed, repeated, ["_content"], "left_anti")
+            return copied.unionByName(single.withColumn("n_copies", F.lit(1))).drop("_content")
+    return firsts(keyed).drop("_content")
 
 
 def later_copies(keyed: DataFrame, id_col: str = "doc_id") -> DataFrame:

@@ -6,10 +6,12 @@ candidate is confirmed exactly. Pairs are formed only in small buckets; the docu
 bucket go to the exact search instead, so no candidate is ever dropped.
 """
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threshmill.functions.hashing import fingerprint
+from threshmill.operators.hash_filter import HashFilter
 from threshmill.operators.joins import attach, lookup
 from threshmill.operators.near_copies.linking import exact_links
 from threshmill.operators.near_copies.passage_index import PassageIndex
@@ -21,7 +23,10 @@ from threshmill.operators.near_copies.similarity import (
     shingle_sets,
     signatures,
 )
-from threshmill.scratch import checkpoint, measure
+from threshmill.scratch import Measured, checkpoint, measure
+
+# About one in this many keys that no other document has is shuffled in vain.
+_FILTER_BITS = 32
 
 
 class BandSearch:
@@ -46,7 +51,7 @@ class BandSearch:
             .withColumn("crowded", F.col("n_docs") > similarity.max_bucket)
         )
         shared = self._buckets.drop("n_docs", "first_doc_id")
-        self._members = checkpoint(lookup(keys, shared, ["band"]))
+        self._members = checkpoint(_in_buckets(keys, shared))
         involved = attach(docs, self._members.select("doc_id").distinct(), ["doc_id"])
         self._sets = checkpoint(shingle_sets(involved, similarity))
 
@@ -84,3 +89,15 @@ class BandSearch:
             return None
         ids = self._members.where("crowded").select("doc_id").distinct()
         return PassageIndex(checkpoint(attach(self._sets, ids, ["doc_id"])), self._threshold)
+
+
+def _in_buckets(keys: DataFrame, buckets: Measured) -> DataFrame:
+    """The `keys` that lie in `buckets`. Most do not, and are dropped before any shuffle."""
+    if not buckets.fits_broadcast:
+        shared = HashFilter(buckets.rows.select("band"), buckets.n_rows, _FILTER_BITS)
+
+        def may_be_shared(bands: pa.Array) -> pa.Array:
+            return pa.array(shared.may_hold(bands.to_numpy()))
+
+        keys = keys.where(F.arrow_udf(may_be_shared, "boolean")("band"))
+    return lookup(keys, buckets, ["band"])

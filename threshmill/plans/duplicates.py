@@ -55,7 +55,7 @@ def near_duplicate_pairs(
 def near_duplicate_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit the approximate near-copy search against the exact one, by band of similarity."""
     docs, similarity = read_spread(spark, data_dir, "corpus_docs"), Similarity()
-    texts = exact_copies.keep_first_copies(docs.select("doc_id", "text"))
+    texts = exact_copies.keep_first_copies(docs.select("doc_id", "text"), in_place=True)
     exact = PassageIndex(checkpoint(shingle_sets(texts, similarity)), similarity.threshold)
     true, found = exact.similar_pairs(), BandSearch(docs, similarity).similar_pairs()
     # A row that is neither true nor found keeps a band without pairs in the report.
