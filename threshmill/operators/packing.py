@@ -14,8 +14,11 @@ from threshmill.functions.tokens import Vocabulary, token_ids
 from threshmill.operators.joins import attach
 from threshmill.operators.ordered import aggregate_before
 from threshmill.scratch import stash
+from threshmill.session import settings
 
 SEQUENCE_LENGTH = 2048
+# By default Spark hands a Python worker up to 10,000 texts at once, and it holds several copies.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": 768 << 10}
 
 
 def tokenize(docs: DataFrame, vocabulary: Vocabulary, add_end: bool = False) -> DataFrame:
@@ -27,6 +30,12 @@ def tokenize(docs: DataFrame, vocabulary: Vocabulary, add_end: bool = False) ->
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
+def stash_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """`tokenize` with the end token into a `stash`, sending tasks only a few texts at a time."""
+    with settings(docs.sparkSession, _SMALL_BATCHES):
+        return stash(tokenize(docs, vocabulary, add_end=True))
+
+
 def place_documents(
     tokenized: DataFrame, stream: Sequence[str], order: Sequence[str] = ("doc_id",)
 ) -> DataFrame:
@@ -45,7 +54,7 @@ def pack_by_id(
     """The sequences and places of the non-empty texts, sharded by the remainder of ``doc_id``."""
     shard = F.pmod("doc_id", n_shards).cast("int").alias("shard")
     sharded = docs.where("text <> ''").select("doc_id", "text", shard)
-    tokenized = stash(tokenize(sharded, vocabulary, add_end=True))
+    tokenized = stash_tokens(sharded, vocabulary)
     places = place_documents(tokenized, ["shard"])
     return pack(tokenized, places, ["shard"], length=length), places
 

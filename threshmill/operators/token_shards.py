@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threshmill.functions.tokens import Vocabulary
-from threshmill.operators.packing import SEQUENCE_LENGTH, pack, place_documents, tokenize
+from threshmill.operators.packing import SEQUENCE_LENGTH, pack, place_documents, stash_tokens
 from threshmill.scratch import stash
 from threshmill.sources.outputs import CheckFailed, Outputs
 from threshmill.sources.table import gathered
@@ -26,7 +26,7 @@ def write_token_shards(
     ``sequences`` is published only if every shard holds as many tokens as the index says. The
     ``totals`` per shard are written last, so their presence means that all three are complete.
     """
-    tokenized = stash(tokenize(docs, vocabulary, add_end=True))
+    tokenized = stash_tokens(docs, vocabulary)
     places = stash(place_documents(tokenized, _STREAM, order))
 
     def matches_index(sequences: DataFrame) -> None:
