@@ -11,7 +11,7 @@ from threshmill.operators.hash_filter import HashFilter
 
 def test_building_shuffles_a_few_bytes_for_each_hash(spark):
     n_hashes = 600_000
-    hashes = spark.range(n_hashes, numPartitions=1).select(F.xxhash64("id"))
+    hashes = spark.range(n_hashes, numPartitions=2).select(F.xxhash64("id"))
     with stages_run(spark) as stages:
         built = HashFilter(hashes, n_hashes, bits_per_hash=32)
     assert built.may_hold(hashes.toArrow().column(0).to_numpy()).all()
